@@ -18,14 +18,20 @@ WHITE_SPACE = "\t\n\v\f\r\x85" + "".join(
     char for char in map(chr, range(0x3001)) if unicodedata.category(char).startswith("Z")
 )
 
-_GERSHAYIM = "\N{HEBREW PUNCTUATION GERSHAYIM}"
-_INVISIBLE = "\N{ZERO WIDTH SPACE}\N{BYTE ORDER MARK}"
+# Replacements that give a name one spelling, in the order they apply.
+_RESPELLINGS = (
+    ("\N{HEBREW PUNCTUATION GERSHAYIM}", '"'),
+    ("''", '"'),
+    ("`", "'"),
+    ("\N{ZERO WIDTH SPACE}", ""),
+    ("\N{BYTE ORDER MARK}", ""),
+)
 
 # Characters left out of sheet names, and the length that leaves a name within Excel's limit.
 _NOT_IN_LABELS = "[]():*?/\\'"
 _LABEL_LENGTH = 30
 
-_IGNORE_CASE = "(?iU)"
+IGNORE_CASE = "(?iU)"
 
 
 def or_empty(text: Column | str) -> Column:
@@ -39,13 +45,11 @@ def trimmed(text: Column | str) -> Column:
 
 
 def clean_name(text: Column | str) -> Column:
-    """One spelling for names that differ only in padding, quotes or invisible characters.
-
-    After trimming, the Hebrew gershayim and doubled apostrophes become a double quote,
-    backticks become apostrophes, and zero-width spaces and byte order marks vanish.
-    """
-    quoted = F.replace(trimmed(or_empty(text)), F.lit("''"), F.lit('"'))
-    return F.translate(quoted, f"{_GERSHAYIM}`{_INVISIBLE}", "\"'")
+    """One spelling for names that differ only in padding, quotes or invisible characters."""
+    name = trimmed(or_empty(text))
+    for typed, meant in _RESPELLINGS:
+        name = F.replace(name, F.lit(typed), F.lit(meant))
+    return name
 
 
 def contains_any(text: Column, parts: Iterable[str]) -> Column:
@@ -56,7 +60,7 @@ def contains_any(text: Column, parts: Iterable[str]) -> Column:
 def mentions_any(text: Column, words: Iterable[str]) -> Column:
     """Whether the text contains one of the words in any case."""
     alternatives = "|".join(map(re.escape, words))
-    return text.rlike(_IGNORE_CASE + alternatives) if alternatives else F.lit(False)
+    return text.rlike(IGNORE_CASE + alternatives) if alternatives else F.lit(False)
 
 
 def equals_any(text: Column, words: Column) -> Column:
@@ -87,7 +91,7 @@ def keyword_patterns(keywords: Column) -> Column:
     ``rlike`` fails the whole job on one malformed pattern, so each is test-compiled first.
     """
     compile_pattern = F.lit("java.util.regex.Pattern"), F.lit("compile")
-    patterns = F.transform(keywords, lambda keyword: F.concat(F.lit(_IGNORE_CASE), keyword))
+    patterns = F.transform(keywords, lambda keyword: F.concat(F.lit(IGNORE_CASE), keyword))
     return F.filter(patterns, lambda pattern: F.try_reflect(*compile_pattern, pattern).isNotNull())
 
 

@@ -5,31 +5,30 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from daybook.functions.text import trimmed
-
 HOUR_S = 3600
 DAY_S = 24 * HOUR_S
 
-# Dates outside these years are taken for typing errors.
-FIRST_YEAR, LAST_YEAR = 1678, 2261
-
-_DAY_FIRST = r"(\d\d?)[/.-](\d\d?)[/.-](\d{4})"
-_ISO_DATE = r"(\d{4})-(\d\d)-(\d\d)"
-_DATE_OR_JUNK = rf"(?s)\A(?:(?:{_DAY_FIRST}|{_ISO_DATE})(?: .*)?|.*)\z"
-
-_CLOCK = r"\A(?:\d{4}-\d\d-\d\d )?(?:[01]?\d|2[0-3]):[0-5]?\d(?::|\z)"
-_CLOCK_SECONDS = r"\A[^:]*+:[^:]*+:([0-5]?\d)\z"
-_DAY_FRACTION = r"\A0*\d{1,6}(?:\.\d+)?\z"
+# The years 1678 to 2261. Any other is taken for a typing error.
+_YEAR = r"(2[01]\d\d|1[7-9]\d\d|16[89]\d|167[89]|22[0-5]\d|226[01])"
 
-_BREAK_FIELD = r"\s*+[+-]?[0-9]{1,6}\s*+"
-_BREAK = rf"(?U)\A{_BREAK_FIELD}(?::{_BREAK_FIELD}){{1,2}}\z"
+# Parsing is the main cost of a scan, so one pattern per cell trims, validates and extracts.
+_PAD = r"\p{IsWhite_Space}*+"
+_DAY_FIRST = rf"(\d\d?)[/.-](\d\d?)[/.-]{_YEAR}"
+_ISO_DATE = rf"{_YEAR}-(\d\d)-(\d\d)"
+_DATE_OR_JUNK = rf"(?s)\A(?:{_PAD}(?:{_DAY_FIRST}|{_ISO_DATE})(?: .*|{_PAD})|.*)\z"
+_CLOCK = (
+    rf"\A{_PAD}(?:\d{{4}}-\d\d-\d\d )?"
+    rf"((?:[01]?\d|2[0-3]):[0-5]?\d(?::[0-5]?\d(?!:))?)(?::|{_PAD}\z)"
+)
+_DAY_FRACTION = rf"\A{_PAD}(0*\d{{1,6}}(?:\.\d+)?){_PAD}\z"
+_INTEGER = rf"{_PAD}([+-]?\d{{1,6}}){_PAD}"
+_BREAK_OR_JUNK = rf"(?s)\A(?:{_INTEGER}:{_INTEGER}(?:(:){_INTEGER})?|.*)\z"
 
 
 def parse_date(cell: Column | str) -> Column:
     """A day-first or ISO date, ignoring whatever follows a space; null if it is no real date."""
     # Groups of the form that did not match are empty, so one replacement serves both forms.
-    date = F.regexp_replace(trimmed(cell), _DATE_OR_JUNK, "$3$4-$2$5-$1$6").try_cast("date")
-    return F.when(F.year(date).between(FIRST_YEAR, LAST_YEAR), date)
+    return F.regexp_replace(cell, _DATE_OR_JUNK, "$3$4-$2$5-$1$6").try_cast("date")
 
 
 def parse_clock(cell: Column | str) -> Column:
@@ -38,13 +37,9 @@ def parse_clock(cell: Column | str) -> Column:
     Reads ``H:M`` and ``H:M:S``, with or without an ISO date in front, and the fraction of a
     day in which spreadsheets store times. Unreadable seconds count as zero.
     """
-    text = trimmed(cell)
-    hours = F.substring_index(F.substring_index(text, ":", 1), " ", -1).cast("int")
-    minutes = F.substring_index(F.substring_index(text, ":", 2), ":", -1).cast("int")
-    seconds = F.concat(F.lit("0"), F.regexp_extract(text, _CLOCK_SECONDS, 1)).cast("int")
-    from_fraction = (F.floor(text.cast("double") * 24 * HOUR_S) % DAY_S).cast("int")
-    from_clock = hours * HOUR_S + minutes * 60 + seconds
-    return F.when(text.rlike(_CLOCK), from_clock).when(text.rlike(_DAY_FRACTION), from_fraction)
+    clock = _unless(F.regexp_extract(cell, _CLOCK, 1), "")
+    fraction = _unless(F.regexp_extract(cell, _DAY_FRACTION, 1), "").cast("double")
+    return F.coalesce(_seconds(clock), F.floor(fraction * 24 * HOUR_S) % DAY_S).cast("int")
 
 
 def parse_break(cell: Column | str) -> Column:
@@ -52,13 +47,23 @@ def parse_break(cell: Column | str) -> Column:
 
     Some exporters write the word ``null`` into the cell, which is ignored.
     """
-    text = F.replace(cell, F.lit("null"), F.lit(""))
-    padded = F.concat(text, F.lit(":0"))
+    fields = F.regexp_replace(F.replace(cell, F.lit("null")), _BREAK_OR_JUNK, "$1:$2$3$4")
+    return F.zeroifnull(_seconds(_unless(fields, ":")))
+
+
+def _unless(text: Column, no_match: str) -> Column:
+    """Like ``nullif``, whose expansion would hide the shared pattern match from Spark."""
+    return F.when(text != no_match, text)
 
-    def field(position: int) -> Column:
-        return trimmed(F.split_part(padded, F.lit(":"), F.lit(position))).cast("long")
 
-    return F.when(text.rlike(_BREAK), field(1) * HOUR_S + field(2) * 60 + field(3)).otherwise(0)
+def _seconds(fields: Column) -> Column:
+    """The value of two or three integers separated by colons, as hours, minutes and seconds."""
+    padded = F.concat(fields, F.lit(":0"))
+    hours, minutes, seconds = (
+        F.substring_index(F.substring_index(padded, ":", position), ":", -1).cast("long")
+        for position in (1, 2, 3)
+    )
+    return hours * HOUR_S + minutes * 60 + seconds
 
 
 def entry_duration(start_s: Column, end_s: Column) -> Column:

@@ -13,7 +13,7 @@ from daybook.functions.text import contains_any, merge_notes, or_empty
 from daybook.functions.times import entry_duration, month_key, parse_break, parse_clock, parse_date
 from daybook.keys import SLOT, WORKER
 from daybook.operators.names import SPELLING
-from daybook.operators.skew import summarize_for_join
+from daybook.operators.tuning import computed_once
 from daybook.vocabulary import DEFAULT_RULES, Rules
 
 TIME_COLUMNS = ["work_date", "work_month", "start_s", "end_s", "duration_s"]
@@ -21,21 +21,22 @@ DETAIL_COLUMNS = ["break_s", "is_outside", "is_no_travel", "full_notes"]
 BILLABLE_COLUMNS = ["entry_id", *WORKER, *TIME_COLUMNS, "project", "place", "break_s"]
 PRESENCE_COLUMNS = [*BILLABLE_COLUMNS, "is_outside", "is_no_travel"]
 
+_PARSED_CELLS = ["date_text", "start_text", "end_text", "breaks", "notes", "tags"]
+
 
 def with_times(entries: DataFrame) -> DataFrame:
     """Add the parsed date and times, and ``time_fault``: the first cell that is unreadable."""
-    parsed = F.struct(
-        parse_date("date_text").alias("work_date"),
-        parse_clock("start_text").alias("start_s"),
-        parse_clock("end_text").alias("end_s"),
-    )
+    parsed = {
+        "work_date": parse_date("date_text"),
+        "start_s": parse_clock("start_text"),
+        "end_s": parse_clock("end_text"),
+    }
     fault = (
         F.when(F.col("work_date").isNull(), "bad_date")
         .when(F.col("start_s").isNull(), "bad_start")
         .when(F.col("end_s").isNull(), "bad_end")
     )
-    # A filter on a plain projection would be pushed below it and parse every cell a second time.
-    return entries.select("*", F.inline(F.array(parsed))).withColumns(
+    return computed_once(entries, parsed).withColumns(
         {
             "work_month": month_key("work_date"),
             "duration_s": entry_duration(F.col("start_s"), F.col("end_s")),
@@ -56,15 +57,16 @@ def with_details(entries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
+def with_names(entries: DataFrame, names: DataFrame) -> DataFrame:
+    """Replace the typed project by what ``resolve_names`` made of it."""
+    spelled = entries.withColumn("raw_name", or_empty("project")).drop("project")
+    return spelled.join(names.drop("entries"), SPELLING, "left")
+
+
 def screen_entries(entries: DataFrame, names: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every entry, parsed and resolved. ``rejection`` says why it cannot be used, or is null."""
-    typed = with_details(with_times(entries), rules)
-    return (
-        typed.withColumn("raw_name", or_empty("project"))
-        .drop("project")
-        .join(names.drop("entries"), SPELLING, "left")
-        .withColumn("rejection", F.coalesce("name_filter", "time_fault"))
-    )
+    typed = with_details(with_times(entries), rules).drop(*_PARSED_CELLS)
+    return with_names(typed, names).withColumn("rejection", F.coalesce("name_filter", "time_fault"))
 
 
 def presence_entries(screened: DataFrame) -> DataFrame:
@@ -83,25 +85,5 @@ def latest_per_start(entries: DataFrame) -> DataFrame:
 
 def billable_entries(presence: DataFrame) -> DataFrame:
     """The entries that are billed. An inactive entry never displaces an active one."""
-    active = presence.filter("is_active").select(*BILLABLE_COLUMNS, "full_notes")
-    return latest_per_start(active.drop("work_month")).withColumn(
-        "work_month", month_key("work_date")
-    )
-
-
-def entry_verdicts(screened: DataFrame) -> DataFrame:
-    """Say for each entry why it is rejected, counted for presence only, or billed."""
-    contested = summarize_for_join(
-        presence_entries(screened).filter("is_active"),
-        SLOT,
-        F.max("entry_id").alias("kept_entry_id"),
-        F.count("*").alias("rivals"),
-    ).filter(F.col("rivals") > 1)
-    standing = (
-        F.when(~F.col("is_active"), "inactive")
-        .when(F.col("entry_id") < F.col("kept_entry_id"), "duplicate")
-        .otherwise("billable")
-    )
-    return screened.join(contested, SLOT, "left").select(
-        "entry_id", *WORKER, F.coalesce("rejection", standing).alias("verdict")
-    )
+    kept = latest_per_start(presence.filter("is_active").drop("work_month"))
+    return kept.withColumn("work_month", month_key("work_date"))

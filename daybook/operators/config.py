@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.text import (
+    IGNORE_CASE,
     clean_name,
     keyword_patterns,
     parse_active,
@@ -88,11 +89,10 @@ def current_settings(setting_rows: DataFrame) -> DataFrame:
 
 def with_settings(rows: DataFrame, settings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add the settings that apply to each row's worker: their own, the team's or the default."""
-    keywords = word_list(rules.default_keywords)
     defaults = {
         "home": F.lit(""),
-        "ignore_keywords": keywords,
-        "ignore_patterns": keyword_patterns(keywords),
+        "ignore_keywords": word_list(rules.default_keywords),
+        "ignore_patterns": word_list(IGNORE_CASE + word for word in rules.default_keywords),
     }
     values = F.struct(*defaults)
     for_team = F.col("worker_id").isNull()

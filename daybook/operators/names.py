@@ -19,6 +19,7 @@ from daybook.functions.text import (
 )
 from daybook.keys import PROJECT, WORKER
 from daybook.operators.config import with_settings
+from daybook.operators.skew import summarize_for_join
 from daybook.vocabulary import DEFAULT_RULES, Rules
 
 SPELLING = [*WORKER, "raw_name"]
@@ -42,8 +43,8 @@ def resolve_names(
     harmless, and ``place`` is one rewrite further. ``name_filter`` names the filter that
     removes the spelling, ``keyword`` or ``summary``, and is null if it passes.
     """
-    spellings = entries.groupBy(*WORKER, or_empty("project").alias("raw_name")).agg(
-        F.count("*").alias("entries")
+    spellings = summarize_for_join(
+        entries.withColumn("raw_name", or_empty("project")), SPELLING, F.count("*").alias("entries")
     )
     names = (
         with_settings(spellings, settings, rules)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybook.operators.tuning import spread
+
 TILE_PLACES = 256
 
 
@@ -21,17 +23,6 @@ def summarize_for_join(rows: DataFrame, keys: Sequence[str], *measures: Column)
     return rows.groupBy(*keys, F.hash(*keys).alias("_key_hash")).agg(*measures).drop("_key_hash")
 
 
-def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Partition by ``keys`` ahead of work that is heavy for its input size.
-
-    The partition count is explicit because adaptive execution, which sees only bytes, would
-    merge such partitions into a few long tasks.
-    """
-    spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(shuffle_partitions, spark.sparkContext.defaultParallelism), *keys)
-
-
 def id_block(ids: Column, size: int) -> Column:
     """The first id of the block of ``size`` consecutive ids that each id falls into."""
     return ids - F.pmod(ids, F.lit(size))

@@ -1,0 +1,10 @@
+"""Let tasks run this package's few Python helpers without it being installed on the executors."""
+
+import sys
+
+from pyspark import cloudpickle
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Have the module's functions serialized into the tasks that use them."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

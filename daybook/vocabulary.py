@@ -45,6 +45,27 @@ TRUE_WORDS = ("yes", "true", "1", "1.0", "כן", "פעיל")
 # The Hebrew abbreviation for kilometres.
 KM_UNIT = 'ק"מ'
 
+# The summary tabs of a monthly workbook, in order.
+SUMMARY_SHEETS = {
+    "client_summary": "סיכום לפי לקוח",
+    "detailed_report": "סיכום מפורט",
+    "employee_summary": "סיכום עובד מקוצר",
+    "travel_summary": "סיכום נסיעות",
+}
+
+# Column headings of the workbook, and the label of its total lines.
+HEADINGS = {
+    "date": "תאריך",
+    "entry": "כניסה",
+    "exit": "יציאה",
+    "breaks": "הפסקות",
+    "hours": 'סה"כ',
+    "km": KM_UNIT,
+    "route": "מסלול",
+    "notes": "הערות",
+}
+TOTAL_LABEL = "Total"
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -54,7 +75,8 @@ class Rules:
         outside_tag: marks work done outside the regular day ("outside work hours").
         no_travel_tag: marks work that needed no trip ("no travel").
         home_words: project names that stand for the worker's own home.
-        default_keywords: ignore keywords of workers whose settings name none.
+        default_keywords: ignore keywords of workers whose settings name none. Unlike keywords
+            from the settings, these must be valid regular expressions.
         summary_words: labels of the footer and header rows that exports embed.
         alias_hops: how often a name is rewritten before it is billed; 0 bills it as typed.
         whole_names: keywords and summary words must equal the name instead of occurring in it,
