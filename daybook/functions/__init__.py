@@ -1 +1,6 @@
-"""Column expressions built from Spark's own functions; none of them runs Python per row."""
+"""Column expressions built from Spark's own functions; none of them runs Python per row.
+
+The parsers take the name of a column and are written as one SQL expression each. Every query
+uses them, and assembling them call by call would cost seconds of traffic between Python and
+the JVM per plan.
+"""

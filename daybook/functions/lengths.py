@@ -5,21 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from daybook.functions.text import trimmed
+from daybook.functions.text import quoted
 from daybook.vocabulary import KM_UNIT
 
 METRES_PER_KM = 1000
 
 # Digits beyond the fourth decimal cannot change the rounding to metres.
-_KM_NUMBER = r"\A([+-]?\d{1,9}(?:\.\d{1,4}|\z))\d*\z"
+_KM_NUMBER = r"(?U)\A\s*+([+-]?[0-9]{1,9}(?:\.[0-9]{1,4}|(?![0-9])))[0-9]*+\s*+\z"
 
 
-def parse_metres(km_text: Column | str) -> Column:
+def parse_metres(km_text: str) -> Column:
     """Metres in a kilometre cell with an optional unit: null if blank, 0 if not a number."""
-    text = trimmed(F.replace(km_text, F.lit(KM_UNIT), F.lit("")))
-    number = F.regexp_extract(text, _KM_NUMBER, 1)
-    metres = (number.cast("decimal(13,3)") * METRES_PER_KM).cast("long")
-    return F.when(number != "", metres).when(text != "", 0)
+    text = f"replace({km_text}, {quoted(KM_UNIT)})"
+    number = f"regexp_extract({text}, r'{_KM_NUMBER}')"
+    return F.expr(
+        rf"""CASE
+            WHEN {number} <> '' THEN bigint(CAST({number} AS decimal(13, 3)) * {METRES_PER_KM})
+            WHEN {text} RLIKE r'(?U)\S' THEN 0
+        END"""
+    )
 
 
 def kilometres(metres: Column | str) -> Column:

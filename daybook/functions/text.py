@@ -34,9 +34,20 @@ _LABEL_LENGTH = 30
 IGNORE_CASE = "(?iU)"
 
 
-def or_empty(text: Column | str) -> Column:
+def quoted(text: str) -> str:
+    """The text as a SQL string literal."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
+    return f"'{escaped}'"
+
+
+def quoted_list(words: Iterable[str]) -> str:
+    """The words as a SQL array of strings, which may be empty."""
+    return f"CAST(array({', '.join(map(quoted, words))}) AS array<string>)"
+
+
+def or_empty(text: str) -> Column:
     """The text, with null read as the empty string."""
-    return F.coalesce(text, F.lit(""))
+    return F.expr(f"coalesce({text}, '')")
 
 
 def trimmed(text: Column | str) -> Column:
@@ -44,11 +55,15 @@ def trimmed(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def clean_name(text: Column | str) -> Column:
+def clean_name(text: str) -> Column:
     """One spelling for names that differ only in padding, quotes or invisible characters."""
-    name = trimmed(or_empty(text))
+    return F.expr(_cleaned(text))
+
+
+def _cleaned(text: str) -> str:
+    name = f"btrim(coalesce({text}, ''), {quoted(WHITE_SPACE)})"
     for typed, meant in _RESPELLINGS:
-        name = F.replace(name, F.lit(typed), F.lit(meant))
+        name = f"replace({name}, {quoted(typed)}, {quoted(meant)})"
     return name
 
 
@@ -57,42 +72,49 @@ def contains_any(text: Column, parts: Iterable[str]) -> Column:
     return F.coalesce(reduce(or_, map(text.contains, parts), F.lit(False)), F.lit(False))
 
 
-def mentions_any(text: Column, words: Iterable[str]) -> Column:
-    """Whether the text contains one of the words in any case."""
-    alternatives = "|".join(map(re.escape, words))
-    return text.rlike(IGNORE_CASE + alternatives) if alternatives else F.lit(False)
+def any_of(words: Iterable[str]) -> str:
+    """A pattern that finds any of the words in any case, and nothing if there are none."""
+    return IGNORE_CASE + ("|".join(map(re.escape, words)) or "(?!)")
 
 
-def equals_any(text: Column, words: Column) -> Column:
-    """Whether the whole text is one of an array of words, ignoring case."""
-    return F.array_contains(F.transform(words, lambda word: F.lower(word)), F.lower(text))
+def mentions_any(text: Column, words: Iterable[str]) -> Column:
+    """Whether the text contains one of the words in any case."""
+    return text.rlike(any_of(words))
 
 
 def word_list(words: Iterable[str]) -> Column:
     """A constant array of strings, which may be empty."""
-    return F.array(*map(F.lit, words)).cast("array<string>")
+    return F.expr(quoted_list(words))
 
 
-def parse_active(cell: Column, true_words: Iterable[str] = TRUE_WORDS) -> Column:
+def parse_active(cell: str, true_words: Iterable[str] = TRUE_WORDS) -> Column:
     """Whether the untrimmed cell says yes, in any case."""
-    alternatives = "|".join(map(re.escape, true_words))
-    return F.coalesce(cell.rlike(rf"(?i)\A(?:{alternatives})\z"), F.lit(False))
+    pattern = rf"(?i)\A(?:{'|'.join(map(re.escape, true_words))})\z"
+    return F.expr(f"({cell} RLIKE {quoted(pattern)}) IS TRUE")
+
+
+def has_tag(tags: str, tag: str) -> Column:
+    """Whether the free-text tags contain the tag exactly as written."""
+    return F.expr(f"contains({tags}, {quoted(tag)}) IS TRUE")
 
 
-def split_keywords(setting: Column | str) -> Column:
+def split_keywords(setting: str) -> Column:
     """The cleaned pieces of a comma-separated list. Empty ones would match every name and go."""
-    pieces = F.transform(F.split(setting, ","), lambda piece: clean_name(piece))
-    return F.array_remove(pieces, "")
+    pieces = f"transform(split({setting}, ','), piece -> {_cleaned('piece')})"
+    return F.expr(f"array_remove({pieces}, '')")
 
 
-def keyword_patterns(keywords: Column) -> Column:
+def keyword_patterns(keywords: str) -> Column:
     """The keywords that are valid regular expressions, made case-insensitive.
 
     ``rlike`` fails the whole job on one malformed pattern, so each is test-compiled first.
     """
-    compile_pattern = F.lit("java.util.regex.Pattern"), F.lit("compile")
-    patterns = F.transform(keywords, lambda keyword: F.concat(F.lit(IGNORE_CASE), keyword))
-    return F.filter(patterns, lambda pattern: F.try_reflect(*compile_pattern, pattern).isNotNull())
+    return F.expr(
+        f"""filter(
+            transform({keywords}, keyword -> '{IGNORE_CASE}' || keyword),
+            pattern -> try_reflect('java.util.regex.Pattern', 'compile', pattern) IS NOT NULL
+        )"""
+    )
 
 
 def merge_notes(description: Column | str, notes: Column | str) -> Column:

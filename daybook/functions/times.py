@@ -25,55 +25,55 @@ _INTEGER = rf"{_PAD}([+-]?\d{{1,6}}){_PAD}"
 _BREAK_OR_JUNK = rf"(?s)\A(?:{_INTEGER}:{_INTEGER}(?:(:){_INTEGER})?|.*)\z"
 
 
-def parse_date(cell: Column | str) -> Column:
+def parse_date(cell: str) -> Column:
     """A day-first or ISO date, ignoring whatever follows a space; null if it is no real date."""
     # Groups of the form that did not match are empty, so one replacement serves both forms.
-    return F.regexp_replace(cell, _DATE_OR_JUNK, "$3$4-$2$5-$1$6").try_cast("date")
+    iso = f"regexp_replace({cell}, r'{_DATE_OR_JUNK}', '$3$4-$2$5-$1$6')"
+    return F.expr(f"try_cast({iso} AS date)")
 
 
-def parse_clock(cell: Column | str) -> Column:
+def parse_clock(cell: str) -> Column:
     """Seconds after midnight, or null.
 
     Reads ``H:M`` and ``H:M:S``, with or without an ISO date in front, and the fraction of a
     day in which spreadsheets store times. Unreadable seconds count as zero.
     """
-    clock = _unless(F.regexp_extract(cell, _CLOCK, 1), "")
-    fraction = _unless(F.regexp_extract(cell, _DAY_FRACTION, 1), "").cast("double")
-    return F.coalesce(_seconds(clock), F.floor(fraction * 24 * HOUR_S) % DAY_S).cast("int")
+    clock = _unless(f"regexp_extract({cell}, r'{_CLOCK}')", "")
+    fraction = _unless(f"regexp_extract({cell}, r'{_DAY_FRACTION}')", "")
+    from_fraction = f"floor(double({fraction}) * 24 * {HOUR_S}) % {DAY_S}"
+    return F.expr(f"int(coalesce({_seconds(clock)}, {from_fraction}))")
 
 
-def parse_break(cell: Column | str) -> Column:
+def parse_break(cell: str) -> Column:
     """Seconds in ``H:M`` or ``H:M:S``, each field with its own sign; anything else is 0.
 
     Some exporters write the word ``null`` into the cell, which is ignored.
     """
-    fields = F.regexp_replace(F.replace(cell, F.lit("null")), _BREAK_OR_JUNK, "$1:$2$3$4")
-    return F.zeroifnull(_seconds(_unless(fields, ":")))
+    fields = f"regexp_replace(replace({cell}, 'null'), r'{_BREAK_OR_JUNK}', '$1:$2$3$4')"
+    return F.expr(f"coalesce({_seconds(_unless(fields, ':'))}, 0)")
 
 
-def _unless(text: Column, no_match: str) -> Column:
-    """Like ``nullif``, whose expansion would hide the shared pattern match from Spark."""
-    return F.when(text != no_match, text)
+def _unless(text: str, no_match: str) -> str:
+    """Like ``nullif``, whose expansion keeps Spark from sharing the pattern match."""
+    return f"CASE WHEN {text} <> '{no_match}' THEN {text} END"
 
 
-def _seconds(fields: Column) -> Column:
+def _seconds(fields: str) -> str:
     """The value of two or three integers separated by colons, as hours, minutes and seconds."""
-    padded = F.concat(fields, F.lit(":0"))
-    hours, minutes, seconds = (
-        F.substring_index(F.substring_index(padded, ":", position), ":", -1).cast("long")
-        for position in (1, 2, 3)
+    return " + ".join(
+        f"bigint(substring_index(substring_index({fields} || ':0', ':', {n}), ':', -1)) * {unit}"
+        for n, unit in enumerate([HOUR_S, 60, 1], 1)
     )
-    return hours * HOUR_S + minutes * 60 + seconds
 
 
-def entry_duration(start_s: Column, end_s: Column) -> Column:
+def entry_duration(start_s: str, end_s: str) -> Column:
     """Seconds from start to end, where an end before the start lies on the next day."""
-    return F.pmod(end_s - start_s, F.lit(DAY_S))
+    return F.expr(f"pmod({end_s} - {start_s}, {DAY_S})")
 
 
-def month_key(date: Column | str) -> Column:
+def month_key(date: str) -> Column:
     """The calendar month as ``yyyy-MM``, taken from the date's text to leave time zones out."""
-    return F.substring(date, 1, 7)
+    return F.expr(f"substring(string({date}), 1, 7)")
 
 
 def decimal_hours(seconds: Column | str) -> Column:

@@ -14,35 +14,29 @@ from daybook.operators.cleaning import latest_per_start
 
 ATTENDANCE_COLUMNS = [*DAY, "entries", "entry_s", "exit_s", "break_s", "outside_s", "net_s"]
 
+# Each tally with the aggregate that merges it and its value for a single entry.
 TALLIES = {
-    "entries": F.sum,
-    "break_s": F.sum,
-    "outside_s": F.sum,
-    "first_start_s": F.min,
-    "last_end_s": F.max,
-    "first_regular_start_s": F.min,
-    "last_regular_end_s": F.max,
+    "entries": ("sum", "1"),
+    "break_s": ("sum", "break_s"),
+    "outside_s": ("sum", "if(is_outside, end_s - start_s, 0)"),
+    "first_start_s": ("min", "start_s"),
+    "last_end_s": ("max", "end_s"),
+    "first_regular_start_s": ("min", "if(is_outside, NULL, start_s)"),
+    "last_regular_end_s": ("max", "if(is_outside, NULL, end_s)"),
 }
 
 
 def with_tallies(presence: DataFrame) -> DataFrame:
     """Give each entry the tallies of a day on which it is the only one."""
-    start_s, end_s, is_outside = F.col("start_s"), F.col("end_s"), F.col("is_outside")
-    return presence.withColumns(
-        {
-            "entries": F.lit(1),
-            "outside_s": F.when(is_outside, end_s - start_s).otherwise(0),
-            "first_start_s": start_s,
-            "last_end_s": end_s,
-            "first_regular_start_s": F.when(~is_outside, start_s),
-            "last_regular_end_s": F.when(~is_outside, end_s),
-        }
-    )
+    return presence.withColumns({name: F.expr(value) for name, (_, value) in TALLIES.items()})
 
 
-def merged_tallies() -> list[Column]:
+def merged_tallies(where: str = "true") -> list[Column]:
     """The aggregates that combine tallies of the same day."""
-    return [merge(name).alias(name) for name, merge in TALLIES.items()]
+    return [
+        F.expr(f"{merge}({name}) FILTER (WHERE {where}) AS {name}")
+        for name, (merge, _) in TALLIES.items()
+    ]
 
 
 def with_net_time(tallies: DataFrame, *, count_outside_once: bool = False) -> DataFrame:
@@ -51,13 +45,14 @@ def with_net_time(tallies: DataFrame, *, count_outside_once: bool = False) -> Da
     Work outside regular hours does not stretch the day but is added to it. A day with nothing
     else takes its span from that work too, and counts it twice unless ``count_outside_once``.
     """
-    entry_s = F.coalesce("first_regular_start_s", "first_start_s")
-    exit_s = F.coalesce("last_regular_end_s", "last_end_s")
-    span_s = exit_s - entry_s
-    if count_outside_once:
-        span_s = F.zeroifnull(F.col("last_regular_end_s") - F.col("first_regular_start_s"))
-    net_s = span_s - F.col("break_s") + F.greatest("outside_s", F.lit(0))
-    return tallies.withColumns({"entry_s": entry_s, "exit_s": exit_s, "net_s": net_s})
+    regular_span = "coalesce(last_regular_end_s - first_regular_start_s, 0)"
+    span = regular_span if count_outside_once else "exit_s - entry_s"
+    return tallies.selectExpr(
+        "*",
+        "coalesce(first_regular_start_s, first_start_s) AS entry_s",
+        "coalesce(last_regular_end_s, last_end_s) AS exit_s",
+        f"{span} - break_s + greatest(outside_s, 0) AS net_s",
+    )
 
 
 def daily_attendance(

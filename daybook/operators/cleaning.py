@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.text import contains_any, merge_notes, or_empty
+from daybook.functions.text import has_tag, merge_notes, or_empty
 from daybook.functions.times import entry_duration, month_key, parse_break, parse_clock, parse_date
 from daybook.keys import SLOT, WORKER
 from daybook.operators.names import SPELLING
@@ -31,15 +31,17 @@ def with_times(entries: DataFrame) -> DataFrame:
         "start_s": parse_clock("start_text"),
         "end_s": parse_clock("end_text"),
     }
-    fault = (
-        F.when(F.col("work_date").isNull(), "bad_date")
-        .when(F.col("start_s").isNull(), "bad_start")
-        .when(F.col("end_s").isNull(), "bad_end")
+    fault = F.expr(
+        """CASE
+            WHEN work_date IS NULL THEN 'bad_date'
+            WHEN start_s IS NULL THEN 'bad_start'
+            WHEN end_s IS NULL THEN 'bad_end'
+        END"""
     )
     return computed_once(entries, parsed).withColumns(
         {
             "work_month": month_key("work_date"),
-            "duration_s": entry_duration(F.col("start_s"), F.col("end_s")),
+            "duration_s": entry_duration("start_s", "end_s"),
             "time_fault": fault,
         }
     )
@@ -50,8 +52,8 @@ def with_details(entries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return entries.withColumns(
         {
             "break_s": parse_break("breaks"),
-            "is_outside": contains_any(F.col("tags"), [rules.outside_tag]),
-            "is_no_travel": contains_any(F.col("tags"), [rules.no_travel_tag]),
+            "is_outside": has_tag("tags", rules.outside_tag),
+            "is_no_travel": has_tag("tags", rules.no_travel_tag),
             "full_notes": merge_notes("description", "notes"),
         }
     )
@@ -71,7 +73,7 @@ def screen_entries(entries: DataFrame, names: DataFrame, rules: Rules = DEFAULT_
 
 def presence_entries(screened: DataFrame) -> DataFrame:
     """The entries that pass the name filters and have a readable date, start and end."""
-    return screened.filter(F.col("rejection").isNull())
+    return screened.filter("rejection IS NULL")
 
 
 def latest_per_start(entries: DataFrame) -> DataFrame:
@@ -79,8 +81,8 @@ def latest_per_start(entries: DataFrame) -> DataFrame:
 
     Being an aggregate, this drops copies of an entry before they are shuffled.
     """
-    carried = [name for name in entries.columns if name not in SLOT]
-    return entries.groupBy(SLOT).agg(*(F.max_by(name, "entry_id").alias(name) for name in carried))
+    latest = [F.expr(f"max_by({it}, entry_id) AS {it}") for it in entries.columns if it not in SLOT]
+    return entries.groupBy(SLOT).agg(*latest)
 
 
 def billable_entries(presence: DataFrame) -> DataFrame:

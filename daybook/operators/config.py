@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.text import (
@@ -10,9 +10,9 @@ from daybook.functions.text import (
     clean_name,
     keyword_patterns,
     parse_active,
+    quoted_list,
     split_keywords,
     trimmed,
-    word_list,
 )
 from daybook.keys import PLACE, PROJECT, WORKER
 from daybook.operators.skew import summarize_for_join
@@ -20,26 +20,23 @@ from daybook.vocabulary import DEFAULT_RULES, HOME_KEY, KEYWORDS_KEY, Rules
 
 
 def _listed_projects(project_rows: DataFrame) -> DataFrame:
-    target = F.when(F.col("map_to") != "", F.col("map_to")).otherwise(F.col("project"))
-    return project_rows.filter(F.col("project").isNotNull()).select(
-        "row_id",
-        "team_id",
-        clean_name("project").alias("project"),
-        clean_name(target).alias("map_to"),
-        parse_active(F.col("active")).alias("is_active"),
+    return project_rows.filter("project IS NOT NULL").withColumns(
+        {
+            "project": clean_name("project"),
+            "map_to": clean_name("if(map_to <> '', map_to, project)"),
+            "active": parse_active("active"),
+        }
     )
 
 
 def project_catalog(project_rows: DataFrame) -> DataFrame:
     """One row per listed name: its last alias target, and whether any of its rows is active."""
-    return (
-        _listed_projects(project_rows)
-        .groupBy(PROJECT)
-        .agg(
-            F.max_by("map_to", "row_id").alias("map_to"),
-            F.bool_or("is_active").alias("is_active"),
-            F.count("*").alias("source_rows"),
-        )
+    return summarize_for_join(
+        _listed_projects(project_rows),
+        PROJECT,
+        F.max_by("map_to", "row_id").alias("map_to"),
+        F.bool_or("active").alias("is_active"),
+        F.count("*").alias("source_rows"),
     )
 
 
@@ -48,19 +45,14 @@ def name_mapping(project_rows: DataFrame, project_renames: DataFrame) -> DataFra
 
     ``is_active`` is null for a name that only the renames know.
     """
-    listed = _listed_projects(project_rows).withColumn("is_rename", F.lit(False))
-    renamed = project_renames.select(
-        "row_id",
-        "team_id",
-        clean_name("old_name").alias("project"),
-        clean_name("new_name").alias("map_to"),
-        F.lit(True).alias("is_rename"),
-    ).filter((F.col("project") != "") & (F.col("map_to") != ""))
+    renamed = project_renames.withColumns(
+        {"project": clean_name("old_name"), "map_to": clean_name("new_name")}
+    ).filter("project <> '' AND map_to <> ''")
     return summarize_for_join(
-        listed.unionByName(renamed, allowMissingColumns=True),
+        _listed_projects(project_rows).unionByName(renamed, allowMissingColumns=True),
         PROJECT,
-        F.max_by("map_to", F.struct("is_rename", "row_id")).alias("map_to"),
-        F.bool_or("is_active").alias("is_active"),
+        F.expr("max_by(map_to, struct(new_name IS NOT NULL, row_id)) AS map_to"),
+        F.expr("bool_or(active) AS is_active"),
     )
 
 
@@ -69,41 +61,31 @@ def current_settings(setting_rows: DataFrame) -> DataFrame:
 
     A column is null where its key was never set. A blank value is a value.
     """
-    cleaned = setting_rows.select(
-        *WORKER,
-        "row_id",
-        clean_name("setting_key").alias("key"),
-        clean_name("setting_value").alias("value"),
+    cleaned = setting_rows.withColumns(
+        {"key": clean_name("setting_key"), "value": clean_name("setting_value")}
     )
-
-    def last_value(key: str) -> Column:
-        return F.max_by("value", F.when(F.col("key") == key, F.col("row_id")))
-
+    last_value = "max_by(value, if(key = '{}', row_id, NULL))".format
     return summarize_for_join(
         cleaned,
         WORKER,
-        trimmed(last_value(HOME_KEY)).alias("home"),
+        trimmed(F.expr(last_value(HOME_KEY))).alias("home"),
         split_keywords(last_value(KEYWORDS_KEY)).alias("ignore_keywords"),
-    ).withColumn("ignore_patterns", keyword_patterns(F.col("ignore_keywords")))
+    ).withColumn("ignore_patterns", keyword_patterns("ignore_keywords"))
 
 
 def with_settings(rows: DataFrame, settings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add the settings that apply to each row's worker: their own, the team's or the default."""
     defaults = {
-        "home": F.lit(""),
-        "ignore_keywords": word_list(rules.default_keywords),
-        "ignore_patterns": word_list(IGNORE_CASE + word for word in rules.default_keywords),
+        "home": "''",
+        "ignore_keywords": quoted_list(rules.default_keywords),
+        "ignore_patterns": quoted_list(IGNORE_CASE + word for word in rules.default_keywords),
     }
-    values = F.struct(*defaults)
-    for_team = F.col("worker_id").isNull()
-    return (
-        rows.join(settings.filter(~for_team).select(*WORKER, values.alias("own")), WORKER, "left")
-        .join(settings.filter(for_team).select("team_id", values.alias("team")), "team_id", "left")
-        .withColumns(
-            {name: F.coalesce(f"own.{name}", f"team.{name}", defaults[name]) for name in defaults}
-        )
-        .drop("own", "team")
-    )
+    values = f"struct({', '.join(defaults)})"
+    own = settings.selectExpr(*WORKER, f"{values} AS own")
+    team = settings.filter("worker_id IS NULL").selectExpr("team_id", f"{values} AS team")
+    chosen = [f"coalesce(own.{it}, team.{it}, {defaults[it]}) AS {it}" for it in defaults]
+    joined = rows.join(own, WORKER, "left").join(team, "team_id", "left")
+    return joined.selectExpr(*rows.columns, *chosen)
 
 
 def worker_settings(

@@ -23,12 +23,8 @@ def unordered(origin: str = "origin", dest: str = "dest") -> list[Column]:
 
 def both_ways(pairs: DataFrame, one: str = "place_a", other: str = "place_b") -> DataFrame:
     """Each row twice, with its two ends as ``origin`` and ``dest`` in either order."""
-    ways = [
-        F.struct(F.col(origin).alias("origin"), F.col(dest).alias("dest"))
-        for origin, dest in [(one, other), (other, one)]
-    ]
-    rest = pairs.drop("team_id", one, other).columns
-    return pairs.select("team_id", F.inline(F.array(*ways)), *rest)
+    ways = f"stack(2, {one}, {other}, {other}, {one}) AS (origin, dest)"
+    return pairs.selectExpr("team_id", ways, f"* EXCEPT (team_id, {one}, {other})")
 
 
 def teams_in(rows: DataFrame) -> DataFrame:
@@ -38,10 +34,9 @@ def teams_in(rows: DataFrame) -> DataFrame:
 
 def _cleaned_pairs(rows: DataFrame, **parsed: Column) -> DataFrame:
     """The rows that name two different places, with both names cleaned."""
-    origin, dest = F.col("origin"), F.col("dest")
-    names = {"origin": clean_name(origin), "dest": clean_name(dest)}
+    names = {end: clean_name(end) for end in ("origin", "dest")}
     cleaned = computed_once(rows, {**names, **parsed})
-    return cleaned.filter((origin != "") & (dest != "") & (origin != dest))
+    return cleaned.filter("origin <> '' AND dest <> '' AND origin <> dest")
 
 
 def known_pairs(distance_rows: DataFrame) -> DataFrame:
@@ -51,14 +46,14 @@ def known_pairs(distance_rows: DataFrame) -> DataFrame:
     """
     return (
         _cleaned_pairs(distance_rows, metres=parse_metres("km_text"))
-        .filter(F.col("metres").isNotNull())
+        .filter("metres IS NOT NULL")
         .groupBy("team_id", *unordered())
         .agg(
-            F.max_by("metres", "row_id").alias("metres"),
-            F.max("row_id").alias("row_id"),
-            F.count("*").alias("stored_rows"),
-            F.min("metres").alias("min_metres"),
-            F.max("metres").alias("max_metres"),
+            F.expr("max_by(metres, row_id) AS metres"),
+            F.expr("max(row_id) AS row_id"),
+            F.expr("count(*) AS stored_rows"),
+            F.expr("min(metres) AS min_metres"),
+            F.expr("max(metres) AS max_metres"),
         )
     )
 

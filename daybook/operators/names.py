@@ -9,14 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.text import (
-    clean_name,
-    equals_any,
-    mentions_any,
-    or_empty,
-    trimmed,
-    word_list,
-)
+from daybook.functions.text import any_of, clean_name, or_empty, quoted, quoted_list, trimmed
 from daybook.keys import PROJECT, WORKER
 from daybook.operators.config import with_settings
 from daybook.operators.skew import summarize_for_join
@@ -46,62 +39,52 @@ def resolve_names(
     spellings = summarize_for_join(
         entries.withColumn("raw_name", or_empty("project")), SPELLING, F.count("*").alias("entries")
     )
-    names = (
-        with_settings(spellings, settings, rules)
-        .withColumn("clean_name", clean_name("raw_name"))
-        .withColumns({"first_hop": F.col("clean_name"), "project": F.col("clean_name")})
-    )
-    for hop in range(rules.alias_hops):
-        if hop == 0:
-            names = _rewrite(names, F.col("project"), "project", mapping, rules.home_words)
-            names = names.withColumn("first_hop", F.col("project"))
-        else:
-            names = _rewrite(names, trimmed("project"), "project", mapping, rules.home_words)
-    located = _rewrite(names, trimmed("project"), "place", mapping, home_words=())
-    return located.join(mapping.select(*PROJECT, "is_active"), PROJECT, "left").select(
-        *SPELLING,
-        "entries",
-        "home",
-        "clean_name",
-        "first_hop",
-        "project",
-        trimmed("place").alias("place"),
-        F.col("is_active").isNotNull().alias("is_listed"),
-        F.coalesce("is_active", F.lit(False)).alias("is_active"),
-        _name_filter(rules).alias("name_filter"),
-    )
+    names = with_settings(spellings.withColumn("name", clean_name("raw_name")), settings, rules)
+    names = names.selectExpr("*", "name AS clean_name", "name AS first_hop", "name AS project")
 
+    targets = mapping.selectExpr("team_id", "project AS name", "map_to")
+    is_home = f"array_contains({quoted_list(rules.home_words)}, name) AND home <> ''"
+    rewritten = F.expr(f"coalesce(map_to, if({is_home}, home, name))")
+    next_hop = {"project": rewritten, "name": trimmed(rewritten)}
+    for hop in range(rules.alias_hops):
+        changes = next_hop if hop else {"first_hop": rewritten, **next_hop}
+        names = names.join(targets, ["team_id", "name"], "left").withColumns(changes).drop("map_to")
 
-def _rewrite(
-    names: DataFrame, source: Column, target: str, mapping: DataFrame, home_words: tuple[str, ...]
-) -> DataFrame:
-    """Put ``source`` through the mapping once. An unmapped home word becomes the home."""
-    name = F.col("name")
-    home = F.when(name.isin(*home_words) & (F.col("home") != ""), F.col("home"))
-    targets = mapping.select("team_id", F.col("project").alias("name"), "map_to")
+    outcome = {"place": trimmed(F.coalesce("map_to", "name")), "name_filter": _name_filter(rules)}
     return (
-        names.withColumn("name", source)
-        .join(targets, ["team_id", "name"], "left")
-        .withColumn(target, F.coalesce("map_to", home, name))
-        .drop("name", "map_to")
+        names.join(targets, ["team_id", "name"], "left")
+        .join(mapping.drop("map_to"), PROJECT, "left")
+        .withColumns(outcome)
+        .selectExpr(
+            *SPELLING,
+            "entries",
+            "home",
+            "clean_name",
+            "first_hop",
+            "project",
+            *outcome,
+            "is_active IS NOT NULL AS is_listed",
+            "is_active IS TRUE AS is_active",
+        )
     )
 
 
 def _name_filter(rules: Rules) -> Column:
-    project, keywords = F.col("project"), F.col("ignore_keywords")
-
-    def is_ignored(name: Column) -> Column:
-        if rules.whole_names:
-            return equals_any(name, keywords)
-        matches = F.exists("ignore_patterns", lambda pattern: F.rlike(name, pattern))
-        return F.array_contains(keywords, name) | matches
-
     if rules.whole_names:
-        is_summary = equals_any(project, word_list(rules.summary_words))
+        equals_any = "exists({}, word -> lower(word) = lower({}))".format
+        is_ignored = equals_any("ignore_keywords", "it")
+        is_summary = equals_any(quoted_list(rules.summary_words), "project")
     else:
-        is_summary = mentions_any(project, rules.summary_words)
-    is_keyword = F.exists(F.array_distinct(F.array("first_hop", "project")), is_ignored)
-    return F.when(is_keyword, "keyword").when(is_summary, "summary")
+        is_ignored = """array_contains(ignore_keywords, it)
+            OR exists(ignore_patterns, pattern -> it RLIKE pattern)"""
+        is_summary = f"project RLIKE {quoted(any_of(rules.summary_words))}"
+    return F.expr(
+        f"""CASE
+            WHEN exists(array_distinct(array(first_hop, project)), it -> {is_ignored})
+                THEN 'keyword'
+            WHEN {is_summary} THEN 'summary'
+        END"""
+    )
 
 
 def inactive_projects(names: DataFrame) -> DataFrame:

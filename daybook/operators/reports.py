@@ -39,27 +39,24 @@ def with_totals(
 
     The total grows out of the group's last line, so one shuffle serves both.
     """
-    in_order = Window.partitionBy(*group).orderBy(*order)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    numbered = lines.select(
-        "*",
-        F.row_number().over(in_order).alias("_position"),
-        F.count("*").over(whole).alias("_lines"),
-        *(F.sum(name).over(whole).alias(f"_total_{name}") for name in measures),
-    )
-    is_last = F.col("_position") == F.col("_lines")
-    is_total = F.col("line_no") > F.col("_lines")
-
-    def cell(name: str) -> Column:
-        total = F.col(f"_total_{name}") if name in measures else None
-        return F.when(is_total, total).otherwise(F.col(name)).alias(name)
-
-    line_numbers = F.sequence("_position", F.col("_position") + is_last.cast("int"))
-    return numbered.withColumn("line_no", F.explode(line_numbers)).select(
-        *group,
-        "line_no",
-        is_total.alias("is_total"),
-        *(cell(name) for name in lines.columns if name not in group),
+    in_order = f"PARTITION BY {', '.join(group)} ORDER BY {', '.join(order)}"
+    whole = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    totals = {name: f"_total_{name}" for name in measures}
+    cells = [name for name in lines.columns if name not in group]
+    return (
+        lines.selectExpr(
+            "*",
+            f"row_number() OVER ({in_order}) AS _position",
+            f"count(*) OVER ({whole}) AS _lines",
+            *(f"sum({name}) OVER ({whole}) AS {total}" for name, total in totals.items()),
+        )
+        .selectExpr("*", "explode(if(_position = _lines, array(false, true), array(false))) is_total")
+        .selectExpr(
+            *group,
+            "_position + int(is_total) AS line_no",
+            "is_total",
+            *(f"if(is_total, {totals.get(name, 'NULL')}, {name}) AS {name}" for name in cells),
+        )
     )
 
 

@@ -1,158 +1,149 @@
 """Rebuild each day's route from home through the sites and back, and price its legs.
 
-Repeated entries take part in a route, so a day can hold any number of stops. They are gathered
-in two steps: first per block of entry ids, where copies of a stop are dropped, then per day.
-However often an entry is sent, only one copy per block reaches the task that builds its day.
+A leg comes from comparing a stop with the one before it in a window over the day, so mileage
+needs no lists. Only the results that spell a route out gather its legs, into that one text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.lengths import kilometres
+from daybook.functions.lengths import METRES_PER_KM
 from daybook.functions.times import month_key
-from daybook.keys import DAY, DIRECTED_PAIR
+from daybook.keys import DAY, DIRECTED_PAIR, SLOT
 from daybook.operators.attendance import merged_tallies, with_net_time, with_tallies
 from daybook.operators.skew import id_block
 
 BLOCK_IDS = 1 << 17
 ARROW = " -> "
 
-_DAY_FIGURES = ["entries", "points", "entry_s", "exit_s", "break_s", "outside_s", "net_s"]
-
+# The columns of presence that a day is built from.
+INPUTS = [*SLOT, "entry_id", "end_s", "break_s", "is_outside", "is_no_travel", "place", "home"]
 
-def day_parts(presence: DataFrame, block_ids: int = BLOCK_IDS) -> DataFrame:
-    """One row per day and block of entry ids, with attendance tallies and the stops made.
+_BY_DAY = f"PARTITION BY {', '.join(DAY)}"
+_LEG_ORDER = "start_s, entry_id, is_homeward"
 
-    ``points`` counts the entries that travel, including those without a place.
-    """
-    travels = ~F.col("is_no_travel")
-    stop = F.when(travels & (F.col("place") != ""), F.struct("start_s", "entry_id", "place"))
-    parts = (
-        with_tallies(presence)
-        .groupBy(*DAY, id_block(F.col("entry_id"), block_ids).alias("block"))
-        .agg(
-            *merged_tallies(),
-            F.count_if(travels).alias("points"),
-            F.max("home").alias("home"),
-            F.sort_array(F.collect_list(stop)).alias("stops"),
-        )
-    )
-    # No other block can come between two stops that share both a block and a start.
-    thinned = _without_repeats(
-        "stops", lambda one, other: (one.start_s == other.start_s) & (one.place == other.place)
-    )
-    return parts.withColumn("stops", thinned).drop("block")
 
+def day_steps(presence: DataFrame, *, crowded: bool = True) -> DataFrame:
+    """Each entry with the leg that leads to it, plus one more step per day for the way home.
 
-def merge_parts(parts: DataFrame) -> DataFrame:
-    """Combine the parts of each day into a single one."""
-    return parts.groupBy(DAY).agg(
-        *merged_tallies(),
-        F.sum("points").alias("points"),
-        F.max("home").alias("home"),
-        F.sort_array(F.flatten(F.collect_list("stops"))).alias("stops"),
+    ``origin`` and ``dest`` are null on a step that goes nowhere. Such steps are kept for their
+    attendance tallies, which spares a second pass over the entries. Pass ``crowded=False`` to
+    skip ``merge_copies`` when no worker has a great many entries.
+    """
+    entries = with_tallies(presence.selectExpr(*INPUTS)).selectExpr(
+        "*",
+        "int(NOT is_no_travel) AS points",
+        "if(is_no_travel OR place = '', NULL, place) AS stop",
+        "NOT (is_no_travel OR place = '') AS is_stop",
     )
-
-
-def daily_routes(presence: DataFrame) -> DataFrame:
-    """One row per day with its attendance figures and ``route``, the places in visiting order."""
-    return finish_routes(merge_parts(day_parts(presence)))
-
-
-def finish_routes(days: DataFrame) -> DataFrame:
-    """Turn merged parts into routes: empty without stops, and just home on a day at home."""
-    home, places = F.array("home"), F.col("stops.place")
-    tour = F.when(F.size(places) > 0, F.concat(home, places, home)).otherwise(places)
+    in_order = f"{_BY_DAY} ORDER BY is_stop, start_s, entry_id"
     return (
-        with_net_time(days)
-        .withColumn("route", tour)
-        .withColumn("route", _without_repeats("route", lambda one, other: one == other))
-        .select(*DAY, *_DAY_FIGURES, "home", "route")
+        (merge_copies(entries) if crowded else entries)
+        .selectExpr(
+            "*",
+            f"coalesce(lag(stop) OVER ({in_order}), home) AS previous",
+            f"lead(entry_id) OVER ({in_order}) IS NULL AND stop <> home AS returns",
+        )
+        .selectExpr("*", "explode(if(returns, array(false, true), array(false))) AS is_homeward")
+        .selectExpr(
+            "*",
+            "CASE WHEN is_homeward THEN stop WHEN stop <> previous THEN previous END AS origin",
+            "CASE WHEN is_homeward THEN home WHEN stop <> previous THEN stop END AS dest",
+        )
     )
 
 
-def _without_repeats(array: str, same: Callable[[Column, Column], Column]) -> Column:
-    """The array without elements that repeat the one just before them."""
-    return F.filter(array, lambda item, index: (index == 0) | ~same(item, F.get(array, index - 1)))
-
+def merge_copies(entries: DataFrame) -> DataFrame:
+    """Merge repeats of a stop before its day is brought together in one task.
 
-def route_steps(routes: DataFrame) -> DataFrame:
-    """Step 0 of every day, which alone carries the route's text, and then one step per leg."""
-    step_no = F.zeroifnull("position")
-    return routes.select("*", F.posexplode_outer("route").alias("position", "place")).select(
-        *DAY,
-        *_DAY_FIGURES,
-        "home",
-        step_no.alias("step_no"),
-        F.when(step_no == 0, F.array_join("route", ARROW)).alias("route"),
-        F.get("route", step_no - 1).alias("origin"),
-        F.when(step_no > 0, F.col("place")).alias("dest"),
+    Repeated entries take part in a route, so a day can hold any number of rows. Those with the
+    same start are taken in blocks of entry ids. A block is bounded, and no other stop can fall
+    inside it, so each of its runs at one place becomes a single row without changing the route.
+    """
+    block = [*SLOT, "is_stop", "block"]
+    in_order = f"PARTITION BY {', '.join(block)} ORDER BY entry_id"
+    return (
+        entries.withColumn("block", id_block(F.col("entry_id"), BLOCK_IDS))
+        .selectExpr("*", f"stop <> lag(stop) OVER ({in_order}) AS moved")
+        .selectExpr("*", f"count_if(moved) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS run")
+        .groupBy(*block, "run", "stop", "home")
+        .agg(*merged_tallies(), F.expr("sum(points) AS points"), F.expr("min(entry_id) AS entry_id"))
     )
 
 
-def route_legs(routes: DataFrame) -> DataFrame:
+def route_legs(steps: DataFrame) -> DataFrame:
     """Every pair of places that follow each other on a route, numbered from 1 within the day."""
+    leg_no = f"row_number() OVER ({_BY_DAY} ORDER BY {_LEG_ORDER}) AS leg_no"
     return (
-        route_steps(routes)
-        .filter(F.col("step_no") > 0)
-        .select(
-            *DAY,
-            month_key("work_date").alias("work_month"),
-            F.col("step_no").alias("leg_no"),
-            "origin",
-            "dest",
-            "home",
-        )
+        steps.filter("dest IS NOT NULL")
+        .selectExpr(*DAY, leg_no, "origin", "dest", "home")
+        .withColumn("work_month", month_key("work_date"))
     )
 
 
 def price_legs(legs: DataFrame, lookup: DataFrame) -> DataFrame:
     """Add ``metres``. A pair without a distance costs nothing and is flagged ``is_missing``."""
-    return legs.join(lookup.select(*DIRECTED_PAIR, "metres"), DIRECTED_PAIR, "left").withColumns(
-        {
-            "is_missing": F.col("origin").isNotNull() & F.col("metres").isNull(),
-            "metres": F.zeroifnull("metres"),
-        }
+    return legs.join(lookup.selectExpr(*DIRECTED_PAIR, "metres"), DIRECTED_PAIR, "left").selectExpr(
+        *legs.columns,
+        "coalesce(metres, 0) AS metres",
+        "dest IS NOT NULL AND metres IS NULL AS is_missing",
     )
 
 
-def work_days(routes: DataFrame, lookup: DataFrame) -> DataFrame:
+def _summed_days(steps: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Spark computes only the aggregates that a result uses, so most never build the trail."""
+    leg = f"if(dest IS NULL, NULL, struct({_LEG_ORDER}, dest, metres, is_missing))"
+    days = price_legs(steps, lookup).groupBy(DAY)
+    return days.agg(
+        *merged_tallies(where="NOT is_homeward"),
+        F.expr("sum(points) FILTER (WHERE NOT is_homeward) AS points"),
+        F.expr("count(dest) AS legs"),
+        F.expr("count_if(is_missing) AS missing_legs"),
+        F.expr("sum(metres) AS metres"),
+        F.expr("max(home) FILTER (WHERE is_stop) AS home"),
+        F.expr(f"sort_array(collect_list({leg})) AS trail"),
+    ).selectExpr("*", f"if(points > 0, concat_ws('{ARROW}', home, trail.dest), NULL) AS route")
+
+
+def work_days(steps: DataFrame, lookup: DataFrame) -> DataFrame:
     """One row per worker and day with its attendance, route and mileage.
 
-    The day's figures ride along with its legs, which spares a second pass over the entries.
+    ``points`` counts the entries that travel. The route is null if there are none, empty if
+    none of them names a place, and just home on a day spent there.
     """
-    return (
-        price_legs(route_steps(routes), lookup)
-        .groupBy(DAY)
-        .agg(
-            *(F.max(name).alias(name) for name in [*_DAY_FIGURES, "route"]),
-            F.count("origin").alias("legs"),
-            F.count_if("is_missing").alias("missing_legs"),
-            F.sum("metres").alias("metres"),
-        )
-        .withColumn("work_month", month_key("work_date"))
+    days = with_net_time(_summed_days(steps, lookup))
+    return days.withColumn("work_month", month_key("work_date")).selectExpr(
+        *DAY,
+        "work_month",
+        *("entry_s", "exit_s", "break_s", "outside_s", "net_s"),
+        *("points", "route", "legs", "missing_legs", "metres"),
     )
 
 
-def calculation_trace(routes: DataFrame, lookup: DataFrame) -> DataFrame:
+def calculation_trace(steps: DataFrame, lookup: DataFrame) -> DataFrame:
     """Explain each day's mileage: a heading at step 0, then each leg with the running total."""
-    in_order = Window.partitionBy(DAY).orderBy("step_no")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole_day = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    is_heading = F.col("step_no") == 0
-    return price_legs(route_steps(routes), lookup).select(
-        *DAY,
-        "step_no",
-        F.when(is_heading, F.col("entries") - F.col("points")).alias("skipped"),
-        F.when(is_heading, F.col("points")).alias("points"),
-        F.when(F.col("points") > 0, F.col("route")).alias("route"),
-        "origin",
-        "dest",
-        F.when(~is_heading, kilometres("metres")).alias("leg_km"),
-        kilometres(F.sum("metres").over(so_far)).alias("running_km"),
-        kilometres(F.sum("metres").over(whole_day)).alias("day_km"),
+    so_far = f"{_BY_DAY} ORDER BY step_no ROWS UNBOUNDED PRECEDING"
+    return (
+        _summed_days(steps, lookup)
+        .selectExpr("*", "explode(sequence(0, size(trail))) AS step_no")
+        .selectExpr(
+            *DAY,
+            "step_no",
+            "if(step_no = 0, entries - points, NULL) AS skipped",
+            "if(step_no = 0, points, NULL) AS points",
+            "if(step_no = 0, route, NULL) AS route",
+            "if(step_no = 1, home, get(trail, step_no - 2).dest) AS origin",
+            "get(trail, step_no - 1) AS leg",
+            "metres",
+        )
+        .selectExpr(
+            "* EXCEPT (leg, metres)",
+            "leg.dest",
+            f"leg.metres / {METRES_PER_KM} AS leg_km",
+            f"coalesce(sum(leg.metres) OVER ({so_far}), 0) / {METRES_PER_KM} AS running_km",
+            f"metres / {METRES_PER_KM} AS day_km",
+            "leg.is_missing",
+        )
     )

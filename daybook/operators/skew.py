@@ -20,7 +20,8 @@ def summarize_for_join(rows: DataFrame, keys: Sequence[str], *measures: Column)
     the splitting off; grouping by a redundant extra key keeps it on. When the result is small
     enough for Spark to broadcast, the extra key costs nothing.
     """
-    return rows.groupBy(*keys, F.hash(*keys).alias("_key_hash")).agg(*measures).drop("_key_hash")
+    extra_key = F.expr(f"hash({', '.join(keys)}) AS _key_hash")
+    return rows.groupBy(*keys, extra_key).agg(*measures).drop("_key_hash")
 
 
 def id_block(ids: Column, size: int) -> Column:

@@ -26,10 +26,14 @@ def task_count(rows: DataFrame) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark can tell, without running anything, that the rows take little space."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= SMALL_INPUT_BYTES
+
+
 def spread_if_small(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """``spread`` an input whose few files would keep most cores idle; leave others as they are."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return spread(rows, *keys) if size <= SMALL_INPUT_BYTES else rows
+    return spread(rows, *keys) if is_small(rows) else rows
 
 
 def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
@@ -39,4 +43,5 @@ def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     per mention. It cannot do so through a generator, so the values pass through a one-row one.
     """
     others = [name for name in rows.columns if name not in columns]
-    return rows.withColumns(dict(columns)).select(*others, F.inline(F.array(F.struct(*columns))))
+    generator = f"inline(array(struct({', '.join(columns)})))"
+    return rows.withColumns(dict(columns)).selectExpr(*others, generator)

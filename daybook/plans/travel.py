@@ -30,7 +30,7 @@ def missing_pairs(spark: SparkSession, folder: str) -> DataFrame:
 def calculation_trace(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's mileage, step by step."""
     log = Worklog.load(spark, folder)
-    return routes.calculation_trace(log.routes, log.lookup)
+    return routes.calculation_trace(log.steps, log.lookup).drop("is_missing")
 
 
 def monthly_mileage(spark: SparkSession, folder: str) -> DataFrame:

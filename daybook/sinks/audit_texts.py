@@ -23,7 +23,10 @@ _LINES_PER_PART = 500_000
 
 
 def write_audit_texts(store: Store, missing_pairs: DataFrame, trace: DataFrame) -> None:
-    """Write both texts. They replace the earlier ones when the store is published."""
+    """Write both texts. They replace the earlier ones when the store is published.
+
+    Splitting into ranges samples the rows before it reads them, so the trace should be staged.
+    """
     pair = F.concat_ws(" <--> ", "origin", "dest")
     log_order = ["worker_id", "work_date", "step_no"]
     side_by_side(
@@ -58,10 +61,8 @@ def _write_text(
 ) -> None:
     folder = store.new_folder(name)
     one_line = F.replace(F.replace(line, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
-    # Range partitioning samples its input first, which would compute unstaged rows twice.
     (
-        stage(rows)
-        .repartitionByRange(task_count(rows), "team_id", *order)
+        rows.repartitionByRange(task_count(rows), "team_id", *order)
         .sortWithinPartitions("team_id", *order)
         .select("team_id", one_line.alias("value"))
         .write.partitionBy("team_id")

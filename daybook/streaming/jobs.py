@@ -29,7 +29,7 @@ MISSING_PAIRS = LiveTable("missing_pairs", DIRECTED_PAIR, alive="legs > 0")
 ARRIVAL_QUALITY = LiveTable("arrival_quality", ["team_id", "arrival_date"])
 
 _BILLED_ENTRIES = LiveTable("billed_entries", DAY)
-_DAY_STOPS = LiveTable("day_stops", DAY)
+_STOPS = LiveTable("stops", [*DAY, "entry_id"])
 _MISSING_LEGS = LiveTable("missing_legs", [*DAY, "origin", "dest"], alive="legs > 0")
 
 
@@ -86,11 +86,17 @@ def daily_attendance(
     return start_stream(entries, out, apply_batch, every=every)
 
 
-def _rerouted_days(store: Store, log: Worklog, batch: DataFrame) -> DataFrame:
-    """The whole routes of the days to which the batch adds travel."""
-    travelling = log.with_entries(batch).presence.filter(~F.col("is_no_travel"))
-    days = _DAY_STOPS.fold(store, routes.day_parts(travelling), routes.merge_parts)
-    return routes.finish_routes(days)
+def _rerouted_steps(store: Store, log: Worklog, batch: DataFrame) -> DataFrame:
+    """All steps of the days to which the batch adds travel.
+
+    Every stop is kept, even a copy of another, because a later batch may put one between them.
+    """
+    arrivals = log.with_entries(batch)
+    is_first = _STOPS.name not in store
+    stops = _STOPS.upsert(store, arrivals.presence.filter("NOT is_no_travel").select(routes.INPUTS))
+    if not is_first:
+        stops = _STOPS.read(store, stops.select(DAY).distinct(), months_of(stops))
+    return routes.day_steps(stops)
 
 
 def travel_summary(
@@ -100,7 +106,7 @@ def travel_summary(
     lookup = stage(log.lookup)
 
     def apply_batch(store: Store, batch: DataFrame) -> None:
-        days = routes.work_days(_rerouted_days(store, log, batch), lookup)
+        days = routes.work_days(_rerouted_steps(store, log, batch), lookup)
         TRAVEL_SUMMARY.upsert(store, reports.travel_summary(days))
 
     return start_stream(entries, out, apply_batch, every=every)
@@ -117,11 +123,11 @@ def missing_pairs(
     lookup = stage(log.lookup)
 
     def apply_batch(store: Store, batch: DataFrame) -> None:
-        days = _rerouted_days(store, log, batch)
-        missing = routes.price_legs(routes.route_legs(days), lookup).filter("is_missing")
-        legs = missing.select(*_MISSING_LEGS.keys, F.lit(1).alias("legs"))
+        priced = routes.price_legs(routes.route_legs(_rerouted_steps(store, log, batch)), lookup)
+        driven = stage(priced.select(*_MISSING_LEGS.keys, "is_missing"))
+        legs = driven.filter("is_missing").select(*_MISSING_LEGS.keys, F.lit(1).alias("legs"))
         if _MISSING_LEGS.name in store:
-            earlier = _MISSING_LEGS.read(store, days.select(DAY), months_of(days))
+            earlier = _MISSING_LEGS.read(store, driven.select(DAY).distinct(), months_of(driven))
             legs = legs.unionByName(earlier.withColumn("legs", F.lit(0)))
         changed = _MISSING_LEGS.upsert(
             store, legs.groupBy(*_MISSING_LEGS.keys).agg(F.sum("legs").alias("legs"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from daybook.keys import WORKER
 from daybook.operators import cleaning, config, distances, names, routes
-from daybook.operators.tuning import spread_if_small
+from daybook.operators.tuning import is_small, spread_if_small
 from daybook.sources.tables import TableFolder, Tables
 from daybook.vocabulary import DEFAULT_RULES, Rules
 from daybook.workspace import side_by_side, stage
@@ -22,7 +22,7 @@ class Worklog:
     Each attribute is a DataFrame, built when first asked for from only the tables it needs::
 
         entries -> names -> screened -> presence -+-> billable
-                                                  +-> routes -> legs, days
+                                                  +-> steps -> legs, days
     """
 
     def __init__(self, tables: Tables, rules: Rules = DEFAULT_RULES):
@@ -79,12 +79,20 @@ class Worklog:
         return cleaning.billable_entries(self.presence)
 
     @cached_property
-    def routes(self) -> DataFrame:
-        return routes.daily_routes(self.presence)
+    def is_crowded(self) -> bool:
+        """Whether some worker has more entries than one task should have to put in order."""
+        if is_small(self.entries):
+            return False
+        workers = self.names.groupBy(WORKER).agg(F.sum("entries").alias("entries"))
+        return not workers.filter(F.col("entries") > routes.BLOCK_IDS).isEmpty()
+
+    @cached_property
+    def steps(self) -> DataFrame:
+        return routes.day_steps(self.presence, crowded=self.is_crowded)
 
     @cached_property
     def legs(self) -> DataFrame:
-        return routes.route_legs(self.routes)
+        return routes.route_legs(self.steps)
 
     @cached_property
     def priced_legs(self) -> DataFrame:
@@ -92,7 +100,7 @@ class Worklog:
 
     @cached_property
     def days(self) -> DataFrame:
-        return routes.work_days(self.routes, self.lookup)
+        return routes.work_days(self.steps, self.lookup)
 
     @cached_property
     def active_only_days(self) -> DataFrame:
@@ -100,7 +108,7 @@ class Worklog:
         untagged = self.billable.withColumns(
             {"is_outside": F.lit(False), "is_no_travel": F.lit(False)}
         )
-        return routes.work_days(routes.daily_routes(untagged), self.lookup)
+        return routes.work_days(routes.day_steps(untagged, crowded=False), self.lookup)
 
     def parse_once(self, *extra: str) -> Worklog:
         """Stage presence, with any ``extra`` columns. Call this before deriving several results."""
