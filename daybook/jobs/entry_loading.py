@@ -30,7 +30,7 @@ def load_inbox(time_entries: DataFrame, files: DataFrame, out: str) -> DataFrame
         return store[ENTRIES]
     side_by_side(
         store.spark,
-        lambda: _add_rows(store, time_entries, inbox.export_rows(sheets)),
+        lambda: _add_rows(store, time_entries, inbox.export_rows(sheets, "received_at")),
         lambda: store.append(_SEEN_FILES, inbox.file_reports(sheets).select("file_id", "reason")),
         lambda: report(store, "unreadable_files", inbox.ingest_errors(sheets)),
     )

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.models.features import words
-from daybook.workspace import stage, stage_and_measure
+from daybook.workspace import new_folder, stage, stage_and_measure
 
 _HASHED_TERMS = 1 << 14
 
@@ -34,15 +34,20 @@ def score_no_travel(presence: DataFrame, train_before: date) -> DataFrame:
     if tagged_share in (0, 1):
         scored = recent.withColumn("score", F.lit(float(tagged_share)))
     else:
-        learner = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=25, tol=1e-4)
-        model = learner.fit(_with_features(training))
-        scored = model.transform(_with_features(recent)).withColumn(
-            "score", vector_to_array(F.col("probability"))[1]
-        )
+        chance = vector_to_array(F.col("probability"))[1]
+        scored = _fit(training).transform(_with_features(recent)).withColumn("score", chance)
     is_suspect = (F.col("score") >= 0.5) & ~F.col("is_no_travel")
     return scored.select("entry_id", "is_no_travel", "score", is_suspect.alias("is_suspect"))
 
 
+def _fit(training: DataFrame) -> LogisticRegressionModel:
+    learner = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=25, tol=1e-4)
+    folder = new_folder(training.sparkSession, "model")
+    # A fresh model drags its training summary, and with it the session, into every task.
+    learner.fit(_with_features(training)).save(folder)
+    return LogisticRegressionModel.load(folder)
+
+
 def _with_features(entries: DataFrame) -> DataFrame:
     terms = F.array_append(words("description"), F.concat(F.lit("outside="), "is_outside"))
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS)

@@ -4,7 +4,7 @@ WITH unlisted AS (
 ), pairs AS (
     SELECT
         team_id, u.project, c.project AS suggestion, c.is_active,
-        array_to_string(list_distinct(string_split(lower(u.project || c.project), '')), '') AS letters,
+        array_to_string(list_distinct(string_split($lower(u.project) || $lower(c.project), '')), '') AS letters,
         array_to_string([chr(code::INT) FOR code IN range(1, 128)], '') AS codes
     FROM unlisted u
     JOIN project_catalog c USING (team_id)
@@ -12,7 +12,7 @@ WITH unlisted AS (
 ), closest AS (
     SELECT
         team_id, project, suggestion,
-        levenshtein(translate(lower(project), letters, codes), translate(lower(suggestion), letters, codes))::INT AS edits
+        levenshtein(translate($lower(project), letters, codes), translate($lower(suggestion), letters, codes))::INT AS edits
     FROM pairs
     WHERE edits <= 2
     QUALIFY row_number() OVER (PARTITION BY team_id, project ORDER BY edits, is_active DESC, suggestion) = 1

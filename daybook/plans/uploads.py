@@ -79,4 +79,4 @@ def load_inbox(spark: SparkSession, folder: str, out: str | None = None) -> Data
     """Append the uploaded exports to the stored entries and return the combined table."""
     entries = read_table(spark, folder, "time_entries")
     out = out or new_folder(spark, "entries")
-    return entry_loading.load_inbox(entries, _files(spark, folder), out)
+    return entry_loading.load_inbox(entries, _files(spark, folder), out).drop("received_at")

@@ -79,11 +79,10 @@ def text_folder(store: Store, name: str) -> str:
 
 def read_text(store: Store, name: str) -> DataFrame:
     """The lines of every team's text, numbered from 1."""
-    parts = store.spark.read.schema("value string, team_id long").text(
-        text_folder(store, name), wholetext=True
-    )
+    parts = store.spark.read.text(text_folder(store, name), wholetext=True, recursiveFileLookup=True)
+    team_id = F.regexp_extract("_metadata.file_path", r"team_id=(-?\d+)/[^/]*$", 1)
     lines = parts.select(
-        "team_id",
+        team_id.cast("long").alias("team_id"),
         F.col("_metadata.file_name").alias("part"),
         F.posexplode(F.split("value", "\n")).alias("position", "line_text"),
     ).filter(F.col("line_text") != "")

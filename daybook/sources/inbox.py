@@ -27,10 +27,10 @@ ship_with_tasks(__name__)
 SLICE_ROWS = 4096
 EXPORT_COLUMNS = ["file_id", "row_no", *WORKER, *ENTRY_HEADERS]
 
-_FILE_COLUMNS = ["file_id", *WORKER, "file_name", "kind", "file_format"]
+_FILE_COLUMNS = ["file_id", *WORKER, "received_at", "file_name", "kind", "file_format"]
 _SHEETS = (
-    "file_id long, team_id long, worker_id long, file_name string, kind string, "
-    "file_format string, reason string, detail string, sheet_names array<string>, "
+    "file_id long, team_id long, worker_id long, received_at timestamp_ntz, file_name string, "
+    "kind string, file_format string, reason string, detail string, sheet_names array<string>, "
     "sheet_no int, sheet_name string, header array<string>, width int, row_count long, "
     "slice_no int, rows array<struct<sheet_row: int, cells: array<string>>>"
 )
@@ -170,10 +170,11 @@ def _entry_positions() -> dict[str, Column]:
     return {name: F.array_position(headers, header) for name, header in ENTRY_HEADERS.items()}
 
 
-def export_rows(sheets: DataFrame) -> DataFrame:
+def export_rows(sheets: DataFrame, *extra: str) -> DataFrame:
     """The rows of the time exports in the eight entry columns, whatever each file's layout."""
     first_tabs = sheets.filter((F.col("kind") == "entries") & (F.col("sheet_no") == 1))
-    return pick_columns(first_tabs, _entry_positions(), "file_id", *WORKER).select(EXPORT_COLUMNS)
+    rows = pick_columns(first_tabs, _entry_positions(), "file_id", *WORKER, *extra)
+    return rows.select(*EXPORT_COLUMNS, *extra)
 
 
 def ingest_errors(sheets: DataFrame) -> DataFrame:
@@ -210,19 +211,17 @@ def export_layouts(sheets: DataFrame) -> DataFrame:
 
 def union_entries(stored: DataFrame, uploaded: DataFrame) -> DataFrame:
     """Stored entries followed by uploaded rows, with ``input_no`` counting each worker's from 1."""
-    rows = stored.select("entry_id", *WORKER, *ENTRY_HEADERS).unionByName(
-        uploaded, allowMissingColumns=True
-    )
+    rows = stored.unionByName(uploaded, allowMissingColumns=True)
     band = F.struct(
         F.col("entry_id").isNull().alias("is_uploaded"),
         F.coalesce(id_block(F.col("entry_id"), _NUMBERING_BLOCK), "file_id").alias("source"),
         id_block(F.zeroifnull("row_no"), _NUMBERING_BLOCK).alias("rows"),
     )
     return rank_in_bands(rows, WORKER, band, ["entry_id", "row_no"], "input_no").select(
-        *WORKER, "input_no", "entry_id", "file_id", "row_no", *ENTRY_HEADERS
+        *WORKER, "input_no", "entry_id", "file_id", "row_no", "received_at", *ENTRY_HEADERS
     )
 
 
 def as_time_entries(numbered: DataFrame) -> DataFrame:
     """Numbered rows in the shape that the reports read. Order matters only within a worker."""
-    return numbered.select(F.col("input_no").alias("entry_id"), *WORKER, *ENTRY_HEADERS)
+    return numbered.selectExpr("input_no AS entry_id", *WORKER, "received_at", *ENTRY_HEADERS)

@@ -51,6 +51,9 @@ class TableFolder(Mapping[str, DataFrame]):
     def __getitem__(self, name: str) -> DataFrame:
         return read_table(self._spark, self._folder, name)
 
+    def __contains__(self, name: object) -> bool:
+        return name in SCHEMAS
+
     def __iter__(self) -> Iterator[str]:
         return iter(SCHEMAS)
 

@@ -27,6 +27,10 @@ DAILY_ATTENDANCE = LiveTable("daily_attendance", DAY)
 TRAVEL_SUMMARY = LiveTable("travel_summary", DAY)
 MISSING_PAIRS = LiveTable("missing_pairs", DIRECTED_PAIR, alive="legs > 0")
 ARRIVAL_QUALITY = LiveTable("arrival_quality", ["team_id", "arrival_date"])
+RESULTS = {
+    table.name: table
+    for table in (PROJECT_HOURS, DAILY_ATTENDANCE, TRAVEL_SUMMARY, MISSING_PAIRS, ARRIVAL_QUALITY)
+}
 
 _BILLED_ENTRIES = LiveTable("billed_entries", DAY)
 _STOPS = LiveTable("stops", [*DAY, "entry_id"])
