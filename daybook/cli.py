@@ -33,9 +33,10 @@ from daybook.streaming import jobs as streams
 from daybook.vocabulary import DEFAULT_RULES, Rules
 from daybook.worklog import Worklog
 
+_AREAS = (uploads, configuration, entries, hours, travel, reporting, distance_tables, insights)
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: query
-    for area in (uploads, configuration, entries, hours, travel, reporting, distance_tables, insights)
+    for area in _AREAS
     for name, query in inspect.getmembers(area, inspect.isfunction)
     if query.__module__ == area.__name__ and not name.startswith("_")
 }

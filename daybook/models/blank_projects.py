@@ -18,7 +18,7 @@ from daybook.keys import PROJECT, WORKER
 from daybook.models.features import words
 from daybook.operators.skew import summarize_for_join
 from daybook.operators.tuning import spread
-from daybook.workspace import side_by_side, stage
+from daybook.workspace import stage, stage_all
 
 # How far a project's own word frequencies are trusted over its team's, as odds.
 _TRUST = 4.0
@@ -41,10 +41,9 @@ def predict_projects(presence: DataFrame, train_before: date) -> DataFrame:
         )
     )
     training, asked = entries.filter("is_training"), entries.filter(~F.col("is_training"))
-    history, lifts = side_by_side(
-        presence.sparkSession,
-        lambda: stage(training.groupBy(*WORKER, "project").agg(F.count("*").alias("entries"))),
-        lambda: stage(_word_lifts(training)),
+    history, lifts = stage_all(
+        training.groupBy(*WORKER, "project").agg(F.count("*").alias("entries")),
+        _word_lifts(training),
     )
     usual = F.coalesce("own", "team")
     usual_only = F.struct(-usual.entries.cast("double"), usual.project)

@@ -10,6 +10,8 @@ ten times too large does no harm, because the shortest path goes around it.
 
 from __future__ import annotations
 
+from math import isqrt
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -21,7 +23,7 @@ from daybook.keys import PAIR, PLACE
 from daybook.operators.network import place_degrees, shortest_paths
 from daybook.operators.skew import place_pairs, summarize_for_join, top_per_group
 from daybook.operators.tuning import spread
-from daybook.shipping import ship_with_tasks
+from daybook.tasks import ship_with_tasks
 from daybook.workspace import stage
 
 ship_with_tasks(__name__)
@@ -126,7 +128,7 @@ def _pulled(
 def _lay_out(paths: pa.Table) -> pa.Table:
     """Position a team's landmarks: classical scaling first, then weighted stress reduction."""
     paths = paths.sort_by([("landmark", "ascending"), ("place", "ascending")])
-    count = round(paths.num_rows**0.5)
+    count = isqrt(paths.num_rows)
     lengths, weights = (paths[it].to_numpy().reshape(count, count) for it in ("length", "weight"))
     centring = np.eye(count) - 1 / count
     spreads, axes = np.linalg.eigh(-0.5 * centring @ lengths**2 @ centring)

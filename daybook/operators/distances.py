@@ -13,7 +13,7 @@ from daybook.functions.lengths import kilometres, parse_metres
 from daybook.functions.text import clean_name
 from daybook.keys import DIRECTED_PAIR, PAIR
 from daybook.operators.skew import place_pairs, summarize_for_join
-from daybook.operators.tuning import computed_once
+from daybook.operators.tuning import computed_once, spread_if_small
 
 
 def unordered(origin: str = "origin", dest: str = "dest") -> list[Column]:
@@ -35,7 +35,7 @@ def teams_in(rows: DataFrame) -> DataFrame:
 def _cleaned_pairs(rows: DataFrame, **parsed: Column) -> DataFrame:
     """The rows that name two different places, with both names cleaned."""
     names = {end: clean_name(end) for end in ("origin", "dest")}
-    cleaned = computed_once(rows, {**names, **parsed})
+    cleaned = computed_once(spread_if_small(rows, "team_id"), {**names, **parsed})
     return cleaned.filter("origin <> '' AND dest <> '' AND origin <> dest")
 
 

@@ -94,3 +94,15 @@ def inactive_projects(names: DataFrame) -> DataFrame:
         .groupBy(*PROJECT, "is_listed")
         .agg(F.sum("entries").alias("entries"), F.count_distinct("worker_id").alias("workers"))
     )
+
+
+def idle_projects(names: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Active projects that no entry resolves to, with how often they were typed all the same."""
+    reached = names.filter("name_filter IS NULL")
+    typed = names.groupBy("team_id", F.col("clean_name").alias("project")).sum("entries")
+    return (
+        catalog.filter("is_active")
+        .join(reached.select(PROJECT).distinct(), PROJECT, "left_anti")
+        .join(typed.toDF(*PROJECT, "typed"), PROJECT, "left")
+        .select(*PROJECT, "map_to", F.zeroifnull("typed").alias("typed_entries"))
+    )

@@ -21,7 +21,7 @@ from daybook.operators.aliases import follow_chains
 from daybook.operators.distances import both_ways, unordered
 from daybook.operators.skew import summarize_for_join
 from daybook.operators.tuning import spread
-from daybook.shipping import ship_with_tasks
+from daybook.tasks import ship_with_tasks
 from daybook.workspace import stage, stage_and_measure
 
 ship_with_tasks(__name__)

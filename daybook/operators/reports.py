@@ -15,6 +15,7 @@ from daybook.functions.lengths import kilometres
 from daybook.functions.text import mentions_any, safe_label
 from daybook.functions.times import decimal_hours
 from daybook.keys import DAY, MONTH
+from daybook.operators.tuning import spread
 from daybook.vocabulary import HEADINGS, KM_UNIT, SUMMARY_SHEETS
 
 LEDGER = [*MONTH, "project"]
@@ -50,7 +51,9 @@ def with_totals(
             f"count(*) OVER ({whole}) AS _lines",
             *(f"sum({name}) OVER ({whole}) AS {total}" for name, total in totals.items()),
         )
-        .selectExpr("*", "explode(if(_position = _lines, array(false, true), array(false))) is_total")
+        .selectExpr(
+            "*", "explode(if(_position = _lines, array(false, true), array(false))) AS is_total"
+        )
         .selectExpr(
             *group,
             "_position + int(is_total) AS line_no",
@@ -86,53 +89,36 @@ def travel_summary(days: DataFrame) -> DataFrame:
 
 
 def project_columns(billable: DataFrame) -> DataFrame:
-    """Per worker-month, its projects in name order, each with its seconds by date.
+    """Per worker-month, its projects in name order.
 
-    Every report has columns of its own, so they are an array and not a pivot.
+    Every report has columns of its own, so they are an array and not a pivot. A project's
+    ``seconds`` are indexed by the day of the month, with the month's total at 0.
     """
-    by_date = F.map_from_entries(F.collect_list(F.struct("work_date", "duration_s")))
-    column = F.struct("project", "first_date", "total_s", "seconds_by_date")
+    by_day = ", ".join(f"sum(duration_s) FILTER (WHERE day_no = {day})" for day in range(1, 32))
     return (
-        billable.repartition(*MONTH)
-        .groupBy(*LEDGER, "work_date")
-        .agg(F.sum("duration_s").alias("duration_s"))
+        spread(billable, *MONTH)
+        .withColumn("day_no", F.day("work_date"))
         .groupBy(LEDGER)
         .agg(
-            F.min("work_date").alias("first_date"),
-            F.sum("duration_s").alias("total_s"),
-            by_date.alias("seconds_by_date"),
+            F.expr("min(work_date) AS first_date"),
+            F.expr(f"array(sum(duration_s), {by_day}) AS seconds"),
         )
         .groupBy(MONTH)
-        .agg(_sorted_by(F.collect_list(column), "project").alias("projects"))
+        .agg(F.expr("sort_array(collect_list(struct(project, first_date, seconds))) AS projects"))
     )
 
 
-def _sorted_by(structs: Column, *fields: str) -> Column:
-    def compare(left: Column, right: Column) -> Column:
-        first, second = (F.struct(*(side[field] for field in fields)) for side in (left, right))
-        return F.when(first < second, -1).when(first > second, 1).otherwise(0)
-
-    return F.array_sort(structs, compare)
-
-
-def _line_seconds(project: Column) -> Column:
-    on_date = project.seconds_by_date[F.col("work_date")]
-    return F.when(F.col("is_total"), project.total_s).otherwise(on_date)
-
-
 def client_lines(columns: DataFrame) -> DataFrame:
     """The client summary with one row per line: the billed dates and then the total."""
-    dates = F.flatten(F.transform("projects", lambda it: F.map_keys(it.seconds_by_date)))
-    line_dates = F.array_append(F.sort_array(F.array_distinct(dates)), F.lit(None).cast("date"))
-    return (
-        columns.select("*", F.posexplode(line_dates).alias("position", "work_date"))
-        .withColumns({"line_no": F.col("position") + 1, "is_total": F.col("work_date").isNull()})
-        .select(
-            *MONTH,
-            *_LINE,
-            F.col("projects.project").alias("project_names"),
-            F.transform("projects", lambda it: F.zeroifnull(_line_seconds(it))).alias("seconds"),
-        )
+    billed_days = "filter(sequence(1, 31), n -> exists(projects, it -> it.seconds[n] IS NOT NULL))"
+    lines = columns.selectExpr("*", f"posexplode({billed_days} || array(0)) AS (position, day_no)")
+    return lines.selectExpr(
+        *MONTH,
+        "position + 1 AS line_no",
+        "day_no = 0 AS is_total",
+        "if(day_no = 0, NULL, trunc(projects[0].first_date, 'month') + (day_no - 1)) AS work_date",
+        "projects.project AS project_names",
+        "transform(projects, it -> coalesce(it.seconds[day_no], 0)) AS seconds",
     )
 
 
@@ -155,13 +141,17 @@ def shown_projects(projects: Column) -> Column:
         name = column.project
         return ~name.isin(*_RESERVED_NAMES) & ~mentions_any(name, _RESERVED_WORDS)
 
-    return _sorted_by(F.filter(projects, is_shown), "first_date", "project")
+    def date_first(column: Column) -> Column:
+        return F.struct(*(column[it].alias(it) for it in ("first_date", "project", "seconds")))
+
+    return F.sort_array(F.transform(F.filter(projects, is_shown), date_first))
 
 
 def detailed_lines(days: DataFrame, columns: DataFrame) -> DataFrame:
     """``summary_lines`` widened by the hours of the month's projects."""
     shown = shown_projects(F.col("projects"))
-    hours = F.transform("projects", lambda it: decimal_hours(_line_seconds(it)))
+    day_no = F.zeroifnull(F.day("work_date"))
+    hours = F.transform("projects", lambda it: decimal_hours(it.seconds[day_no]))
     return (
         summary_lines(days)
         .join(columns.withColumn("projects", shown), MONTH, "left")
@@ -213,8 +203,7 @@ def ledger_sheet_names(billable: DataFrame) -> DataFrame:
     suffix = F.concat(F.lit("~"), F.col("position"))
     numbered = F.concat(F.rpad(label, _LONGEST_SHEET_NAME - F.length(suffix), F.lit("_")), suffix)
     return (
-        billable.filter(F.col("project") != "")
-        .repartition(*MONTH)
+        spread(billable.filter(F.col("project") != ""), *MONTH)
         .groupBy(LEDGER)
         .agg(F.min("work_date").alias("first_date"))
         .withColumn("safe_label", safe_label("project"))

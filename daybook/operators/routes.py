@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from daybook.functions.lengths import METRES_PER_KM
 from daybook.functions.times import month_key
-from daybook.keys import DAY, DIRECTED_PAIR, SLOT
+from daybook.keys import DAY, DIRECTED_PAIR, SLOT, WORKER
 from daybook.operators.attendance import merged_tallies, with_net_time, with_tallies
 from daybook.operators.skew import id_block
+from daybook.workspace import stage
 
+CROWDED_ENTRIES = 100_000
 BLOCK_IDS = 1 << 17
 ARROW = " -> "
 
@@ -25,12 +27,22 @@ _BY_DAY = f"PARTITION BY {', '.join(DAY)}"
 _LEG_ORDER = "start_s, entry_id, is_homeward"
 
 
-def day_steps(presence: DataFrame, *, crowded: bool = True) -> DataFrame:
+def crowded_workers(rows: DataFrame, entries: str = "1") -> DataFrame | None:
+    """The workers with more entries than one task should have to put in order, if there are any.
+
+    ``entries`` names a column of counts if the rows are aggregated already.
+    """
+    counts = rows.groupBy(WORKER).agg(F.expr(f"sum({entries}) AS entries"))
+    crowded = stage(counts.filter(f"entries > {CROWDED_ENTRIES}").drop("entries"))
+    return None if crowded.isEmpty() else crowded
+
+
+def day_steps(presence: DataFrame, crowded: DataFrame | None = None) -> DataFrame:
     """Each entry with the leg that leads to it, plus one more step per day for the way home.
 
     ``origin`` and ``dest`` are null on a step that goes nowhere. Such steps are kept for their
-    attendance tallies, which spares a second pass over the entries. Pass ``crowded=False`` to
-    skip ``merge_copies`` when no worker has a great many entries.
+    attendance tallies, which spares a second pass over the entries. The entries of the
+    ``crowded`` workers go through ``merge_copies`` first.
     """
     entries = with_tallies(presence.selectExpr(*INPUTS)).selectExpr(
         "*",
@@ -38,10 +50,13 @@ def day_steps(presence: DataFrame, *, crowded: bool = True) -> DataFrame:
         "if(is_no_travel OR place = '', NULL, place) AS stop",
         "NOT (is_no_travel OR place = '') AS is_stop",
     )
+    if crowded is not None:
+        merged = merge_copies(entries.join(crowded, WORKER, "left_semi"))
+        others = entries.join(crowded, WORKER, "left_anti")
+        entries = merged.unionByName(others, allowMissingColumns=True)
     in_order = f"{_BY_DAY} ORDER BY is_stop, start_s, entry_id"
     return (
-        (merge_copies(entries) if crowded else entries)
-        .selectExpr(
+        entries.selectExpr(
             "*",
             f"coalesce(lag(stop) OVER ({in_order}), home) AS previous",
             f"lead(entry_id) OVER ({in_order}) IS NULL AND stop <> home AS returns",
@@ -69,7 +84,9 @@ def merge_copies(entries: DataFrame) -> DataFrame:
         .selectExpr("*", f"stop <> lag(stop) OVER ({in_order}) AS moved")
         .selectExpr("*", f"count_if(moved) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS run")
         .groupBy(*block, "run", "stop", "home")
-        .agg(*merged_tallies(), F.expr("sum(points) AS points"), F.expr("min(entry_id) AS entry_id"))
+        .agg(
+            *merged_tallies(), F.sum("points").alias("points"), F.min("entry_id").alias("entry_id")
+        )
     )
 
 

@@ -53,7 +53,7 @@ def rank_in_bands(
     )
     in_band = (F.rank() if ties else F.row_number()).over(Window.partitionBy(keys).orderBy(*order))
     return (
-        banded.join(offsets, keys)
+        banded.join(offsets, keys, "left")
         .withColumn(name, F.col("_offset") + in_band)
         .drop("_band", "_offset")
     )

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 SMALL_INPUT_BYTES = 32 << 20
 
@@ -32,8 +31,9 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def spread_if_small(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """``spread`` an input whose few files would keep most cores idle; leave others as they are."""
-    return spread(rows, *keys) if is_small(rows) else rows
+    """Give every core a share of an input whose few files would keep most of them idle."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys) if is_small(rows) else rows
 
 
 def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

@@ -10,7 +10,7 @@ from daybook.keys import DIRECTED_PAIR
 from daybook.operators import distances, mileage, network
 from daybook.sources.tables import read_table
 from daybook.worklog import Worklog
-from daybook.workspace import new_folder, side_by_side, stage
+from daybook.workspace import new_folder, stage_all
 
 
 def _stored(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,10 +48,9 @@ def distance_islands(spark: SparkSession, folder: str) -> DataFrame:
 def shortest_path_fill(spark: SparkSession, folder: str) -> DataFrame:
     """For each travelled pair without a distance, the shortest chain of known ones."""
     log = Worklog.load(spark, folder)
-    roads, trips = side_by_side(
-        spark,
-        lambda: stage(network.roads(distances.known_pairs(_stored(spark, folder)))),
-        lambda: stage(mileage.missing_pairs(log.priced_legs).select(*DIRECTED_PAIR, "legs")),
+    roads, trips = stage_all(
+        network.roads(distances.known_pairs(_stored(spark, folder))),
+        mileage.missing_pairs(log.priced_legs).select(*DIRECTED_PAIR, "legs"),
     )
     return network.shortest_paths(roads, trips).select(
         *DIRECTED_PAIR, "legs", kilometres("metres").alias("path_km"), "hops"

@@ -24,6 +24,11 @@ def classify_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def resent_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Time exports that were uploaded more than once, and would count their breaks twice."""
+    return inbox.resent_files(_files(spark, folder))
+
+
 def read_csv_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the CSV time exports, in the eight entry columns."""
     return inbox.export_rows(inbox.decode_exports(_files(spark, folder), "csv"))

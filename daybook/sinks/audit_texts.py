@@ -2,24 +2,32 @@
 
 A text is the folder ``team_id=<id>`` with its part files read in name order. Most teams get a
 single part; a large team's text is written by many tasks, each taking a range of its lines.
+The tasks save the parts themselves, because committing a Spark write that has a folder per team
+would rename those folders one by one. A table of the same name lists the current parts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import count, groupby, islice
+from operator import attrgetter
 
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.operators.skew import rank_in_bands
-from daybook.operators.tuning import task_count
+from daybook.operators.tuning import spread, task_count
 from daybook.sinks.store import Store
-from daybook.workspace import side_by_side, stage
+from daybook.tasks import SharedFiles, map_partitions, ship_with_tasks
+from daybook.workspace import side_by_side
+
+ship_with_tasks(__name__)
 
 MISSING_DISTANCES = "missing_distances"
 CALCULATION_LOG = "calculation_log"
 
-_LINES_PER_PART = 500_000
+_LINES_PER_PART = 200_000
+_PARTS = "team_id long, path string, lines long"
 
 
 def write_audit_texts(store: Store, missing_pairs: DataFrame, trace: DataFrame) -> None:
@@ -59,32 +67,36 @@ def _log_line() -> Column:
 def _write_text(
     store: Store, name: str, rows: DataFrame, order: Sequence[str], line: Column
 ) -> None:
-    folder = store.new_folder(name)
+    root, folder = store.root, store.new_folder(f"texts/{name}")
+
+    def write_parts(lines: Iterator[tuple]) -> Iterator[dict]:
+        files, task, part_numbers = SharedFiles(root), TaskContext.get().partitionId(), count()
+        for team_id, own in groupby(lines, attrgetter("team_id")):
+            while part := [f"{it.text}\n" for it in islice(own, _LINES_PER_PART)]:
+                path = f"{folder}/team_id={team_id}/part-{task:07}-{next(part_numbers):07}.txt"
+                files.save(path, "".join(part).encode())
+                yield {"team_id": team_id, "path": path, "lines": len(part)}
+
     one_line = F.replace(F.replace(line, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
-    (
+    in_order = (
         rows.repartitionByRange(task_count(rows), "team_id", *order)
         .sortWithinPartitions("team_id", *order)
-        .select("team_id", one_line.alias("value"))
-        .write.partitionBy("team_id")
-        .option("maxRecordsPerFile", _LINES_PER_PART)
-        .text(f"{store.root}/{folder}")
+        .select("team_id", one_line.alias("text"))
     )
-    store.marks[name] = folder
-
-
-def text_folder(store: Store, name: str) -> str:
-    """Where the current texts of that name lie."""
-    return f"{store.root}/{store.marks[name]}"
+    store.replace(name, map_partitions(in_order, write_parts, _PARTS))
 
 
 def read_text(store: Store, name: str) -> DataFrame:
-    """The lines of every team's text, numbered from 1."""
-    parts = store.spark.read.text(text_folder(store, name), wholetext=True, recursiveFileLookup=True)
-    team_id = F.regexp_extract("_metadata.file_path", r"team_id=(-?\d+)/[^/]*$", 1)
-    lines = parts.select(
-        team_id.cast("long").alias("team_id"),
-        F.col("_metadata.file_name").alias("part"),
-        F.posexplode(F.split("value", "\n")).alias("position", "line_text"),
-    ).filter(F.col("line_text") != "")
-    numbered = rank_in_bands(stage(lines), ["team_id"], F.col("part"), ["position"], "line_no")
-    return numbered.select("team_id", "line_no", "line_text")
+    """The lines of every team's text as found in the files, numbered from 1."""
+    root = store.root
+
+    def read_parts(parts: Iterator[tuple]) -> Iterator[dict]:
+        files = SharedFiles(root)
+        for part in parts:
+            lines = files.load(part.path).decode().split("\n")[:-1]
+            for line_no, text in enumerate(lines, part.lines_before + 1):
+                yield {"team_id": part.team_id, "line_no": line_no, "line_text": text}
+
+    so_far = F.sum("lines").over(Window.partitionBy("team_id").orderBy("path"))
+    parts = spread(store[name].withColumn("lines_before", so_far - F.col("lines")), "path")
+    return map_partitions(parts, read_parts, "team_id long, line_no long, line_text string")

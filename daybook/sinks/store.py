@@ -89,8 +89,8 @@ class Store(Mapping[str, DataFrame]):
 
     def publish(self) -> None:
         """Make all changes so far the next version, in one step."""
-        manifest = json.dumps({"tables": self._tables, "marks": self.marks}, indent=1, sort_keys=True)
-        self._manifest(self.version + 1).create_text(manifest)
+        saved = {"tables": self._tables, "marks": self.marks}
+        self._manifest(self.version + 1).create_text(json.dumps(saved, indent=1, sort_keys=True))
         self.version += 1
 
     def _manifest(self, version: int) -> Location:

@@ -93,7 +93,7 @@ def project_rows(sheets: DataFrame) -> DataFrame:
 
 
 def setting_rows(sheets: DataFrame) -> DataFrame:
-    """The uncleaned key and value rows, whichever way round the two columns stand."""
+    """The uncleaned key and value rows, whichever of the two columns comes first."""
     positions = {
         "setting_key": _rightmost(words.KEY_HINTS, default=F.lit(1)),
         "setting_value": _rightmost(words.VALUE_HINTS, unless=words.KEY_HINTS, default=F.lit(2)),

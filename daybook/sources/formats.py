@@ -14,7 +14,7 @@ from datetime import datetime, timedelta
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
-from daybook.shipping import ship_with_tasks
+from daybook.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 

@@ -8,18 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from daybook.functions.text import contains_any, trimmed
 from daybook.keys import WORKER
 from daybook.operators.skew import id_block, rank_in_bands
 from daybook.operators.tuning import spread
-from daybook.shipping import ship_with_tasks
 from daybook.sources.formats import UnreadableFile, read_file
+from daybook.tasks import map_partitions, ship_with_tasks
 from daybook.vocabulary import CONFIG_FILE_HINTS, DISTANCE_FILE_HINTS, ENTRY_HEADERS
 
 ship_with_tasks(__name__)
@@ -67,30 +64,39 @@ def classify_files(files: DataFrame) -> DataFrame:
     )
 
 
+def resent_files(files: DataFrame) -> DataFrame:
+    """Exports that a worker sent more than once, byte for byte. Only their digests are shuffled.
+
+    Billing drops the repeated entries, but attendance counts their breaks again.
+    """
+    return (
+        label_files(files)
+        .filter("kind = 'entries' AND length(file_bytes) > 0")
+        .groupBy(*WORKER, F.sha2("file_bytes", 256).alias("sha256"))
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("file_id").alias("first_file_id"),
+            F.max("file_id").alias("last_file_id"),
+        )
+        .filter("copies > 1")
+    )
+
+
 def decode_files(labelled: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Decode labelled files into slices of their sheets, each with the sheet's header.
 
     An unreadable file gives a single row with a ``reason`` and no content. The first slice of
     the first sheet stands for its file (see ``file_reports``).
     """
-    schema = StructType.fromDDL(_SHEETS)
-    arrow_schema = to_arrow_schema(schema)
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, pending_rows = [], 0
-        for batch in batches:
-            for file, data in zip(batch.select(_FILE_COLUMNS).to_pylist(), batch["file_bytes"]):
-                for piece in _slices(data.as_py(), file["file_format"], slice_rows):
-                    pending.append(file | piece)
-                    pending_rows += 1 + len(piece.get("rows", ()))
-                    if pending_rows >= slice_rows:
-                        yield pa.RecordBatch.from_pylist(pending, arrow_schema)
-                        pending, pending_rows = [], 0
-        if pending:
-            yield pa.RecordBatch.from_pylist(pending, arrow_schema)
+
+    def decode(files: Iterator[tuple]) -> Iterator[dict]:
+        for file in files:
+            described = dict(zip(_FILE_COLUMNS, file))
+            for piece in _slices(file.file_bytes, file.file_format, slice_rows):
+                yield described | piece
 
     files = spread(labelled.select(*_FILE_COLUMNS, "file_bytes"), "file_id")
-    return files.mapInArrow(decode, schema)
+    return map_partitions(files, decode, _SHEETS, lambda piece: 1 + len(piece.get("rows", ())))
 
 
 def _slices(data: bytes, file_format: str, slice_rows: int) -> Iterator[dict]:

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from daybook.keys import DAY, DIRECTED_PAIR, SLOT
 from daybook.operators import attendance, billing, cleaning, reports, routes
+from daybook.operators.tuning import is_small
 from daybook.sinks.store import Store, months_of
 from daybook.sources import inbox
 from daybook.sources.tables import SCHEMAS
@@ -33,7 +34,7 @@ RESULTS = {
 }
 
 _BILLED_ENTRIES = LiveTable("billed_entries", DAY)
-_STOPS = LiveTable("stops", [*DAY, "entry_id"])
+_STOPS = LiveTable("stops", DAY, accumulates=True)
 _MISSING_LEGS = LiveTable("missing_legs", [*DAY, "origin", "dest"], alive="legs > 0")
 
 
@@ -65,6 +66,7 @@ def project_hours(
     entries: DataFrame, log: Worklog, out: str, *, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``PROJECT_HOURS`` current. A correction takes a displaced entry's time back."""
+    log.stage_configuration()
 
     def apply_batch(store: Store, batch: DataFrame) -> None:
         active = log.with_entries(batch).presence.filter("is_active")
@@ -79,6 +81,7 @@ def daily_attendance(
     entries: DataFrame, log: Worklog, out: str, *, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``DAILY_ATTENDANCE`` current. Each row keeps its tallies for the next batch."""
+    log.stage_configuration()
 
     def merge(days: DataFrame) -> DataFrame:
         return attendance.with_net_time(days.groupBy(DAY).agg(*attendance.merged_tallies()))
@@ -100,14 +103,14 @@ def _rerouted_steps(store: Store, log: Worklog, batch: DataFrame) -> DataFrame:
     stops = _STOPS.upsert(store, arrivals.presence.filter("NOT is_no_travel").select(routes.INPUTS))
     if not is_first:
         stops = _STOPS.read(store, stops.select(DAY).distinct(), months_of(stops))
-    return routes.day_steps(stops)
+    return routes.day_steps(stops, None if is_small(stops) else routes.crowded_workers(stops))
 
 
 def travel_summary(
     entries: DataFrame, log: Worklog, out: str, *, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``TRAVEL_SUMMARY`` current. A late stop takes its place by start time."""
-    lookup = stage(log.lookup)
+    lookup = stage(log.stage_configuration().lookup)
 
     def apply_batch(store: Store, batch: DataFrame) -> None:
         days = routes.work_days(_rerouted_steps(store, log, batch), lookup)
@@ -124,7 +127,7 @@ def missing_pairs(
     Distinct workers and first and last dates cannot be subtracted from, so the missing legs are
     kept per day and the pairs that a batch touches are counted again from those.
     """
-    lookup = stage(log.lookup)
+    lookup = stage(log.stage_configuration().lookup)
 
     def apply_batch(store: Store, batch: DataFrame) -> None:
         priced = routes.price_legs(routes.route_legs(_rerouted_steps(store, log, batch)), lookup)

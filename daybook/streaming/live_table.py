@@ -30,11 +30,13 @@ class LiveTable:
         keys: an upsert replaces all rows that share these. With ``work_date`` among them, the
             table is split by month.
         alive: a SQL condition. Upserting a row that fails it removes the key.
+        accumulates: new rows join those of their key instead of replacing them.
     """
 
     name: str
     keys: Sequence[str]
     alive: str = "true"
+    accumulates: bool = False
 
     @property
     def by_month(self) -> bool:
@@ -73,6 +75,8 @@ class LiveTable:
         return self.upsert(store, merge(rows.unionByName(stored)))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
+        if self.accumulates:
+            return rows
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("revision")))
         return rows.withColumn("age", age).filter(F.col("age") == 1).filter(self.alive).drop("age")
 

@@ -13,7 +13,7 @@ from daybook.operators import cleaning, config, distances, names, routes
 from daybook.operators.tuning import is_small, spread_if_small
 from daybook.sources.tables import TableFolder, Tables
 from daybook.vocabulary import DEFAULT_RULES, Rules
-from daybook.workspace import side_by_side, stage
+from daybook.workspace import stage, stage_all
 
 
 class Worklog:
@@ -79,16 +79,12 @@ class Worklog:
         return cleaning.billable_entries(self.presence)
 
     @cached_property
-    def is_crowded(self) -> bool:
-        """Whether some worker has more entries than one task should have to put in order."""
-        if is_small(self.entries):
-            return False
-        workers = self.names.groupBy(WORKER).agg(F.sum("entries").alias("entries"))
-        return not workers.filter(F.col("entries") > routes.BLOCK_IDS).isEmpty()
+    def crowded(self) -> DataFrame | None:
+        return None if is_small(self.entries) else routes.crowded_workers(self.names, "entries")
 
     @cached_property
     def steps(self) -> DataFrame:
-        return routes.day_steps(self.presence, crowded=self.is_crowded)
+        return routes.day_steps(self.presence, self.crowded)
 
     @cached_property
     def legs(self) -> DataFrame:
@@ -108,21 +104,24 @@ class Worklog:
         untagged = self.billable.withColumns(
             {"is_outside": F.lit(False), "is_no_travel": F.lit(False)}
         )
-        return routes.work_days(routes.day_steps(untagged, crowded=False), self.lookup)
+        return routes.work_days(routes.day_steps(untagged), self.lookup)
 
     def parse_once(self, *extra: str) -> Worklog:
         """Stage presence, with any ``extra`` columns. Call this before deriving several results."""
         kept = [*cleaning.PRESENCE_COLUMNS, "home", "is_active", *extra]
-        self.presence = stage(self.presence.select(kept))
+        self.presence = spread_if_small(stage(self.presence.selectExpr(*kept)), *WORKER)
         return self
 
     def stage_for_reports(self) -> Worklog:
         """Stage the two relations that all monthly reports read, from one pass over the entries."""
         self.parse_once("full_notes")
-        days, billable = self.days, self.billable.select(*cleaning.BILLABLE_COLUMNS, "full_notes")
-        self.days, self.billable = side_by_side(
-            self.spark, lambda: stage(days), lambda: stage(billable)
-        )
+        billable = self.billable.selectExpr(*cleaning.BILLABLE_COLUMNS, "full_notes")
+        self.days, self.billable = stage_all(self.days, billable)
+        return self
+
+    def stage_configuration(self) -> Worklog:
+        """Stage the aliases and settings. Call this before applying them to many batches."""
+        self.mapping, self.settings = stage_all(self.mapping, self.settings)
         return self
 
     def with_entries(self, entries: DataFrame) -> Worklog:

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -53,6 +54,11 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def stage_all(*tables: DataFrame) -> list[DataFrame]:
+    """``stage`` several independent tables at once."""
+    return side_by_side(tables[0].sparkSession, *(partial(stage, rows) for rows in tables))
+
+
 def stage_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """``stage``, also returning the value of one aggregate over the rows."""
     staged = stage(rows)

@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from daybook.sources.tables import SCHEMAS
 
 OUTSIDE, NO_TRAVEL = "מחוץ לשעות העבודה", "ללא נסיעה"
-DATE, START, END, PROJECT, BREAKS = "תאריך", "שעת התחלה", "שעת סיום", "פרויקט", "הפסקות"
+DATE, START, END, PROJECT = "תאריך", "שעת התחלה", "שעת סיום", "פרויקט"
 DISTANCE_HEADERS = ["מיקום א'", "מיקום ב'", 'מרחק (ק"מ)']
 ZERO_WIDTH, NO_BREAK, BOM = "\N{ZERO WIDTH SPACE}", "\N{NO-BREAK SPACE}", "\N{BYTE ORDER MARK}"
+PAIRS = "team_id long, place_a string, place_b string, metres long"
 RECEIVED = datetime(2026, 1, 1)
 
 _TYPES = {
@@ -112,7 +113,7 @@ _ODD_NAMES = [
     *("a name that is longer than thirty: one", "a name that is longer than thirty: two"),
 ]
 _DATES = ["30/11/2025", "1.12.2025", "2025-12-01 08:00", "31-12-2025", "01/01/2026", "2/2/2026"]
-_ODD_DATES = [None, "", "31/02/2025", "01/01/1678", "01/01/1677", "2261-12-31", "1/1/26", "2026-1-1"]
+_ODD_DATES = [None, "", "31/02/2025", "1/1/1678", "1/1/1677", "2261-12-31", "1/1/26", "2026-1-1"]
 _CLOCKS = ["08:00", "9:00", "0.375", "09:00:30", "12:00", "17:30", "22:00", "00:00", "2:00"]
 _ODD_CLOCKS = [None, "25:00", "8", "-0.5", "9:5:77", "2025-01-01 23:59:59", f"{NO_BREAK}7:00\n"]
 _BREAKS = [None, None, "0:30", "-1:30", "1 : 2 : 3", "nu0:1ll", "null0:25", "30", "999999:0"]
@@ -131,6 +132,9 @@ def awkward_rows(teams: int = 14, seed: int = 7) -> dict[str, list[tuple]]:
     def name():
         return mostly(_PLAIN_NAMES, _ODD_NAMES, 0.5)
 
+    def project():
+        return name(), mostly([None], [name()], 0.6), mostly(["YES"], [" 1"])
+
     def pair():
         return name(), name(), chance.choice(_KMS)
 
@@ -155,7 +159,7 @@ def awkward_rows(teams: int = 14, seed: int = 7) -> dict[str, list[tuple]]:
 
     makers = {
         "time_entries": (200, time_entry),
-        "project_rows": (40, lambda: (name(), mostly([None], [name()], 0.6), mostly(["YES"], [" 1"]))),
+        "project_rows": (40, project),
         "project_renames": (3, lambda: (name(), name())),
         "setting_rows": (6, setting),
         "distance_rows": (60, pair),
@@ -167,6 +171,8 @@ def awkward_rows(teams: int = 14, seed: int = 7) -> dict[str, list[tuple]]:
             rows[table] += [(team, *make()) for _ in range(count)]
         kms = [None, 0.0, 2.5, -1.0, 1e7, float("nan"), float("inf")]
         rows["pair_requests"] += 2 * [(team, name(), name(), chance.choice(kms)) for _ in range(8)]
+    sent = [("a.csv", "x"), ("b.csv", "x"), ("Distance.csv", "x"), ("a.csv", ""), ("a.csv", "")]
+    rows["inbox_files"] = [upload(file_id, *file) for file_id, file in enumerate(sent)]
     for table in makers:
         ids = chance.sample(range(-400_000, 400_000), len(rows[table]))
         rows[table] = [(row_id, *row) for row_id, row in zip(ids, rows[table])]
@@ -192,7 +198,8 @@ def workbook(sheets: dict[str, list | str], shared: str = "", styles: str = "")
         if isinstance(rows, str):
             return rows
         cell = '<c t="inlineStr"><is><t>{}</t></is></c>'.format
-        return "".join(f"<row>{''.join(cell(escape(it or '')) for it in row)}</row>" for row in rows)
+        lines = ("".join(cell(escape(it or "")) for it in row) for row in rows)
+        return "".join(f"<row>{line}</row>" for line in lines)
 
     def links(targets: dict[str, tuple[str, str]]) -> str:
         items = "".join(
@@ -207,7 +214,9 @@ def workbook(sheets: dict[str, list | str], shared: str = "", styles: str = "")
     targets |= {"s": ("sharedStrings", "sharedStrings.xml"), "y": ("styles", "styles.xml")}
     parts = {
         "_rels/.rels": links({"w": ("officeDocument", "xl/workbook.xml")}),
-        "xl/workbook.xml": f'<workbook {_MAIN} xmlns:r="{_LINKS}"><sheets>{tabs}</sheets></workbook>',
+        "xl/workbook.xml": (
+            f'<workbook {_MAIN} xmlns:r="{_LINKS}"><sheets>{tabs}</sheets></workbook>'
+        ),
         "xl/_rels/workbook.xml.rels": links(targets),
         "xl/sharedStrings.xml": f"<sst {_MAIN}>{shared}</sst>",
         "xl/styles.xml": f"<styleSheet {_MAIN}>{styles}</styleSheet>",

@@ -52,7 +52,8 @@ def test_upload_tree_gives_owners_and_order(spark, uploads):
 def test_a_published_configuration_feeds_later_jobs(spark, tmp_path, out):
     imports = samples.numbered([("Depot", "Home", "6")])
     rows = {**samples.WORKED_EXAMPLE, "distance_imports": imports}
-    tables, config = ["--tables", samples.write_tables(tmp_path / "in", rows)], str(tmp_path / "config")
+    tables = ["--tables", samples.write_tables(tmp_path / "in", rows)]
+    config = str(tmp_path / "config")
     main(["run", "repair-distances", *tables, "--out", config])
     main(["run", "summary", *tables, "--store", config, "--out", out])
     main(["show", out, "employee_summary", "--save", str(tmp_path / "csv"), "--format", "csv"])

@@ -81,8 +81,9 @@ def test_workbook_cell_kinds():
         '<c s="1"><v>3000000</v></c>': "3000000",
         '<c s="3"><v>2.5</v></c>': "2.5",
     }
+    sparse = '<row r="4"><c r="AB4"><v>7</v></c></row>'
     data = workbook(
-        {"first": f"<row>{''.join(cells)}</row>", "last": '<row r="4"><c r="AB4"><v>7</v></c></row>'},
+        {"first": f"<row>{''.join(cells)}</row>", "last": sparse},
         shared="<si><r><t> ri</t></r><r><t>ch</t></r><rPh><t>hint</t></rPh></si>",
         styles=f"<numFmts>{formats}</numFmts><cellXfs>{styles}</cellXfs>",
     )

@@ -21,7 +21,10 @@ CASES = {
         "סה״כ": 'סה"כ',
         f"{ZERO_WIDTH} a{BOM}": " a",
     },
-    text.parse_active: {"YES": True, "1.0": True, "כן": True, " yes": False, "1\n": False, None: False},
+    text.parse_active: {
+        **dict.fromkeys(["YES", "1.0", "כן"], True),
+        **dict.fromkeys([" yes", "1\n", "no", None], False),
+    },
     text.split_keywords: {"a, b ,,a": ["a", "b", "a"], "": [], None: None},
     text.safe_label: {"R&D (a/b)": "R&D ab", "[\\?]": "", "😀" * 31: "😀" * 30},
     times.parse_date: {

@@ -7,9 +7,7 @@ import pytest
 
 from daybook.operators import aliases, network
 from tests.comparing import assert_same_rows
-from tests.samples import frame
-
-PAIRS = "team_id long, place_a string, place_b string, metres long"
+from tests.samples import PAIRS, frame
 
 
 def random_roads(team: int, places: int, count: int) -> list[tuple]:
@@ -19,7 +17,7 @@ def random_roads(team: int, places: int, count: int) -> list[tuple]:
 
 
 def all_shortest(roads: list[tuple]) -> dict[tuple, tuple[int, int]]:
-    best = {(team, *way): (metres, 1) for team, *ends, metres in roads for way in permutations(ends)}
+    best = {(team, *it): (metres, 1) for team, *ends, metres in roads for it in permutations(ends)}
     for team in {road[0] for road in roads}:
         places = sorted({origin for owner, origin, _ in best if owner == team})
         best |= {(team, place, place): (0, 0) for place in places}
@@ -35,7 +33,8 @@ ROADS = random_roads(1, 20, 32) + random_roads(2, 12, 7) + random_roads(3, 40, 1
 
 @pytest.mark.parametrize("task_roads", [network.TASK_ROADS, 8])
 def test_shortest_paths(spark, task_roads):
-    trips = [(team, f"p{a}", f"p{b}") for team, a, b in product([1, 2, 3, 4], range(6), range(4, 9))]
+    places = [f"p{n}" for n in range(9)]
+    trips = list(product([1, 2, 3, 4], places[:6], places[4:]))
     found = network.shortest_paths(
         frame(spark, ROADS, PAIRS),
         frame(spark, trips, "team_id long, origin string, dest string"),
@@ -85,8 +84,9 @@ def test_no_close_name_is_missed(spark):
             typed.add(name)
         catalog += [(team, *item) for item in listed.items()]
         for name in typed - {"", *listed}:
-            ranked = [(edits_between(name.lower(), it.lower()), not listed[it], it) for it in listed]
-            edits, _, closest = min(ranked)
+            edits, _, closest = min(
+                (edits_between(name.lower(), it.lower()), not listed[it], it) for it in listed
+            )
             unlisted.append((team, name, False, 1))
             expected.append((team, name, 1, *((closest, edits) if edits <= 2 else (None, None))))
     found = aliases.suggest_aliases(

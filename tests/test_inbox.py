@@ -158,7 +158,7 @@ def test_load_config_books(spark, folder, files, out):
         "distance_rows": [(team, *rest) for team, _, _, *rest in by_hand.distance_rows(files)],
     }
     changes = configuration.load_config_books(spark, folder, out).collect()
-    store, expected_changes = Store(spark, out), []
+    store, expected = Store(spark, out), []
     for name, new in uploaded.items():
         old = [row[1:] for row in sorted(read_table(spark, folder, name).collect())]
         teams = {row[0] for row in new}
@@ -168,8 +168,8 @@ def test_load_config_books(spark, folder, files, out):
         assert len({row.row_id for row in published}) == len(published)
         assert Store(spark, out, 1)[name].count() == len(old)
         before, after = (Counter(row[0] for row in rows) for rows in (old, kept + new))
-        expected_changes += [(it, name, before[it], after[it], it in teams) for it in before | after]
-    assert_same_rows(changes, expected_changes)
+        expected += [(it, name, before[it], after[it], it in teams) for it in before | after]
+    assert_same_rows(changes, expected)
     assert {2, 3} <= {row.team_id for row in store["unusable_workbooks"].collect()}
 
     configuration.load_config_books(spark, folder, out)

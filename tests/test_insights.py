@@ -126,7 +126,7 @@ def test_places_beyond_the_landmarks_are_located(spark):
     spots = {f"p{n:03}": complex(*chance.uniform(0, 1e5, 2)) for n in range(120)}
     pairs = [(a, b) for a in spots for b in spots if a < b and chance.random() < 0.3]
     roads = [(1, a, b, round(abs(spots[a] - spots[b]))) for a, b in pairs] + [(1, "x", "y", 5)]
-    network = samples.frame(spark, roads, "team_id long, place_a string, place_b string, metres long")
+    network = samples.frame(spark, roads, samples.PAIRS)
     result = geography.estimate_distances(network, landmarks=16).collect()
     assert all(row.estimated_km == row.typical_km for row in result if row.place_b in "xy")
     errors = [abs(km - abs(spots[a] - spots[b]) / 1000) for _, a, b, km, _ in result if b in spots]

@@ -16,10 +16,10 @@ from tests.comparing import assert_matches_definition, assert_same_frames, asser
 
 @pytest.fixture
 def as_if_large(configure, monkeypatch):
-    """Nothing is small enough to broadcast or to lay out by worker, and every worker is crowded."""
+    """Nothing is small enough to broadcast or to lay out by worker, and most are crowded."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(tuning, "SMALL_INPUT_BYTES", -1)
-    monkeypatch.setattr(Worklog, "is_crowded", True)
+    monkeypatch.setattr(routes, "CROWDED_ENTRIES", 60)
 
 
 def final_plan(rows) -> str:
@@ -62,7 +62,7 @@ def test_a_hot_key_is_split_when_joined_to_a_summary(spark, configure):
     )
     rows = spark.range(100_000, numPartitions=8).selectExpr("id", "if(id % 9 = 0, id % 50, 0) key")
     sizes = skew.summarize_for_join(rows, ["key"], F.count("*").alias("size"))
-    assert "skew=true" in final_plan(rows.join(sizes, "key").agg(F.sum(F.col("id") * F.col("size"))))
+    assert "skew=true" in final_plan(rows.join(sizes, "key").selectExpr("sum(id * size)"))
 
 
 @pytest.mark.parametrize("ties", [False, True])
@@ -80,7 +80,8 @@ def test_ranking_in_bands_equals_one_window(spark, ties):
 
 def test_tiles_cover_each_pair_once(spark):
     places = {1: [f"p{n:02}" for n in range(23)], 2: ["a", "b"], 3: ["alone"]}
-    rows = [(team, place) for team in places for place in places[team]]
-    pairs = skew.place_pairs(samples.frame(spark, rows, "team_id long, place string"), tile_places=4)
+    listed = [(team, place) for team in places for place in places[team]]
+    rows = samples.frame(spark, listed, "team_id long, place string")
+    pairs = skew.place_pairs(rows, tile_places=4)
     expected = [(team, *pair) for team in places for pair in combinations(places[team], 2)]
     assert_same_rows(pairs.select("team_id", "a.place", "b.place").collect(), expected)

@@ -44,7 +44,8 @@ def test_a_failed_workbook_spares_the_others_and_a_rerun_writes_it(spark, worked
     obstacle.mkdir(parents=True)
     written = reporting.export_workbooks(spark, worked_example, out)
     assert {row.work_month for row in written.collect()} == {"2025-12"}
-    assert [row.work_month for row in Store(spark, out)["failed_workbooks"].collect()] == ["2025-11"]
+    (failure,) = Store(spark, out)["failed_workbooks"].collect()
+    assert failure.work_month == "2025-11"
 
     obstacle.rmdir()
     reporting.export_workbooks(spark, worked_example, out)
@@ -84,7 +85,7 @@ def test_live_workbook_with_many_projects_and_long_notes(spark, tmp_path, out):
         *rows["time_entries"],
         samples.entry(50, "11/11/2025", "9:00", "9:00", "P00", notes=notes),
         samples.entry(51, "12/11/2025", "9:00", "9:01", "P00", notes="bell\a"),
-        *(samples.entry(n + 100, "10/11/2025", f"8:{n}", "9:00", it) for n, it in enumerate(projects)),
+        *(samples.entry(100 + n, "10/11/2025", f"8:{n}", "9:00", projects[n]) for n in range(30)),
     ]
     reporting.export_live_workbooks(spark, samples.write_tables(tmp_path / "in", rows), out)
 
@@ -92,7 +93,7 @@ def test_live_workbook_with_many_projects_and_long_notes(spark, tmp_path, out):
     for tree in sheet_trees(Path(out, NOVEMBER)):
         cells = {cell.get("r"): cell for cell in tree.iterfind(".//{*}c")}
         values = {at: float(cell.findtext("{*}v", "0")) for at, cell in cells.items()}
-        formulas = {at: cell.findtext("{*}f") for at, cell in cells.items() if cell.findtext("{*}f")}
+        formulas = {at: text for at, cell in cells.items() if (text := cell.findtext("{*}f"))}
         for address, formula in formulas.items():
             assert recalculated(formula, values) == pytest.approx(values[address])
         formula_cells.append(set(formulas))
