@@ -68,7 +68,7 @@ _TABLES_HELP = "folder that holds <table>.parquet"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a workbook could not be written."""
+    """Run one command. The exit status is 1 if a workbook failed or a report run wrote none."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("daybook").setLevel(logging.INFO)
@@ -116,6 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("store", help="a job's output folder")
     show.add_argument("table", nargs="?")
     show.add_argument("--version", type=int, help="an earlier version")
+    show.add_argument("--unused", action="store_true", help="list folders that hold only old data")
     return parser
 
 
@@ -178,8 +179,9 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> int:
     else:
         files = read_table(spark, args.tables, "inbox_files")
         renames = read_table(spark, args.tables, "project_renames")
-    monthly_run.run(files, args.out, renames, _rules(args), live=args.live).show(truncate=False)
-    return _workbook_status(spark, args.out)
+    written = monthly_run.run(files, args.out, renames, _rules(args), live=args.live)
+    written.show(truncate=False)
+    return 1 if written.isEmpty() else _workbook_status(spark, args.out)
 
 
 def _load_inbox(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -225,9 +227,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 def _show(spark: SparkSession, args: argparse.Namespace) -> None:
     """List what a job has published, or show or save one of its tables."""
     store = Store(spark, args.store, args.version)
-    if args.table is None:
+    if args.unused:
+        print(*store.unused_folders(), sep="\n")
+    elif args.table is None:
         print(f"version {store.version}", *sorted(store), sep="\n")
-        print(*(f"{name}: {value}" for name, value in store.marks.items()), sep="\n")
     elif "revision" in store[args.table].columns and args.table in streams.RESULTS:
         _deliver(streams.RESULTS[args.table].read(store), args)
     else:

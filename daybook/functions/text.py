@@ -67,6 +67,17 @@ def _cleaned(text: str) -> str:
     return name
 
 
+def as_typed(name: str) -> Column:
+    """A spelling that ``clean_name`` turns into the given, already cleaned name.
+
+    That is nearly always the name itself. But cleaning can uncover outer spaces or adjacent
+    apostrophes, which zero-width spaces must then shield from being cleaned a second time.
+    """
+    shield = F.lit("\N{ZERO WIDTH SPACE}")
+    shielded = F.concat(shield, F.replace(name, F.lit("'"), F.concat(F.lit("'"), shield)), shield)
+    return F.when(clean_name(name) == F.col(name), F.col(name)).otherwise(shielded)
+
+
 def contains_any(text: Column, parts: Iterable[str]) -> Column:
     """Whether the text contains one of the parts exactly as written. Null contains nothing."""
     return F.coalesce(reduce(or_, map(text.contains, parts), F.lit(False)), F.lit(False))

@@ -11,12 +11,14 @@ from daybook.sinks.store import Store
 logger = logging.getLogger("daybook")
 
 
-def report(store: Store, name: str, findings: DataFrame) -> None:
-    """Store the findings as table ``name`` and log a warning if there are any."""
+def report(store: Store, name: str, findings: DataFrame) -> DataFrame:
+    """Store the findings as table ``name``, log a warning if there are any, and return them."""
     store.replace(name, findings)
-    count = store[name].count()
+    stored = store[name]
+    count, example = stored.selectExpr("count(*)", "to_json(first(struct(*)))").collect()[0]
     if count:
-        logger.warning("%d %s, listed in the store at %s", count, name, store.root)
+        logger.warning("%d %s in %s, such as %s", count, name, store.root, example)
+    return stored
 
 
 def publish_scores(out: str, name: str, scores: DataFrame) -> None:

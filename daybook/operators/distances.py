@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.lengths import kilometres, parse_metres
-from daybook.functions.text import clean_name
+from daybook.functions.lengths import format_km, kilometres, parse_metres
+from daybook.functions.text import as_typed, clean_name
 from daybook.keys import DIRECTED_PAIR, PAIR
 from daybook.operators.skew import place_pairs, summarize_for_join
 from daybook.operators.tuning import computed_once, spread_if_small
@@ -120,6 +120,17 @@ def _additions(pairs: DataFrame, km: Column, *extra: Column) -> DataFrame:
     )
 
 
+def as_table_rows(additions: DataFrame) -> DataFrame:
+    """Additions as they are stored. A placeholder's distance is blank, so it prices nothing."""
+    return additions.select(
+        "team_id",
+        as_typed("origin").alias("origin"),
+        as_typed("dest").alias("dest"),
+        F.when(~F.col("is_placeholder"), format_km(F.col("km"))).alias("km_text"),
+        "is_placeholder",
+    )
+
+
 def location_pairs(locations: DataFrame) -> DataFrame:
     """Every ordered pair of two different places of a team: its full distance matrix."""
     pairs = place_pairs(locations.select("team_id", "place"))
@@ -155,3 +166,10 @@ def repairs(missing_pairs: DataFrame, imports: DataFrame) -> DataFrame:
         kilometres("metres"),
         recovered.alias("recovered_km"),
     )
+
+
+def without_waiting(additions: DataFrame, published: DataFrame) -> DataFrame:
+    """The additions, less the placeholders that a published table already has."""
+    waiting = _cleaned_pairs(published.filter("is_placeholder"))
+    fresh = additions.join(waiting, [*DIRECTED_PAIR, "is_placeholder"], "left_anti")
+    return fresh.select(additions.columns)

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import heapq
 from collections import defaultdict
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -132,18 +134,21 @@ def _dijkstra(trips: pa.Table, network: pa.Table) -> pa.Table:
         neighbours[one].append((other, metres))
         neighbours[other].append((one, metres))
     trips = trips.select(DIRECTED_PAIR).sort_by("origin")
-    found, searched_from = [], None
-    for origin, dest in _tuples(trips, "origin", "dest"):
-        if origin != searched_from:
-            searched_from, settled, queue = origin, {}, [(0, 0, origin)]
-        while queue and dest not in settled:
+    found = []
+    for origin, own in groupby(_tuples(trips, "origin", "dest"), itemgetter(0)):
+        dests = [dest for _, dest in own]
+        best, queue, unsettled = {origin: (0, 0)}, [(0, 0, origin)], set(dests)
+        while queue and unsettled:
             metres, hops, place = heapq.heappop(queue)
-            if place not in settled:
-                settled[place] = metres, hops
-                for onward, length in neighbours[place]:
-                    if onward not in settled:
-                        heapq.heappush(queue, (metres + length, hops + 1, onward))
-        found.append(settled.get(dest, (None, None)))
+            if best[place] < (metres, hops):
+                continue
+            unsettled.discard(place)
+            for onward, length in neighbours[place]:
+                path = metres + length, hops + 1
+                if onward not in best or path < best[onward]:
+                    best[onward] = path
+                    heapq.heappush(queue, (*path, onward))
+        found += [best.get(dest, (None, None)) for dest in dests]
     lengths = trips.append_column("metres", pa.array([it[0] for it in found], pa.int64()))
     return lengths.append_column("hops", pa.array([it[1] for it in found], pa.int32()))
 

@@ -17,6 +17,9 @@ SETTINGS = {
     # The jobs share most of their stages, whose compiled code can then be reused.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Spark renders the plan for its listeners every time that adaptive execution changes it.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

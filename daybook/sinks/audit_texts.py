@@ -33,7 +33,7 @@ _PARTS = "team_id long, path string, lines long"
 def write_audit_texts(store: Store, missing_pairs: DataFrame, trace: DataFrame) -> None:
     """Write both texts. They replace the earlier ones when the store is published.
 
-    Splitting into ranges samples the rows before it reads them, so the trace should be staged.
+    Splitting into ranges samples the rows before it reads them, so both should be stored.
     """
     pair = F.concat_ws(" <--> ", "origin", "dest")
     log_order = ["worker_id", "work_date", "step_no"]

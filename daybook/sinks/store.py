@@ -93,6 +93,21 @@ class Store(Mapping[str, DataFrame]):
         self._manifest(self.version + 1).create_text(json.dumps(saved, indent=1, sort_keys=True))
         self.version += 1
 
+    def unused_folders(self) -> list[str]:
+        """The writes of which this version uses nothing: backups, and remains of stopped jobs."""
+        used = {
+            "/".join(folder.split("/")[:2])
+            for table in self._tables.values()
+            for folders in table["parts"].values()
+            for folder in folders
+        }
+        written = (
+            f"{name}/{write}"
+            for name in self
+            for write in Location(self.spark, f"{self.root}/{name}").children()
+        )
+        return [f"{self.root}/{folder}" for folder in written if folder not in used]
+
     def _manifest(self, version: int) -> Location:
         return Location(self.spark, f"{self.root}/_versions/{version:08}.json")
 

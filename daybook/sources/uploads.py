@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.operators.sets import union_all
 from daybook.operators.skew import id_block, rank_in_bands
 
 
@@ -35,7 +35,7 @@ def read_files(
         _as_inbox(spark.read.format("binaryFile").load(path), F.lit(position), *owner)
         for position, path in enumerate(paths, 1)
     ]
-    return reduce(lambda earlier, later: earlier.unionByName(later), files)
+    return union_all(files)
 
 
 def read_upload_tree(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from daybook import Worklog
 from daybook.cli import QUERIES
 from daybook.plans.definitions import defined_names
 from tests import samples
@@ -10,8 +11,27 @@ from tests.comparing import assert_matches_definition
 DEFINED = [name for name in defined_names() if name in QUERIES]
 
 
+@pytest.fixture(scope="module")
+def resolved_names(spark, awkward_tables):
+    return Worklog.load(spark, awkward_tables).names
+
+
+@pytest.fixture
+def shared_names(resolved_names, monkeypatch):
+    """Resolve the names once for all queries that load the tables with the default rules."""
+    load = Worklog.load
+
+    def load_with_names(spark, folder, *rules, **tables):
+        log = load(spark, folder, *rules, **tables)
+        if not rules and not tables:
+            log.names = resolved_names
+        return log
+
+    monkeypatch.setattr(Worklog, "load", load_with_names)
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, awkward_tables, name):
+def test_query_matches_its_definition(spark, awkward_tables, shared_names, name):
     assert_matches_definition(QUERIES[name](spark, awkward_tables), awkward_tables, name)
 
 
