@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.times import DAY_S, HOUR_S, decimal_hours
 from daybook.keys import DAY, SLOT, WORKER
-from daybook.operators.cleaning import latest_per_start
+from daybook.operators.cleaning import latest_per_start, with_names, with_times
 from daybook.operators.skew import id_block, rank_in_bands, summarize_for_join
 from daybook.workspace import stage
 
@@ -72,16 +72,21 @@ def project_month_totals(billable: DataFrame) -> DataFrame:
     )
 
 
-def lost_billing_hours(screened: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Work typed under an active name that an alias or a name filter keeps from being billed."""
-    typed_active = catalog.filter("is_active").select(
-        "team_id", F.col("project").alias("clean_name")
-    )
+def lost_billing_hours(entries: DataFrame, names: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Work typed under an active name that an alias or a name filter keeps from being billed.
+
+    That is decided by the name alone, so only the entries with such a name are parsed.
+    """
+    typed_active = catalog.filter("is_active").selectExpr("team_id", "project AS clean_name")
     verdict = F.coalesce("name_filter", F.when(~F.col("is_active"), "inactive"))
-    lost = (
-        screened.withColumn("verdict", verdict)
-        .filter(F.col("time_fault").isNull() & F.col("verdict").isNotNull())
+    lost_names = stage(
+        names.withColumn("verdict", verdict)
+        .filter("verdict IS NOT NULL")
         .join(typed_active, ["team_id", "clean_name"], "left_semi")
+    )
+    lost = (
+        with_times(with_names(entries, lost_names).filter("verdict IS NOT NULL"))
+        .filter("time_fault IS NULL")
         .select(*SLOT, "entry_id", "clean_name", "project", "verdict", "duration_s")
     )
     return (

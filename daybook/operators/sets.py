@@ -5,7 +5,15 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that Spark knows to be empty, and so removes from any plan."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(nulls).limit(0)
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

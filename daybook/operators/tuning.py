@@ -19,21 +19,23 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def task_count(rows: DataFrame) -> int:
-    """As many tasks as the session uses for a shuffle, and at least one per core."""
+    """One task per core or, unless the input is small, as many as the session uses to shuffle."""
     spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    return cores if shuffle_partitions <= cores or is_small(rows) else shuffle_partitions
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark can tell, without running anything, that the rows take little space."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= SMALL_INPUT_BYTES
+    """Whether the tables that the rows come from are known to be small. This runs nothing."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (tables.apply(index).stats().sizeInBytes() for index in range(tables.size()))
+    return sum(sizes) <= SMALL_INPUT_BYTES
 
 
 def spread_if_small(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Give every core a share of an input whose few files would keep most of them idle."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if is_small(rows) else rows
+    return spread(rows, *keys) if is_small(rows) else rows
 
 
 def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

@@ -8,6 +8,7 @@ from daybook.functions.lengths import kilometres
 from daybook.keys import DAY
 from daybook.operators import distances, mileage, reports, routes
 from daybook.worklog import Worklog
+from daybook.workspace import stage
 
 
 def travel_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,6 +53,6 @@ def mileage_repricing(spark: SparkSession, folder: str) -> DataFrame:
     """How monthly kilometres would change if the imported distances replaced the stored ones."""
     log = Worklog.load(spark, folder)
     imports = log.tables["distance_imports"]
-    affected = log.tables["time_entries"].join(distances.teams_in(imports), "team_id", "left_semi")
-    legs = log.with_entries(affected).legs
-    return mileage.mileage_repricing(legs, log.lookup, distances.distance_lookup(imports))
+    importers = stage(distances.teams_in(imports))
+    affected = log.with_entries(log.tables["time_entries"].join(importers, "team_id", "left_semi"))
+    return mileage.mileage_repricing(affected.legs, log.lookup, distances.distance_lookup(imports))

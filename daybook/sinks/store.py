@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from daybook.files import Location
 from daybook.functions.times import month_key
+from daybook.operators.sets import no_rows
 
 _MONTH = "work_month"
 _UNSPLIT = ""
@@ -128,7 +129,7 @@ class Store(Mapping[str, DataFrame]):
     def _scan(self, name: str, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(self._tables[name]["schema"])
         if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
         return reader.parquet(*(f"{self.root}/{it}" for it in folders)).select(schema.names)
 

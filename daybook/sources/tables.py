@@ -5,6 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from daybook.operators.sets import no_rows
 
 _DISTANCES = "row_id long, team_id long, origin string, dest string, km_text string"
 
@@ -38,7 +41,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     """A table without rows, to stand in for an optional input."""
-    return spark.createDataFrame([], SCHEMAS[name]).limit(0)
+    return no_rows(spark, StructType.fromDDL(SCHEMAS[name]))
 
 
 class TableFolder(Mapping[str, DataFrame]):

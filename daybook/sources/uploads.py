@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.operators.sets import union_all
-from daybook.operators.skew import id_block, rank_in_bands
+
+_IDS_PER_SECOND = 1 << 30
 
 
 def _path_part(from_end: int) -> Column:
@@ -41,11 +42,11 @@ def read_files(
 def read_upload_tree(spark: SparkSession, folder: str) -> DataFrame:
     """The files at ``<folder>/<team_id>/<worker_id>/<name>``, in order of modification time.
 
-    A file keeps its id from run to run as long as files are only added, with later times.
-    Spark does not list files of length zero.
+    A file's id comes from the second in which it was modified and its rank within that second,
+    so it stays the same from run to run. Spark does not list files of length zero.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    minute = id_block(F.unix_seconds("modificationTime"), 60)
-    listing = files.select("modificationTime", "path")
-    ids = rank_in_bands(listing, [], minute, listing.columns, "file_id").drop("modificationTime")
+    second = F.unix_seconds("modificationTime")
+    rank = F.row_number().over(Window.partitionBy(second).orderBy("modificationTime", "path"))
+    ids = files.select("path", (second * _IDS_PER_SECOND + rank).alias("file_id"))
     return _as_inbox(files.join(ids, "path"), F.col("file_id"), _path_part(3), _path_part(2))
