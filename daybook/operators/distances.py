@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from daybook.functions.lengths import format_km, kilometres, parse_metres
 from daybook.functions.text import as_typed, clean_name
 from daybook.keys import DIRECTED_PAIR, PAIR
-from daybook.operators.skew import place_pairs, summarize_for_join
+from daybook.operators.skew import distinct_for_join, place_pairs
 from daybook.operators.tuning import computed_once, spread_if_small
 
 
@@ -29,7 +29,7 @@ def both_ways(pairs: DataFrame, one: str = "place_a", other: str = "place_b") ->
 
 def teams_in(rows: DataFrame) -> DataFrame:
     """The teams that have any of the rows, to join a larger table to."""
-    return summarize_for_join(rows, ["team_id"], F.count("*")).select("team_id")
+    return distinct_for_join(rows, ["team_id"])
 
 
 def _cleaned_pairs(rows: DataFrame, **parsed: Column) -> DataFrame:

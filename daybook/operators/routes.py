@@ -13,54 +13,50 @@ from daybook.functions.lengths import METRES_PER_KM
 from daybook.functions.times import month_key
 from daybook.keys import DAY, DIRECTED_PAIR, SLOT, WORKER
 from daybook.operators.attendance import merged_tallies, with_net_time, with_tallies
-from daybook.operators.skew import id_block
+from daybook.operators.sets import union_all
+from daybook.operators.tuning import task_count
 from daybook.workspace import stage
 
 CROWDED_ENTRIES = 100_000
-BLOCK_IDS = 1 << 17
 ARROW = " -> "
 
 # The columns of presence that a day is built from.
 INPUTS = [*SLOT, "entry_id", "end_s", "break_s", "is_outside", "is_no_travel", "place", "home"]
 
 _BY_DAY = f"PARTITION BY {', '.join(DAY)}"
+_STOP_ORDER = ["is_stop", "start_s", "entry_id"]
 _LEG_ORDER = "start_s, entry_id, is_homeward"
 
 
-def crowded_workers(rows: DataFrame, entries: str = "1") -> DataFrame | None:
-    """The workers with more entries than one task should have to put in order, if there are any.
+def crowded_workers(rows: DataFrame, group: list[str], entries: str = "1") -> DataFrame | None:
+    """The workers, if any, with more entries in one ``group`` than a task should put in order.
 
     ``entries`` names a column of counts if the rows are aggregated already.
     """
-    counts = rows.groupBy(WORKER).agg(F.expr(f"sum({entries}) AS entries"))
-    crowded = stage(counts.filter(f"entries > {CROWDED_ENTRIES}").drop("entries"))
+    counts = rows.groupBy(group).agg(F.expr(f"sum({entries}) AS entries"))
+    crowded = stage(counts.filter(f"entries > {CROWDED_ENTRIES}").select(WORKER).distinct())
     return None if crowded.isEmpty() else crowded
 
 
-def day_steps(presence: DataFrame, crowded: DataFrame | None = None) -> DataFrame:
+def set_apart(rows: DataFrame, crowded: DataFrame | None) -> list[DataFrame]:
+    """The rows of the ordinary workers and then, if there are any, those of the crowded ones."""
+    if crowded is None:
+        return [rows]
+    return [rows.join(crowded, WORKER, how) for how in ("left_anti", "left_semi")]
+
+
+def day_steps(presence: DataFrame, crowded_presence: DataFrame | None = None) -> DataFrame:
     """Each entry with the leg that leads to it, plus one more step per day for the way home.
 
     ``origin`` and ``dest`` are null on a step that goes nowhere. Such steps are kept for their
-    attendance tallies, which spares a second pass over the entries. The entries of the
-    ``crowded`` workers go through ``merge_copies`` first.
+    attendance tallies, which spares a second pass over the entries. A day of ``presence`` is
+    routed by one task, and a day of ``crowded_presence`` by many (see ``set_apart``).
     """
-    entries = with_tallies(presence.selectExpr(*INPUTS)).selectExpr(
-        "*",
-        "int(NOT is_no_travel) AS points",
-        "if(is_no_travel OR place = '', NULL, place) AS stop",
-        "NOT (is_no_travel OR place = '') AS is_stop",
-    )
-    if crowded is not None:
-        merged = merge_copies(entries.join(crowded, WORKER, "left_semi"))
-        others = entries.join(crowded, WORKER, "left_anti")
-        entries = merged.unionByName(others, allowMissingColumns=True)
-    in_order = f"{_BY_DAY} ORDER BY is_stop, start_s, entry_id"
+    linked = _linked(_with_stops(presence), DAY)
+    if crowded_presence is not None:
+        linked = union_all([linked, _linked_in_pieces(stage(_with_stops(crowded_presence)))])
     return (
-        entries.selectExpr(
-            "*",
-            f"coalesce(lag(stop) OVER ({in_order}), home) AS previous",
-            f"lead(entry_id) OVER ({in_order}) IS NULL AND stop <> home AS returns",
-        )
+        with_tallies(linked)
         .selectExpr("*", "explode(if(returns, array(false, true), array(false))) AS is_homeward")
         .selectExpr(
             "*",
@@ -70,24 +66,45 @@ def day_steps(presence: DataFrame, crowded: DataFrame | None = None) -> DataFram
     )
 
 
-def merge_copies(entries: DataFrame) -> DataFrame:
-    """Merge repeats of a stop before its day is brought together in one task.
+def _with_stops(presence: DataFrame) -> DataFrame:
+    return presence.selectExpr(
+        *(name for name in INPUTS if name != "place"),
+        "if(is_no_travel OR place = '', NULL, place) AS stop",
+        "stop IS NOT NULL AS is_stop",
+    )
 
-    Repeated entries take part in a route, so a day can hold any number of rows. Those with the
-    same start are taken in blocks of entry ids. A block is bounded, and no other stop can fall
-    inside it, so each of its runs at one place becomes a single row without changing the route.
+
+def _linked(
+    entries: DataFrame, group: list[str], start_at: str = "home", ends_day: str = "true"
+) -> DataFrame:
+    """Tell each stop the ``previous`` place, and whether the worker ``returns`` home from it."""
+    in_order = f"PARTITION BY {', '.join(group)} ORDER BY {', '.join(_STOP_ORDER)}"
+    return entries.selectExpr(
+        "*",
+        f"coalesce(lag(stop) OVER ({in_order}), {start_at}) AS previous",
+        f"lead(entry_id) OVER ({in_order}) IS NULL AND {ends_day} AND stop <> home AS returns",
+    )
+
+
+def _linked_in_pieces(entries: DataFrame) -> DataFrame:
+    """``_linked`` for days of any size; repeated entries travel too, so a day has no bound.
+
+    The entries are cut into equal pieces along the order of their routes. Stops are linked
+    within each piece, and all that meets per day is every piece's last stop.
     """
-    block = [*SLOT, "is_stop", "block"]
-    in_order = f"PARTITION BY {', '.join(block)} ORDER BY entry_id"
-    return (
-        entries.withColumn("block", id_block(F.col("entry_id"), BLOCK_IDS))
-        .selectExpr("*", f"stop <> lag(stop) OVER ({in_order}) AS moved")
-        .selectExpr("*", f"count_if(moved) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS run")
-        .groupBy(*block, "run", "stop", "home")
-        .agg(
-            *merged_tallies(), F.sum("points").alias("points"), F.min("entry_id").alias("entry_id")
+    ranges = entries.repartitionByRange(task_count(entries), *DAY, *_STOP_ORDER)
+    pieces, piece = stage(ranges.withColumn("piece", F.spark_partition_id())), [*DAY, "piece"]
+    seams = (
+        pieces.groupBy(piece)
+        .agg(F.max_by("stop", F.struct(*_STOP_ORDER)).alias("last_stop"))
+        .selectExpr(
+            *piece,
+            f"lag(last_stop) OVER ({_BY_DAY} ORDER BY piece) AS stop_before",
+            f"lead(piece) OVER ({_BY_DAY} ORDER BY piece) IS NULL AS ends_day",
         )
     )
+    joined = pieces.join(seams, piece, "left")
+    return _linked(joined, piece, start_at="coalesce(stop_before, home)", ends_day="ends_day")
 
 
 def route_legs(steps: DataFrame) -> DataFrame:
@@ -115,7 +132,7 @@ def _summed_days(steps: DataFrame, lookup: DataFrame) -> DataFrame:
     days = price_legs(steps, lookup).groupBy(DAY)
     return days.agg(
         *merged_tallies(where="NOT is_homeward"),
-        F.expr("sum(points) FILTER (WHERE NOT is_homeward) AS points"),
+        F.expr("count_if(NOT is_no_travel AND NOT is_homeward) AS points"),
         F.expr("count(dest) AS legs"),
         F.expr("count_if(is_missing) AS missing_legs"),
         F.expr("sum(metres) AS metres"),

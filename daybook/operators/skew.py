@@ -24,6 +24,11 @@ def summarize_for_join(rows: DataFrame, keys: Sequence[str], *measures: Column)
     return rows.groupBy(*keys, extra_key).agg(*measures).drop("_key_hash")
 
 
+def distinct_for_join(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct keys, as ``summarize_for_join`` would prepare them."""
+    return summarize_for_join(rows, keys, F.count("*")).select(*keys)
+
+
 def id_block(ids: Column, size: int) -> Column:
     """The first id of the block of ``size`` consecutive ids that each id falls into."""
     return ids - F.pmod(ids, F.lit(size))

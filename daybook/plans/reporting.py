@@ -11,7 +11,7 @@ from daybook.operators import audit, reports
 from daybook.sinks import audit_texts
 from daybook.sources.tables import read_table
 from daybook.worklog import Worklog
-from daybook.workspace import new_folder
+from daybook.workspace import new_folder, scratch
 
 
 def employee_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,24 +40,28 @@ def ledger_sheet_names(spark: SparkSession, folder: str) -> DataFrame:
     return reports.ledger_sheet_names(Worklog.load(spark, folder).billable).drop("first_date")
 
 
+@scratch()
 def monthly_report_run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Turn the uploaded files into workbooks and audit texts; one row per workbook."""
     files, renames = (read_table(spark, folder, it) for it in ("inbox_files", "project_renames"))
     return monthly_run.run(files, out or new_folder(spark, "reports"), renames)
 
 
+@scratch()
 def export_workbooks(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write a workbook of values per worker and month; one row per sheet."""
     log = Worklog.load(spark, folder)
     return monthly_run.export_workbooks(log, out or new_folder(spark, "reports"))
 
 
+@scratch()
 def export_live_workbooks(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the workbooks with formulas that follow a corrected time; one row per sheet."""
     log = Worklog.load(spark, folder)
     return monthly_run.export_workbooks(log, out or new_folder(spark, "reports"), live=True)
 
 
+@scratch()
 def write_audit_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write each team's audit texts and read the missing-distance lists back."""
     log = Worklog.load(spark, folder)
@@ -65,18 +69,21 @@ def write_audit_files(spark: SparkSession, folder: str, out: str | None = None)
     return audit_texts.read_text(store, audit_texts.MISSING_DISTANCES)
 
 
+@scratch()
 def monthly_report_tables(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Publish the five reports as tables and count what each holds per month."""
     log = Worklog.load(spark, folder)
     return report_tables.publish_reports(log, out or new_folder(spark, "reports"))
 
 
+@scratch()
 def active_only_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Publish the employee summary from billed entries only, with tags ignored."""
     log = Worklog.load(spark, folder)
     return report_tables.publish_active_only(log, out or new_folder(spark, "reports"))
 
 
+@scratch()
 def refresh_late_months(
     spark: SparkSession,
     folder: str,
@@ -90,6 +97,7 @@ def refresh_late_months(
     return report_tables.refresh_summary(log, out, cut_off)
 
 
+@scratch()
 def zero_km_check(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Publish the employee summary and list its days without mileage, with the cause."""
     log, out = Worklog.load(spark, folder), out or new_folder(spark, "reports")
@@ -97,6 +105,7 @@ def zero_km_check(spark: SparkSession, folder: str, out: str | None = None) -> D
     return audit.zero_km_days(store["employee_summary"], store["travel_summary"])
 
 
+@scratch()
 def first_days_check(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Publish the employee summary and show the first five days of each of its months."""
     log, out = Worklog.load(spark, folder), out or new_folder(spark, "reports")

@@ -10,7 +10,7 @@ from daybook.jobs.notices import report
 from daybook.sinks.store import Store
 from daybook.sources import config_books, inbox
 from daybook.sources.tables import read_table
-from daybook.workspace import new_folder, stage
+from daybook.workspace import new_folder, scratch, stage
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,6 +80,7 @@ def config_book_distances(spark: SparkSession, folder: str, out: str | None = No
     return config_books.distance_rows(sheets)
 
 
+@scratch()
 def load_inbox(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Append the uploaded exports to the stored entries and return the combined table."""
     entries = read_table(spark, folder, "time_entries")

@@ -102,8 +102,9 @@ def _rerouted_steps(store: Store, log: Worklog, batch: DataFrame) -> DataFrame:
     is_first = _STOPS.name not in store
     stops = _STOPS.upsert(store, arrivals.presence.filter("NOT is_no_travel").select(routes.INPUTS))
     if not is_first:
-        stops = _STOPS.read(store, stops.select(DAY).distinct(), months_of(stops))
-    return routes.day_steps(stops, None if is_small(stops) else routes.crowded_workers(stops))
+        stops = _STOPS.read(store, stops.select(DAY), months_of(stops))
+    crowded = None if is_small(stops) else routes.crowded_workers(stops, DAY)
+    return routes.day_steps(*routes.set_apart(stops, crowded))
 
 
 def travel_summary(
@@ -134,7 +135,7 @@ def missing_pairs(
         driven = stage(priced.select(*_MISSING_LEGS.keys, "is_missing"))
         legs = driven.filter("is_missing").select(*_MISSING_LEGS.keys, F.lit(1).alias("legs"))
         if _MISSING_LEGS.name in store:
-            earlier = _MISSING_LEGS.read(store, driven.select(DAY).distinct(), months_of(driven))
+            earlier = _MISSING_LEGS.read(store, driven.select(DAY), months_of(driven))
             legs = legs.unionByName(earlier.withColumn("legs", F.lit(0)))
         changed = _MISSING_LEGS.upsert(
             store, legs.groupBy(*_MISSING_LEGS.keys).agg(F.sum("legs").alias("legs"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook.functions.times import month_key
+from daybook.operators.skew import distinct_for_join
 from daybook.sinks.store import Store
 from daybook.workspace import scratch, stage_and_measure
 
@@ -49,7 +50,7 @@ class LiveTable:
         rows = store.read(self.name, months)
         columns = rows.drop("work_month", "revision").columns
         if only is not None:
-            rows = rows.join(only, only.columns, "left_semi")
+            rows = rows.join(distinct_for_join(only, only.columns), only.columns, "left_semi")
         return self._latest(rows).select(columns)
 
     def upsert(self, store: Store, rows: DataFrame) -> DataFrame:

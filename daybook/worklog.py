@@ -8,7 +8,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.keys import WORKER
+from daybook.functions.times import parse_date
+from daybook.keys import DAY, WORKER
 from daybook.operators import cleaning, config, distances, names, routes
 from daybook.operators.tuning import is_small, spread_if_small
 from daybook.sources.tables import TableFolder, Tables
@@ -28,6 +29,7 @@ class Worklog:
     def __init__(self, tables: Tables, rules: Rules = DEFAULT_RULES):
         self.tables = tables
         self.rules = rules
+        self._is_parsed = False
 
     @classmethod
     def load(
@@ -80,11 +82,23 @@ class Worklog:
 
     @cached_property
     def crowded(self) -> DataFrame | None:
-        return None if is_small(self.entries) else routes.crowded_workers(self.names, "entries")
+        """The workers with a day too large for one task. Only busy workers' dates are read."""
+        if is_small(self.entries):
+            return None
+        busy = routes.crowded_workers(self.names, WORKER, "entries")
+        if busy is None:
+            return None
+        theirs = self.entries.join(busy, WORKER, "left_semi")
+        return routes.crowded_workers(theirs.withColumn("work_date", parse_date("date_text")), DAY)
 
     @cached_property
     def steps(self) -> DataFrame:
-        return routes.day_steps(self.presence, self.crowded)
+        if self.crowded is None or self._is_parsed:
+            return routes.day_steps(*routes.set_apart(self.presence, self.crowded))
+        # Dividing the entries first keeps each part from parsing all of them.
+        parts = routes.set_apart(self.entries, self.crowded)
+        screened = (cleaning.screen_entries(part, self.names, self.rules) for part in parts)
+        return routes.day_steps(*map(cleaning.presence_entries, screened))
 
     @cached_property
     def legs(self) -> DataFrame:
@@ -110,6 +124,7 @@ class Worklog:
         """Stage presence, with any ``extra`` columns. Call this before deriving several results."""
         kept = [*cleaning.PRESENCE_COLUMNS, "home", "is_active", *extra]
         self.presence = spread_if_small(stage(self.presence.selectExpr(*kept)), *WORKER)
+        self._is_parsed = True
         return self
 
     def stage_for_reports(self) -> Worklog:

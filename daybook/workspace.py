@@ -67,7 +67,7 @@ def stage_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]
 
 @contextmanager
 def scratch() -> Iterator[None]:
-    """Remove the tables staged inside the block when it ends."""
+    """Remove the tables staged inside the block, or the decorated function, when it ends."""
     staged: list[Location] = []
     token = _staged_in_scope.set(staged)
     try:

@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 
 from daybook import Worklog
 from daybook.cli import QUERIES
-from daybook.operators import routes, skew, tuning
+from daybook.operators import reports, routes, skew, tuning
 from tests import samples
 from tests.comparing import assert_matches_definition, assert_same_frames, assert_same_rows
 
 
 @pytest.fixture
 def as_if_large(configure, monkeypatch):
-    """Nothing is small enough to broadcast or to lay out by worker, and most are crowded."""
+    """Nothing is small enough to broadcast or to lay out by worker, and many days are crowded."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(tuning, "SMALL_INPUT_BYTES", -1)
-    monkeypatch.setattr(routes, "CROWDED_ENTRIES", 60)
+    monkeypatch.setattr(routes, "CROWDED_ENTRIES", 15)
 
 
 def final_plan(rows) -> str:
@@ -38,18 +38,28 @@ def test_reports_stay_distributed_and_in_the_jvm(spark, awkward_tables, as_if_la
     assert_matches_definition(result, awkward_tables, name)
 
 
+def test_each_workbook_is_written_whole_by_one_task(spark, awkward_tables, as_if_large):
+    manifest = QUERIES["export_workbooks"](spark, awkward_tables)
+    assert_matches_definition(manifest.drop("report_path"), awkward_tables, "workbook_sheets")
+
+
 def test_the_summary_reads_no_notes_and_builds_no_lists(spark, small_tables):
     plan = final_plan(QUERIES["employee_summary"](spark, small_tables))
     assert "notes" not in plan
     assert "collect_list" not in plan
 
 
-def test_copies_of_an_entry_reach_their_day_as_one_row(spark, tmp_path, as_if_large):
-    projects = ["A"] * 3000 + ["B"] + ["A"] * 3000
-    entries = [samples.entry(n, "03/11/2025", "9:00", "10:00", it) for n, it in enumerate(projects)]
-    log = Worklog.load(spark, samples.write_tables(tmp_path, {"time_entries": entries}))
-    steps = log.steps.filter("NOT is_homeward").orderBy("entry_id").select("dest", "entries")
-    assert steps.collect() == [("A", 3000), ("B", 1), ("A", 3000)]
+def test_a_day_with_most_of_the_entries_is_split(spark, tmp_path, as_if_large):
+    chance = random.Random(4)
+    projects = ["A"] * 2000 + chance.choices(["A", "B", None], k=2000)
+    entries = [
+        samples.entry(chance.getrandbits(62), "03/11/2025", f"{9 + n // 2000}:00", "12:00", project)
+        for n, project in enumerate(projects)
+    ]
+    folder = samples.write_tables(tmp_path, {"time_entries": entries})
+    log = Worklog.load(spark, folder)
+    assert max(size for _, size in log.steps.groupBy("piece").count().collect()) < 1000
+    assert_matches_definition(reports.travel_summary(log.days), folder, "travel_summary")
 
 
 def test_a_hot_key_is_split_when_joined_to_a_summary(spark, configure):
