@@ -45,6 +45,11 @@ def quoted_list(words: Iterable[str]) -> str:
     return f"CAST(array({', '.join(map(quoted, words))}) AS array<string>)"
 
 
+def caseless(text: str) -> str:
+    """SQL for the text with case ignored. Lower case alone still has two forms of sigma."""
+    return f"replace(lower({text}), 'ς', 'σ')"
+
+
 def or_empty(text: str) -> Column:
     """The text, with null read as the empty string."""
     return F.expr(f"coalesce({text}, '')")

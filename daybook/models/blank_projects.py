@@ -1,9 +1,9 @@
 """Propose a project for an entry from who logged it and what its description says.
 
 The model is naive Bayes, kept in tables because every team has its own classes. A worker's own
-history gives each project its prior. Each word multiplies it by a *lift*, learned from the whole
-team, that is 1 for projects never described with the word. Scoring is therefore a join on words,
-and only projects that share a word with the entry are ever looked at.
+history gives each project its prior. A word that is typical of a project, as learned from the
+whole team, multiplies the prior by its *lift*. Scoring is therefore a join on words, and only the
+projects that an entry's words point to are ever looked at.
 """
 
 from __future__ import annotations
@@ -20,10 +20,12 @@ from daybook.operators.skew import summarize_for_join
 from daybook.operators.tuning import spread
 from daybook.workspace import stage, stage_all
 
-# How far a project's own word frequencies are trusted over its team's, as odds.
-_TRUST = 4.0
-# A project's word frequencies are damped as if it had this many more entries without words.
+# A word is typical of a project if it is this many times more frequent there than elsewhere.
+_LEAST_LIFT = 2
+# Word frequencies are damped as if there were this many more entries without words.
 _DAMPING = 10
+# Keeps the weight of a very long description within the range of a double.
+_LARGEST_EXPONENT = 600
 
 _TEXT = [*WORKER, "description"]
 
@@ -46,8 +48,10 @@ def predict_projects(presence: DataFrame, train_before: date) -> DataFrame:
         _word_lifts(training),
     )
     usual = F.coalesce("own", "team")
-    usual_only = F.struct(-usual.entries.cast("double"), usual.project)
-    best = F.least(F.col("best"), usual_only.cast("struct<rank: double, project: string>"))
+    # Weights are negated as ``rank``, so that the least struct is the best and ties go by name.
+    by_habit = F.struct((usual.entries * -1.0).alias("rank"), usual.project.alias("project"))
+    best = F.least("best", by_habit)
+    all_weight = F.greatest(usual.total + F.zeroifnull("gain"), -best.rank)
     return (
         asked.join(_best_matches(asked, history, lifts), _TEXT, "left")
         .join(_most_frequent(history, WORKER, "own"), WORKER, "left")
@@ -57,9 +61,7 @@ def predict_projects(presence: DataFrame, train_before: date) -> DataFrame:
             "team_id",
             F.nullif("project", F.lit("")).alias("actual_project"),
             best.project.alias("predicted_project"),
-            (-best.rank / F.greatest(usual.total + F.zeroifnull("gain"), -best.rank)).alias(
-                "confidence"
-            ),
+            (-best.rank / all_weight).alias("confidence"),
             usual.project.alias("usual_project"),
         )
     )
@@ -72,13 +74,15 @@ def _word_lifts(training: DataFrame) -> DataFrame:
     texts = stage(training.groupBy(*PROJECT, "description").count())
     mentions = texts.withColumn("word", F.explode(words("description")))
     in_project = F.col("together") / (F.col("project_entries") + _DAMPING)
-    in_team = F.col("word_entries") / F.col("team_entries")
+    other_entries = F.col("team_entries") - F.col("project_entries")
+    elsewhere = (F.col("word_entries") - F.col("together") + 1) / (other_entries + _DAMPING)
     return (
         total(mentions, [*PROJECT, "word"], "together")
         .join(total(texts, PROJECT, "project_entries"), PROJECT)
         .join(total(mentions, ["team_id", "word"], "word_entries"), ["team_id", "word"])
         .join(total(texts, ["team_id"], "team_entries"), "team_id")
-        .select(*PROJECT, "word", F.log1p(_TRUST * in_project / in_team).alias("log_lift"))
+        .filter(in_project > _LEAST_LIFT * elsewhere)
+        .select(*PROJECT, "word", F.log(in_project / elsewhere).alias("log_lift"))
     )
 
 
@@ -86,7 +90,8 @@ def _best_matches(asked: DataFrame, history: DataFrame, lifts: DataFrame) -> Dat
     """Per distinct text, its best project and the weight that its words add to all projects."""
     texts = spread(asked.select(_TEXT).distinct(), *_TEXT)
     # Adding decimals makes the sum, and so the winner of a near tie, independent of row order.
-    lift = F.exp(F.sum(F.col("log_lift").cast("decimal(8,6)")))
+    evidence = F.sum(F.col("log_lift").cast("decimal(8,6)"))
+    lift = F.exp(F.least(evidence, F.lit(_LARGEST_EXPONENT)))
     weight = F.col("entries") * F.col("lift")
     matches = (
         texts.withColumn("word", F.explode(words("description")))

@@ -35,7 +35,7 @@ def teams_in(rows: DataFrame) -> DataFrame:
 def _cleaned_pairs(rows: DataFrame, **parsed: Column) -> DataFrame:
     """The rows that name two different places, with both names cleaned."""
     names = {end: clean_name(end) for end in ("origin", "dest")}
-    cleaned = computed_once(spread_if_small(rows, "team_id"), {**names, **parsed})
+    cleaned = computed_once(spread_if_small(rows), {**names, **parsed})
     return cleaned.filter("origin <> '' AND dest <> '' AND origin <> dest")
 
 

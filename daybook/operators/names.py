@@ -9,10 +9,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.text import any_of, clean_name, or_empty, quoted, quoted_list, trimmed
+from daybook.functions.text import (
+    any_of,
+    caseless,
+    clean_name,
+    or_empty,
+    quoted,
+    quoted_list,
+    trimmed,
+)
 from daybook.keys import PROJECT, WORKER
 from daybook.operators.config import with_settings
 from daybook.operators.skew import summarize_for_join
+from daybook.operators.tuning import spread_if_small
 from daybook.vocabulary import DEFAULT_RULES, Rules
 
 SPELLING = [*WORKER, "raw_name"]
@@ -39,7 +48,8 @@ def resolve_names(
     spellings = summarize_for_join(
         entries.withColumn("raw_name", or_empty("project")), SPELLING, F.count("*").alias("entries")
     )
-    names = with_settings(spellings.withColumn("name", clean_name("raw_name")), settings, rules)
+    cleaned = spread_if_small(spellings).withColumn("name", clean_name("raw_name"))
+    names = with_settings(cleaned, settings, rules)
     names = names.selectExpr("*", "name AS clean_name", "name AS first_hop", "name AS project")
 
     targets = mapping.selectExpr("team_id", "project AS name", "map_to")
@@ -71,9 +81,8 @@ def resolve_names(
 
 def _name_filter(rules: Rules) -> Column:
     if rules.whole_names:
-        equals_any = "exists({}, word -> lower(word) = lower({}))".format
-        is_ignored = equals_any("ignore_keywords", "it")
-        is_summary = equals_any(quoted_list(rules.summary_words), "project")
+        is_ignored = _equals_any("it", "ignore_keywords")
+        is_summary = _equals_any("project", quoted_list(rules.summary_words))
     else:
         is_ignored = """array_contains(ignore_keywords, it)
             OR exists(ignore_patterns, pattern -> it RLIKE pattern)"""
@@ -87,6 +96,10 @@ def _name_filter(rules: Rules) -> Column:
     )
 
 
+def _equals_any(name: str, words: str) -> str:
+    return f"exists({words}, word -> {caseless('word')} = {caseless(name)})"
+
+
 def inactive_projects(names: DataFrame) -> DataFrame:
     """Projects that pass the name filters but are not active, and so go unbilled."""
     return (

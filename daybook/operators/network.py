@@ -28,10 +28,11 @@ from daybook.workspace import stage, stage_and_measure
 
 ship_with_tasks(__name__)
 
-TASK_ROADS = 100_000
+TASK_ROADS = 500_000
 
-# A network's searches are shared out among one task per this many of its roads.
-_ROADS_PER_SHARD = 2_000
+# The searches in a network are shared out among several tasks, each with a copy of its roads.
+_ROADS_PER_SHARD = 1_000
+_MOST_SHARDS = 32
 
 
 def roads(known_pairs: DataFrame) -> DataFrame:
@@ -111,7 +112,7 @@ def shortest_paths(network: DataFrame, trips: DataFrame, task_roads: int = TASK_
 
 
 def _search_in_tasks(network: DataFrame, trips: DataFrame) -> DataFrame:
-    shards = F.ceil(F.col("size") / _ROADS_PER_SHARD)
+    shards = F.least(F.ceil(F.col("size") / _ROADS_PER_SHARD), F.lit(_MOST_SHARDS))
     group = ["team_id", "shard"]
     every_shard = F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard")
     own_shard = F.pmod(F.xxhash64("origin"), shards).alias("shard")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.lengths import kilometres
-from daybook.functions.text import mentions_any, safe_label
+from daybook.functions.text import caseless, mentions_any, safe_label
 from daybook.functions.times import decimal_hours
 from daybook.keys import DAY, MONTH
 from daybook.operators.tuning import spread
@@ -197,7 +197,7 @@ def ledger_sheet_names(billable: DataFrame) -> DataFrame:
     most 30, so a numbered name cannot meet one of them either.
     """
     label = F.col("safe_label")
-    namesakes = F.count("*").over(Window.partitionBy(*MONTH, F.lower(label)))
+    namesakes = F.count("*").over(Window.partitionBy(*MONTH, F.expr(caseless("safe_label"))))
     needs_suffix = label.isin("", *SUMMARY_SHEETS.values()) | (namesakes > 1)
     position = F.row_number().over(Window.partitionBy(MONTH).orderBy("project"))
     suffix = F.concat(F.lit("~"), F.col("position"))

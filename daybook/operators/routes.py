@@ -17,7 +17,6 @@ from daybook.operators.sets import union_all
 from daybook.operators.tuning import task_count
 from daybook.workspace import stage
 
-CROWDED_ENTRIES = 100_000
 ARROW = " -> "
 
 # The columns of presence that a day is built from.
@@ -28,13 +27,15 @@ _STOP_ORDER = ["is_stop", "start_s", "entry_id"]
 _LEG_ORDER = "start_s, entry_id, is_homeward"
 
 
-def crowded_workers(rows: DataFrame, group: list[str], entries: str = "1") -> DataFrame | None:
-    """The workers, if any, with more entries in one ``group`` than a task should put in order.
+def crowded_workers(
+    rows: DataFrame, group: list[str], limit: int, entries: str = "1"
+) -> DataFrame | None:
+    """The workers, if there are any, with more than ``limit`` entries in one ``group``.
 
     ``entries`` names a column of counts if the rows are aggregated already.
     """
     counts = rows.groupBy(group).agg(F.expr(f"sum({entries}) AS entries"))
-    crowded = stage(counts.filter(f"entries > {CROWDED_ENTRIES}").select(WORKER).distinct())
+    crowded = stage(counts.filter(f"entries > {limit}").select(WORKER).distinct())
     return None if crowded.isEmpty() else crowded
 
 

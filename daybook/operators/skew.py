@@ -11,6 +11,9 @@ from daybook.operators.tuning import spread
 
 TILE_PLACES = 256
 
+# A group of fewer rows is never worth splitting, and one of more rows always is.
+SPLIT_BETWEEN = 5_000, 100_000
+
 
 def summarize_for_join(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
     """Aggregate by ``keys`` into a table that a skewed table is then joined to on those keys.
@@ -29,6 +32,18 @@ def distinct_for_join(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return summarize_for_join(rows, keys, F.count("*")).select(*keys)
 
 
+def exceeded_limit(groups: DataFrame) -> int | None:
+    """The most rows one task should get from one group, or None if no group's ``size`` exceeds it.
+
+    That is half of a core's share of all rows, kept within ``SPLIT_BETWEEN``.
+    """
+    total, largest = (it or 0 for it in groups.selectExpr("sum(size)", "max(size)").collect()[0])
+    least, most = SPLIT_BETWEEN
+    cores = groups.sparkSession.sparkContext.defaultParallelism
+    limit = min(max(total // (2 * cores), least), most)
+    return limit if largest > limit else None
+
+
 def id_block(ids: Column, size: int) -> Column:
     """The first id of the block of ``size`` consecutive ids that each id falls into."""
     return ids - F.pmod(ids, F.lit(size))

@@ -10,7 +10,7 @@ SMALL_INPUT_BYTES = 32 << 20
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Partition by ``keys`` ahead of work that is heavy for its input size.
+    """Partition by ``keys``, or evenly, ahead of work that is heavy for its input size.
 
     The partition count is explicit because adaptive execution, which sees only bytes, would
     merge such partitions into a few long tasks.
@@ -33,9 +33,9 @@ def is_small(rows: DataFrame) -> bool:
     return sum(sizes) <= SMALL_INPUT_BYTES
 
 
-def spread_if_small(rows: DataFrame, *keys: Column | str) -> DataFrame:
+def spread_if_small(rows: DataFrame) -> DataFrame:
     """Give every core a share of an input whose few files would keep most of them idle."""
-    return spread(rows, *keys) if is_small(rows) else rows
+    return spread(rows) if is_small(rows) else rows
 
 
 def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

@@ -1,8 +1,8 @@
 """Plain SQL definitions of the queries, in DuckDB's dialect, which the tests compare them with.
 
 Each file in ``sql/`` is one SELECT that may read the input tables and the other files by name.
-``$trim(column)`` and ``$clean(column)`` stand for the two text-cleaning steps, and
-``$lower(column)`` for Unicode's lower case, whose final sigma DuckDB does not know.
+``$trim(column)`` and ``$clean(column)`` stand for the two text-cleaning steps. ``$lower`` and
+``$caseless`` are lower case with the Greek final sigma applied, and with it ignored.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ _MACROS = {
         f"""translate(replace(coalesce({_TRIM}, ''), '''''', '"'), """
         """chr(1524) || '`' || chr(8203) || chr(65279), '"''')"""
     ),
+    "caseless": "replace(lower(COLUMN), 'ς', 'σ')",
     "lower": r"lower(regexp_replace(COLUMN, '(\pL)Σ(\PL|$)', '\1ς\2', 'g'))",
 }
 

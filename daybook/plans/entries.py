@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.operators import audit, cleaning, names
+from daybook.operators.tuning import spread_if_small
 from daybook.sources.tables import read_table
 from daybook.worklog import Worklog
 
@@ -16,20 +17,20 @@ def clean_names(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_entry_times(spark: SparkSession, folder: str) -> DataFrame:
     """Each entry's date, month, start, end and duration."""
-    entries = Worklog.load(spark, folder).entries
+    entries = spread_if_small(read_table(spark, folder, "time_entries"))
     return cleaning.with_times(entries).select("entry_id", *cleaning.TIME_COLUMNS)
 
 
 def parse_entry_details(spark: SparkSession, folder: str) -> DataFrame:
     """Each entry's break length, tags and merged notes."""
-    entries = Worklog.load(spark, folder).entries
+    entries = spread_if_small(read_table(spark, folder, "time_entries"))
     return cleaning.with_details(entries).select("entry_id", *cleaning.DETAIL_COLUMNS)
 
 
 def resolve_projects(spark: SparkSession, folder: str) -> DataFrame:
     """The project that each entry is billed to and the place that it visits."""
     log = Worklog.load(spark, folder)
-    return cleaning.with_names(log.tables["time_entries"], log.names).select(
+    return cleaning.with_names(log.entries, log.names).select(
         "entry_id", "clean_name", "first_hop", "project", "place"
     )
 

@@ -45,7 +45,7 @@ def project_month_totals(spark: SparkSession, folder: str) -> DataFrame:
 def lost_billing_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Work typed under an active name that an alias or a name filter leaves unbilled."""
     log = Worklog.load(spark, folder)
-    return billing.lost_billing_hours(log.tables["time_entries"], log.names, log.catalog)
+    return billing.lost_billing_hours(log.entries, log.names, log.catalog)
 
 
 def overlapping_entries(spark: SparkSession, folder: str) -> DataFrame:

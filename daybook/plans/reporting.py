@@ -92,7 +92,7 @@ def refresh_late_months(
 ) -> DataFrame:
     """Publish the employee summary as of a cut-off, then refresh it with the later entries."""
     log, out = Worklog.load(spark, folder), out or new_folder(spark, "reports")
-    on_time = log.tables["time_entries"].filter(~report_tables.arrived_since(cut_off))
+    on_time = log.entries.filter(~report_tables.arrived_since(cut_off))
     report_tables.publish_summary(log.with_entries(on_time), out)
     return report_tables.refresh_summary(log, out, cut_off)
 

@@ -7,7 +7,7 @@ WITH labelled AS (
     SELECT
         *,
         safe_label IN ('', 'סיכום לפי לקוח', 'סיכום מפורט', 'סיכום עובד מקוצר', 'סיכום נסיעות')
-            OR count(*) OVER (PARTITION BY team_id, worker_id, work_month, lower(safe_label)) > 1 AS needs_suffix,
+            OR count(*) OVER (PARTITION BY team_id, worker_id, work_month, $caseless(safe_label)) > 1 AS needs_suffix,
         '~' || row_number() OVER (PARTITION BY team_id, worker_id, work_month ORDER BY project) AS ending
     FROM labelled
 )

@@ -7,8 +7,8 @@ WITH typed AS (
     JOIN worker_settings USING (team_id, worker_id)
     JOIN project_catalog USING (team_id, project)
     WHERE is_active AND work_date IS NOT NULL AND duration_s IS NOT NULL
-        AND $lower(project) NOT IN ('סה"כ', 'total', 'grand total', 'start', 'end', 'duration')
-        AND NOT list_contains([$lower(word) FOR word IN ignore_keywords], $lower(project))
+        AND $caseless(project) NOT IN ('סה"כ', 'total', 'grand total', 'start', 'end', 'duration')
+        AND NOT list_contains([$caseless(word) FOR word IN ignore_keywords], $caseless(project))
     QUALIFY entry_id = max(entry_id) OVER (PARTITION BY team_id, worker_id, work_date, start_s)
 )
 SELECT

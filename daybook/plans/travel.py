@@ -54,5 +54,5 @@ def mileage_repricing(spark: SparkSession, folder: str) -> DataFrame:
     log = Worklog.load(spark, folder)
     imports = log.tables["distance_imports"]
     importers = stage(distances.teams_in(imports))
-    affected = log.with_entries(log.tables["time_entries"].join(importers, "team_id", "left_semi"))
+    affected = log.with_entries(log.entries.join(importers, "team_id", "left_semi"))
     return mileage.mileage_repricing(affected.legs, log.lookup, distances.distance_lookup(imports))

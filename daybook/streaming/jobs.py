@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from daybook.keys import DAY, DIRECTED_PAIR, SLOT
 from daybook.operators import attendance, billing, cleaning, reports, routes
-from daybook.operators.tuning import is_small
+from daybook.operators.skew import exceeded_limit
 from daybook.sinks.store import Store, months_of
 from daybook.sources import inbox
 from daybook.sources.tables import SCHEMAS
@@ -103,7 +103,8 @@ def _rerouted_steps(store: Store, log: Worklog, batch: DataFrame) -> DataFrame:
     stops = _STOPS.upsert(store, arrivals.presence.filter("NOT is_no_travel").select(routes.INPUTS))
     if not is_first:
         stops = _STOPS.read(store, stops.select(DAY), months_of(stops))
-    crowded = None if is_small(stops) else routes.crowded_workers(stops, DAY)
+    limit = exceeded_limit(stops.groupBy(DAY).agg(F.count("*").alias("size")))
+    crowded = None if limit is None else routes.crowded_workers(stops, DAY, limit)
     return routes.day_steps(*routes.set_apart(stops, crowded))
 
 

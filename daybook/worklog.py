@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from daybook.functions.times import parse_date
 from daybook.keys import DAY, WORKER
 from daybook.operators import cleaning, config, distances, names, routes
-from daybook.operators.tuning import is_small, spread_if_small
+from daybook.operators.skew import exceeded_limit
+from daybook.operators.tuning import is_small, spread
 from daybook.sources.tables import TableFolder, Tables
 from daybook.vocabulary import DEFAULT_RULES, Rules
 from daybook.workspace import stage, stage_all
@@ -44,8 +45,7 @@ class Worklog:
 
     @cached_property
     def entries(self) -> DataFrame:
-        """The raw entries. A small table is laid out by worker, which serves every later step."""
-        return spread_if_small(self.tables["time_entries"], *WORKER)
+        return self.tables["time_entries"]
 
     @cached_property
     def catalog(self) -> DataFrame:
@@ -70,7 +70,7 @@ class Worklog:
 
     @cached_property
     def screened(self) -> DataFrame:
-        return cleaning.screen_entries(self.entries, self.names, self.rules)
+        return cleaning.screen_entries(self._laid_out(self.entries), self.names, self.rules)
 
     @cached_property
     def presence(self) -> DataFrame:
@@ -83,20 +83,20 @@ class Worklog:
     @cached_property
     def crowded(self) -> DataFrame | None:
         """The workers with a day too large for one task. Only busy workers' dates are read."""
-        if is_small(self.entries):
-            return None
-        busy = routes.crowded_workers(self.names, WORKER, "entries")
-        if busy is None:
+        limit = self._busy_limit
+        if limit is None:
             return None
+        busy = routes.crowded_workers(self.names, WORKER, limit, entries="entries")
         theirs = self.entries.join(busy, WORKER, "left_semi")
-        return routes.crowded_workers(theirs.withColumn("work_date", parse_date("date_text")), DAY)
+        dated = theirs.withColumn("work_date", parse_date("date_text"))
+        return routes.crowded_workers(dated, DAY, limit)
 
     @cached_property
     def steps(self) -> DataFrame:
         if self.crowded is None or self._is_parsed:
             return routes.day_steps(*routes.set_apart(self.presence, self.crowded))
         # Dividing the entries first keeps each part from parsing all of them.
-        parts = routes.set_apart(self.entries, self.crowded)
+        parts = map(self._laid_out, routes.set_apart(self.entries, self.crowded))
         screened = (cleaning.screen_entries(part, self.names, self.rules) for part in parts)
         return routes.day_steps(*map(cleaning.presence_entries, screened))
 
@@ -123,7 +123,7 @@ class Worklog:
     def parse_once(self, *extra: str) -> Worklog:
         """Stage presence, with any ``extra`` columns. Call this before deriving several results."""
         kept = [*cleaning.PRESENCE_COLUMNS, "home", "is_active", *extra]
-        self.presence = spread_if_small(stage(self.presence.selectExpr(*kept)), *WORKER)
+        self.presence = self._laid_out(stage(self.presence.selectExpr(*kept)))
         self._is_parsed = True
         return self
 
@@ -144,3 +144,14 @@ class Worklog:
         other = Worklog(ChainMap({"time_entries": entries}, self.tables), self.rules)
         other.mapping, other.settings = self.mapping, self.settings
         return other
+
+    @cached_property
+    def _busy_limit(self) -> int | None:
+        """The number of entries that makes a worker too busy for one task, if any worker is."""
+        return exceeded_limit(self.names.groupBy(WORKER).agg(F.sum("entries").alias("size")))
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """Share a small input out by worker, which serves every later step, or else evenly."""
+        if not is_small(rows):
+            return rows
+        return spread(rows, *WORKER) if self._busy_limit is None else spread(rows)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from daybook import Worklog
 from daybook.cli import QUERIES
-from daybook.operators import reports, routes, skew, tuning
+from daybook.operators import reports, skew, tuning
 from tests import samples
 from tests.comparing import assert_matches_definition, assert_same_frames, assert_same_rows
 
@@ -19,7 +19,7 @@ def as_if_large(configure, monkeypatch):
     """Nothing is small enough to broadcast or to lay out by worker, and many days are crowded."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(tuning, "SMALL_INPUT_BYTES", -1)
-    monkeypatch.setattr(routes, "CROWDED_ENTRIES", 15)
+    monkeypatch.setattr(skew, "SPLIT_BETWEEN", (15, 15))
 
 
 def final_plan(rows) -> str:
@@ -49,16 +49,17 @@ def test_the_summary_reads_no_notes_and_builds_no_lists(spark, small_tables):
     assert "collect_list" not in plan
 
 
-def test_a_day_with_most_of_the_entries_is_split(spark, tmp_path, as_if_large):
+def test_a_day_with_most_of_the_entries_is_split(spark, tmp_path):
     chance = random.Random(4)
-    projects = ["A"] * 2000 + chance.choices(["A", "B", None], k=2000)
+    projects = ["A"] * 4000 + chance.choices(["A", "B", None], k=4000)
     entries = [
-        samples.entry(chance.getrandbits(62), "03/11/2025", f"{9 + n // 2000}:00", "12:00", project)
+        samples.entry(chance.getrandbits(62), "03/11/2025", f"{9 + n // 4000}:00", "12:00", project)
         for n, project in enumerate(projects)
     ]
     folder = samples.write_tables(tmp_path, {"time_entries": entries})
     log = Worklog.load(spark, folder)
-    assert max(size for _, size in log.steps.groupBy("piece").count().collect()) < 1000
+    per_piece = dict(log.steps.groupBy("piece").count().collect())
+    assert max(per_piece.values()) < 1.3 * len(entries) / spark.sparkContext.defaultParallelism
     assert_matches_definition(reports.travel_summary(log.days), folder, "travel_summary")
 
 

@@ -8,6 +8,7 @@ from xml.etree import ElementTree
 import pytest
 
 from daybook import Store
+from daybook.operators import reports
 from daybook.plans import reporting
 from daybook.sources.formats import read_file
 from tests import samples
@@ -39,6 +40,16 @@ def test_manifest_describes_the_files(spark, awkward_tables, out):
         assert all(0 < len(name) <= 31 for name in book)
 
 
+def test_sheet_names_differ_in_more_than_case(spark):
+    projects = ["ΟΔΟΣ", "οδοσ", "Site", "site", "(site)", "[]", "סיכום מפורט", "Plain"]
+    billable = samples.frame(spark, [(it,) for it in projects], "project string").selectExpr(
+        "*", "1 team_id", "1 worker_id", "'2025-11' work_month", "DATE'2025-11-03' work_date"
+    )
+    sheets = reports.ledger_sheet_names(billable).collect()
+    assert [row.sheet_name for row in sheets if not row.needs_suffix] == ["Plain"]
+    assert len({row.sheet_name.casefold() for row in sheets}) == len(projects)
+
+
 def test_a_failed_workbook_spares_the_others_and_a_rerun_writes_it(spark, worked_example, out):
     obstacle = Path(out, NOVEMBER)
     obstacle.mkdir(parents=True)
