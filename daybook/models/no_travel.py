@@ -10,6 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.files import Location
 from daybook.models.features import words
 from daybook.workspace import new_folder, stage, stage_and_measure
 
@@ -45,6 +46,7 @@ def _fit(training: DataFrame) -> LogisticRegressionModel:
     folder = new_folder(training.sparkSession, "model")
     # A fresh model drags its training summary, and with it the session, into every task.
     learner.fit(_with_features(training)).save(folder)
+    Location(training.sparkSession, folder).remove_on_exit()
     return LogisticRegressionModel.load(folder)
 
 

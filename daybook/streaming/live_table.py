@@ -67,7 +67,7 @@ class LiveTable:
     ) -> DataFrame:
         """Merge new rows with the stored ones of their keys and upsert the result.
 
-        ``merge`` must give the same result however often and in whatever order it is applied.
+        ``merge`` must accept its own results, and not care how rows are grouped into batches.
         """
         if self.name not in store:
             return self.upsert(store, merge(rows))

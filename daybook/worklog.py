@@ -25,6 +25,8 @@ class Worklog:
 
         entries -> names -> screened -> presence -+-> billable
                                                   +-> steps -> legs, days
+
+    Asking for ``names``, or for anything after it, runs a Spark job that resolves the names.
     """
 
     def __init__(self, tables: Tables, rules: Rules = DEFAULT_RULES):
@@ -45,22 +47,27 @@ class Worklog:
 
     @cached_property
     def entries(self) -> DataFrame:
+        """The raw entries, cells as typed."""
         return self.tables["time_entries"]
 
     @cached_property
     def catalog(self) -> DataFrame:
+        """One row per listed project."""
         return config.project_catalog(self.tables["project_rows"])
 
     @cached_property
     def mapping(self) -> DataFrame:
+        """What each name is rewritten to, renames included."""
         return config.name_mapping(self.tables["project_rows"], self.tables["project_renames"])
 
     @cached_property
     def settings(self) -> DataFrame:
+        """The homes and keywords in force."""
         return config.current_settings(self.tables["setting_rows"])
 
     @cached_property
     def lookup(self) -> DataFrame:
+        """The distances in force, in both directions."""
         return distances.distance_lookup(self.tables["distance_rows"])
 
     @cached_property
@@ -70,14 +77,17 @@ class Worklog:
 
     @cached_property
     def screened(self) -> DataFrame:
+        """Every entry, parsed and resolved, with the reason if it is rejected."""
         return cleaning.screen_entries(self._laid_out(self.entries), self.names, self.rules)
 
     @cached_property
     def presence(self) -> DataFrame:
+        """The entries that are not rejected."""
         return cleaning.presence_entries(self.screened)
 
     @cached_property
     def billable(self) -> DataFrame:
+        """The entries of active projects, one per worker, date and start."""
         return cleaning.billable_entries(self.presence)
 
     @cached_property
@@ -93,6 +103,7 @@ class Worklog:
 
     @cached_property
     def steps(self) -> DataFrame:
+        """Presence with the leg that leads to each entry, and each day's way home."""
         if self.crowded is None or self._is_parsed:
             return routes.day_steps(*routes.set_apart(self.presence, self.crowded))
         # Dividing the entries first keeps each part from parsing all of them.
@@ -102,14 +113,17 @@ class Worklog:
 
     @cached_property
     def legs(self) -> DataFrame:
+        """The legs driven, without distances."""
         return routes.route_legs(self.steps)
 
     @cached_property
     def priced_legs(self) -> DataFrame:
+        """The legs driven, with their distances."""
         return routes.price_legs(self.legs, self.lookup)
 
     @cached_property
     def days(self) -> DataFrame:
+        """One row per worker and day, with attendance, route and mileage."""
         return routes.work_days(self.steps, self.lookup)
 
     @cached_property

@@ -3,6 +3,7 @@
 import csv
 import io
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -40,6 +41,21 @@ def test_csv_round_trip(rows):
     assert csv_cells(written.getvalue()) == [[cell or None for cell in row] for row in rows]
 
 
+def test_uploaded_csv_files_read_as_in_the_standard_library(medium_tables):
+    files = pq.read_table(f"{medium_tables}/inbox_files.parquet").to_pylist()
+    for data in (file["file_bytes"] for file in files if file["file_name"].endswith("csv")):
+        try:
+            records = csv.reader(io.StringIO(data.decode("utf-8-sig"), newline=""), strict=True)
+            rows = [[cell or None for cell in record] for record in records if record]
+        except (UnicodeDecodeError, csv.Error):
+            rows = []
+        if rows and max(map(len, rows)) == len(rows[0]):
+            assert read_file(data, "csv") == [("", list(enumerate(rows, 1)))]
+        else:
+            with pytest.raises(UnreadableFile):
+                read_file(data, "csv")
+
+
 @pytest.mark.parametrize(
     ("file_format", "reason", "data"),
     [
