@@ -47,7 +47,9 @@ class Location:
         if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(self.uri)
 
-    def remove_on_exit(self) -> None:
+    def create_until_exit(self) -> None:
+        """Make a folder that is removed when the application ends."""
+        self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
 
     def remove(self) -> None:

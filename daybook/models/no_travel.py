@@ -10,9 +10,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.files import Location
 from daybook.models.features import words
-from daybook.workspace import new_folder, stage, stage_and_measure
+from daybook.workspace import stage, stage_and_measure, temporary_folder
 
 _HASHED_TERMS = 1 << 14
 
@@ -43,10 +42,9 @@ def score_no_travel(presence: DataFrame, train_before: date) -> DataFrame:
 
 def _fit(training: DataFrame) -> LogisticRegressionModel:
     learner = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=25, tol=1e-4)
-    folder = new_folder(training.sparkSession, "model")
+    folder = temporary_folder(training.sparkSession, "model") + "/fitted"
     # A fresh model drags its training summary, and with it the session, into every task.
     learner.fit(_with_features(training)).save(folder)
-    Location(training.sparkSession, folder).remove_on_exit()
     return LogisticRegressionModel.load(folder)
 
 

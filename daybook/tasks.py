@@ -60,14 +60,18 @@ def map_partitions(
     return rows.mapInArrow(run, result_type)
 
 
+def file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path that a Hadoop URI or a plain path stands for."""
+    if uri.startswith("file:") or "://" not in uri:
+        return fs.LocalFileSystem(), re.sub(r"^file:(//)?", "", uri)
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+
+
 class SharedFiles:
     """Whole files below a folder that is given as a Hadoop URI, for use inside a task."""
 
     def __init__(self, uri: str):
-        if uri.startswith("file:"):
-            self._system, self._root = fs.LocalFileSystem(), uri.removeprefix("file:")
-        else:
-            self._system, self._root = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+        self._system, self._root = file_system(uri)
 
     def load(self, path: str) -> bytes:
         with self._system.open_input_stream(f"{self._root}/{path}") as stream:

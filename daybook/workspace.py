@@ -36,6 +36,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/daybook/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """A ``new_folder`` that lasts until the enclosing ``scratch`` block or the application ends."""
+    folder = new_folder(spark, purpose)
+    in_scope = _staged_in_scope.get()
+    if in_scope is None:
+        Location(spark, folder).create_until_exit()
+    else:
+        in_scope.append(Location(spark, folder))
+    return folder
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, as Parquet in the shared folder, and read them from there.
 
@@ -43,15 +54,12 @@ def stage(rows: DataFrame) -> DataFrame:
     the table when it is small and shuffles it when it is not. The files last until the
     enclosing ``scratch`` block or, outside one, the application ends.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "staged")
-    rows.write.parquet(folder)
-    in_scope = _staged_in_scope.get()
-    if in_scope is None:
-        Location(spark, folder).remove_on_exit()
-    else:
-        in_scope.append(Location(spark, folder))
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write_and_read(rows, temporary_folder(rows.sparkSession, "staged"))
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def stage_all(*tables: DataFrame) -> list[DataFrame]:
@@ -65,13 +73,33 @@ def stage_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]
     return staged, staged.agg(measure).collect()[0][0]
 
 
+class Passes:
+    """The table that an iteration rewrites in every pass. Only its latest state is kept."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """``stage`` the next state, after which the one before can no longer be read."""
+        spark, superseded = rows.sparkSession, self._folder
+        self._folder = temporary_folder(spark, "pass")
+        staged = _write_and_read(rows, self._folder)
+        if superseded:
+            Location(spark, superseded).remove()
+        return staged
+
+
 @contextmanager
-def scratch() -> Iterator[None]:
-    """Remove the tables staged inside the block, or the decorated function, when it ends."""
+def scratch() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables staged inside the block, or the decorated function, when it ends.
+
+    The block is given a version of ``stage`` for results that must outlive it.
+    """
     staged: list[Location] = []
+    outside = copy_context()
     token = _staged_in_scope.set(staged)
     try:
-        yield
+        yield partial(outside.run, stage)
     finally:
         _staged_in_scope.reset(token)
         for folder in staged:
