@@ -17,7 +17,7 @@ from daybook.sources.inbox import file_reports, pick_columns
 
 
 def _has_sheet(name: str) -> Column:
-    return (F.col("kind") == "config") & F.array_contains("sheet_names", name).eqNullSafe(True)
+    return (F.col("kind") == "config") & F.array_contains("config_tabs", name).eqNullSafe(True)
 
 
 def _config_sheet(sheets: DataFrame, name: str) -> DataFrame:

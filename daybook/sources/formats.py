@@ -1,6 +1,7 @@
 """Split one uploaded CSV or XLSX file into rows of text cells. This runs inside tasks.
 
-Everything that gives the cells a meaning, from matching headers onwards, is done by Spark.
+Rows are streamed and hold only the cells that have a value, so memory follows the size of the
+file, not of its sheets. Everything that gives the cells a meaning is done by Spark.
 """
 
 from __future__ import annotations
@@ -9,17 +10,22 @@ import io
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterator
+import zlib
+from bisect import bisect_right
+from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime, timedelta
+from functools import lru_cache, partial
+from typing import NamedTuple
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
-from daybook.tasks import ship_with_tasks
+from daybook.tasks import in_portions, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-Row = tuple[int, list[str | None]]
-Sheet = tuple[str, list[Row]]
+# A row's number and its texts by column number, both from 1.
+Row = tuple[int, dict[int, str]]
+Tab = tuple[str, Callable[[], Iterable[Row]]]
 
 # An optional quoted part, its closing quote, any text after it, and what ends the cell.
 _CSV_CELL = re.compile(r'(?:"((?:[^"]++|"")*+)("?))?((?:[^,\r\n]++|\r(?!\n))*+)(,|\r?\n|\Z)')
@@ -29,53 +35,91 @@ _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 5
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]', re.IGNORECASE)
 _DAY_ZERO, _DAY_ZERO_1904 = datetime(1899, 12, 30), datetime(1904, 1, 1)
 _LAST_ROW, _LAST_COLUMN = 1 << 20, 1 << 14
-_MAX_UNPACKED_BYTES = 2 << 30
+_KEPT_BYTES, _STRING_BLOCK_BYTES, _CELL_BYTES = 16 << 20, 1 << 14, 64
 
 
 class UnreadableFile(Exception):
     """Raised with a short reason and a message."""
 
 
+class Sheet(NamedTuple):
+    """A sheet that is known to be readable. ``row_count`` leaves out the header."""
+
+    name: str
+    header: list[str | None]
+    width: int
+    row_count: int
+    rows: Iterable[Row]
+
+
 def read_file(data: bytes, file_format: str) -> list[Sheet]:
-    """The file's sheets; a CSV file has one. Any fault makes the whole file unreadable."""
+    """The file's sheets; a CSV file has one. Any fault makes the whole file unreadable.
+
+    The file is therefore read to its end first. Rows that were too many to keep are read again
+    when they are asked for.
+    """
     if not data:
         raise UnreadableFile("empty", "the file has no bytes")
     if file_format == "csv":
-        return [("", _csv_rows(data))]
+        return _checked([("", partial(_csv_rows, data))])
     try:
-        return _workbook_sheets(data)
+        return _checked(workbook_tabs(data))
     except Exception as error:
         raise UnreadableFile("bad_workbook", ascii(error)) from error
 
 
-def _csv_rows(data: bytes) -> list[Row]:
+def row_bytes(row: Row) -> int:
+    """Roughly what a row takes up in memory."""
+    return _CELL_BYTES * (1 + len(row[1])) + sum(map(len, row[1].values()))
+
+
+def _checked(tabs: list[Tab]) -> list[Sheet]:
+    sheets, room = [], _KEPT_BYTES
+    for name, read_rows in tabs:
+        header, width, row_count, kept = [], 0, 0, []
+        for row in read_rows():
+            number, cells = row
+            last = max(cells, default=0)
+            if number == 1 and not header:
+                header = [cells.get(column) for column in range(1, last + 1)]
+            width, row_count = max(width, last), row_count + (number > 1)
+            if (room := room - row_bytes(row)) >= 0:
+                kept.append(row)
+        sheets.append(Sheet(name, header, width, row_count, kept if room >= 0 else read_rows()))
+    return sheets
+
+
+def _csv_rows(data: bytes) -> Iterator[Row]:
     try:
         text = data.decode("utf-8-sig")
     except UnicodeDecodeError as error:
         raise UnreadableFile("bad_encoding", f"byte {error.start} is not UTF-8") from error
     if not text.strip("\r\n"):
         raise UnreadableFile("empty", "the file has only empty lines")
-    rows: list[Row] = []
-    cells: list[str | None] = []
+    row_no, column, header_width, cells = 1, 0, 0, {}
     for match in _CSV_CELL.finditer(text):
         quoted, closing, plain, ending = match.groups()
         if closing == "":
-            raise UnreadableFile("bad_csv", f"a quote in record {len(rows) + 1} is never closed")
-        cells.append((quoted.replace('""', '"') + plain if quoted else plain) or None)
+            raise UnreadableFile("bad_csv", f"a quote in record {row_no} is never closed")
+        column += 1
+        if quoted or plain:
+            cells[column] = quoted.replace('""', '"') + plain if quoted else plain
         if ending == ",":
             continue
-        if rows and len(cells) > len(rows[0][1]):
-            raise UnreadableFile("bad_csv", f"record {len(rows) + 1} is longer than the header")
-        if closing or cells != [None]:
-            rows.append((len(rows) + 1, cells))
-        cells = []
-    return rows
+        if 0 < header_width < column:
+            raise UnreadableFile("bad_csv", f"record {row_no} is longer than the header")
+        if closing or cells or column > 1:
+            yield row_no, cells
+            row_no, header_width = row_no + 1, header_width or column
+        column, cells = 0, {}
 
 
-def _workbook_sheets(data: bytes) -> list[Sheet]:
+def workbook_tabs(data: bytes) -> list[Tab]:
+    """Each sheet's name and a function that streams its rows, which have not been checked.
+
+    Dates count from 1899-12-30, or from 1904-01-01 if the workbook declares that system.
+    """
     archive = zipfile.ZipFile(io.BytesIO(data))
-    if sum(member.file_size for member in archive.infolist()) > _MAX_UNPACKED_BYTES:
-        raise ValueError("the archive unpacks to more than any workbook")
 
     def parse(part: str) -> Element:
         return ElementTree.fromstring(archive.read(part))
@@ -91,25 +135,58 @@ def _workbook_sheets(data: bytes) -> list[Sheet]:
 
     book_part = links("")["officeDocument"]
     book, parts = parse(book_part), links(book_part)
-    shared = [_text(it) for it in parse(parts["sharedStrings"])] if "sharedStrings" in parts else []
+    strings = _elements(archive, parts["sharedStrings"], "si") if "sharedStrings" in parts else []
+    shared = _SharedStrings(map(_text, strings))
     dated = _date_styles(parse(parts["styles"])) if "styles" in parts else set()
     is_1904 = any(it.get("date1904") in ("1", "true") for it in book.iterfind("{*}workbookPr"))
     day_zero = _DAY_ZERO_1904 if is_1904 else _DAY_ZERO
-    sheets = []
+
+    def rows(part: str) -> Iterator[Row]:
+        return _sheet_rows(_elements(archive, part, "row"), shared, dated, day_zero)
+
+    tabs = []
     for tab in book.iterfind("{*}sheets/{*}sheet"):
         link = next(value for key, value in tab.items() if key.endswith("}id"))
-        with archive.open(parts[link]) as xml:
-            sheets.append((tab.attrib["name"], list(_sheet_rows(xml, shared, dated, day_zero))))
-    if not sheets:
+        tabs.append((tab.attrib["name"], partial(rows, parts[link])))
+    if not tabs:
         raise ValueError("the workbook has no sheets")
-    return sheets
+    return tabs
+
+
+def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[Element]:
+    """A part's elements of one name, each of which leaves the tree once it has been used."""
+    parents, ending = [], "}" + name
+    with archive.open(part) as xml:
+        for event, element in ElementTree.iterparse(xml, ("start", "end")):
+            if event == "start":
+                parents.append(element)
+            elif parents.pop().tag.endswith(ending):
+                yield element
+                parents[-1].clear()
+
 
+class _SharedStrings:
+    """A workbook's string table in compressed blocks, of which the recently used are open."""
 
-def _sheet_rows(xml, shared: list[str], dated: set[str], day_zero: datetime) -> Iterator[Row]:
+    def __init__(self, texts: Iterable[str]):
+        self._firsts, blocks = [0], []
+        for block in in_portions(texts, lambda text: len(text) + 1, _STRING_BLOCK_BYTES):
+            blocks.append(zlib.compress("\0".join(block).encode(), 1))
+            self._firsts.append(self._firsts[-1] + len(block))
+        self._opened = lru_cache(1024)(lambda at: zlib.decompress(blocks[at]).decode().split("\0"))
+
+    def __getitem__(self, index: int) -> str:
+        if not 0 <= index < self._firsts[-1]:
+            raise IndexError(f"there is no shared string {index}")
+        block = bisect_right(self._firsts, index) - 1
+        return self._opened(block)[index - self._firsts[block]]
+
+
+def _sheet_rows(
+    rows: Iterable[Element], shared: _SharedStrings, dated: set[str], day_zero: datetime
+) -> Iterator[Row]:
     row_no = 0
-    for _, row in ElementTree.iterparse(xml):
-        if not row.tag.endswith("}row"):
-            continue
+    for row in rows:
         row_no = int(row.get("r", row_no + 1))
         namespace, texts, column = row.tag[: -len("row")], {}, 0
         for cell in row.findall(namespace + "c"):
@@ -132,7 +209,7 @@ def _sheet_rows(xml, shared: list[str], dated: set[str], day_zero: datetime) ->
         if texts:
             if not (0 < row_no <= _LAST_ROW and 0 < min(texts) <= max(texts) <= _LAST_COLUMN):
                 raise ValueError(f"row {row_no} has a cell outside the sheet")
-            yield row_no, [texts.get(column) for column in range(1, max(texts) + 1)]
+            yield row_no, texts
 
 
 def _column_number(address: str) -> int:

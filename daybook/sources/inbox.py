@@ -7,6 +7,7 @@ a query on that relation.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,22 +15,21 @@ from pyspark.sql import functions as F
 from daybook.functions.text import contains_any, trimmed
 from daybook.keys import WORKER
 from daybook.operators.skew import id_block, rank_in_bands
-from daybook.operators.tuning import spread
-from daybook.sources.formats import UnreadableFile, read_file
-from daybook.tasks import map_partitions, ship_with_tasks
-from daybook.vocabulary import CONFIG_FILE_HINTS, DISTANCE_FILE_HINTS, ENTRY_HEADERS
+from daybook.sources.formats import UnreadableFile, read_file, row_bytes
+from daybook.tasks import in_portions, map_partitions, ship_with_tasks
+from daybook.vocabulary import CONFIG_FILE_HINTS, CONFIG_HEADERS, DISTANCE_FILE_HINTS, ENTRY_HEADERS
 
 ship_with_tasks(__name__)
 
-SLICE_ROWS = 4096
+SLICE_BYTES = 2 << 20
 EXPORT_COLUMNS = ["file_id", "row_no", *WORKER, *ENTRY_HEADERS]
 
 _FILE_COLUMNS = ["file_id", *WORKER, "received_at", "file_name", "kind", "file_format"]
 _SHEETS = (
     "file_id long, team_id long, worker_id long, received_at timestamp_ntz, file_name string, "
-    "kind string, file_format string, reason string, detail string, sheet_names array<string>, "
+    "kind string, file_format string, reason string, detail string, config_tabs array<string>, "
     "sheet_no int, sheet_name string, header array<string>, width int, row_count long, "
-    "slice_no int, rows array<struct<sheet_row: int, cells: array<string>>>"
+    "slice_no int, rows array<struct<sheet_row: int, cells: map<int, string>>>"
 )
 _NUMBERING_BLOCK = 1 << 20
 
@@ -82,8 +82,8 @@ def resent_files(files: DataFrame) -> DataFrame:
     )
 
 
-def decode_files(labelled: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
-    """Decode labelled files into slices of their sheets, each with the sheet's header.
+def decode_files(labelled: DataFrame, slice_bytes: int = SLICE_BYTES) -> DataFrame:
+    """Decode labelled files, where they are read, into slices of their sheets with the header.
 
     An unreadable file gives a single row with a ``reason`` and no content. The first slice of
     the first sheet stands for its file (see ``file_reports``).
@@ -92,31 +92,34 @@ def decode_files(labelled: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame
     def decode(files: Iterator[tuple]) -> Iterator[dict]:
         for file in files:
             described = dict(zip(_FILE_COLUMNS, file))
-            for piece in _slices(file.file_bytes, file.file_format, slice_rows):
+            for piece in _slices(file.file_bytes, file.file_format, slice_bytes):
                 yield described | piece
 
-    files = spread(labelled.select(*_FILE_COLUMNS, "file_bytes"), "file_id")
-    return map_partitions(files, decode, _SHEETS, lambda piece: 1 + len(piece.get("rows", ())))
+    def kilobytes(piece: dict) -> int:
+        return 1 + (sum(map(row_bytes, piece.get("rows", ()))) + 8 * piece.get("width", 0)) // 1024
 
+    return map_partitions(labelled.select(*_FILE_COLUMNS, "file_bytes"), decode, _SHEETS, kilobytes)
 
-def _slices(data: bytes, file_format: str, slice_rows: int) -> Iterator[dict]:
+
+def _slices(data: bytes, file_format: str, slice_bytes: int) -> Iterator[dict]:
     try:
         sheets = read_file(data, file_format)
     except UnreadableFile as fault:
         yield {"sheet_no": 1, "slice_no": 0, "reason": fault.args[0], "detail": fault.args[1]}
         return
-    names = [name for name, _ in sheets]
-    for sheet_no, (name, rows) in enumerate(sheets, 1):
-        sheet = {
-            "sheet_names": names,
+    config_tabs = sorted({sheet.name for sheet in sheets} & set(CONFIG_HEADERS))
+    for sheet_no, sheet in enumerate(sheets, 1):
+        described = {
+            "config_tabs": config_tabs,
             "sheet_no": sheet_no,
-            "sheet_name": name,
-            "header": next((cells for number, cells in rows if number == 1), []),
-            "width": max((len(cells) for _, cells in rows), default=0),
-            "row_count": sum(number > 1 for number, _ in rows),
+            "sheet_name": sheet.name,
+            "header": sheet.header,
+            "width": sheet.width,
+            "row_count": sheet.row_count,
         }
-        for slice_no, first in enumerate(range(0, len(rows) or 1, slice_rows)):
-            yield sheet | {"slice_no": slice_no, "rows": rows[first : first + slice_rows]}
+        portions = in_portions(sheet.rows, row_bytes, slice_bytes)
+        for slice_no, rows in enumerate(chain([next(portions, [])], portions)):
+            yield described | {"slice_no": slice_no, "rows": rows}
 
 
 def decode_exports(files: DataFrame, *formats: str) -> DataFrame:
@@ -148,7 +151,7 @@ def pick_columns(sheets: DataFrame, positions: dict[str, Column], *carried: str)
         .select(
             *carried,
             (F.col("sheet_row") - 1).alias("row_no"),
-            *(F.get("cells", (F.col(name) - 1).cast("int")).alias(name) for name in positions),
+            *(F.try_element_at("cells", F.col(name).cast("int")).alias(name) for name in positions),
         )
     )
 
@@ -158,16 +161,9 @@ def workbook_cells(sheets: DataFrame) -> DataFrame:
     sheet = ["file_id", "sheet_no", "sheet_name"]
     return (
         sheets.select(*sheet, F.inline("rows"))
-        .select(*sheet, "sheet_row", F.posexplode("cells").alias("position", "cell_text"))
-        .filter(F.col("cell_text").isNotNull())
-        .select(
-            "file_id",
-            "sheet_no",
-            F.col("sheet_row").alias("row_no"),
-            (F.col("position") + 1).alias("col_no"),
-            "sheet_name",
-            "cell_text",
-        )
+        .select(*sheet, "sheet_row", F.explode("cells").alias("col_no", "cell_text"))
+        .withColumnRenamed("sheet_row", "row_no")
+        .select("file_id", "sheet_no", "row_no", "col_no", "sheet_name", "cell_text")
     )
 
 

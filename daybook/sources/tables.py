@@ -35,8 +35,15 @@ Tables = Mapping[str, DataFrame]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``, which may be one file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    """Read ``<folder>/<name>.parquet``, which may be one file or a folder of files.
+
+    Uploads are slow to decode, so an inbox with fewer splits than there are cores is dealt out.
+    """
+    rows = spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if name == "inbox_files" and rows.rdd.getNumPartitions() < cores:
+        return rows.repartition(cores, "file_id")
+    return rows
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:

@@ -1,52 +1,97 @@
-"""Present files on a file system as an inbox table."""
+"""Present files on a file system as an inbox table.
+
+Tasks list and read the files themselves. Spark's own file sources would pass over empty files
+and names that begin with an underscore or a dot, and nobody would learn that they were sent.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.operators.sets import union_all
-
-_IDS_PER_SECOND = 1 << 30
-
+from daybook.files import Location
+from daybook.keys import WORKER
+from daybook.operators.skew import rank_in_bands
+from daybook.operators.tuning import spread
+from daybook.tasks import file_system, map_partitions, ship_with_tasks
+from daybook.workspace import stage
 
-def _path_part(from_end: int) -> Column:
-    return F.element_at(F.split("path", "/"), -from_end)
+ship_with_tasks(__name__)
 
-
-def _as_inbox(files: DataFrame, file_id: Column, team_id: Column, worker_id: Column) -> DataFrame:
-    return files.select(
-        file_id.cast("long").alias("file_id"),
-        team_id.cast("long").alias("team_id"),
-        worker_id.cast("long").alias("worker_id"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-        _path_part(1).alias("file_name"),
-        F.col("content").alias("file_bytes"),
-    )
+_IDS_PER_SECOND = 1 << 30
+_LISTING = "uri string, modified_ms long, is_folder boolean"
+_LOADED = "file_id long, team_id long, worker_id long, modified_ms long, uri string, data binary"
 
 
 def read_files(
     spark: SparkSession, paths: Sequence[str], team_id: int = 1, worker_id: int = 1
 ) -> DataFrame:
     """One person's files, where a later path overrides an earlier one."""
-    owner = F.lit(team_id), F.lit(worker_id)
-    files = [
-        _as_inbox(spark.read.format("binaryFile").load(path), F.lit(position), *owner)
-        for position, path in enumerate(paths, 1)
-    ]
-    return union_all(files)
+    rows = [(n, team_id, worker_id, Location(spark, path).uri) for n, path in enumerate(paths, 1)]
+    return _loaded(spark.createDataFrame(rows, ["file_id", *WORKER, "uri"]))
 
 
-def read_upload_tree(spark: SparkSession, folder: str) -> DataFrame:
-    """The files at ``<folder>/<team_id>/<worker_id>/<name>``, in order of modification time.
+def read_upload_tree(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The files at ``<folder>/<team_id>/<worker_id>/<name>``, and the ``uri`` of all others.
 
     A file's id comes from the second in which it was modified and its rank within that second,
-    so it stays the same from run to run. Spark does not list files of length zero.
+    so ids follow the order of modification and stay the same from run to run.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    second = F.unix_seconds("modificationTime")
-    rank = F.row_number().over(Window.partitionBy(second).orderBy("modificationTime", "path"))
-    ids = files.select("path", (second * _IDS_PER_SECOND + rank).alias("file_id"))
-    return _as_inbox(files.join(ids, "path"), F.col("file_id"), _path_part(3), _path_part(2))
+    root = Location(spark, folder).uri
+    listing = spark.createDataFrame([(root, 0, True)], _LISTING)
+    for recursive in (False, False, True):
+        listing = _opened(spread(listing, "uri"), recursive)
+    below = F.substr("uri", F.lit(len(root) + 1))
+    owner = {
+        name: F.regexp_extract(below, r"\A/(-?\d+)/(-?\d+)/[^/]+\z", group).try_cast("long")
+        for group, name in enumerate(WORKER, 1)
+    }
+    files = stage(listing.withColumns({**owner, "second": F.expr("modified_ms DIV 1000")}))
+    is_placed = F.col("team_id").isNotNull() & F.col("worker_id").isNotNull()
+    band = F.struct("modified_ms", F.pmod(F.hash(*WORKER), F.lit(1024)).alias("lane"))
+    ranked = rank_in_bands(files.filter(is_placed), ["second"], band, ["uri"], "rank")
+    numbered = ranked.withColumn("file_id", F.col("second") * _IDS_PER_SECOND + F.col("rank"))
+    return _loaded(spread(numbered, "uri")), files.filter(~is_placed).select("uri")
+
+
+def _opened(listing: DataFrame, recursive: bool) -> DataFrame:
+    """The listing with each folder replaced by what it holds."""
+
+    def open_folders(entries: Iterator[tuple]) -> Iterator[dict]:
+        for entry in entries:
+            if not entry.is_folder:
+                yield entry._asdict()
+                continue
+            system, path = file_system(entry.uri)
+            for found in system.get_file_info(fs.FileSelector(path, recursive=recursive)):
+                if found.is_file or not recursive:
+                    yield {
+                        "uri": entry.uri + found.path.removeprefix(path),
+                        "modified_ms": (found.mtime_ns or 0) // 1_000_000,
+                        "is_folder": not found.is_file,
+                    }
+
+    return map_partitions(listing, open_folders, _LISTING)
+
+
+def _loaded(files: DataFrame) -> DataFrame:
+    def load(listed: Iterator[tuple]) -> Iterator[dict]:
+        for file in listed:
+            system, path = file_system(file.uri)
+            modified_ns = system.get_file_info(path).mtime_ns
+            with system.open_input_file(path) as stream:
+                content = {"data": stream.read(), "modified_ms": modified_ns // 1_000_000}
+            yield file._asdict() | content
+
+    listed = files.select("file_id", *WORKER, "uri")
+    loaded = map_partitions(listed, load, _LOADED, lambda file: 1 + len(file["data"]) // 1024)
+    return stage(loaded).select(
+        "file_id",
+        *WORKER,
+        F.timestamp_millis("modified_ms").cast("timestamp_ntz").alias("received_at"),
+        F.substring_index("uri", "/", -1).alias("file_name"),
+        F.col("data").alias("file_bytes"),
+    )

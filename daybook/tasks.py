@@ -8,6 +8,7 @@ import sys
 import uuid
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator
+from typing import TypeVar
 
 import pyarrow as pa
 from pyarrow import fs
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+T = TypeVar("T")
+
 _BATCH_WEIGHT = 4096
 
 
@@ -27,6 +30,18 @@ def ship_with_tasks(module_name: str) -> None:
 ship_with_tasks(__name__)
 
 
+def in_portions(items: Iterable[T], weight: Callable[[T], int], limit: int) -> Iterator[list[T]]:
+    """The items in consecutive lists, each of which ends as soon as it weighs ``limit``."""
+    portion, total = [], 0
+    for item in items:
+        portion.append(item)
+        if (total := total + weight(item)) >= limit:
+            yield portion
+            portion, total = [], 0
+    if portion:
+        yield portion
+
+
 def map_partitions(
     rows: DataFrame,
     step: Callable[[Iterator[tuple]], Iterable[dict]],
@@ -35,7 +50,8 @@ def map_partitions(
 ) -> DataFrame:
     """Stream each partition through ``step`` as named tuples, in Arrow batches both ways.
 
-    Numeric input columns must not hold nulls. ``weight`` keeps batches of large results small.
+    Numeric input columns must not hold nulls. ``weight``, about a result's size in kilobytes,
+    keeps batches of large results small.
     """
     fields, result_type = rows.columns, StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(result_type)
@@ -47,15 +63,8 @@ def map_partitions(
             yield from map(row_type._make, zip(*columns))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, pending_weight = [], 0
-        for result in step(unpack(batches)):
-            pending.append(result)
-            pending_weight += weight(result)
-            if pending_weight >= _BATCH_WEIGHT:
-                yield pa.RecordBatch.from_pylist(pending, arrow_schema)
-                pending, pending_weight = [], 0
-        if pending:
-            yield pa.RecordBatch.from_pylist(pending, arrow_schema)
+        for results in in_portions(step(unpack(batches)), weight, _BATCH_WEIGHT):
+            yield pa.RecordBatch.from_pylist(results, arrow_schema)
 
     return rows.mapInArrow(run, result_type)
 
@@ -90,3 +99,10 @@ class SharedFiles:
         except OSError:
             self._system.delete_file(draft)
             raise
+
+    def try_to_save(self, path: str, data: bytes) -> str | None:
+        """``save``, returning what went wrong, if anything, so that other files can go on."""
+        try:
+            return self.save(path, data)
+        except OSError as fault:
+            return ascii(fault)

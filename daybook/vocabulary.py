@@ -25,6 +25,13 @@ PROJECTS_SHEET = "Projects"
 SETTINGS_SHEET = "Settings"
 DISTANCES_SHEET = "Distances"
 
+# The headers under which those tabs are written.
+CONFIG_HEADERS = {
+    PROJECTS_SHEET: ("Project", "Map_To", "Active"),
+    SETTINGS_SHEET: ("Setting", "Value"),
+    DISTANCES_SHEET: ("מיקום א'", "מיקום ב'", 'מרחק (ק"מ)'),
+}
+
 # Parts of a header by which the columns of those tabs are recognized.
 PROJECT_HINTS = ("project", "פרויקט", "שם")
 ALIAS_HINTS = ("map", "alias", "מיפוי")
@@ -75,12 +82,12 @@ class Rules:
         outside_tag: marks work done outside the regular day ("outside work hours").
         no_travel_tag: marks work that needed no trip ("no travel").
         home_words: project names that stand for the worker's own home.
-        default_keywords: ignore keywords of workers whose settings name none. Unlike keywords
-            from the settings, these must be valid regular expressions.
+        default_keywords: ignore keywords of workers whose settings name none.
         summary_words: labels of the footer and header rows that exports embed.
         alias_hops: how often a name is rewritten before it is billed; 0 bills it as typed.
         whole_names: keywords and summary words must equal the name instead of occurring in it,
             so that "End" no longer removes "Backend".
+        more_time_formats: also read ``3/11/25``, ``9:00 PM`` and ISO dates and times with ``T``.
     """
 
     outside_tag: str = "מחוץ לשעות העבודה"
@@ -90,6 +97,7 @@ class Rules:
     summary_words: tuple[str, ...] = ('סה"כ', "Total", "Grand Total", "Start", "End", "Duration")
     alias_hops: int = 3
     whole_names: bool = False
+    more_time_formats: bool = False
 
 
 DEFAULT_RULES = Rules()

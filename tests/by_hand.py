@@ -6,8 +6,9 @@ from dataclasses import dataclass
 
 import pyarrow.parquet as pq
 
-from daybook.sources.formats import UnreadableFile, read_file
+from daybook.sources.formats import UnreadableFile
 from daybook.vocabulary import ENTRY_HEADERS
+from tests.samples import sheets_of
 
 
 @dataclass
@@ -34,7 +35,7 @@ def read_inbox(folder: str) -> list[File]:
         kind = "distances" if "Distance" in name or "מיקומים" in name else "entries"
         labels = "config" if "Config" in name else kind, "csv" if name.endswith("csv") else "xlsx"
         try:
-            content = None, {tab: dict(rows) for tab, rows in read_file(data, labels[1])}
+            content = None, {tab: dict(rows) for tab, rows in sheets_of(data, labels[1])}
         except UnreadableFile as fault:
             content = fault.args[0], {}
         owner = row["file_id"], row["team_id"], row["worker_id"]

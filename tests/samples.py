@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook.sources.formats import read_file
 from daybook.sources.tables import SCHEMAS
 
 OUTSIDE, NO_TRAVEL = "מחוץ לשעות העבודה", "ללא נסיעה"
@@ -183,6 +184,16 @@ def upload(file_id: int, name: str, data: bytes | str, team: int = 1, worker: in
     return (file_id, team, worker, RECEIVED, name, data.encode() if isinstance(data, str) else data)
 
 
+def sheets_of(data: bytes, file_format: str) -> list[tuple[str, list[tuple[int, list]]]]:
+    """A file's sheets, with each row as a list up to its last value."""
+
+    def listed(cells: dict[int, str]) -> list[str | None]:
+        return [cells.get(column) for column in range(1, max(cells, default=0) + 1)]
+
+    sheets = read_file(data, file_format)
+    return [(it.name, [(number, listed(cells)) for number, cells in it.rows]) for it in sheets]
+
+
 def csv_text(*rows: list[str]) -> str:
     return "".join(",".join(row) + "\r\n" for row in rows)
 
@@ -191,7 +202,9 @@ _MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
-def workbook(sheets: dict[str, list | str], shared: str = "", styles: str = "") -> bytes:
+def workbook(
+    sheets: dict[str, list | str], shared: str = "", styles: str = "", options: str = ""
+) -> bytes:
     """An XLSX file. A sheet is rows of texts or ready XML; parts are stored in reverse order."""
 
     def sheet_xml(rows: list | str) -> str:
@@ -215,7 +228,7 @@ def workbook(sheets: dict[str, list | str], shared: str = "", styles: str = "")
     parts = {
         "_rels/.rels": links({"w": ("officeDocument", "xl/workbook.xml")}),
         "xl/workbook.xml": (
-            f'<workbook {_MAIN} xmlns:r="{_LINKS}"><sheets>{tabs}</sheets></workbook>'
+            f'<workbook {_MAIN} xmlns:r="{_LINKS}">{options}<sheets>{tabs}</sheets></workbook>'
         ),
         "xl/_rels/workbook.xml.rels": links(targets),
         "xl/sharedStrings.xml": f"<sst {_MAIN}>{shared}</sst>",

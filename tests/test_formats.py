@@ -2,6 +2,7 @@
 
 import csv
 import io
+import tracemalloc
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,12 +10,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from daybook.sources.formats import UnreadableFile, read_file
-from tests.samples import BOM, workbook
+from tests.samples import BOM, sheets_of, workbook
 
 
-def csv_cells(content: str):
-    ((_, rows),) = read_file(content.encode(), "csv")
-    return [cells for _, cells in rows]
+def csv_rows(data: bytes) -> list[tuple]:
+    (sheet,) = read_file(data, "csv")
+    return list(sheet.rows)
+
+
+def sparse_rows(rows: list[list]) -> list[tuple]:
+    cells = ({column: it for column, it in enumerate(row, 1) if it} for row in rows)
+    return list(enumerate(cells, 1))
 
 
 @pytest.mark.parametrize(
@@ -30,7 +36,7 @@ def csv_cells(content: str):
     ids=["blank lines", "quoting", "quoted blank", "stray quotes", "lone return", "long cell"],
 )
 def test_csv_syntax(content, expected):
-    assert csv_cells(content) == expected
+    assert csv_rows(content.encode()) == sparse_rows(expected)
 
 
 @settings(database=None)
@@ -38,7 +44,7 @@ def test_csv_syntax(content, expected):
 def test_csv_round_trip(rows):
     written = io.StringIO()
     csv.writer(written).writerows(rows)
-    assert csv_cells(written.getvalue()) == [[cell or None for cell in row] for row in rows]
+    assert csv_rows(written.getvalue().encode()) == sparse_rows(rows)
 
 
 def test_uploaded_csv_files_read_as_in_the_standard_library(medium_tables):
@@ -50,7 +56,7 @@ def test_uploaded_csv_files_read_as_in_the_standard_library(medium_tables):
         except (UnicodeDecodeError, csv.Error):
             rows = []
         if rows and max(map(len, rows)) == len(rows[0]):
-            assert read_file(data, "csv") == [("", list(enumerate(rows, 1)))]
+            assert csv_rows(data) == sparse_rows(rows)
         else:
             with pytest.raises(UnreadableFile):
                 read_file(data, "csv")
@@ -103,7 +109,34 @@ def test_workbook_cell_kinds():
         shared="<si><r><t> ri</t></r><r><t>ch</t></r><rPh><t>hint</t></rPh></si>",
         styles=f"<numFmts>{formats}</numFmts><cellXfs>{styles}</cellXfs>",
     )
-    assert read_file(data, "xlsx") == [
+    assert sheets_of(data, "xlsx") == [
         ("first", [(1, list(cells.values()))]),
         ("last", [(4, [None] * 27 + ["7"])]),
     ]
+
+
+@pytest.mark.parametrize(("is_1904", "day"), [(0, "2023-03-15"), (1, "2027-03-16")])
+def test_dates_read_as_the_spreadsheet_shows_them(is_1904, day):
+    data = workbook(
+        {"one": "<row><c><v>45000</v></c></row>"},
+        styles='<cellXfs><xf numFmtId="14"/></cellXfs>',
+        options=f'<workbookPr date1904="{is_1904}"/>',
+    )
+    assert sheets_of(data, "xlsx") == [("one", [(1, [f"{day} 00:00:00"])])]
+
+
+def test_many_rows_in_the_last_column_decode_in_flat_memory():
+    cell = '<row><c r="XFD{}" t="s"><v>{}</v></c></row>'.format
+    data = workbook(
+        {"wide": "".join(cell(number, number % 50) for number in range(1, 100_001))},
+        shared="".join(f"<si><t>{number:x>2000}</t></si>" for number in range(50)),
+    )
+    tracemalloc.start()
+    try:
+        (sheet,) = read_file(data, "xlsx")
+        right = sum(cells == {16_384: f"{number % 50:x>2000}"} for number, cells in sheet.rows)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert (right, sheet.width, sheet.row_count) == (100_000, 16_384, 99_999)
+    assert peak < 8 << 20

@@ -80,7 +80,7 @@ def test_export_rows(spark, folder, files, query, file_format):
 
 def test_slicing_a_sheet_changes_nothing(spark, folder, files):
     labelled = inbox.label_files(read_table(spark, folder, "inbox_files"))
-    sheets = inbox.decode_files(labelled, slice_rows=3)
+    sheets = inbox.decode_files(labelled, slice_bytes=1500)
     assert_same_rows(inbox.export_rows(sheets).collect(), by_hand.export_rows(files))
     assert inbox.file_reports(sheets).count() == len(files)
 
