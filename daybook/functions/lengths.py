@@ -32,6 +32,6 @@ def kilometres(metres: Column | str) -> Column:
 
 
 def format_km(km: Column) -> Column:
-    """Kilometres as cell text, without the exponent that ``parse_metres`` would reject."""
-    plain = F.regexp_replace(km.try_cast("decimal(38,12)").cast("string"), r"\.?0*\z", "")
-    return F.when(F.abs(km) < 1e-6, "0").otherwise(F.coalesce(plain, km.cast("string")))
+    """Kilometres as cell text with three decimals or more, and no exponent to trip a reader."""
+    plain = F.regexp_replace(km.try_cast("decimal(38,12)").cast("string"), r"0{1,9}\z", "")
+    return F.when(F.abs(km) < 1e-6, "0.000").otherwise(F.coalesce(plain, km.cast("string")))

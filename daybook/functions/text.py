@@ -120,19 +120,6 @@ def split_keywords(setting: str) -> Column:
     return F.expr(f"array_remove({pieces}, '')")
 
 
-def keyword_patterns(keywords: str) -> Column:
-    """The keywords that are valid regular expressions, made case-insensitive.
-
-    ``rlike`` fails the whole job on one malformed pattern, so each is test-compiled first.
-    """
-    return F.expr(
-        f"""filter(
-            transform({keywords}, keyword -> '{IGNORE_CASE}' || keyword),
-            pattern -> try_reflect('java.util.regex.Pattern', 'compile', pattern) IS NOT NULL
-        )"""
-    )
-
-
 def merge_notes(description: Column | str, notes: Column | str) -> Column:
     """Description and notes as one trimmed text."""
     return trimmed(F.concat_ws(" ", description, notes))

@@ -54,6 +54,21 @@ def parse_clock(cell: str) -> Column:
     )
 
 
+def usual_date(cell: str) -> Column:
+    """The cell with ``3/11/25`` as ``3/11/2025``, and a space for the ``T`` after an ISO date."""
+    in_century = F.regexp_replace(cell, rf"\A({_PAD}\d\d?[/.-]\d\d?[/.-])(?=\d\d(?!\d))", r"$1\20")
+    return F.regexp_replace(in_century, rf"\A({_PAD}{_ISO_DATE})T", "$1 ")
+
+
+def usual_clock(cell: str) -> Column:
+    """The cell with ``9:00 PM`` as ``21:00``, and an ISO moment as the clock time that it names."""
+    iso = rf"\A{_PAD}\d{{4}}-\d\d-\d\dT([\d:]+)(?:\.\d+)?(?:Z|[+-][\d:]+)?{_PAD}\z"
+    twelve_hours = rf"(?i)\A{_PAD}(0?[1-9]|1[0-2])((?::\d\d){{1,2}}){_PAD}([ap])\.?m\.?{_PAD}\z"
+    hour, rest, half = (F.regexp_extract(cell, twelve_hours, group) for group in (1, 2, 3))
+    in_day = hour.try_cast("int") % 12 + F.when(F.lower(half) == "p", 12).otherwise(0)
+    return F.coalesce(F.concat(in_day, rest), F.regexp_replace(cell, iso, "$1"))
+
+
 def parse_break(cell: str) -> Column:
     """Seconds in ``H:M`` or ``H:M:S``, each field with its own sign; anything else is 0.
 

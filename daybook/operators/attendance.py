@@ -31,12 +31,9 @@ def with_tallies(presence: DataFrame) -> DataFrame:
     return presence.withColumns({name: F.expr(value) for name, (_, value) in TALLIES.items()})
 
 
-def merged_tallies(where: str = "true") -> list[Column]:
+def merged_tallies() -> list[Column]:
     """The aggregates that combine tallies of the same day."""
-    return [
-        F.expr(f"{merge}({name}) FILTER (WHERE {where}) AS {name}")
-        for name, (merge, _) in TALLIES.items()
-    ]
+    return [F.expr(f"{merge}({name}) AS {name}") for name, (merge, _) in TALLIES.items()]
 
 
 def with_net_time(tallies: DataFrame, *, count_outside_once: bool = False) -> DataFrame:

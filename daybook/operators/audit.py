@@ -77,7 +77,7 @@ def run_profile(screened: DataFrame, names: DataFrame) -> DataFrame:
         F.sum("raw").alias("raw_entries"),
         F.sum(F.col("raw") - F.col("present")).alias("rejected_entries"),
         (F.sum("active") - F.count("billed_project")).alias("duplicates_removed"),
-        F.size(F.collect_set("billed_project")).cast("long").alias("billable_projects"),
+        F.count_distinct("billed_project").alias("billable_projects"),
         F.size(F.collect_set(report_month)).cast("long").alias("report_months"),
     )
     passing = F.when(F.col("name_filter").isNull(), F.col("project"))

@@ -10,7 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.text import has_tag, merge_notes, or_empty
-from daybook.functions.times import entry_duration, month_key, parse_break, parse_clock, parse_date
+from daybook.functions.times import (
+    entry_duration,
+    month_key,
+    parse_break,
+    parse_clock,
+    parse_date,
+    usual_clock,
+    usual_date,
+)
 from daybook.keys import SLOT, WORKER
 from daybook.operators.names import SPELLING
 from daybook.operators.tuning import computed_once
@@ -24,6 +32,12 @@ PRESENCE_COLUMNS = [*BILLABLE_COLUMNS, "is_outside", "is_no_travel"]
 _PARSED_CELLS = ["date_text", "start_text", "end_text", "breaks", "notes", "tags"]
 
 
+def in_usual_formats(entries: DataFrame) -> DataFrame:
+    """Rewrite dates and times of other common forms into those that ``with_times`` reads."""
+    clocks = {name: usual_clock(name) for name in ("start_text", "end_text")}
+    return entries.withColumns({"date_text": usual_date("date_text"), **clocks})
+
+
 def with_times(entries: DataFrame) -> DataFrame:
     """Add the parsed date and times, and ``time_fault``: the first cell that is unreadable."""
     parsed = {
@@ -62,7 +76,7 @@ def with_details(entries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def with_names(entries: DataFrame, names: DataFrame) -> DataFrame:
     """Replace the typed project by what ``resolve_names`` made of it."""
     spelled = entries.withColumn("raw_name", or_empty("project")).drop("project")
-    return spelled.join(names.drop("entries"), SPELLING, "left")
+    return spelled.join(names.drop("entries", "keyword_faults"), SPELLING, "left")
 
 
 def screen_entries(entries: DataFrame, names: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -5,15 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.text import (
-    IGNORE_CASE,
-    clean_name,
-    keyword_patterns,
-    parse_active,
-    quoted_list,
-    split_keywords,
-    trimmed,
-)
+from daybook.functions.text import clean_name, parse_active, quoted_list, split_keywords, trimmed
 from daybook.keys import PLACE, PROJECT, WORKER
 from daybook.operators.skew import summarize_for_join
 from daybook.vocabulary import DEFAULT_RULES, HOME_KEY, KEYWORDS_KEY, Rules
@@ -70,16 +62,12 @@ def current_settings(setting_rows: DataFrame) -> DataFrame:
         WORKER,
         trimmed(F.expr(last_value(HOME_KEY))).alias("home"),
         split_keywords(last_value(KEYWORDS_KEY)).alias("ignore_keywords"),
-    ).withColumn("ignore_patterns", keyword_patterns("ignore_keywords"))
+    )
 
 
 def with_settings(rows: DataFrame, settings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add the settings that apply to each row's worker: their own, the team's or the default."""
-    defaults = {
-        "home": "''",
-        "ignore_keywords": quoted_list(rules.default_keywords),
-        "ignore_patterns": quoted_list(IGNORE_CASE + word for word in rules.default_keywords),
-    }
+    defaults = {"home": "''", "ignore_keywords": quoted_list(rules.default_keywords)}
     values = f"struct({', '.join(defaults)})"
     own = settings.selectExpr(*WORKER, f"{values} AS own")
     team = settings.filter("worker_id IS NULL").selectExpr("team_id", f"{values} AS team")

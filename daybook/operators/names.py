@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.keywords import has_plain_keyword, match_patterns
 from daybook.functions.text import (
     any_of,
     caseless,
@@ -21,7 +22,6 @@ from daybook.functions.text import (
 from daybook.keys import PROJECT, WORKER
 from daybook.operators.config import with_settings
 from daybook.operators.skew import summarize_for_join
-from daybook.operators.tuning import spread_if_small
 from daybook.vocabulary import DEFAULT_RULES, Rules
 
 SPELLING = [*WORKER, "raw_name"]
@@ -48,7 +48,7 @@ def resolve_names(
     spellings = summarize_for_join(
         entries.withColumn("raw_name", or_empty("project")), SPELLING, F.count("*").alias("entries")
     )
-    cleaned = spread_if_small(spellings).withColumn("name", clean_name("raw_name"))
+    cleaned = spellings.withColumn("name", clean_name("raw_name"))
     names = with_settings(cleaned, settings, rules)
     names = names.selectExpr("*", "name AS clean_name", "name AS first_hop", "name AS project")
 
@@ -60,7 +60,7 @@ def resolve_names(
         changes = next_hop if hop else {"first_hop": rewritten, **next_hop}
         names = names.join(targets, ["team_id", "name"], "left").withColumns(changes).drop("map_to")
 
-    outcome = {"place": trimmed(F.coalesce("map_to", "name")), "name_filter": _name_filter(rules)}
+    outcome = {"place": trimmed(F.coalesce("map_to", "name")), **_name_filters(rules)}
     return (
         names.join(targets, ["team_id", "name"], "left")
         .join(mapping.drop("map_to"), PROJECT, "left")
@@ -79,27 +79,34 @@ def resolve_names(
     )
 
 
-def _name_filter(rules: Rules) -> Column:
+def _name_filters(rules: Rules) -> dict[str, Column]:
+    tested = "array_distinct(array(first_hop, project))"
     if rules.whole_names:
-        is_ignored = _equals_any("it", "ignore_keywords")
+        is_ignored = F.expr(f"exists({tested}, it -> {_equals_any('it', 'ignore_keywords')})")
         is_summary = _equals_any("project", quoted_list(rules.summary_words))
+        faults = F.lit(None).cast("array<struct<keyword string, fault string>>")
     else:
-        is_ignored = """array_contains(ignore_keywords, it)
-            OR exists(ignore_patterns, pattern -> it RLIKE pattern)"""
+        patterns = match_patterns(tested, "ignore_keywords")
+        is_ignored = F.expr(has_plain_keyword(tested, "ignore_keywords")) | patterns.is_match
         is_summary = f"project RLIKE {quoted(any_of(rules.summary_words))}"
-    return F.expr(
-        f"""CASE
-            WHEN exists(array_distinct(array(first_hop, project)), it -> {is_ignored})
-                THEN 'keyword'
-            WHEN {is_summary} THEN 'summary'
-        END"""
-    )
+        faults = patterns.faults
+    name_filter = F.when(is_ignored, "keyword").when(F.expr(is_summary), "summary")
+    return {"name_filter": name_filter, "keyword_faults": faults}
 
 
 def _equals_any(name: str, words: str) -> str:
     return f"exists({words}, word -> {caseless('word')} = {caseless(name)})"
 
 
+def keyword_faults(names: DataFrame) -> DataFrame:
+    """Keywords that only tested equality because they are invalid or too slow as patterns."""
+    return (
+        names.select(*WORKER, "entries", F.inline("keyword_faults"))
+        .groupBy("team_id", "keyword", "fault")
+        .agg(F.sum("entries").alias("entries"), F.count_distinct("worker_id").alias("workers"))
+    )
+
+
 def inactive_projects(names: DataFrame) -> DataFrame:
     """Projects that pass the name filters but are not active, and so go unbilled."""
     return (

@@ -6,13 +6,15 @@ needs no lists. Only the results that spell a route out gather its legs, into th
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.lengths import METRES_PER_KM
 from daybook.functions.times import month_key
-from daybook.keys import DAY, DIRECTED_PAIR, SLOT, WORKER
-from daybook.operators.attendance import merged_tallies, with_net_time, with_tallies
+from daybook.keys import DAY, DIRECTED_PAIR, MONTH, SLOT, WORKER
+from daybook.operators.attendance import TALLIES, with_net_time
 from daybook.operators.sets import union_all
 from daybook.operators.tuning import task_count
 from daybook.workspace import stage
@@ -25,6 +27,20 @@ INPUTS = [*SLOT, "entry_id", "end_s", "break_s", "is_outside", "is_no_travel", "
 _BY_DAY = f"PARTITION BY {', '.join(DAY)}"
 _STOP_ORDER = ["is_stop", "start_s", "entry_id"]
 _LEG_ORDER = "start_s, entry_id, is_homeward"
+_PIECE = [*DAY, "piece"]
+_IS_LEG = "dest IS NOT NULL"
+_SUMS = {**TALLIES, "points": ("sum", "int(NOT is_no_travel)")}
+
+
+class Steps(NamedTuple):
+    """A row per leg, or a single one without ends for a day or piece that has no leg to end on.
+
+    The last step of each also holds the attendance tallies, so the entries are needed no further.
+    The days in ``whole`` were each routed by one task, and those in ``pieces`` by many.
+    """
+
+    whole: DataFrame
+    pieces: DataFrame | None
 
 
 def crowded_workers(
@@ -46,25 +62,12 @@ def set_apart(rows: DataFrame, crowded: DataFrame | None) -> list[DataFrame]:
     return [rows.join(crowded, WORKER, how) for how in ("left_anti", "left_semi")]
 
 
-def day_steps(presence: DataFrame, crowded_presence: DataFrame | None = None) -> DataFrame:
-    """Each entry with the leg that leads to it, plus one more step per day for the way home.
-
-    ``origin`` and ``dest`` are null on a step that goes nowhere. Such steps are kept for their
-    attendance tallies, which spares a second pass over the entries. A day of ``presence`` is
-    routed by one task, and a day of ``crowded_presence`` by many (see ``set_apart``).
-    """
-    linked = _linked(_with_stops(presence), DAY)
-    if crowded_presence is not None:
-        linked = union_all([linked, _linked_in_pieces(stage(_with_stops(crowded_presence)))])
-    return (
-        with_tallies(linked)
-        .selectExpr("*", "explode(if(returns, array(false, true), array(false))) AS is_homeward")
-        .selectExpr(
-            "*",
-            "CASE WHEN is_homeward THEN stop WHEN stop <> previous THEN previous END AS origin",
-            "CASE WHEN is_homeward THEN home WHEN stop <> previous THEN stop END AS dest",
-        )
-    )
+def day_steps(presence: DataFrame, crowded_presence: DataFrame | None = None) -> Steps:
+    """Reduce entries to the legs between them (see ``set_apart`` for the two arguments)."""
+    whole = _steps(_with_stops(presence), DAY)
+    if crowded_presence is None:
+        return Steps(whole, None)
+    return Steps(whole, stage(_steps_in_pieces(stage(_with_stops(crowded_presence)))))
 
 
 def _with_stops(presence: DataFrame) -> DataFrame:
@@ -75,81 +78,137 @@ def _with_stops(presence: DataFrame) -> DataFrame:
     )
 
 
-def _linked(
+def _steps(
     entries: DataFrame, group: list[str], start_at: str = "home", ends_day: str = "true"
 ) -> DataFrame:
-    """Tell each stop the ``previous`` place, and whether the worker ``returns`` home from it."""
+    """Link each group's stops, and hand all its attendance tallies to its last step."""
     in_order = f"PARTITION BY {', '.join(group)} ORDER BY {', '.join(_STOP_ORDER)}"
-    return entries.selectExpr(
-        "*",
+    all_rows = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    linked = entries.selectExpr(
+        *(*group, "start_s", "entry_id", "stop", "home"),
         f"coalesce(lag(stop) OVER ({in_order}), {start_at}) AS previous",
-        f"lead(entry_id) OVER ({in_order}) IS NULL AND {ends_day} AND stop <> home AS returns",
+        f"lead(entry_id) OVER ({in_order}) IS NULL AS is_last",
+        f"{ends_day} AS ends_day",
+        *(f"{merge}({it}) OVER ({all_rows}) AS {name}" for name, (merge, it) in _SUMS.items()),
+    )
+    ways = """CASE
+        WHEN returns AND moves THEN array(false, true)
+        WHEN returns THEN array(true)
+        WHEN moves OR is_last THEN array(false)
+    END"""
+    return (
+        linked.selectExpr(
+            "*", "stop <> previous AS moves", "(is_last AND ends_day AND stop <> home) AS returns"
+        )
+        .selectExpr("*", f"explode({ways}) AS is_homeward")
+        .selectExpr(
+            *(*group, "start_s", "entry_id", "is_homeward"),
+            "if(stop IS NULL, NULL, home) AS home",
+            "CASE WHEN is_homeward THEN stop WHEN moves THEN previous END AS origin",
+            "CASE WHEN is_homeward THEN home WHEN moves THEN stop END AS dest",
+            *(f"if(if(returns, is_homeward, is_last), {name}, NULL) AS {name}" for name in _SUMS),
+        )
     )
 
 
-def _linked_in_pieces(entries: DataFrame) -> DataFrame:
-    """``_linked`` for days of any size; repeated entries travel too, so a day has no bound.
+def _steps_in_pieces(entries: DataFrame) -> DataFrame:
+    """``_steps`` for days of any size; repeated entries travel too, so a day has no bound.
 
     The entries are cut into equal pieces along the order of their routes. Stops are linked
     within each piece, and all that meets per day is every piece's last stop.
     """
     ranges = entries.repartitionByRange(task_count(entries), *DAY, *_STOP_ORDER)
-    pieces, piece = stage(ranges.withColumn("piece", F.spark_partition_id())), [*DAY, "piece"]
+    pieces = stage(ranges.withColumn("piece", F.spark_partition_id()))
     seams = (
-        pieces.groupBy(piece)
+        pieces.groupBy(_PIECE)
         .agg(F.max_by("stop", F.struct(*_STOP_ORDER)).alias("last_stop"))
         .selectExpr(
-            *piece,
+            *_PIECE,
             f"lag(last_stop) OVER ({_BY_DAY} ORDER BY piece) AS stop_before",
-            f"lead(piece) OVER ({_BY_DAY} ORDER BY piece) IS NULL AS ends_day",
+            f"lead(piece) OVER ({_BY_DAY} ORDER BY piece) IS NULL AS is_final",
         )
     )
-    joined = pieces.join(seams, piece, "left")
-    return _linked(joined, piece, start_at="coalesce(stop_before, home)", ends_day="ends_day")
+    joined = pieces.join(seams, _PIECE, "left")
+    return _steps(joined, _PIECE, start_at="coalesce(stop_before, home)", ends_day="is_final")
+
+
+def _running_sums(legs: DataFrame, **values: str) -> DataFrame:
+    """For legs in pieces: each value summed up to the leg, and as ``day_<name>`` over its day.
+
+    Sums run within a piece, and all that meets per day is the pieces' totals.
+    """
+    totals = legs.groupBy(_PIECE).agg(*(F.expr(f"sum({it}) {name}") for name, it in values.items()))
+    offsets = totals.selectExpr(
+        *_PIECE,
+        *(f"sum({it}) OVER ({_BY_DAY} ORDER BY piece) - {it} AS before_{it}" for it in values),
+        *(f"sum({it}) OVER ({_BY_DAY}) AS day_{it}" for it in values),
+    )
+    so_far = f"PARTITION BY {', '.join(_PIECE)} ORDER BY {_LEG_ORDER} ROWS UNBOUNDED PRECEDING"
+    sums = (f"before_{name} + sum({it}) OVER ({so_far}) AS {name}" for name, it in values.items())
+    return legs.join(offsets, _PIECE).selectExpr("*", *sums)
 
 
-def route_legs(steps: DataFrame) -> DataFrame:
+def route_legs(steps: Steps) -> DataFrame:
     """Every pair of places that follow each other on a route, numbered from 1 within the day."""
     leg_no = f"row_number() OVER ({_BY_DAY} ORDER BY {_LEG_ORDER}) AS leg_no"
-    return (
-        steps.filter("dest IS NOT NULL")
-        .selectExpr(*DAY, leg_no, "origin", "dest", "home")
-        .withColumn("work_month", month_key("work_date"))
-    )
+    parts = [steps.whole.filter(_IS_LEG).selectExpr("*", leg_no)]
+    if steps.pieces is not None:
+        parts.append(_running_sums(steps.pieces.filter(_IS_LEG), leg_no="1"))
+    columns = [*DAY, "int(leg_no) AS leg_no", "origin", "dest", "home"]
+    legs = union_all(part.selectExpr(*columns) for part in parts)
+    return legs.withColumn("work_month", month_key("work_date"))
 
 
 def price_legs(legs: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Add ``metres``. A pair without a distance costs nothing and is flagged ``is_missing``."""
-    return legs.join(lookup.selectExpr(*DIRECTED_PAIR, "metres"), DIRECTED_PAIR, "left").selectExpr(
-        *legs.columns,
-        "coalesce(metres, 0) AS metres",
-        "dest IS NOT NULL AND metres IS NULL AS is_missing",
+    """Add ``metres``. A pair without a distance costs nothing and is flagged ``is_missing``.
+
+    A day without legs has one step that goes nowhere. It joins under a key of its own day, as a
+    trip from a place to itself, which no distance matches and which never makes a hot key.
+    """
+    nowhere = "concat_ws(' ', worker_id, work_date)"
+    ends = (f"coalesce({end}, {nowhere}) AS {end}_key" for end in ("origin", "dest"))
+    key = ["team_id", "origin_key", "dest_key"]
+    prices = lookup.select(*DIRECTED_PAIR, "metres").toDF(*key, "metres")
+    return (
+        legs.selectExpr("*", *ends)
+        .join(prices, key, "left")
+        .selectExpr(
+            *legs.columns,
+            "coalesce(metres, 0) AS metres",
+            "dest IS NOT NULL AND metres IS NULL AS is_missing",
+        )
     )
 
 
-def _summed_days(steps: DataFrame, lookup: DataFrame) -> DataFrame:
+def _summed_days(priced: DataFrame) -> DataFrame:
     """Spark computes only the aggregates that a result uses, so most never build the trail."""
     leg = f"if(dest IS NULL, NULL, struct({_LEG_ORDER}, dest, metres, is_missing))"
-    days = price_legs(steps, lookup).groupBy(DAY)
+    days = priced.groupBy(*MONTH, "work_date")
     return days.agg(
-        *merged_tallies(where="NOT is_homeward"),
-        F.expr("count_if(NOT is_no_travel AND NOT is_homeward) AS points"),
+        *(F.expr(f"{merge}({name}) AS {name}") for name, (merge, _) in _SUMS.items()),
         F.expr("count(dest) AS legs"),
         F.expr("count_if(is_missing) AS missing_legs"),
         F.expr("sum(metres) AS metres"),
-        F.expr("max(home) FILTER (WHERE is_stop) AS home"),
+        F.expr("max(home) AS home"),
         F.expr(f"sort_array(collect_list({leg})) AS trail"),
     ).selectExpr("*", f"if(points > 0, concat_ws('{ARROW}', home, trail.dest), NULL) AS route")
 
 
-def work_days(steps: DataFrame, lookup: DataFrame) -> DataFrame:
+def _priced(steps: DataFrame, lookup: DataFrame) -> DataFrame:
+    return price_legs(steps, lookup).withColumn("work_month", month_key("work_date"))
+
+
+def work_days(steps: Steps, lookup: DataFrame) -> DataFrame:
     """One row per worker and day with its attendance, route and mileage.
 
     ``points`` counts the entries that travel. The route is null if there are none, empty if
     none of them names a place, and just home on a day spent there.
     """
-    days = with_net_time(_summed_days(steps, lookup))
-    return days.withColumn("work_month", month_key("work_date")).selectExpr(
+    # One shuffle by month serves the days and the reports on them. Large days are summed first.
+    parts = [_priced(steps.whole, lookup).repartition(*MONTH)]
+    if steps.pieces is not None:
+        parts.append(_priced(steps.pieces, lookup))
+    return with_net_time(union_all(map(_summed_days, parts))).selectExpr(
         *DAY,
         "work_month",
         *("entry_s", "exit_s", "break_s", "outside_s", "net_s"),
@@ -157,11 +216,11 @@ def work_days(steps: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def calculation_trace(steps: DataFrame, lookup: DataFrame) -> DataFrame:
+def calculation_trace(steps: Steps, lookup: DataFrame) -> DataFrame:
     """Explain each day's mileage: a heading at step 0, then each leg with the running total."""
-    so_far = f"{_BY_DAY} ORDER BY step_no ROWS UNBOUNDED PRECEDING"
-    return (
-        _summed_days(steps, lookup)
+    so_far = f"PARTITION BY {', '.join(MONTH)}, work_date ORDER BY step_no ROWS UNBOUNDED PRECEDING"
+    lines = (
+        _summed_days(_priced(steps.whole, lookup))
         .selectExpr("*", "explode(sequence(0, size(trail))) AS step_no")
         .selectExpr(
             *DAY,
@@ -170,15 +229,24 @@ def calculation_trace(steps: DataFrame, lookup: DataFrame) -> DataFrame:
             "if(step_no = 0, points, NULL) AS points",
             "if(step_no = 0, route, NULL) AS route",
             "if(step_no = 1, home, get(trail, step_no - 2).dest) AS origin",
-            "get(trail, step_no - 1) AS leg",
-            "metres",
-        )
-        .selectExpr(
-            "* EXCEPT (leg, metres)",
-            "leg.dest",
-            f"leg.metres / {METRES_PER_KM} AS leg_km",
-            f"coalesce(sum(leg.metres) OVER ({so_far}), 0) / {METRES_PER_KM} AS running_km",
-            f"metres / {METRES_PER_KM} AS day_km",
-            "leg.is_missing",
+            *(f"get(trail, step_no - 1).{it} AS {it}" for it in ("dest", "metres", "is_missing")),
+            f"sum(get(trail, step_no - 1).metres) OVER ({so_far}) AS driven",
+            "metres AS day_driven",
         )
     )
+    if steps.pieces is not None:
+        priced = stage(_priced(steps.pieces, lookup))
+        heading = ["0 AS step_no", "entries - points AS skipped", "points", "route"]
+        headings = _summed_days(priced).selectExpr(*DAY, *heading, "metres AS day_driven")
+        legs = _running_sums(priced.filter(_IS_LEG).drop("points"), step_no="1", driven="metres")
+        for part in (headings, legs):
+            lines = lines.unionByName(part, allowMissingColumns=True)
+    return lines.selectExpr(
+        *DAY,
+        "int(step_no) AS step_no",
+        *("skipped", "points", "route", "origin", "dest"),
+        f"metres / {METRES_PER_KM} AS leg_km",
+        f"coalesce(driven, 0) / {METRES_PER_KM} AS running_km",
+        f"day_driven / {METRES_PER_KM} AS day_km",
+        "is_missing",
+    )

@@ -6,8 +6,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 
-SMALL_INPUT_BYTES = 32 << 20
-
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Partition by ``keys``, or evenly, ahead of work that is heavy for its input size.
@@ -19,23 +17,10 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def task_count(rows: DataFrame) -> int:
-    """One task per core or, unless the input is small, as many as the session uses to shuffle."""
+    """As many tasks as the session uses to shuffle, and at least one per core."""
     spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return cores if shuffle_partitions <= cores or is_small(rows) else shuffle_partitions
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether the tables that the rows come from are known to be small. This runs nothing."""
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (tables.apply(index).stats().sizeInBytes() for index in range(tables.size()))
-    return sum(sizes) <= SMALL_INPUT_BYTES
-
-
-def spread_if_small(rows: DataFrame) -> DataFrame:
-    """Give every core a share of an input whose few files would keep most of them idle."""
-    return spread(rows) if is_small(rows) else rows
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
 def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

@@ -12,7 +12,6 @@ from daybook.functions.times import parse_date
 from daybook.keys import DAY, WORKER
 from daybook.operators import cleaning, config, distances, names, routes
 from daybook.operators.skew import exceeded_limit
-from daybook.operators.tuning import is_small, spread
 from daybook.sources.tables import TableFolder, Tables
 from daybook.vocabulary import DEFAULT_RULES, Rules
 from daybook.workspace import stage, stage_all
@@ -47,8 +46,9 @@ class Worklog:
 
     @cached_property
     def entries(self) -> DataFrame:
-        """The raw entries, cells as typed."""
-        return self.tables["time_entries"]
+        """The raw entries, cells as typed unless the rules ask to read more time formats."""
+        entries = self.tables["time_entries"]
+        return cleaning.in_usual_formats(entries) if self.rules.more_time_formats else entries
 
     @cached_property
     def catalog(self) -> DataFrame:
@@ -78,7 +78,7 @@ class Worklog:
     @cached_property
     def screened(self) -> DataFrame:
         """Every entry, parsed and resolved, with the reason if it is rejected."""
-        return cleaning.screen_entries(self._laid_out(self.entries), self.names, self.rules)
+        return cleaning.screen_entries(self.entries, self.names, self.rules)
 
     @cached_property
     def presence(self) -> DataFrame:
@@ -93,7 +93,7 @@ class Worklog:
     @cached_property
     def crowded(self) -> DataFrame | None:
         """The workers with a day too large for one task. Only busy workers' dates are read."""
-        limit = self._busy_limit
+        limit = exceeded_limit(self.names.groupBy(WORKER).agg(F.sum("entries").alias("size")))
         if limit is None:
             return None
         busy = routes.crowded_workers(self.names, WORKER, limit, entries="entries")
@@ -102,12 +102,12 @@ class Worklog:
         return routes.crowded_workers(dated, DAY, limit)
 
     @cached_property
-    def steps(self) -> DataFrame:
-        """Presence with the leg that leads to each entry, and each day's way home."""
+    def steps(self) -> routes.Steps:
+        """The legs of each day in order, together with its attendance."""
         if self.crowded is None or self._is_parsed:
             return routes.day_steps(*routes.set_apart(self.presence, self.crowded))
         # Dividing the entries first keeps each part from parsing all of them.
-        parts = map(self._laid_out, routes.set_apart(self.entries, self.crowded))
+        parts = routes.set_apart(self.entries, self.crowded)
         screened = (cleaning.screen_entries(part, self.names, self.rules) for part in parts)
         return routes.day_steps(*map(cleaning.presence_entries, screened))
 
@@ -137,7 +137,7 @@ class Worklog:
     def parse_once(self, *extra: str) -> Worklog:
         """Stage presence, with any ``extra`` columns. Call this before deriving several results."""
         kept = [*cleaning.PRESENCE_COLUMNS, "home", "is_active", *extra]
-        self.presence = self._laid_out(stage(self.presence.selectExpr(*kept)))
+        self.presence = stage(self.presence.selectExpr(*kept))
         self._is_parsed = True
         return self
 
@@ -158,14 +158,3 @@ class Worklog:
         other = Worklog(ChainMap({"time_entries": entries}, self.tables), self.rules)
         other.mapping, other.settings = self.mapping, self.settings
         return other
-
-    @cached_property
-    def _busy_limit(self) -> int | None:
-        """The number of entries that makes a worker too busy for one task, if any worker is."""
-        return exceeded_limit(self.names.groupBy(WORKER).agg(F.sum("entries").alias("size")))
-
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Share a small input out by worker, which serves every later step, or else evenly."""
-        if not is_small(rows):
-            return rows
-        return spread(rows, *WORKER) if self._busy_limit is None else spread(rows)

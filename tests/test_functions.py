@@ -53,6 +53,18 @@ CASES = {
         f" null0 :{NO_BREAK}+25": 1500,
         **dict.fromkeys(["30", "null", "a:b", "0:10:00:00", "1234567:0", None], 0),
     },
+    times.usual_date: {
+        " 3/11/25": " 3/11/2025",
+        "2025-11-03T08:00": "2025-11-03 08:00",
+        **{same: same for same in ["3/11/2025", "2025-11-03", "junk", None]},
+    },
+    times.usual_clock: {
+        "9:00 PM": "21:00",
+        "12:05:09am": "0:05:09",
+        "12:00 p.m.": "12:00",
+        "2025-11-03T08:00:30.5+02:00": "08:00:30",
+        **{same: same for same in ["13:00 PM", "08:00", "0.375", None]},
+    },
     lengths.parse_metres: {
         '15 ק"מ': 15000,
         "-0.00050": -1,

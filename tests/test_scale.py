@@ -1,6 +1,7 @@
 """The plans that large inputs get, exercised on small ones."""
 
 import random
+import re
 from itertools import combinations
 
 import pytest
@@ -9,16 +10,16 @@ from pyspark.sql import functions as F
 
 from daybook import Worklog
 from daybook.cli import QUERIES
-from daybook.operators import reports, skew, tuning
+from daybook.keys import DAY
+from daybook.operators import reports, skew
 from tests import samples
 from tests.comparing import assert_matches_definition, assert_same_frames, assert_same_rows
 
 
 @pytest.fixture
 def as_if_large(configure, monkeypatch):
-    """Nothing is small enough to broadcast or to lay out by worker, and many days are crowded."""
+    """Nothing is small enough to broadcast, and many days are crowded."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(tuning, "SMALL_INPUT_BYTES", -1)
     monkeypatch.setattr(skew, "SPLIT_BETWEEN", (15, 15))
 
 
@@ -49,6 +50,18 @@ def test_the_summary_reads_no_notes_and_builds_no_lists(spark, small_tables):
     assert "collect_list" not in plan
 
 
+def test_entries_are_shuffled_twice_and_only_legs_go_on(spark, small_tables, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    log = Worklog.load(spark, small_tables)
+    plan = final_plan(reports.employee_summary(log.days))
+    above_the_entries = plan[: plan.index("FileScan")]
+    last_keys = re.findall(r"Exchange hashpartitioning\(.*?(\w+)#\w+, \d+\)", above_the_entries)
+    assert last_keys[::-1] == ["raw_name", "work_date", "dest_key", "work_month"]
+    assert re.search(r"coalesce\(.*concat_ws\(.*\) AS dest_key", plan)
+    idle_steps = log.steps.whole.filter("dest IS NULL").groupBy(DAY).count()
+    assert {row["count"] for row in idle_steps.collect()} == {1}
+
+
 def test_a_day_with_most_of_the_entries_is_split(spark, tmp_path):
     chance = random.Random(4)
     projects = ["A"] * 4000 + chance.choices(["A", "B", None], k=4000)
@@ -58,9 +71,11 @@ def test_a_day_with_most_of_the_entries_is_split(spark, tmp_path):
     ]
     folder = samples.write_tables(tmp_path, {"time_entries": entries})
     log = Worklog.load(spark, folder)
-    per_piece = dict(log.steps.groupBy("piece").count().collect())
+    per_piece = dict(log.steps.pieces.groupBy("piece").sum("entries").collect())
     assert max(per_piece.values()) < 1.3 * len(entries) / spark.sparkContext.defaultParallelism
     assert_matches_definition(reports.travel_summary(log.days), folder, "travel_summary")
+    numbering = [it for it in final_plan(log.legs).splitlines() if "Window [sum(1)" in it]
+    assert numbering and all("piece" in window for window in numbering)
 
 
 def test_a_hot_key_is_split_when_joined_to_a_summary(spark, configure):
