@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.text import or_empty
@@ -24,8 +24,6 @@ from daybook.workspace import stage, stage_all
 _LEAST_LIFT = 2
 # Word frequencies are damped as if there were this many more entries without words.
 _DAMPING = 10
-# Keeps the weight of a very long description within the range of a double.
-_LARGEST_EXPONENT = 600
 
 _TEXT = [*WORKER, "description"]
 
@@ -48,12 +46,15 @@ def predict_projects(presence: DataFrame, train_before: date) -> DataFrame:
         _word_lifts(training),
     )
     usual = F.coalesce("own", "team")
-    # Weights are negated as ``rank``, so that the least struct is the best and ties go by name.
-    by_habit = F.struct((usual.entries * -1.0).alias("rank"), usual.project.alias("project"))
+    # ``rank`` is minus the log of a weight, so the least struct is the best and ties go by name.
+    by_habit = F.struct((-F.log(usual.entries)).alias("rank"), usual.project.alias("project"))
     best = F.least("best", by_habit)
-    all_weight = F.greatest(usual.total + F.zeroifnull("gain"), -best.rank)
+    # All weights are taken relative to the best, which keeps any description within range.
+    unmatched = F.exp(F.log(usual.total - F.zeroifnull("matched_entries")) + best.rank)
+    matched = F.col("matched_weight") * F.exp(best.rank - F.col("best.rank"))
+    all_weight = F.nullifzero(F.zeroifnull(unmatched) + F.zeroifnull(matched))
     return (
-        asked.join(_best_matches(asked, history, lifts), _TEXT, "left")
+        asked.join(stage(_best_matches(asked, history, lifts)), _TEXT, "left")
         .join(_most_frequent(history, WORKER, "own"), WORKER, "left")
         .join(_most_frequent(history, ["team_id"], "team"), "team_id", "left")
         .select(
@@ -61,7 +62,7 @@ def predict_projects(presence: DataFrame, train_before: date) -> DataFrame:
             "team_id",
             F.nullif("project", F.lit("")).alias("actual_project"),
             best.project.alias("predicted_project"),
-            (-best.rank / all_weight).alias("confidence"),
+            (1 / all_weight).alias("confidence"),
             usual.project.alias("usual_project"),
         )
     )
@@ -87,23 +88,24 @@ def _word_lifts(training: DataFrame) -> DataFrame:
 
 
 def _best_matches(asked: DataFrame, history: DataFrame, lifts: DataFrame) -> DataFrame:
-    """Per distinct text, its best project and the weight that its words add to all projects."""
+    """Per distinct text, its best project, and the weight of all that its words point to."""
     texts = spread(asked.select(_TEXT).distinct(), *_TEXT)
     # Adding decimals makes the sum, and so the winner of a near tie, independent of row order.
     evidence = F.sum(F.col("log_lift").cast("decimal(8,6)"))
-    lift = F.exp(F.least(evidence, F.lit(_LARGEST_EXPONENT)))
-    weight = F.col("entries") * F.col("lift")
+    least_rank = F.min("rank").over(Window.partitionBy(_TEXT))
     matches = (
         texts.withColumn("word", F.explode(words("description")))
         .join(history.join(lifts, PROJECT), [*WORKER, "word"])
         .groupBy(*_TEXT, "project", "entries")
-        .agg(lift.alias("lift"))
+        .agg((-F.log("entries") - evidence).alias("rank"))
+        .withColumn("weight", F.exp(least_rank - F.col("rank")))
     )
     return summarize_for_join(
         matches,
         _TEXT,
-        F.min(F.struct((-weight).alias("rank"), "project")).alias("best"),
-        F.sum(weight - F.col("entries")).alias("gain"),
+        F.min(F.struct("rank", "project")).alias("best"),
+        F.sum("weight").alias("matched_weight"),
+        F.sum("entries").alias("matched_entries"),
     )
 
 

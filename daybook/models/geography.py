@@ -1,8 +1,9 @@
 """Estimate unmeasured distances by placing each team's places on a map.
 
-A team's best-connected places serve as landmarks. They are laid out so that straight lines match
-the shortest paths between them, and every other place is then positioned against the landmarks
-on its own. No task holds more than the landmarks' small matrix, however large the team.
+Every island of connected places gets a map of its own. Its best-connected places serve as
+landmarks, laid out so that straight lines match the shortest paths between them, and every other
+place starts where the landmarks put it. Joins then refine all positions against all known roads.
+No task holds more than the landmarks' small matrix, however large the team.
 
 A path of many hops overstates a distance and so gets little weight. A distance that was typed
 ten times too large does no harm, because the shortest path goes around it.
@@ -20,36 +21,41 @@ from pyspark.sql import functions as F
 
 from daybook.functions.lengths import kilometres
 from daybook.keys import PAIR, PLACE
-from daybook.operators.network import place_degrees, shortest_paths
+from daybook.operators.distances import both_ways
+from daybook.operators.network import islands, place_degrees, shortest_paths
 from daybook.operators.skew import place_pairs, summarize_for_join, top_per_group
 from daybook.operators.tuning import spread
 from daybook.tasks import ship_with_tasks
-from daybook.workspace import stage
+from daybook.workspace import Passes, stage
 
 ship_with_tasks(__name__)
 
 LANDMARKS = 32
 
+_ISLAND = ["team_id", "island"]
 _STEPS = 60
+_REFINEMENTS = 3
+_TOLERATED_STRAIN = 0.25
 _HOP_PENALTY = 4
-_UNCONNECTED_WEIGHT = 1e-9
 _LEAST_METRES = 100.0
 
 
 def estimate_distances(network: DataFrame, landmarks: int = LANDMARKS) -> DataFrame:
     """An estimate for every pair of a team's places that has no road.
 
-    ``typical_km``, the team's median road, is the baseline, and the answer for places that no
-    landmark can reach.
+    ``typical_km``, the team's median road, is the baseline, and the answer for places on
+    different islands.
     """
     network = stage(network)
     typical = summarize_for_join(
         network, ["team_id"], F.percentile_approx("metres", 0.5).alias("typical")
     )
-    places = stage(place_degrees(network).join(typical, "team_id"))
-    mapped = stage(places.join(_positions(network, places, landmarks), PLACE, "left"))
+    places = stage(place_degrees(network).join(islands(network).select(*PLACE, "island"), PLACE))
+    positions = _refined(_positions(network, places, landmarks), network)
+    mapped = stage(places.join(positions, PLACE).join(typical, "team_id"))
     straight = F.hypot(F.col("a.x") - F.col("b.x"), F.col("a.y") - F.col("b.y"))
-    metres = F.greatest(F.coalesce(straight, "a.typical"), F.lit(_LEAST_METRES))
+    on_one_map = F.when(F.col("a.island") == F.col("b.island"), straight)
+    metres = F.greatest(F.coalesce(on_one_map, "a.typical"), F.lit(_LEAST_METRES))
     estimates = place_pairs(mapped.drop("degree")).select(
         "team_id",
         F.col("a.place").alias("place_a"),
@@ -80,34 +86,33 @@ def median_errors(tested: DataFrame) -> DataFrame:
 
 
 def _positions(network: DataFrame, places: DataFrame, landmarks: int) -> DataFrame:
-    best_connected = top_per_group(places, ["team_id"], [F.desc("degree"), "place"], landmarks, "n")
-    chosen = summarize_for_join(best_connected, ["team_id"], F.collect_list("place").alias("marks"))
-    trips = places.join(chosen, "team_id").select(
-        "team_id",
+    best_connected = top_per_group(places, _ISLAND, [F.desc("degree"), "place"], landmarks, "n")
+    chosen = summarize_for_join(best_connected, _ISLAND, F.collect_list("place").alias("marks"))
+    trips = places.join(chosen, _ISLAND).select(
+        *_ISLAND,
         F.explode("marks").alias("origin"),
         F.col("place").alias("dest"),
         F.array_contains("marks", F.col("place")).alias("is_landmark"),
-        "typical",
     )
     paths = stage(
         shortest_paths(network, stage(trips)).select(
-            "team_id",
+            *_ISLAND,
             F.col("origin").alias("landmark"),
             F.col("dest").alias("place"),
             "is_landmark",
-            F.coalesce("metres", "typical").cast("double").alias("length"),
+            F.col("metres").cast("double").alias("length"),
             F.when(F.col("hops") > 0, F.pow("hops", -_HOP_PENALTY)).alias("weight"),
         )
     )
     anchors = stage(
-        spread(paths.filter("is_landmark").fillna({"weight": _UNCONNECTED_WEIGHT}), "team_id")
-        .groupBy("team_id")
+        spread(paths.filter("is_landmark").fillna({"weight": 0.0}), *_ISLAND)
+        .groupBy(_ISLAND)
         .applyInArrow(_lay_out, "team_id long, place string, x double, y double")
     )
     sightings = F.flatten(F.sort_array(F.collect_list(F.array("x", "y", "length", "weight"))))
     position = F.pandas_udf(_locate, "x double, y double")(sightings)
     others = (
-        paths.filter(~F.col("is_landmark") & F.col("weight").isNotNull())
+        paths.filter("NOT is_landmark")
         .join(anchors.withColumnRenamed("place", "landmark"), ["team_id", "landmark"])
         .groupBy(PLACE)
         .agg(position.alias("position"))
@@ -116,6 +121,28 @@ def _positions(network: DataFrame, places: DataFrame, landmarks: int) -> DataFra
     return anchors.unionByName(others)
 
 
+def _refined(positions: DataFrame, network: DataFrame) -> DataFrame:
+    """Let every road pull its ends toward its length, the less the more the map contradicts it."""
+    ways = both_ways(network.select(*PAIR, "metres")).toDF(*PLACE, "far", "metres")
+    passes = Passes()
+    for _ in range(_REFINEMENTS):
+        positions = passes.stage(positions)
+        pulls = (
+            ways.join(positions.toDF("team_id", "far", "far_x", "far_y"), ["team_id", "far"])
+            .join(positions, PLACE)
+            .selectExpr(
+                "*",
+                "metres / (hypot(x - far_x, y - far_y) + 1) - 1 AS strain",
+                f"1 / (1 + pow(strain / {_TOLERATED_STRAIN}, 2)) AS weight",
+            )
+        )
+        moved = "max({0}) + sum(weight * strain * ({0} - far_{0})) / (1 + sum(weight))"
+        positions = pulls.groupBy(PLACE).agg(
+            *(F.round(F.expr(moved.format(axis)), 1).alias(axis) for axis in "xy")
+        )
+    return positions
+
+
 def _pulled(
     points: np.ndarray, anchors: np.ndarray, lengths: np.ndarray, weights: np.ndarray
 ) -> np.ndarray:
@@ -133,8 +160,9 @@ def _lay_out(paths: pa.Table) -> pa.Table:
     centring = np.eye(count) - 1 / count
     spreads, axes = np.linalg.eigh(-0.5 * centring @ lengths**2 @ centring)
     points = (axes[:, -2:] * np.sqrt(np.abs(spreads[-2:]))) @ np.array([1j, 1])
-    for _ in range(_STEPS):
-        points = (points + _pulled(points, points, lengths, weights)) / 2
+    for sharpness in np.linspace(1, 2, 3 * _STEPS):
+        # Paths of several hops find the overall shape, and then give way to the direct roads.
+        points = (points + _pulled(points, points, lengths, weights**sharpness)) / 2
     places = paths.slice(0, count).select(PLACE)
     return places.append_column("x", [points.real]).append_column("y", [points.imag])
 

@@ -2,18 +2,13 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.keys import PROJECT
-from daybook.operators.tuning import spread
+from daybook.operators.near_names import MAX_EDITS, candidate_pairs
 from daybook.vocabulary import DEFAULT_RULES
-from daybook.workspace import stage, stage_and_measure
-
-MAX_EDITS = 2
-_SEGMENTS = 5
+from daybook.workspace import Passes, stage
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -31,7 +26,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
         (~is_loop).cast("long").alias("hops"),
         is_loop.alias("ended"),
     )
-    still_open = None
+    passes, still_open = Passes(), None
     while True:
         onward = chains.select(
             "team_id", F.col("name").alias("head"), F.struct("head", "hops", "ended").alias("next")
@@ -43,8 +38,8 @@ def follow_chains(links: DataFrame) -> DataFrame:
             (F.col("hops") + F.zeroifnull("next.hops")).alias("hops"),
             F.coalesce("next.ended", F.lit(True)).alias("ended"),
         )
-        open_before = still_open
-        chains, still_open = stage_and_measure(doubled, F.count_if(~F.col("ended")))
+        chains = passes.stage(doubled)
+        open_before, still_open = still_open, chains.filter("NOT ended").count()
         if still_open in (0, open_before):
             break
     ended = F.col("ended")
@@ -80,66 +75,21 @@ def alias_closure(mapping: DataFrame, billed_hops: int = DEFAULT_RULES.alias_hop
 
 
 def suggest_aliases(inactive: DataFrame, catalog: DataFrame) -> DataFrame:
-    """For each unlisted name, the team's closest listed one within two edits, ignoring case.
-
-    Names are not compared all with all. A listed name is cut into five segments, of which two
-    edits can spoil at most two, so a close name must share the other three. Only names that do
-    share them are measured, and no match is lost.
-    """
+    """For each unlisted name, the team's closest listed one within two edits, ignoring case."""
     unlisted = stage(
         inactive.filter(~F.col("is_listed") & (F.col("project") != "")).select(*PROJECT, "entries")
-    )
-    spoiled = list(combinations(range(_SEGMENTS), 2))
-    # How much longer each spoiled segment may be in the typed name. Neighbours act as one.
-    apart = [(first, second) for first in (-1, 0, 1) for second in (-1, 0, 1)]
-    adjacent = [(0, growth) for growth in range(-MAX_EDITS, MAX_EDITS + 1)]
-    typed = _with_remainders(
-        unlisted.select(PROJECT),
-        [(i, j, *growth) for i, j in spoiled for growth in (adjacent if j == i + 1 else apart)],
-    )
-    listed = _with_remainders(
-        catalog.filter(F.col("project") != "").select(*PROJECT, "is_active"),
-        [(i, j, 0, 0) for i, j in spoiled],
-    ).withColumnsRenamed({"project": "suggestion", "folded": "listed"})
-    edits = F.levenshtein("folded", "listed")
+    ).withColumn("typed", F.lower("project"))
+    choice = F.min(F.struct((~F.col("is_active")).alias("is_inactive"), "project")).alias("choice")
+    named = catalog.filter(F.col("project") != "")
+    listed = stage(named.groupBy("team_id", F.lower("project").alias("listed")).agg(choice))
     best = (
-        typed.join(listed, ["team_id", "remainder"])
-        .drop("remainder")
-        .distinct()
-        .groupBy(PROJECT)
-        .agg(F.min(F.struct(edits.alias("edits"), ~F.col("is_active"), "suggestion")).alias("best"))
-        .filter(F.col("best.edits") <= MAX_EDITS)
-    )
-    return unlisted.join(best, PROJECT, "left").select(
-        *PROJECT, "entries", "best.suggestion", "best.edits"
-    )
-
-
-def _with_remainders(names: DataFrame, cuts: list[tuple[int, int, int, int]]) -> DataFrame:
-    """One row per name and cut, with a hash of what remains without the cut's two segments."""
-    first, second, first_growth, second_growth = (F.col("cut")[at] for at in range(4))
-    growth = first_growth + second_growth
-    listed_length = F.length("folded") - growth
-
-    def start(segment: Column) -> Column:
-        return F.floor(listed_length * segment / _SEGMENTS).cast("int")
-
-    def piece(begin: Column, end: Column, shift: Column | int) -> Column:
-        return F.substring("folded", begin + shift + 1, end - begin)
-
-    remainder = F.xxhash64(
-        listed_length,
-        first,
-        second,
-        piece(F.lit(0), start(first), 0),
-        piece(start(first + 1), start(second), first_growth),
-        piece(start(second + 1), listed_length, growth),
+        candidate_pairs(unlisted.select("team_id", "typed"), listed.select("team_id", "listed"))
+        .withColumn("edits", F.levenshtein("typed", "listed", MAX_EDITS))
+        .filter("edits >= 0")
+        .join(listed, ["team_id", "listed"])
+        .groupBy("team_id", "typed")
+        .agg(F.min(F.struct("edits", "choice")).alias("best"))
     )
-    every_cut = F.from_json(F.lit(str([list(cut) for cut in cuts])), "array<array<int>>")
-    return (
-        spread(names, *PROJECT)
-        .withColumn("folded", F.lower("project"))
-        .withColumn("cut", F.explode(every_cut))
-        .withColumn("remainder", remainder)
-        .drop("cut")
+    return unlisted.join(best, ["team_id", "typed"], "left").selectExpr(
+        *PROJECT, "entries", "best.choice.project AS suggestion", "best.edits"
     )

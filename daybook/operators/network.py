@@ -24,7 +24,7 @@ from daybook.operators.distances import both_ways, unordered
 from daybook.operators.skew import summarize_for_join
 from daybook.operators.tuning import spread
 from daybook.tasks import ship_with_tasks
-from daybook.workspace import stage, stage_and_measure
+from daybook.workspace import Passes, scratch, stage, stage_and_measure
 
 ship_with_tasks(__name__)
 
@@ -32,7 +32,10 @@ TASK_ROADS = 500_000
 
 # The searches in a network are shared out among several tasks, each with a copy of its roads.
 _ROADS_PER_SHARD = 1_000
-_MOST_SHARDS = 32
+_MOST_SHARDS = 256
+
+_SOURCE = ["team_id", "origin"]
+_HOPS_PER_MERGE = 4
 
 
 def roads(known_pairs: DataFrame) -> DataFrame:
@@ -157,39 +160,49 @@ def _dijkstra(trips: pa.Table, network: pa.Table) -> pa.Table:
 def _search_with_joins(network: DataFrame, trips: DataFrame) -> DataFrame:
     """Extend every origin's newly improved paths by one road until none improves.
 
+    A pass stores only its frontier, the paths that it improved. Every few passes the frontiers
+    are merged into the table of best paths and removed, as is that table's earlier state.
+    """
+    ways = both_ways(network.select(*PAIR, "metres")).toDF("team_id", "dest", "onward", "length")
+    origins = trips.select(_SOURCE).distinct()
+    best = origins.selectExpr(*_SOURCE, "origin AS dest", "0L AS metres", "0 AS hops")
+    passes, hops, is_done = Passes(), 0, False
+    while not is_done:
+        with scratch():
+            frontier = best.filter(F.col("hops") == hops)
+            for _ in range(_HOPS_PER_MERGE):
+                frontier, hops = stage(_improved_paths(frontier, best, ways, trips)), hops + 1
+                if is_done := frontier.isEmpty():
+                    break
+                best = best.union(frontier)
+            best = passes.stage(_shortest(best))
+    return best
+
+
+def _shortest(paths: DataFrame) -> DataFrame:
+    shortest = F.min(F.struct("metres", "hops")).alias("path")
+    return paths.groupBy(DIRECTED_PAIR).agg(shortest).select(*DIRECTED_PAIR, "path.*")
+
+
+def _improved_paths(
+    frontier: DataFrame, known: DataFrame, ways: DataFrame, trips: DataFrame
+) -> DataFrame:
+    """The frontier's paths made one road longer, where that beats every known path.
+
     Once an origin has reached all its destinations, paths longer than the longest of those are
     not extended.
     """
-    ways = both_ways(network.select(*PAIR, "metres")).toDF("team_id", "dest", "onward", "length")
-    source = ["team_id", "origin"]
-    best = trips.select(source).distinct().select(
-        *source,
-        F.col("origin").alias("dest"),
-        F.lit(0).cast("long").alias("metres"),
-        F.lit(0).alias("hops"),
+    reached = _shortest(trips.join(known, DIRECTED_PAIR, "left"))
+    longest = F.when(F.count("metres") == F.count("*"), F.max("metres")).alias("horizon")
+    extended = (
+        frontier.join(summarize_for_join(reached, _SOURCE, longest), _SOURCE)
+        .join(ways, ["team_id", "dest"])
+        .filter("horizon IS NULL OR metres + length < horizon")
+        .selectExpr(*_SOURCE, "onward AS dest", "metres + length AS metres", "hops + 1 AS hops")
     )
-    hops, improved = 0, True
-    while improved:
-        horizon = summarize_for_join(
-            trips.join(best, DIRECTED_PAIR, "left"),
-            source,
-            F.when(F.count("metres") == F.count("*"), F.max("metres")).alias("horizon"),
-        )
-        metres = F.col("metres") + F.col("length")
-        extended = (
-            best.filter(F.col("hops") == hops)
-            .join(horizon, source)
-            .join(ways, ["team_id", "dest"])
-            .filter(F.col("horizon").isNull() | (metres < F.col("horizon")))
-            .select(*source, "onward", metres, F.lit(hops + 1))
-        )
-        hops += 1
-        shortest = F.min(F.struct("metres", "hops")).alias("path")
-        merged = best.union(extended).groupBy(DIRECTED_PAIR).agg(shortest)
-        best, improved = stage_and_measure(
-            merged.select(*DIRECTED_PAIR, "path.*"), F.count_if(F.col("hops") == hops)
-        )
-    return best
+    rivals = known.drop("hops").toDF("team", "start", "end", "rival")
+    is_beaten = "team = team_id AND start = origin AND `end` = dest AND rival <= metres"
+    return _shortest(extended).join(rivals, F.expr(is_beaten), "left_anti")
 
 
 def islands(known_pairs: DataFrame, task_roads: int = TASK_ROADS) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import warnings
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -23,9 +24,12 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    is_cluster = not context.master.startswith("local")
     if folder:
+        if is_cluster and Location(spark, folder).uri.startswith("file:"):
+            warnings.warn(f"{folder} must be mounted on every machine of the cluster", stacklevel=1)
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if is_cluster:
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="daybook-"))
     return context.getCheckpointDir()
@@ -78,11 +82,12 @@ class Passes:
 
     def __init__(self) -> None:
         self._folder: str | None = None
+        self._scope = copy_context()
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """``stage`` the next state, after which the one before can no longer be read."""
         spark, superseded = rows.sparkSession, self._folder
-        self._folder = temporary_folder(spark, "pass")
+        self._folder = self._scope.run(temporary_folder, spark, "pass")
         staged = _write_and_read(rows, self._folder)
         if superseded:
             Location(spark, superseded).remove()

@@ -5,7 +5,7 @@ from itertools import permutations, product
 
 import pytest
 
-from daybook.operators import aliases, network
+from daybook.operators import aliases, near_names, network
 from tests.comparing import assert_same_rows
 from tests.samples import PAIRS, frame
 
@@ -71,11 +71,14 @@ def edits_between(one: str, other: str) -> int:
     return row[-1]
 
 
-def test_no_close_name_is_missed(spark):
+@pytest.mark.parametrize("partners", [near_names.PARTNERS_PER_NAME, 0])
+def test_no_close_name_is_missed(spark, monkeypatch, partners):
+    monkeypatch.setattr(near_names, "PARTNERS_PER_NAME", partners)
     chance, letters = random.Random(5), "abcABש😀"
     catalog, unlisted, expected = [], [], []
     for team in range(1, 25):
-        listed = {"".join(chance.choices(letters, k=team)): chance.random() < 0.5 for _ in range(4)}
+        ends = ("".join(chance.choices(letters, k=team)) for _ in range(4))
+        listed = {"shared " * (team % 3) + end: chance.random() < 0.5 for end in ends}
         typed = set()
         for name in list(listed) * 40:
             for _ in range(chance.randint(1, 3)):
@@ -94,3 +97,13 @@ def test_no_close_name_is_missed(spark):
         frame(spark, catalog, "team_id long, project string, is_active boolean"),
     )
     assert_same_rows(found.collect(), expected)
+
+
+def test_a_shared_prefix_does_not_pair_every_name_with_every_other(spark):
+    def names(first_id: int):
+        name = "'maintenance of the northern line ' || substr(md5(string(id)), 1, 10)"
+        return spark.range(first_id, first_id + 20_000).selectExpr("1L", name)
+
+    pairs = near_names.candidate_pairs(names(0), names(19_990))
+    candidates, equal = pairs.selectExpr("count(*)", "count_if(typed = listed)").first()
+    assert candidates < 10 * 20_000 and equal >= 10

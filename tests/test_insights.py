@@ -1,6 +1,7 @@
 """Sketches against exact figures, and models on held-out rows."""
 
 from collections import Counter
+from itertools import combinations, islice, product
 
 import numpy as np
 import pandas as pd
@@ -99,6 +100,20 @@ def test_models_without_much_to_learn_from(spark, tmp_path):
     assert {row[-2:] for row in insights.work_pattern_clusters(spark, folder).collect()} == {(1, 0)}
 
 
+def test_the_better_supported_project_wins_however_long_the_description(spark, tmp_path):
+    def text(letter: str, words: int) -> str:
+        return " ".join(letter + "".join(it) for it in islice(product("bcdfg", repeat=5), words))
+
+    entries = [
+        samples.entry(n, "05/01/2026", "8:00", "9:00", "AB"[n % 2], text=text("xy"[n % 2], 500))
+        for n in range(41)
+    ]
+    asked = f"{text('x', 400)} {text('y', 500)}"
+    entries.append(samples.entry(99, "02/02/2026", "8:00", "9:00", None, text=asked))
+    folder = samples.write_tables(tmp_path, {"time_entries": entries})
+    assert insights.predict_blank_projects(spark, folder).collect() == [(99, 1, None, "B", 1.0)]
+
+
 def test_no_travel_scores_rank_tagged_entries_first(spark, medium_tables, presence):
     result = insights.predict_no_travel(spark, medium_tables).toPandas()
     recent = presence[presence.work_date >= insights.TRAIN_BEFORE]
@@ -121,6 +136,17 @@ def test_estimates_beat_the_median_on_measured_pairs(spark, medium_tables):
     assert error < 0.3 * (tested.km - tested.measured_km).abs().median()
 
 
+def test_a_small_island_is_estimated_from_its_own_distances(spark):
+    chance = np.random.default_rng(2)
+    names = [f"a{n:02}" for n in range(60)] + [f"b{n:02}" for n in range(14)]
+    spots = {name: complex(*chance.uniform(0, 1e5, 2)) for name in names}
+    pairs = [(a, b) for a, b in combinations(names, 2) if a[0] == b[0] and chance.random() < 0.6]
+    roads = [(1, a, b, round(abs(spots[a] - spots[b]))) for a, b in pairs]
+    result = geography.estimate_distances(samples.frame(spark, roads, samples.PAIRS)).collect()
+    errors = [abs(km - abs(spots[a] - spots[b]) / 1000) for _, a, b, km, _ in result if a >= "b"]
+    assert len(errors) > 20 and np.median(errors) < 2
+
+
 def test_places_beyond_the_landmarks_are_located(spark):
     chance = np.random.default_rng(1)
     spots = {f"p{n:03}": complex(*chance.uniform(0, 1e5, 2)) for n in range(120)}
