@@ -12,7 +12,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.jobs import config_upkeep, entry_loading, monthly_run, report_tables
+from daybook.jobs import config_upkeep, entry_loading, month_end, monthly_run, report_tables
 from daybook.plans import (
     configuration,
     distance_tables,
@@ -32,6 +32,7 @@ from daybook.sources.uploads import read_files, read_upload_tree
 from daybook.streaming import jobs as streams
 from daybook.vocabulary import DEFAULT_RULES, Rules
 from daybook.worklog import Worklog
+from daybook.workspace import scratch
 
 _AREAS = (uploads, configuration, entries, hours, travel, reporting, distance_tables, insights)
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -47,8 +48,11 @@ _JOBS = {
     "active-only": report_tables.publish_active_only,
     "workbooks": monthly_run.export_workbooks,
     "live-workbooks": partial(monthly_run.export_workbooks, live=True),
+    "issue-workbooks": monthly_run.issue_workbooks,
+    "close-month": month_end.close_month,
     "audit-files": monthly_run.write_audit_files,
     "load-config": config_upkeep.load_config_books,
+    "export-config": config_upkeep.export_config_books,
     "complete-distances": config_upkeep.complete_distance_matrix,
     "backfill-distances": config_upkeep.backfill_distances,
     "append-distances": config_upkeep.append_distance_pairs,
@@ -74,7 +78,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("daybook").setLevel(logging.INFO)
     if args.command is _list_queries:
         return _list_queries()
-    return args.command(SparkSession.getActiveSession() or build_session(), args) or 0
+    with scratch():
+        return args.command(SparkSession.getActiveSession() or build_session(), args) or 0
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -139,6 +144,9 @@ def _rule_options(parser: argparse.ArgumentParser) -> None:
         "--alias-hops", type=int, default=DEFAULT_RULES.alias_hops, help="0 bills names as typed"
     )
     parser.add_argument("--whole-names", action="store_true", help="filters match whole names only")
+    parser.add_argument(
+        "--more-time-formats", action="store_true", help="also read 3/11/25, 9:00 PM and ISO with T"
+    )
 
 
 def _result_options(parser: argparse.ArgumentParser) -> None:
@@ -147,7 +155,11 @@ def _result_options(parser: argparse.ArgumentParser) -> None:
 
 
 def _rules(args: argparse.Namespace) -> Rules:
-    return Rules(alias_hops=args.alias_hops, whole_names=args.whole_names)
+    return Rules(
+        alias_hops=args.alias_hops,
+        whole_names=args.whole_names,
+        more_time_formats=args.more_time_formats,
+    )
 
 
 def _worklog(spark: SparkSession, args: argparse.Namespace) -> Worklog:
@@ -158,8 +170,8 @@ def _worklog(spark: SparkSession, args: argparse.Namespace) -> Worklog:
     return Worklog(tables, _rules(args))
 
 
-def _workbook_status(spark: SparkSession, out: str) -> int:
-    return int(not Store(spark, out)[monthly_run.FAILED_WORKBOOKS].isEmpty())
+def _status(spark: SparkSession, out: str, failures: str = monthly_run.FAILED_WORKBOOKS) -> int:
+    return int(not Store(spark, out)[failures].isEmpty())
 
 
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
@@ -171,17 +183,19 @@ def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> int:
     """Turn uploaded files into a workbook per worker and month."""
-    renames = None
+    renames = strays = None
     if args.files:
         files = read_files(spark, args.files)
     elif args.uploads:
-        files = read_upload_tree(spark, args.uploads)
+        files, strays = read_upload_tree(spark, args.uploads)
     else:
         files = read_table(spark, args.tables, "inbox_files")
         renames = read_table(spark, args.tables, "project_renames")
-    written = monthly_run.run(files, args.out, renames, _rules(args), live=args.live)
+    written = monthly_run.run(
+        files, args.out, renames, _rules(args), live=args.live, stray_files=strays
+    )
     written.show(truncate=False)
-    return 1 if written.isEmpty() else _workbook_status(spark, args.out)
+    return 1 if written.isEmpty() else _status(spark, args.out)
 
 
 def _load_inbox(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -193,7 +207,9 @@ def _load_inbox(spark: SparkSession, args: argparse.Namespace) -> None:
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> int:
     """Publish reports, or a new version of the configuration."""
     _JOBS[args.job](_worklog(spark, args), args.out)
-    return _workbook_status(spark, args.out) if args.job.endswith("workbooks") else 0
+    if args.job == "export-config":
+        return _status(spark, args.out, config_upkeep.FAILED_CONFIG_BOOKS)
+    return _status(spark, args.out) if args.job.endswith("workbooks") else 0
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -230,7 +246,8 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.unused:
         print(*store.unused_folders(), sep="\n")
     elif args.table is None:
-        print(f"version {store.version}", *sorted(store), sep="\n")
+        files = (f"{store.root}/{it}" for own in store.file_folders.values() for it in own)
+        print(f"version {store.version}", *sorted(store), *files, sep="\n")
     elif "revision" in store[args.table].columns and args.table in streams.RESULTS:
         _deliver(streams.RESULTS[args.table].read(store), args)
     else:

@@ -7,51 +7,69 @@ from pyspark.sql import functions as F
 
 from daybook.jobs.notices import report
 from daybook.keys import WORKER
+from daybook.operators.sets import union_all
 from daybook.sinks.store import Store
 from daybook.sources import inbox
-from daybook.workspace import side_by_side, stage
+from daybook.workspace import side_by_side, stage, stage_all
 
 ENTRIES = "loaded_entries"
-_SEEN_FILES = "seen_files"
+_SEEN_FILES, _SEEN_ENTRIES = "seen_files", "seen_entries"
 
 
 def load_inbox(time_entries: DataFrame, files: DataFrame, out: str) -> DataFrame:
     """Load every file not seen before and return the combined entry table.
 
-    The first run starts the table from ``time_entries``. Later runs decode only new files and
-    append their rows. The ids of the files are published together with their rows, so no file
-    is loaded twice, whenever a run stops.
+    The ids of the files are published together with their rows, so no file is loaded twice,
+    whenever a run stops. A run that finds nothing new publishes nothing.
     """
     store = Store(files.sparkSession, out)
+    if add_uploads(store, time_entries, files):
+        store.publish()
+    return store[ENTRIES]
+
+
+def add_uploads(store: Store, time_entries: DataFrame, files: DataFrame) -> bool:
+    """Bring the combined table up to date without publishing it. False means that it was.
+
+    Only new files are decoded. A checksum per worker shows whose ``time_entries`` have changed.
+    """
     if _SEEN_FILES in store:
         files = files.join(store[_SEEN_FILES], "file_id", "left_anti")
-    sheets = stage(inbox.decode_exports(files))
-    if ENTRIES in store and sheets.isEmpty():
-        return store[ENTRIES]
+    checksum = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)")).alias("checksum")
+    per_worker = time_entries.groupBy(WORKER).agg(checksum)
+    sheets, seen = stage_all(inbox.decode_exports(files), per_worker)
+    earlier = store[_SEEN_ENTRIES] if _SEEN_ENTRIES in store else seen.limit(0)
+    changed = seen.union(earlier).groupBy(seen.columns).count().filter("count = 1").select(WORKER)
+    if ENTRIES in store and sheets.isEmpty() and changed.isEmpty():
+        return False
     side_by_side(
         store.spark,
-        lambda: _add_rows(store, time_entries, inbox.export_rows(sheets, "received_at")),
+        lambda: _add_rows(store, time_entries, inbox.export_rows(sheets, "received_at"), changed),
+        lambda: store.replace(_SEEN_ENTRIES, seen),
         lambda: store.append(_SEEN_FILES, inbox.file_reports(sheets).select("file_id", "reason")),
-        lambda: report(store, "unreadable_files", inbox.ingest_errors(sheets)),
+        lambda: report(store, "unreadable_files", inbox.ingest_errors(sheets), add=True),
     )
-    store.publish()
-    return store[ENTRIES]
+    return True
 
 
-def _add_rows(store: Store, time_entries: DataFrame, uploaded: DataFrame) -> None:
+def _add_rows(store: Store, entries: DataFrame, uploaded: DataFrame, changed: DataFrame) -> None:
+    """Append the uploaded rows, and number anew the workers whose earlier rows have moved."""
     if ENTRIES not in store:
-        store.replace(ENTRIES, inbox.union_entries(time_entries, uploaded))
+        store.replace(ENTRIES, inbox.union_entries(entries, uploaded))
         return
     loaded = store[ENTRIES]
     last = loaded.groupBy(WORKER).agg(
         F.max("input_no").alias("last_no"), F.max("file_id").alias("last_file_id")
     )
     added = stage(inbox.union_entries(loaded.limit(0), uploaded).join(stage(last), WORKER, "left"))
-    if added.filter(F.col("file_id") < F.col("last_file_id")).isEmpty():
-        input_no = F.col("input_no") + F.zeroifnull("last_no")
-        store.append(ENTRIES, added.withColumn("input_no", input_no).select(loaded.columns))
+    input_no = F.col("input_no") + F.zeroifnull("last_no")
+    appended = added.withColumn("input_no", input_no).select(loaded.columns)
+    moved = stage(changed.union(added.filter("file_id < last_file_id").select(WORKER)).distinct())
+    if moved.isEmpty():
+        store.append(ENTRIES, appended)
         return
-    # A file belongs before one that is loaded already, so the numbering has to be redone.
-    from_files = F.col("file_id").isNotNull()
-    all_uploaded = loaded.filter(from_files).select(uploaded.columns).unionByName(uploaded)
-    store.replace(ENTRIES, inbox.union_entries(loaded.filter(~from_files), all_uploaded))
+    rows = loaded.union(appended)
+    their_uploads = rows.filter("file_id IS NOT NULL").select(uploaded.columns)
+    theirs = (it.join(moved, WORKER, "left_semi") for it in (entries, their_uploads))
+    others = rows.join(moved, WORKER, "left_anti")
+    store.replace(ENTRIES, union_all([others, inbox.union_entries(*theirs)]))

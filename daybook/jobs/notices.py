@@ -11,10 +11,11 @@ from daybook.sinks.store import Store
 logger = logging.getLogger("daybook")
 
 
-def report(store: Store, name: str, findings: DataFrame) -> DataFrame:
-    """Store the findings as table ``name``, log a warning if there are any, and return them."""
-    store.replace(name, findings)
-    stored = store[name]
+def report(store: Store, name: str, findings: DataFrame, *, add: bool = False) -> DataFrame:
+    """Store the findings as table ``name``, or ``add`` them to it; warn of any and return them."""
+    if not add:
+        store.drop(name)
+    stored = store.append(name, findings)
     count, example = stored.selectExpr("count(*)", "to_json(first(struct(*)))").collect()[0]
     if count:
         logger.warning("%d %s in %s, such as %s", count, name, store.root, example)

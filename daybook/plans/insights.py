@@ -21,7 +21,7 @@ def approx_run_profile(spark: SparkSession, folder: str, out: str | None = None)
     """Distinct workers, projects and days per month and overall, from stored monthly sketches."""
     store = Store(spark, out or new_folder(spark, "sketches"))
     sketches = estimates.monthly_sketches(Worklog.load(spark, folder).presence)
-    store.replace_months("profile_sketches", sketches)
+    store.replace_parts("profile_sketches", sketches)
     store.publish()
     return estimates.profile_from_sketches(store["profile_sketches"])
 

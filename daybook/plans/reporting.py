@@ -6,13 +6,17 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.jobs import monthly_run, report_tables
+from daybook.jobs import month_end, monthly_run, report_tables
+from daybook.keys import MONTH
 from daybook.operators import audit, reports
-from daybook.sinks import audit_texts
+from daybook.sinks import audit_texts, workbooks
 from daybook.sources.tables import read_table
 from daybook.worklog import Worklog
 from daybook.workspace import new_folder, scratch
 
+# Entries that arrive from this moment on are late for the reports that were handed out.
+CUT_OFF = datetime(2026, 3, 1)
+
 
 def employee_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each worker's daily entry, exit, breaks, net hours and kilometres, with monthly totals."""
@@ -85,18 +89,34 @@ def active_only_report(spark: SparkSession, folder: str, out: str | None = None)
 
 @scratch()
 def refresh_late_months(
-    spark: SparkSession,
-    folder: str,
-    out: str | None = None,
-    cut_off: datetime = datetime(2026, 3, 1),
+    spark: SparkSession, folder: str, out: str | None = None, cut_off: datetime = CUT_OFF
 ) -> DataFrame:
     """Publish the employee summary as of a cut-off, then refresh it with the later entries."""
     log, out = Worklog.load(spark, folder), out or new_folder(spark, "reports")
     on_time = log.entries.filter(~report_tables.arrived_since(cut_off))
-    report_tables.publish_summary(log.with_entries(on_time), out)
+    report_tables.publish_summary(log.with_entries(on_time), out, keep_other_months=False)
     return report_tables.refresh_summary(log, out, cut_off)
 
 
+@scratch()
+def reissue_workbooks(
+    spark: SparkSession, folder: str, out: str | None = None, cut_off: datetime = CUT_OFF
+) -> DataFrame:
+    """Issue the workbooks as of a cut-off, then new ones for late entries; list the archive."""
+    log, out = Worklog.load(spark, folder), out or new_folder(spark, "reports")
+    on_time = log.entries.filter(~report_tables.arrived_since(cut_off))
+    monthly_run.issue_workbooks(log.with_entries(on_time), out, run_no=1)
+    archive = workbooks.read_totals(monthly_run.issue_workbooks(log, out, run_no=2))
+    figures = ["sheets", "work_days", "net_hours", "km"]
+    return archive.select(*MONTH, "run_no", "is_current", *figures, "report_path")
+
+
+@scratch()
+def month_end_close(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Merge all uploads, republish the reports and show which worker-months that changes."""
+    return month_end.close_month(Worklog.load(spark, folder), out or new_folder(spark, "reports"))
+
+
 @scratch()
 def zero_km_check(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Publish the employee summary and list its days without mileage, with the cause."""

@@ -1,7 +1,7 @@
 """Each team's missing-distance list and mileage log, as UTF-8 text.
 
-A text is the folder ``team_id=<id>`` with its part files read in name order. Most teams get a
-single part; a large team's text is written by many tasks, each taking a range of its lines.
+A text is a folder such as ``missing_distances_texts/v3/team_id=7``, with its part files read in
+name order. Most teams get a single part; a large team's text is written by many tasks.
 The tasks save the parts themselves, because committing a Spark write that has a folder per team
 would rename those folders one by one. A table of the same name lists the current parts.
 """
@@ -67,7 +67,7 @@ def _log_line() -> Column:
 def _write_text(
     store: Store, name: str, rows: DataFrame, order: Sequence[str], line: Column
 ) -> None:
-    root, folder = store.root, store.new_folder(f"texts/{name}")
+    root, folder = store.root, store.file_folder(f"{name}_texts")
 
     def write_parts(lines: Iterator[tuple]) -> Iterator[dict]:
         files, task, part_numbers = SharedFiles(root), TaskContext.get().partitionId(), count()

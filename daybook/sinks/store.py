@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Mapping
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -27,15 +29,17 @@ class Store(Mapping[str, DataFrame]):
 
     Changes are visible through this object at once, and to others after ``publish``. ``marks``
     is saved with the version; jobs note there what they have applied, to do nothing twice.
+    ``file_folders`` says where the version's workbooks and texts are.
     """
 
     def __init__(self, spark: SparkSession, root: str, version: int | None = None):
         self.spark = spark
         self.root = Location(spark, root).uri
-        self.version = max(self.versions(), default=0) if version is None else version
+        self.version = self._latest_version() if version is None else version
         saved = json.loads(self._manifest(self.version).read_text()) if self.version else {}
         self._tables: dict[str, dict] = saved.get("tables", {})
         self.marks: dict = saved.get("marks", {})
+        self.file_folders: dict[str, list[str]] = saved.get("file_folders", {})
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(name)
@@ -51,79 +55,106 @@ class Store(Mapping[str, DataFrame]):
 
     def versions(self) -> list[int]:
         """The published versions, oldest first."""
-        names = Location(self.spark, f"{self.root}/_versions").children()
-        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+        return list(range(1, self._latest_version() + 1))
 
-    def writes_per_month(self, name: str) -> dict[str, int]:
-        """The months of a table, and how many separate writes each consists of."""
-        return {month: len(folders) for month, folders in self._tables[name]["parts"].items()}
+    def writes(self, name: str) -> dict[str, list[str]]:
+        """The parts of a table, such as its months, and the separate writes that make up each."""
+        parts = self._tables[name]["parts"] if name in self else {}
+        return {part: list(folders) for part, folders in parts.items()}
 
-    def read(self, name: str, months: Iterable[str] | None = None) -> DataFrame:
-        """A table. If it is split by month, ``months`` spares listing the others' files."""
-        parts = self._tables[name]["parts"]
-        chosen = parts if months is None else {_UNSPLIT, *months}
-        return self._scan(name, [folder for part in chosen for folder in parts.get(part, [])])
+    def read(self, name: str, parts: Iterable[str] | None = None) -> DataFrame:
+        """A table. If it is split, naming ``parts`` spares even listing the others' files."""
+        stored = self._tables[name]["parts"]
+        chosen = stored if parts is None else {_UNSPLIT, *parts}
+        return self._scan(name, [folder for part in chosen for folder in stored.get(part, [])])
+
+    def drop(self, name: str) -> None:
+        """Leave a table, if there is one, out of the next version."""
+        self._tables.pop(name, None)
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Replace a table, or create it."""
-        written = self._write(name, rows, by_month=False)
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "parts": written}
-
-    def replace_months(self, name: str, rows: DataFrame, months: Iterable[str] = ()) -> None:
-        """Replace the months that the rows fall into, and empty any other of ``months``."""
-        stored = self._tables[name]["parts"] if name in self else {}
-        kept = {month: stored[month] for month in stored.keys() - set(months)}
-        written = self._write(name, rows, by_month=True)
+        self._tables[name] = {"schema": rows.schema.jsonValue(), "parts": self._write(name, rows)}
+
+    def replace_parts(
+        self, name: str, rows: DataFrame, parts: Iterable[str] = (), split_by: str = _MONTH
+    ) -> None:
+        """Replace the parts that the rows fall into, and empty any other of ``parts``."""
+        stored = self.writes(name)
+        kept = {part: stored[part] for part in stored.keys() - set(parts)}
+        written = self._write(name, rows, split_by)
         self._tables[name] = {"schema": rows.schema.jsonValue(), "parts": kept | written}
 
-    def append(self, name: str, rows: DataFrame, *, by_month: bool = False) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, split_by: str | None = None) -> DataFrame:
         """Add rows to a table, creating it if need be, and return them as written."""
-        written = self._write(name, rows, by_month=by_month)
+        written = self._write(name, rows, split_by)
         table = self._tables.setdefault(name, {"schema": rows.schema.jsonValue(), "parts": {}})
         for part, folders in written.items():
             table["parts"].setdefault(part, []).extend(folders)
         return self._scan(name, [folder for folders in written.values() for folder in folders])
 
-    def new_folder(self, name: str) -> str:
-        """An unused folder for output called ``name``, relative to the root."""
-        return f"{name}/write=v{self.version + 1}-{uuid.uuid4().hex}"
+    def merge_writes(self, name: str, last: int) -> None:
+        """Rewrite the ``last`` few writes of a table that is not split as a single one."""
+        folders = self._tables[name]["parts"][_UNSPLIT]
+        merged = self._scan(name, folders[-last:]).hint("rebalance")
+        folders[-last:] = self._write(name, merged)[_UNSPLIT]
+
+    def file_folder(self, name: str, *, keep_earlier: bool = False) -> str:
+        """A new folder for the next version's files, such as ``workbooks/v3``, below the root.
+
+        It supersedes the earlier folders of that name, or with ``keep_earlier`` joins them.
+        """
+        first = f"{name}/v{self.version + 1}"
+        choices = chain([first], (f"{first}.{attempt}" for attempt in count(2)))
+        folder = next(it for it in choices if not self._location(it).exists())
+        earlier = self.file_folders.get(name, []) if keep_earlier else []
+        self.file_folders[name] = [*earlier, folder]
+        return folder
 
     def publish(self) -> None:
         """Make all changes so far the next version, in one step."""
-        saved = {"tables": self._tables, "marks": self.marks}
+        saved = {"tables": self._tables, "marks": self.marks, "file_folders": self.file_folders}
         self._manifest(self.version + 1).create_text(json.dumps(saved, indent=1, sort_keys=True))
         self.version += 1
 
     def unused_folders(self) -> list[str]:
         """The writes of which this version uses nothing: backups, and remains of stopped jobs."""
-        used = {
-            "/".join(folder.split("/")[:2])
-            for table in self._tables.values()
-            for folders in table["parts"].values()
-            for folder in folders
-        }
+        parts = (folders for name in self for folders in self.writes(name).values())
+        used = {"/".join(it.split("/")[:2]) for it in chain(*parts, *self.file_folders.values())}
         written = (
             f"{name}/{write}"
-            for name in self
-            for write in Location(self.spark, f"{self.root}/{name}").children()
+            for name in sorted({*self, *self.file_folders})
+            for write in self._location(name).children()
         )
         return [f"{self.root}/{folder}" for folder in written if folder not in used]
 
-    def _manifest(self, version: int) -> Location:
-        return Location(self.spark, f"{self.root}/_versions/{version:08}.json")
+    def _location(self, path: str) -> Location:
+        return Location(self.spark, f"{self.root}/{path}")
 
-    def _write(self, name: str, rows: DataFrame, *, by_month: bool) -> dict[str, list[str]]:
-        folder = self.new_folder(name)
+    def _manifest(self, version: int) -> Location:
+        return self._location(f"_versions/{version:08}.json")
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last, however many a stream has made."""
+        beyond = 1
+        while self._manifest(beyond).exists():
+            beyond *= 2
+        unknown = range(beyond // 2 + 1, beyond)
+        found = bisect_left(unknown, True, key=lambda it: not self._manifest(it).exists())
+        return beyond // 2 + found
+
+    def _write(self, name: str, rows: DataFrame, split_by: str | None = None) -> dict[str, list]:
+        folder = f"{name}/write=v{self.version + 1}-{uuid.uuid4().hex}"
         path = f"{self.root}/{folder}"
-        if not by_month:
+        if not split_by:
             rows.write.parquet(path)
             return {_UNSPLIT: [folder]}
-        # Rebalancing gives few files per month and still splits a large month over many tasks.
-        rows.hint("rebalance", _MONTH).write.partitionBy(_MONTH).parquet(path)
+        # Rebalancing gives few files per part and still splits a large part over many tasks.
+        rows.hint("rebalance", split_by).write.partitionBy(split_by).parquet(path)
         return {
-            child.removeprefix(f"{_MONTH}="): [f"{folder}/{child}"]
-            for child in Location(self.spark, path).children()
-            if child.startswith(f"{_MONTH}=")
+            child.removeprefix(f"{split_by}="): [f"{folder}/{child}"]
+            for child in self._location(folder).children()
+            if child.startswith(f"{split_by}=")
         }
 
     def _scan(self, name: str, folders: list[str]) -> DataFrame:

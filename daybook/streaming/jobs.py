@@ -10,32 +10,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from daybook.keys import DAY, DIRECTED_PAIR, SLOT
+from daybook.functions.times import month_key
+from daybook.keys import DAY, DIRECTED_PAIR, MONTH, SLOT, WORKER
 from daybook.operators import attendance, billing, cleaning, reports, routes
 from daybook.operators.skew import exceeded_limit
-from daybook.sinks.store import Store, months_of
+from daybook.sinks.store import Store
 from daybook.sources import inbox
 from daybook.sources.tables import SCHEMAS
-from daybook.streaming.live_table import LiveTable, start_stream
+from daybook.streaming.live_table import LiveTable, append_batch, start_stream
 from daybook.worklog import Worklog
 from daybook.workspace import side_by_side, stage
 
 UPLOADED_ENTRIES = "uploaded_entries"
 UNREADABLE_FILES = "unreadable_files"
 
-PROJECT_HOURS = LiveTable("project_hours", DAY)
-DAILY_ATTENDANCE = LiveTable("daily_attendance", DAY)
-TRAVEL_SUMMARY = LiveTable("travel_summary", DAY)
-MISSING_PAIRS = LiveTable("missing_pairs", DIRECTED_PAIR, alive="legs > 0")
-ARRIVAL_QUALITY = LiveTable("arrival_quality", ["team_id", "arrival_date"])
+_TEAM = ["team_id"]
+
+PROJECT_HOURS = LiveTable("project_hours", DAY, WORKER)
+DAILY_ATTENDANCE = LiveTable("daily_attendance", DAY, WORKER)
+TRAVEL_SUMMARY = LiveTable("travel_summary", DAY, WORKER)
+MISSING_PAIRS = LiveTable("missing_pairs", DIRECTED_PAIR, _TEAM, alive="legs > 0")
+ARRIVAL_QUALITY = LiveTable("arrival_quality", ["team_id", "arrival_date"], _TEAM)
 RESULTS = {
     table.name: table
     for table in (PROJECT_HOURS, DAILY_ATTENDANCE, TRAVEL_SUMMARY, MISSING_PAIRS, ARRIVAL_QUALITY)
 }
 
-_BILLED_ENTRIES = LiveTable("billed_entries", DAY)
-_STOPS = LiveTable("stops", DAY, accumulates=True)
-_MISSING_LEGS = LiveTable("missing_legs", [*DAY, "origin", "dest"], alive="legs > 0")
+_BILLED_ENTRIES = LiveTable("billed_entries", DAY, WORKER)
+_STOPS = LiveTable("stops", DAY, WORKER, accumulates=True)
+_MONTHLY_GAPS = LiveTable("monthly_gaps", [*MONTH, "origin", "dest"], _TEAM, alive="legs > 0")
 
 
 def read_arrivals(
@@ -55,8 +58,8 @@ def ingest_inbox(files: DataFrame, out: str, *, every: str | None = None) -> Str
         sheets = stage(inbox.decode_exports(batch))
         side_by_side(
             store.spark,
-            lambda: store.append(UPLOADED_ENTRIES, inbox.export_rows(sheets)),
-            lambda: store.append(UNREADABLE_FILES, inbox.ingest_errors(sheets)),
+            lambda: append_batch(store, UPLOADED_ENTRIES, inbox.export_rows(sheets)),
+            lambda: append_batch(store, UNREADABLE_FILES, inbox.ingest_errors(sheets)),
         )
 
     return start_stream(files, out, apply_batch, every=every)
@@ -93,8 +96,8 @@ def daily_attendance(
     return start_stream(entries, out, apply_batch, every=every)
 
 
-def _rerouted_steps(store: Store, log: Worklog, batch: DataFrame) -> DataFrame:
-    """All steps of the days to which the batch adds travel.
+def _rerouted(store: Store, log: Worklog, batch: DataFrame, span: list[str]) -> routes.Steps:
+    """All steps of the days or months (``span``) to which the batch adds travel.
 
     Every stop is kept, even a copy of another, because a later batch may put one between them.
     """
@@ -102,7 +105,8 @@ def _rerouted_steps(store: Store, log: Worklog, batch: DataFrame) -> DataFrame:
     is_first = _STOPS.name not in store
     stops = _STOPS.upsert(store, arrivals.presence.filter("NOT is_no_travel").select(routes.INPUTS))
     if not is_first:
-        stops = _STOPS.read(store, stops.select(DAY), months_of(stops))
+        touched = stops.withColumn("work_month", month_key("work_date")).select(span)
+        stops = _STOPS.read(store, touched)
     limit = exceeded_limit(stops.groupBy(DAY).agg(F.count("*").alias("size")))
     crowded = None if limit is None else routes.crowded_workers(stops, DAY, limit)
     return routes.day_steps(*routes.set_apart(stops, crowded))
@@ -115,7 +119,7 @@ def travel_summary(
     lookup = stage(log.stage_configuration().lookup)
 
     def apply_batch(store: Store, batch: DataFrame) -> None:
-        days = routes.work_days(_rerouted_steps(store, log, batch), lookup)
+        days = routes.work_days(_rerouted(store, log, batch, DAY), lookup)
         TRAVEL_SUMMARY.upsert(store, reports.travel_summary(days))
 
     return start_stream(entries, out, apply_batch, every=every)
@@ -127,29 +131,31 @@ def missing_pairs(
     """Keep ``MISSING_PAIRS`` current, withdrawing legs that a late stop has split.
 
     Distinct workers and first and last dates cannot be subtracted from, so the missing legs are
-    kept per day and the pairs that a batch touches are counted again from those.
+    summed per worker and month, and the pairs that a batch touches are counted again from those.
     """
     lookup = stage(log.stage_configuration().lookup)
 
     def apply_batch(store: Store, batch: DataFrame) -> None:
-        priced = routes.price_legs(routes.route_legs(_rerouted_steps(store, log, batch)), lookup)
-        driven = stage(priced.select(*_MISSING_LEGS.keys, "is_missing"))
-        legs = driven.filter("is_missing").select(*_MISSING_LEGS.keys, F.lit(1).alias("legs"))
-        if _MISSING_LEGS.name in store:
-            earlier = _MISSING_LEGS.read(store, driven.select(DAY), months_of(driven))
-            legs = legs.unionByName(earlier.withColumn("legs", F.lit(0)))
-        changed = _MISSING_LEGS.upsert(
-            store, legs.groupBy(*_MISSING_LEGS.keys).agg(F.sum("legs").alias("legs"))
+        legs = routes.route_legs(_rerouted(store, log, batch, MONTH))
+        driven = stage(routes.price_legs(legs, lookup))
+        gaps = driven.filter("is_missing").select(*_MONTHLY_GAPS.keys, "work_date")
+        if _MONTHLY_GAPS.name in store:
+            earlier = _MONTHLY_GAPS.read(store, driven.select(MONTH)).select(_MONTHLY_GAPS.keys)
+            gaps = gaps.unionByName(earlier, allowMissingColumns=True)
+        monthly = gaps.groupBy(_MONTHLY_GAPS.keys).agg(
+            F.count("work_date").alias("legs"),
+            F.min("work_date").alias("first_date"),
+            F.max("work_date").alias("last_date"),
         )
-        pairs = changed.select(DIRECTED_PAIR).distinct()
+        pairs = _MONTHLY_GAPS.upsert(store, monthly).select(DIRECTED_PAIR).distinct()
         recounted = (
-            _MISSING_LEGS.read(store, pairs)
+            _MONTHLY_GAPS.read(store, pairs)
             .groupBy(DIRECTED_PAIR)
             .agg(
                 F.sum("legs").alias("legs"),
                 F.count_distinct("worker_id").alias("workers"),
-                F.min("work_date").alias("first_date"),
-                F.max("work_date").alias("last_date"),
+                F.min("first_date").alias("first_date"),
+                F.max("last_date").alias("last_date"),
             )
         )
         MISSING_PAIRS.upsert(store, pairs.join(recounted, DIRECTED_PAIR, "left").fillna(0))

@@ -1,24 +1,26 @@
 """Tables that a stream updates by key, exactly once per batch.
 
 Entries may come months late, so no watermark can ever close a day and the state never shrinks.
-It is therefore kept in Parquet. A batch appends new revisions of just the keys it touches,
-readers take each key's latest revision, and a month is rewritten only once it has piled up
-several writes.
+It is therefore kept in Parquet, in parts by month and hash bucket. A batch reads only the parts
+of the keys that it touches and appends new revisions of those keys. Readers take each key's
+latest revision, and a part is rewritten only once it has piled up several writes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from math import isqrt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook.functions.times import month_key
 from daybook.operators.skew import distinct_for_join
+from daybook.operators.tuning import task_count
 from daybook.sinks.store import Store
-from daybook.workspace import scratch, stage_and_measure
+from daybook.workspace import scratch, stage
 
 WRITES_BEFORE_COMPACTION = 8
 
@@ -30,35 +32,35 @@ class LiveTable:
     Attributes:
         keys: an upsert replaces all rows that share these. With ``work_date`` among them, the
             table is split by month.
+        bucket_by: the keys by which rows are looked up, and the table is split further.
         alive: a SQL condition. Upserting a row that fails it removes the key.
         accumulates: new rows join those of their key instead of replacing them.
     """
 
     name: str
     keys: Sequence[str]
+    bucket_by: Sequence[str]
     alive: str = "true"
     accumulates: bool = False
 
-    @property
-    def by_month(self) -> bool:
-        return "work_date" in self.keys
+    def read(self, store: Store, only: DataFrame | None = None) -> DataFrame:
+        """The current rows: all, or those matching ``only``, a stored table of some key columns.
 
-    def read(
-        self, store: Store, only: DataFrame | None = None, months: Sequence[str] | None = None
-    ) -> DataFrame:
-        """The current rows: all, or those matching ``only``, a table of some key columns."""
-        rows = store.read(self.name, months)
-        columns = rows.drop("work_month", "revision").columns
-        if only is not None:
-            rows = rows.join(distinct_for_join(only, only.columns), only.columns, "left_semi")
-        return self._latest(rows).select(columns)
+        Those must include ``bucket_by`` and, if the table is split by month, the date or month.
+        """
+        if only is None:
+            rows = store[self.name]
+        else:
+            parts = only.select(self._part(store, only)).distinct().collect()
+            wanted = distinct_for_join(only, only.columns)
+            rows = store.read(self.name, (part for (part,) in parts))
+            rows = rows.join(wanted, only.columns, "left_semi").select(rows.columns)
+        return self._latest(rows).drop("part", "revision", *self._month_column())
 
     def upsert(self, store: Store, rows: DataFrame) -> DataFrame:
         """Replace the keys that occur in the rows, once per batch. Returns the rows as written."""
-        revised = rows.withColumn("revision", F.lit(store.version + 1))
-        if self.by_month:
-            revised = revised.withColumn("work_month", month_key("work_date"))
-        written = store.append(self.name, revised, by_month=self.by_month)
+        added = {"revision": F.lit(store.version + 1), "part": self._part(store, rows)}
+        written = store.append(self.name, rows.withColumns(self._month_column() | added), "part")
         self._compact(store)
         return written.select(rows.columns)
 
@@ -71,10 +73,22 @@ class LiveTable:
         """
         if self.name not in store:
             return self.upsert(store, merge(rows))
-        rows, months = stage_and_measure(merge(rows), F.collect_set(month_key("work_date")))
-        stored = self.read(store, rows.select(*self.keys), months)
+        rows = stage(merge(rows))
+        stored = self.read(store, rows.select(*self.keys))
         return self.upsert(store, merge(rows.unionByName(stored)))
 
+    def _month_column(self) -> dict[str, Column]:
+        return {"work_month": month_key("work_date")} if "work_date" in self.keys else {}
+
+    def _part(self, store: Store, rows: DataFrame) -> Column:
+        """The number of buckets follows the cluster's size at a stream's start, and then stays."""
+        buckets = store.marks.setdefault("buckets", isqrt(task_count(rows)))
+        bucket = F.concat(F.lit("b"), F.pmod(F.xxhash64(*self.bucket_by), F.lit(buckets)))
+        if not self._month_column():
+            return bucket
+        month = F.col("work_month") if "work_month" in rows.columns else month_key("work_date")
+        return F.concat_ws("-", month, bucket)
+
     def _latest(self, rows: DataFrame) -> DataFrame:
         if self.accumulates:
             return rows
@@ -82,15 +96,22 @@ class LiveTable:
         return rows.withColumn("age", age).filter(F.col("age") == 1).filter(self.alive).drop("age")
 
     def _compact(self, store: Store) -> None:
-        writes = store.writes_per_month(self.name)
-        crowded = [month for month, count in writes.items() if count > WRITES_BEFORE_COMPACTION]
-        if not crowded:
-            return
-        current = self._latest(store.read(self.name, crowded))
-        if self.by_month:
-            store.replace_months(self.name, current, crowded)
-        else:
-            store.replace(self.name, current)
+        writes = store.writes(self.name)
+        if crowded := [part for part in writes if len(writes[part]) > WRITES_BEFORE_COMPACTION]:
+            current = self._latest(store.read(self.name, crowded))
+            store.replace_parts(self.name, current, crowded, "part")
+
+
+def append_batch(store: Store, name: str, rows: DataFrame) -> None:
+    """Append to a table that only grows, merging its writes like the digits of a counter.
+
+    The number of folders, and of times that a row is rewritten, is logarithmic in the batches.
+    """
+    store.append(name, rows)
+    batches = store.marks[f"batches_in_{name}"] = store.marks.get(f"batches_in_{name}", 0) + 1
+    while batches % WRITES_BEFORE_COMPACTION == 0:
+        store.merge_writes(name, WRITES_BEFORE_COMPACTION)
+        batches //= WRITES_BEFORE_COMPACTION
 
 
 def start_stream(

@@ -1,10 +1,12 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 
-from daybook import build_session
+from daybook import Store, build_session
 from tests import samples
 
 
@@ -67,3 +69,38 @@ def worked_example(tmp_path_factory) -> str:
 @pytest.fixture
 def out(tmp_path) -> str:
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def blocked(monkeypatch):
+    """Within ``blocked(path)``, a folder stands where a job wants to write that file."""
+    file_folder = Store.file_folder
+
+    @contextmanager
+    def block(path: str):
+        def with_obstacle(store, *args, **options):
+            folder = file_folder(store, *args, **options)
+            Path(store.root.removeprefix("file:"), folder, path).mkdir(parents=True)
+            return folder
+
+        with monkeypatch.context() as patch:
+            patch.setattr(Store, "file_folder", with_obstacle)
+            yield
+
+    return block
+
+
+@pytest.fixture
+def stopped(monkeypatch):
+    """A job inside ``stopped()`` is ended just before it would publish."""
+
+    def stop(_):
+        raise InterruptedError
+
+    @contextmanager
+    def stopping():
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(Store, "publish", stop)
+            yield
+
+    return stopping

@@ -43,10 +43,20 @@ def test_report_from_one_persons_files(spark, uploads, tmp_path):
     assert Path(summary.report_path).is_file()
 
 
-def test_upload_tree_gives_owners_and_order(spark, uploads):
-    files = read_upload_tree(spark, str(uploads[0].parents[2])).orderBy("file_id")
-    found = files.select("team_id", "worker_id", "file_name", "file_bytes").collect()
-    assert found == [(7, 42, path.name, path.read_bytes()) for path in uploads]
+def test_every_upload_is_loaded_in_order_or_reported(spark, uploads):
+    root = uploads[0].parents[2]
+    for age, (name, content) in enumerate({"empty.csv": b"", "_march.csv": b"x"}.items()):
+        uploads.append(root / "7" / "42" / name)
+        uploads[-1].write_bytes(content)
+        os.utime(uploads[-1], (0, 1_800_000_000 + age / 10))
+    strays = [root / "top.csv", root / "7" / "Config.xlsx", root / "7" / "42" / "old" / "a.csv"]
+    strays[-1].parent.mkdir()
+    for path in strays:
+        path.write_bytes(b"x")
+    files, reported = read_upload_tree(spark, str(root))
+    found = files.orderBy("file_id").select("team_id", "worker_id", "file_name", "file_bytes")
+    assert found.collect() == [(7, 42, path.name, path.read_bytes()) for path in uploads]
+    assert {row.uri for row in reported.collect()} == {f"file:{path}" for path in strays}
 
 
 def test_a_published_configuration_feeds_later_jobs(spark, tmp_path, out):

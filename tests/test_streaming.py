@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from daybook import Store, Worklog
 from daybook.operators.attendance import ATTENDANCE_COLUMNS
 from daybook.streaming import jobs, live_table
-from tests import by_hand
+from tests import by_hand, samples
 from tests.comparing import assert_matches_definition, assert_same_rows
 
 
@@ -69,10 +69,46 @@ def test_each_arriving_file_is_loaded_once(spark, medium_tables, tmp_path, out,
 @pytest.mark.parametrize("keys", [["id"], ["id", "work_date"]])
 def test_compaction_keeps_the_current_rows(spark, out, monkeypatch, keys):
     monkeypatch.setattr(live_table, "WRITES_BEFORE_COMPACTION", 2)
-    table, store = live_table.LiveTable("counts", keys, alive="n > 0"), Store(spark, out)
+    table, store = live_table.LiveTable("counts", keys, ["id"], alive="n > 0"), Store(spark, out)
+    store.marks["buckets"] = 1
     for first_id, count in [(0, 1), (1, 2), (2, 0)]:
         rows = spark.range(first_id, 3).selectExpr("id", "DATE'2025-11-03' work_date", f"{count} n")
         table.upsert(store, rows)
         store.publish()
-    assert list(store.writes_per_month("counts").values()) == [1]
+    assert list(map(len, store.writes("counts").values())) == [1]
     assert dict(table.read(store).select("id", "n").collect()) == {0: 1, 1: 2}
+
+
+def test_a_one_row_batch_reads_only_its_own_state(spark, tmp_path, out, monkeypatch):
+    entries = [
+        samples.entry(10 * worker + month, f"03/0{month}/2026", "8:00", "9:00", "A", worker=worker)
+        for worker in range(20)
+        for month in (1, 2)
+    ]
+    log, landing = Worklog.load(spark, samples.write_tables(tmp_path, {})), tmp_path / "in"
+    landing.mkdir()
+    read, parts_read = Store.read, []
+
+    def recording(store, name, *parts):
+        rows = read(store, name, *parts)
+        parts_read.append((name, len({Path(it).parent.name for it in rows.inputFiles()})))
+        return rows
+
+    monkeypatch.setattr(Store, "read", recording)
+    for name, batch in {"all": entries, "late": [(999, *entries[0][1:])]}.items():
+        parts_read.clear()
+        pq.write_table(samples.arrow_table(batch, "time_entries"), landing / f"{name}.parquet")
+        arrivals = jobs.read_arrivals(spark, str(landing), "time_entries")
+        jobs.travel_summary(arrivals, log, out).awaitTermination()
+    assert len(Store(spark, out).writes("stops")) == 4
+    assert parts_read == [("stops", 1)]
+
+
+def test_a_growing_table_keeps_few_folders(spark, out, monkeypatch):
+    monkeypatch.setattr(live_table, "WRITES_BEFORE_COMPACTION", 2)
+    store, folders = Store(spark, out), []
+    for batch in range(5):
+        live_table.append_batch(store, "rows", spark.range(batch, batch + 1))
+        folders += map(len, store.writes("rows").values())
+    assert folders == [1, 1, 2, 1, 2]
+    assert sorted(row.id for row in store["rows"].collect()) == [0, 1, 2, 3, 4]

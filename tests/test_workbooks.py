@@ -10,15 +10,15 @@ import pytest
 from daybook import Store
 from daybook.operators import reports
 from daybook.plans import reporting
-from daybook.sources.formats import read_file
+from daybook.sinks import xlsx
 from tests import samples
 from tests.comparing import assert_matches_definition
 
-NOVEMBER = "workbooks/1/1/Report_2025-11.xlsx"
+NOVEMBER = "workbooks/v1/1/1/Report_2025-11.xlsx"
 
 
 def opened(path) -> dict[str, list[list]]:
-    sheets = read_file(Path(path).read_bytes(), "xlsx")
+    sheets = samples.sheets_of(Path(path).read_bytes(), "xlsx")
     return {name: [cells for _, cells in rows] for name, rows in sheets}
 
 
@@ -50,20 +50,21 @@ def test_sheet_names_differ_in_more_than_case(spark):
     assert len({row.sheet_name.casefold() for row in sheets}) == len(projects)
 
 
-def test_a_failed_workbook_spares_the_others_and_a_rerun_writes_it(spark, worked_example, out):
-    obstacle = Path(out, NOVEMBER)
-    obstacle.mkdir(parents=True)
-    written = reporting.export_workbooks(spark, worked_example, out)
+def test_a_failed_workbook_spares_the_others_and_a_rerun_writes_it(
+    spark, worked_example, out, blocked
+):
+    with blocked("1/1/Report_2025-11.xlsx"):
+        written = reporting.export_workbooks(spark, worked_example, out)
     assert {row.work_month for row in written.collect()} == {"2025-12"}
     (failure,) = Store(spark, out)["failed_workbooks"].collect()
     assert failure.work_month == "2025-11"
 
-    obstacle.rmdir()
+    november = Path(out, NOVEMBER.replace("v1", "v2"))
     reporting.export_workbooks(spark, worked_example, out)
     assert Store(spark, out)["failed_workbooks"].isEmpty()
-    assert len(list(obstacle.parent.iterdir())) == 2
+    assert len(list(november.parent.iterdir())) == 2
 
-    book = opened(obstacle)
+    book = opened(november)
     client, detailed, employee, travel, alpha, _ = book.values()
     assert list(book)[3:] == ["סיכום נסיעות", "Alpha", "Beta"]
     assert client[0] == ["תאריך", "Alpha", "Beta"]
@@ -74,7 +75,7 @@ def test_a_failed_workbook_spares_the_others_and_a_rerun_writes_it(spark, worked
     assert employee[-1] == ["Total", None, None, "1.0", "-1.0", "183.0"]
     assert travel[3][1:] == ["Home -> Alpha -> Home", "50.0"]
     assert alpha[-1] == ["Total", None, None, None, "-14.5"]
-    for tree in sheet_trees(obstacle):
+    for tree in sheet_trees(november):
         assert tree.find(".//{*}sheetView").get("rightToLeft") == "1"
         assert tree.find(".//{*}f") is None
 
@@ -115,3 +116,28 @@ def test_live_workbook_with_many_projects_and_long_notes(spark, tmp_path, out):
     assert ledger[2][3] + "".join(ledger[2][5:]) == notes
     assert all(len(cell.encode("utf-16-le")) <= 2 * 32767 for cell in ledger[2])
     assert ledger[3][3] == "bell_x0007_"
+
+
+@pytest.mark.parametrize(
+    ("most_rows", "most_columns", "expected", "written"),
+    [
+        (5, 3, ["abc def ghi jkl mno"], [(4, 4)]),
+        (4, 3, ["abc def ghi jkl", "abc mno"], [(3, 3), (1, 1)]),
+        (5, 2, ["ab de gh jk mn", "ac df gi jl mo"], [(4, 4), (4, 0)]),
+    ],
+)
+def test_an_oversized_sheet_goes_on_in_another(
+    monkeypatch, most_rows, most_columns, expected, written
+):
+    def line(row_no: int, letters: str) -> xlsx.Line:
+        cells = (f'<c r="{at}{row_no}" t="str"><v>{it}</v></c>' for at, it in zip("ABC", letters))
+        return xlsx.Line(f'<row r="{row_no}">{"".join(cells)}</row>', 1)
+
+    monkeypatch.setattr(xlsx, "MAX_ROWS", most_rows)
+    monkeypatch.setattr(xlsx, "MAX_COLUMNS", most_columns)
+    book, lines = xlsx.Workbook(), map(line, range(1, 6), "abc def ghi jkl mno".split())
+    assert book.add_table("Site", lines) == written
+    assert samples.sheets_of(book.finish(), "xlsx") == [
+        (name, list(enumerate(map(list, rows.split()), 1)))
+        for name, rows in zip(["Site", "Site (2)"], expected)
+    ]
