@@ -39,6 +39,9 @@ _TOLERATED_STRAIN = 0.25
 _HOP_PENALTY = 4
 _LEAST_METRES = 100.0
 
+# The share of a path through other places that the straight line typically has.
+_STRAIGHT_SHARE = 0.8
+
 
 def estimate_distances(network: DataFrame, landmarks: int = LANDMARKS) -> DataFrame:
     """An estimate for every pair of a team's places that has no road.
@@ -157,6 +160,7 @@ def _lay_out(paths: pa.Table) -> pa.Table:
     paths = paths.sort_by([("landmark", "ascending"), ("place", "ascending")])
     count = isqrt(paths.num_rows)
     lengths, weights = (paths[it].to_numpy().reshape(count, count) for it in ("length", "weight"))
+    lengths = np.where(weights < 1, lengths * _STRAIGHT_SHARE, lengths)
     centring = np.eye(count) - 1 / count
     spreads, axes = np.linalg.eigh(-0.5 * centring @ lengths**2 @ centring)
     points = (axes[:, -2:] * np.sqrt(np.abs(spreads[-2:]))) @ np.array([1j, 1])

@@ -21,7 +21,7 @@ from daybook.functions.text import (
 )
 from daybook.keys import PROJECT, WORKER
 from daybook.operators.config import with_settings
-from daybook.operators.skew import summarize_for_join
+from daybook.operators.tuning import spread
 from daybook.vocabulary import DEFAULT_RULES, Rules
 
 SPELLING = [*WORKER, "raw_name"]
@@ -45,10 +45,9 @@ def resolve_names(
     harmless, and ``place`` is one rewrite further. ``name_filter`` names the filter that
     removes the spelling, ``keyword`` or ``summary``, and is null if it passes.
     """
-    spellings = summarize_for_join(
-        entries.withColumn("raw_name", or_empty("project")), SPELLING, F.count("*").alias("entries")
-    )
-    cleaned = spellings.withColumn("name", clean_name("raw_name"))
+    typed = entries.withColumn("raw_name", or_empty("project"))
+    spellings = typed.groupBy(SPELLING).agg(F.count("*").alias("entries"))
+    cleaned = spread(spellings, *WORKER).withColumn("name", clean_name("raw_name"))
     names = with_settings(cleaned, settings, rules)
     names = names.selectExpr("*", "name AS clean_name", "name AS first_hop", "name AS project")
 

@@ -18,6 +18,10 @@ SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # A stream's state is many small folders, which are quicker to list than to start a job for.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    # Parsing costs far more than opening a file, so even a few megabytes are worth splitting.
+    "spark.sql.files.openCostInBytes": "1m",
     # Spark renders the plan for its listeners every time that adaptive execution changes it.
     "spark.sql.ui.explainMode": "simple",
 }

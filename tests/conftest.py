@@ -17,7 +17,7 @@ def spark():
         "spark.driver.memory": "6g",
         # The tests run much code on few rows, for which the quick compiler is the faster one.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "2",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving, on which no result may depend.
