@@ -21,6 +21,7 @@ from daybook.llm.components import connected_components, merge_roots
 from daybook.llm.frames import packed, with_group_summary
 from daybook.llm.hamming import pigeonhole_masks
 from daybook.llm.texts import map_texts
+from daybook.operators.tuning import spread
 from daybook.tasks import ship_with_tasks
 from daybook.workspace import scratch, stage
 
@@ -99,7 +100,8 @@ def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataF
         survivors = keep(groups.agg(F.min("member").alias("member")).select("member"))
     other_values = F.to_json(F.col("row").dropFields("text"))
     repeat_no = F.row_number().over(Window.partitionBy("member").orderBy(other_values))
-    kept = packed(docs, member=member).join(survivors, "member", "semi")
+    # Written this way round, the join's shuffle of the texts also serves the window.
+    kept = survivors.join(packed(docs, member=member), "member")
     return kept.withColumn("repeat_no", repeat_no).filter("repeat_no = 1").select("row.*")
 
 
@@ -122,7 +124,7 @@ def close_links(fingerprints: DataFrame, simhash: SimHash) -> DataFrame:
     distance = simhash.max_distance
     masks = pigeonhole_masks(distance, simhash.shared_blocks)
     keyed = (
-        stage(fingerprints.select("fingerprint").distinct())
+        spread(stage(fingerprints.select("fingerprint").distinct()), "fingerprint")
         .withColumn("mask", F.explode(F.lit(np.array(masks, np.int64))))
         .selectExpr("fingerprint", "fingerprint & mask AS key")
     )

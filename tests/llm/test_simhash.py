@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from daybook.llm.components import connected_components
 from daybook.llm.hamming import pigeonhole_masks
 from daybook.llm.simhash import SimHash, close_links, drop_near_duplicates, near_duplicate_groups
-from tests.llm.corpus import documents, keeps_extra_columns, prose, table
+from tests.llm.corpus import documents, keeps_extra_columns, plan_of, prose, table
 
 
 def fingerprint(text: str | None) -> int:
@@ -68,11 +68,14 @@ def test_crowded_buckets_and_long_chains_lose_no_link(spark, simhash):
     assert dict(connected_components(links).collect()) == expected
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     text = prose(1, 500)
     rows = [(7, text), (3, text), (3, text), (None, text), (9, text + " x")]
     rows += [(4, None), (5, ""), (None, prose(2, 50)), (8, prose(3, 50)), (8, prose(4, 50))]
-    kept = drop_near_duplicates(documents(spark, rows)).collect()
+    result = drop_near_duplicates(documents(spark, rows))
+    assert plan_of(result).count("Exchange") == 2
+    kept = result.collect()
     assert Counter(row[:2] for row in kept) == Counter([rows[1], rows[5], *rows[7:]])
     assert keeps_extra_columns(kept)
 
