@@ -14,25 +14,29 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.frames import packed, uniform
-from daybook.llm.texts import whole_text
+from daybook.llm.texts import map_texts, utf8_bytes
 from daybook.operators.skew import rank_in_bands
+from daybook.tasks import ship_with_tasks
 from daybook.workspace import scratch, stage
 
+ship_with_tasks(__name__)
+
 Weights = Mapping[str | None, float] | Sequence[float]
 
 _STRATUM = ["origin", "size_class"]
 _CLASSES_PER_DOUBLING = 4
-_RANK_BANDS = 4096
 _ALMOST = 1e-12
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """What the mix should hold. Sizes are in words, and a null text has none.
+    """What the mix should hold. Sizes are in words between ASCII white space; null has none.
 
     ``weights`` are given by source, with 0 for those not named, or as a sequence that repeats
     over the sources in code point order, null last. The sources divide ``share`` times the size of
@@ -81,14 +85,14 @@ def mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
 def _sized(docs: DataFrame, mixture: Mixture) -> DataFrame:
     source = F.col("source").cast("string")
-    size = F.regexp_count(whole_text("text"), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+    size = map_texts("text", _count_words, "long")
     given = F.col(mixture.preference).try_cast("double") if mixture.preference else F.lit(None)
     # Unlike a null, a struct that holds one is equal to itself in joins.
     origin = F.struct(source.isNull().alias("is_null"), source.alias("source"))
-    rows = packed(docs, doc_id=F.col("doc_id"), origin=origin, given=given, size=F.array(size))
+    rows = packed(docs, doc_id=F.col("doc_id"), origin=origin, given=given, size=size)
     preference = F.nanvl("given", F.lit(0.0)) if mixture.preference else F.col("size")
     # Passing the size through a generator keeps later filters from counting the words again.
-    return rows.withColumn("size", F.explode("size")).select(
+    return rows.withColumn("size", F.explode(F.array("size"))).select(
         "row",
         "doc_id",
         "origin",
@@ -99,6 +103,14 @@ def _sized(docs: DataFrame, mixture: Mixture) -> DataFrame:
     )
 
 
+def _count_words(texts: pa.Array) -> np.ndarray:
+    data, offsets = utf8_bytes(texts)
+    is_space = (data == 0x20) | (data >= 0x09) & (data <= 0x0D)
+    follows_gap = np.append(True, is_space)
+    follows_gap[offsets] = True
+    return np.diff(np.searchsorted(np.flatnonzero(follows_gap[:-1] & ~is_space), offsets))
+
+
 def _strata(sized: DataFrame, mixture: Mixture) -> DataFrame:
     """Per source and class of lengths: the certain copies, the sample's size and its last rank."""
     with scratch() as keep:
@@ -184,11 +196,14 @@ def _pareto_rank() -> Column:
 
 
 def _last_ranks(sized: DataFrame, strata: DataFrame) -> DataFrame:
-    """Each sample's highest rank. Counts per band of ranks leave only one band to be sorted."""
+    """Each sample's highest rank. Counts per band of ranks leave only one band to be sorted.
+
+    The number of bands and the rows in one both grow as the root of the sample's size.
+    """
     ranked = (
         sized.join(strata.filter("picks > 0"), _STRATUM)
         .select(*_STRATUM, "picks", _pareto_rank().alias("rank"))
-        .withColumn("band", F.floor(_RANK_BANDS * (1 - 1 / (1 + F.col("rank")))))
+        .withColumn("band", F.expr("floor(sqrt(picks) * (1 - 1 / (1 + rank)))"))
     )
     below = F.sum("count").over(Window.partitionBy(_STRATUM).orderBy("band")) - F.col("count")
     deciding = (

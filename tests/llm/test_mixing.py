@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from daybook.llm.frames import uniform
 from daybook.llm.mixing import Mixture, mix, plan_mix
-from tests.llm.corpus import keeps_extra_columns, table, with_clashes
+from tests.llm.corpus import keeps_extra_columns, plan_of, table, with_clashes
 
 DOCUMENTS = "doc_id long, text string, source string"
 CYCLE = Mixture((5, 2, 1), share=1.5, max_copies=2)
@@ -17,7 +17,7 @@ def corpus(spark):
     rng, sources = random.Random(2), ["B", "a", "é", None]
     sizes = [int(rng.lognormvariate(4, 1)) + 1 for _ in range(1200)]
     rows = [(number, "w\t" * size, sources[number % 4]) for number, size in enumerate(sizes)]
-    rows += [(-1, None, "a"), (-2, " ", "empty"), (None, "a b", "a"), rows[1], rows[2]]
+    rows += [(-1, None, "a"), (-2, " ", "empty"), (None, "a\x0bb\xa0c\x1cd", "a"), rows[1], rows[2]]
     return with_clashes(table(spark, rows, DOCUMENTS))
 
 
@@ -38,6 +38,8 @@ def test_excess_is_shared_again_until_no_source_is_over(spark):
 
 def test_sources_come_near_their_targets_in_whole_copies(plan):
     assert len(plan) == 1205
+    sizes = {row.doc_id: row.size for row in plan}
+    assert (sizes[-1], sizes[-2], sizes[None]) == (0, 0, 2)
     for source in {row.source for row in plan}:
         own = [row for row in plan if row.source == source]
         assert own[0].source_size == sum(row.size for row in own)
@@ -49,7 +51,9 @@ def test_sources_come_near_their_targets_in_whole_copies(plan):
 
 
 def test_mix_carries_out_the_plan_however_rows_are_partitioned(corpus, plan):
-    rows = mix(corpus.withColumn("copy", F.lit("old")).repartition(5), CYCLE).collect()
+    mixed = mix(corpus.withColumn("copy", F.lit("old")).repartition(5), CYCLE)
+    assert plan_of(mixed).count("over_texts") == 1
+    rows = mixed.collect()
     expected = Counter((row.doc_id, copy + 1) for row in plan for copy in range(row.copies))
     assert Counter((row.doc_id, row["copy"]) for row in rows) == expected
     assert keeps_extra_columns(rows)
