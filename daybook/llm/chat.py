@@ -12,6 +12,7 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from daybook.llm.texts import whole_text
+from daybook.llm.texts import utf8_bytes, whole_text
 from daybook.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -63,10 +64,18 @@ class ChatTemplate:
 
     def escape(self, text: str) -> str:
         r"""Turn ``</s>`` into ``<\/s>``, and that into ``<\\/s>``. Other backslashes stay."""
-        return self._openers(r"(?=\\*{})").sub(r"\g<0>\\", text)
+        return self._to_escape.sub(r"\g<0>\\", text)
 
     def unescape(self, text: str) -> str:
-        return self._openers(r"\\(?=\\*{})").sub(lambda match: match[0][0], text)
+        return self._escaped.sub(lambda match: match[0][0], text) if "\\" in text else text
+
+    @cached_property
+    def _to_escape(self) -> re.Pattern:
+        return self._openers(r"(?=\\*{})")
+
+    @cached_property
+    def _escaped(self) -> re.Pattern:
+        return self._openers(r"\\(?=\\*{})")
 
     def _openers(self, then: str) -> re.Pattern:
         forms = (re.escape(it[0]) + then.format(re.escape(it[1:])) for it in self.controls)
@@ -127,17 +136,18 @@ class _Codec:
         self._reserved = [max(ranks.values()) + 1 + number for number in range(4)]
         self._template = template
         self._encoding = tiktoken.Encoding(
-            "chat",
-            pat_str=_SPLIT,
-            mergeable_ranks=ranks,
-            special_tokens=dict(zip(template.controls, self._reserved)),
+            "chat", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}
         )
+        self._encode_role = lru_cache(64)(self._encode)
+        spelled = {rank: token for token, rank in ranks.items()}
+        spelled.update(zip(self._reserved, map(str.encode, template.controls)))
+        self._tokens = pa.array([spelled.get(it, b"") for it in range(self._reserved[-1] + 1)])
 
     def assemble(self, turns: list[dict]) -> tuple[str, np.ndarray, np.ndarray]:
         turn_start, role_start, role_end, turn_end = self._reserved
         segments, trained = [], []
         for turn in turns:
-            segments += [[turn_start, role_start], self._encode(turn["role"]), [role_end]]
+            segments += [[turn_start, role_start], self._encode_role(turn["role"]), [role_end]]
             if turn["role"] in self._template.trained_roles:
                 trained.append(len(segments))
             segments += [self._encode(turn["text"]), [turn_end]]
@@ -146,15 +156,18 @@ class _Codec:
         steps = np.zeros(len(ids) + 1, np.int8)
         steps[offsets[first]] += 1
         steps[offsets[first + 1 + self._template.train_turn_end]] -= 1
-        return self._decode(ids), ids, np.cumsum(steps[:-1], dtype=np.int8) > 0
+        text = utf8_bytes(self._tokens.take(ids))[0].tobytes().decode()
+        return text, ids, np.cumsum(steps[:-1], dtype=np.int8) > 0
 
     def read(self, ids: np.ndarray, mask: np.ndarray) -> list[tuple]:
-        turns = []
+        data, offsets = utf8_bytes(self._tokens.take(ids))
+        is_trained, turns = np.repeat(mask, np.diff(offsets)), []
         marks = np.flatnonzero(ids >= self._reserved[0]).reshape(-1, 4)
-        for _, role_start, role_end, turn_end in marks:
-            body = slice(role_end + 1, turn_end)
-            parts = ids[role_start + 1 : role_end], ids[body], ids[body][mask[body]]
-            role, text, trained = map(self._decode, parts)
+        for _, role_start, role_end, turn_end in marks.tolist():
+            name = slice(offsets[role_start + 1], offsets[role_end])
+            body = slice(offsets[role_end + 1], offsets[turn_end])
+            parts = data[name], data[body], data[body][is_trained[body]]
+            role, text, trained = (part.tobytes().decode() for part in parts)
             chars = sum(map(len, (role, text, *self._template.controls)))
             turns.append((*map(self._template.unescape, (role, text, trained)), chars))
         return turns
@@ -170,10 +183,6 @@ class _Codec:
             begin = end
         return np.concatenate(parts)
 
-    def _decode(self, ids: np.ndarray) -> str:
-        parts = (ids[at : at + _ENCODED_AT_ONCE] for at in range(0, len(ids), _ENCODED_AT_ONCE))
-        return b"".join(self._encoding.decode_bytes(part.tolist()) for part in parts).decode()
-
 
 def _map_pieces(
     pieces: DataFrame,
