@@ -30,6 +30,7 @@ _BREAKS = frozenset(["br", "hr"])
 # Elements whose content is not shown as text. The first kind runs on if it is never closed.
 _RAW = frozenset(["script", "style", "textarea"])
 _UNSEEN = _RAW | set("title noscript template svg iframe object video audio select button".split())
+_SELF_NESTING = frozenset(["template", "svg", "object"])
 
 # The open elements that a start tag closes, besides a paragraph.
 _CLOSES = {
@@ -44,9 +45,10 @@ _CLOSES = {
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?"""
-    r"|!--.*?(?:-->|\Z)|[!?][^>]*+>?)",
+    r"|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+>?)",
     re.DOTALL,
 )
+_AFTER_NAME = r"(?![^\s/>])[^>]*+>?"
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -118,7 +120,7 @@ class Outline:
 
 def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
     """Each stretch of visible text with the tag after it: (text, is end tag, name, attributes)."""
-    at, never_closed = 0, set()
+    at, never_closed, balanced = 0, set(), set(_SELF_NESTING)
     while markup := _MARKUP.search(html, at):
         slash, tag, attributes = markup.groups("")
         tag = tag.lower()
@@ -127,7 +129,11 @@ def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
         if tag in _UNSEEN and not slash and tag not in never_closed:
             if attributes.endswith("/") and tag not in _RAW:
                 continue
-            if end := re.compile(rf"</{tag}\b[^>]*+>?", re.IGNORECASE).search(html, at):
+            if tag in balanced and (end := _matching_end(html, tag, at)):
+                at = end.end()
+                continue
+            balanced.discard(tag)
+            if end := re.compile(f"</{tag}{_AFTER_NAME}", re.IGNORECASE).search(html, at):
                 at = end.end()
             elif tag in _RAW:
                 return
@@ -136,6 +142,19 @@ def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
     yield html[at:], False, "", ""
 
 
+def _matching_end(html: str, tag: str, at: int) -> re.Match | None:
+    """The end tag of the element that is open at ``at``, past any of its kind inside it."""
+    depth = 1
+    for found in re.compile(f"<(/?){tag}{_AFTER_NAME}", re.IGNORECASE).finditer(html, at):
+        if found[1]:
+            depth -= 1
+        elif not found[0].endswith("/>"):
+            depth += 1
+        if not depth:
+            return found
+    return None
+
+
 def _decoded(text: str) -> str:
     """``unescape``, which by itself fails on a decimal reference of thousands of digits."""
     if "&#" in text:
