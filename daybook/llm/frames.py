@@ -24,20 +24,36 @@ def uniform(*columns: Column | str) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*columns), 12) + 0.5) / float(1 << 52)
 
 
-def with_group_summary(
-    rows: DataFrame, key: str, spread_by: str, *measures: Column, having: Column | None = None
-) -> DataFrame:
-    """Add aggregates over each row's group, or nulls if the group fails ``having``.
+def salt_groups(groups: DataFrame, size: str, total: int) -> DataFrame:
+    """Prepare a row per group for ``join_salted``, given each group's ``size`` of ``total`` rows.
+
+    A group gets a salt for every ``total / SALTS`` of its rows, and its row is repeated for each.
+    So fewer than ``SALTS`` groups have several, and the table grows by fewer than ``SALTS`` rows.
+    """
+    salts = F.ceil(F.col(size) / max(total / SALTS, 1))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
+    return groups.withColumn("salts", salts).withColumn("salt", every_salt).drop(size)
+
 
-    Rows are salted by ``spread_by`` and a summary is repeated for the salts that its group has,
-    so a hot group is joined in up to ``SALTS`` tasks and a small one costs nothing extra.
+def join_salted(rows: DataFrame, groups: DataFrame, keys: list[str], spread_by: str) -> DataFrame:
+    """Add the columns of each row's group, or nulls, from the stored result of ``salt_groups``.
+
+    The rows of a hot group are dealt to its salts by ``spread_by``, so the join is even whether
+    or not adaptive execution steps in. Only the hot groups' keys are sure to be broadcast.
     """
-    salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
-    summaries = salted.groupBy(key).agg(*measures, F.collect_set("salt").alias("salt"))
-    if having is not None:
-        summaries = summaries.filter(having)
-    per_salt = stage(summaries.withColumn("salt", F.explode("salt")))
-    return salted.join(per_salt, [key, "salt"], "left").drop("salt")
+    hot = F.broadcast(groups.filter("salt = 1").select(*keys, "salts"))
+    salt = F.zeroifnull(F.pmod(F.xxhash64(spread_by), "salts"))
+    salted = rows.join(hot, keys, "left").withColumn("salt", salt)
+    return salted.join(groups.drop("salts"), [*keys, "salt"], "left").drop("salt", "salts")
+
+
+def with_group_summary(
+    rows: DataFrame, key: str, spread_by: str, *measures: Column, having: Column
+) -> DataFrame:
+    """Add aggregates over each row's group, however hot, or nulls if it fails ``having``."""
+    summaries = rows.groupBy(key).agg(*measures, F.count("*").alias("group_rows")).filter(having)
+    salted = stage(salt_groups(summaries, "group_rows", rows.count()))
+    return join_salted(rows, salted, [key], spread_by)
 
 
 def settled_labels(labels: DataFrame, column: str, docs: DataFrame) -> DataFrame:

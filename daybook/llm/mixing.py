@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.llm.frames import packed, uniform
+from daybook.llm.frames import join_salted, packed, salt_groups, uniform
 from daybook.llm.texts import map_texts, utf8_bytes
 from daybook.operators.skew import rank_in_bands
 from daybook.tasks import ship_with_tasks
@@ -73,7 +73,7 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
 def mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """The rows as often as ``plan_mix`` says, numbered from 1 in the added or replaced ``copy``.
 
-    The texts meet only a table with a row per source and class of lengths.
+    The texts meet only a table of the sources' classes of lengths, in which hot ones are salted.
     """
     sized = _sized(docs, mixture)
     with scratch() as keep:
@@ -124,7 +124,8 @@ def _strata(sized: DataFrame, mixture: Mixture) -> DataFrame:
         )
         sources = classes.groupBy("origin").agg(F.sum("words").alias("source_size"))
         targets = _with_targets(stage(_with_weights(sources, mixture.weights)), mixture)
-        strata = stage(_with_sample_sizes(classes, targets))
+        samples = _with_sample_sizes(classes, targets)
+        strata = stage(salt_groups(samples, "documents", sized.count()))
         return keep(strata.join(_last_ranks(sized, strata), _STRATUM, "left"))
 
 
@@ -169,10 +170,10 @@ def _with_sample_sizes(classes: DataFrame, targets: DataFrame) -> DataFrame:
         wanted = F.round(F.try_divide(owed, it.words_per_pick)).cast("long")
         picks = F.least(F.greatest(wanted, F.lit(0)), it.documents)
         given = F.when(picks == it.documents, it.words).otherwise(picks * it.words_per_pick)
-        stratum = F.struct(it.size_class, it.preferences, picks)
+        stratum = F.struct(it.size_class, it.documents, it.preferences, picks)
         return F.struct(owed - given, F.concat(state.strata, F.array(stratum).cast(strata_type)))
 
-    strata_type = "array<struct<size_class long, preferences double, picks long>>"
+    strata_type = "array<struct<size_class long, documents long, preferences double, picks long>>"
     state_type = f"struct<owed double, strata {strata_type}>"
     described = F.struct("size_class", "documents", "words", "preferences", "words_per_pick")
     per_source = classes.groupBy("origin").agg(
@@ -201,7 +202,8 @@ def _last_ranks(sized: DataFrame, strata: DataFrame) -> DataFrame:
     The number of bands and the rows in one both grow as the root of the sample's size.
     """
     ranked = (
-        sized.join(strata.filter("picks > 0"), _STRATUM)
+        join_salted(sized, strata, _STRATUM, "lot")
+        .filter("picks > 0")
         .select(*_STRATUM, "picks", _pareto_rank().alias("rank"))
         .withColumn("band", F.expr("floor(sqrt(picks) * (1 - 1 / (1 + rank)))"))
     )
@@ -224,4 +226,4 @@ def _last_ranks(sized: DataFrame, strata: DataFrame) -> DataFrame:
 def _with_copies(sized: DataFrame, strata: DataFrame) -> DataFrame:
     sampled = F.when(_pareto_rank() <= F.col("last_rank"), 1).otherwise(0)
     copies = F.when(F.col("size") > 0, F.col("whole") + sampled).otherwise(0)
-    return sized.join(strata, _STRATUM).withColumn("copies", copies.cast("int"))
+    return join_salted(sized, strata, _STRATUM, "lot").withColumn("copies", copies.cast("int"))

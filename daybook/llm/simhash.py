@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.components import connected_components, merge_roots
-from daybook.llm.frames import packed, with_group_summary
+from daybook.llm.frames import join_salted, packed, salt_groups, with_group_summary
 from daybook.llm.hamming import pigeonhole_masks
 from daybook.llm.texts import map_texts
 from daybook.operators.tuning import spread
@@ -83,10 +83,22 @@ def near_duplicate_groups(docs: DataFrame, simhash: SimHash = SimHash()) -> Data
     doc_id takes part, and ``component_id`` is null only if the whole group has no id.
     """
     with scratch() as keep:
-        rooted = keep(_with_roots(docs, F.col("doc_id"), simhash))
-    named = with_group_summary(rooted, "root", "member", F.min("member").alias("component_id"))
-    in_hex = F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint")
-    return named.select(F.col("member").alias("doc_id"), in_hex, "component_id")
+        prints = keep(_fingerprinted(docs, F.col("doc_id"), simhash))
+        named = with_group_summary(
+            stage(_distinct_with_roots(prints, simhash)),
+            "root",
+            "fingerprint",
+            F.min("member").alias("least"),
+            F.sum("copies").alias("documents"),
+            having=F.col("documents") > 1,
+        )
+        shared = named.filter("least IS NOT NULL").select("fingerprint", "least", "copies")
+        groups = keep(salt_groups(shared, "copies", prints.count()))
+    return join_salted(prints, groups, ["fingerprint"], "member").select(
+        F.col("member").alias("doc_id"),
+        F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
+        F.coalesce("least", "member").alias("component_id"),
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
@@ -96,7 +108,8 @@ def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataF
     """
     member = F.struct(F.isnull("doc_id"), F.col("doc_id"), F.xxhash64("text"))
     with scratch() as keep:
-        groups = _with_roots(docs, member, simhash).groupBy("root")
+        prints = stage(_fingerprinted(docs, member, simhash))
+        groups = _distinct_with_roots(prints, simhash).groupBy("root")
         survivors = keep(groups.agg(F.min("member").alias("member")).select("member"))
     other_values = F.to_json(F.col("row").dropFields("text"))
     repeat_no = F.row_number().over(Window.partitionBy("member").orderBy(other_values))
@@ -105,12 +118,19 @@ def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataF
     return kept.withColumn("repeat_no", repeat_no).filter("repeat_no = 1").select("row.*")
 
 
-def _with_roots(docs: DataFrame, member: Column, simhash: SimHash) -> DataFrame:
-    """Each row's ``member`` value, its fingerprint, and as ``root`` the least one of its group."""
-    fingerprint = simhash.fingerprint("text").alias("fingerprint")
-    prints = stage(docs.select(member.alias("member"), fingerprint))
-    roots = connected_components(close_links(prints, simhash))
-    joined = prints.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+def _fingerprinted(docs: DataFrame, member: Column, simhash: SimHash) -> DataFrame:
+    return docs.select(member.alias("member"), simhash.fingerprint("text").alias("fingerprint"))
+
+
+def _distinct_with_roots(prints: DataFrame, simhash: SimHash) -> DataFrame:
+    """Per fingerprint: its least ``member``, its ``copies``, and its group's least as ``root``.
+
+    Copies are merged before any shuffle, so even a text that is everywhere makes no hot key.
+    """
+    measures = F.min("member").alias("member"), F.count("*").alias("copies")
+    distinct = stage(prints.groupBy("fingerprint").agg(*measures))
+    roots = connected_components(close_links(distinct, simhash))
+    joined = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     return joined.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
@@ -124,7 +144,8 @@ def close_links(fingerprints: DataFrame, simhash: SimHash) -> DataFrame:
     distance = simhash.max_distance
     masks = pigeonhole_masks(distance, simhash.shared_blocks)
     keyed = (
-        spread(stage(fingerprints.select("fingerprint").distinct()), "fingerprint")
+        spread(fingerprints.select("fingerprint"), "fingerprint")
+        .distinct()
         .withColumn("mask", F.explode(F.lit(np.array(masks, np.int64))))
         .selectExpr("fingerprint", "fingerprint & mask AS key")
     )

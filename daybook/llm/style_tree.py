@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.llm.frames import join_salted, salt_groups
 from daybook.llm.outline import FLOW, TABLE_PARTS, TEXT, Outline
 from daybook.llm.texts import map_texts
 from daybook.operators.skew import summarize_for_join
@@ -44,6 +45,7 @@ _STORY_WORDS = frozenset(["article", "post", "entry", "story"])
 _DESCRIPTIVE = re.compile(r"(^|[-_])(has|with|without|no|tag|category)[-_]")
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:\s]*)"
+_NODE, _SHAPE = ["site", "node"], ["site", "shape"]
 _SKELETON = """struct<
     shape long,
     nodes array<struct<node long, parent int, label string, style long>>,
@@ -69,35 +71,37 @@ def extract_main_text(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFra
     Null html gives an empty text. Pages without a host are each judged alone. Repeated rows are
     all returned, but copies of a page count once in the tree, so they do not make their article
     look like a template. What to remove is worked out once per host and shape of page, and that
-    small table is all that the texts are joined with.
+    small table is all that the texts are joined with. A hot host's nodes and shapes are salted.
     """
     host = F.regexp_extract(F.lower(F.coalesce(F.col("url").cast("string"), F.lit(""))), _HOST, 1)
     site = F.when(host == "", F.xxhash64("html")).otherwise(F.xxhash64(host)).alias("site")
     with scratch() as keep:
         outlined = pages.select(site, map_texts("html", _skeletons, _SKELETON).alias("it"))
-        skeletons = stage(outlined.select("site", "it.*").distinct())
-        decisions = keep(_decisions(skeletons, stage(_style_tree(skeletons)), pruning))
+        outlined = outlined.select("site", "it.*")
+        skeletons = stage(outlined.groupBy(outlined.columns).agg(F.count("*").alias("copies")))
+        totals = skeletons.agg(F.sum("copies"), F.sum(F.size("nodes"))).first()
+        all_pages, all_nodes = (total or 0 for total in totals)
+        tree = stage(salt_groups(_style_tree(skeletons), "pages", all_nodes))
+        uses = skeletons.groupBy(_SHAPE).agg(F.sum("copies").alias("pages"))
+        decided = _decisions(skeletons, tree, pruning).join(uses, _SHAPE)
+        decisions = keep(salt_groups(decided, "pages", all_pages))
     schema = "struct<shape long, blocks array<struct<number int, text string>>>"
     parsed = pages.select("page_id", "url", site, map_texts("html", _blocks, schema).alias("it"))
     kept = F.filter("blocks", lambda block: F.get("stays", block.number))
-    return (
-        parsed.select("page_id", "url", "site", "it.*")
-        .join(decisions, ["site", "shape"], "left")
-        .select("page_id", "url", F.array_join(kept.text, "\n").alias("text"))
-    )
+    judged = join_salted(parsed.select("*", "it.*").drop("it"), decisions, _SHAPE, "page_id")
+    return judged.select("page_id", "url", F.array_join(kept.text, "\n").alias("text"))
 
 
 def _style_tree(skeletons: DataFrame) -> DataFrame:
-    """Per site and node: its number of ``styles``, its ``importance`` and its mean ``chars``."""
-    node = ["site", "node"]
+    """Per site and node: its ``pages`` and ``styles``, its ``importance`` and mean ``chars``."""
     uses = skeletons.select("site", F.inline("nodes")).filter(F.col("label") != TEXT)
     pages, spread = F.sum("count"), F.sum(F.col("count") * F.ln("count"))
     style_entropy = F.when(pages > 1, 1 - spread / pages / F.ln(pages)).otherwise(1.0)
     elements = (
-        uses.groupBy(*node, "style")
+        uses.groupBy(*_NODE, "style")
         .count()
-        .groupBy(node)
-        .agg(F.count("*").alias("styles"), style_entropy.alias("importance"))
+        .groupBy(_NODE)
+        .agg(pages.alias("pages"), F.count("*").alias("styles"), style_entropy.alias("importance"))
         .withColumn("chars", F.lit(0.0))
     )
 
@@ -105,7 +109,7 @@ def _style_tree(skeletons: DataFrame) -> DataFrame:
     sites = summarize_for_join(skeletons, ["site"], (F.count("*") + 2).alias("site_pages"))
     texts = (
         skeletons.select("site", F.inline("blocks"))
-        .groupBy(*node, "text")
+        .groupBy(*_NODE, "text")
         .agg(
             F.count("*").alias("pages"),
             F.sum("share").alias("share"),
@@ -115,13 +119,14 @@ def _style_tree(skeletons: DataFrame) -> DataFrame:
     )
     leaves = summarize_for_join(
         texts,
-        node,
+        _NODE,
+        F.expr("bigint(round(sum(share))) AS pages"),
         F.expr("sum(prose) / sum(share) AS prose"),
         F.expr("sum(prose * ln(pages)) / sum(share) AS spread"),
         F.expr("sum(chars) / sum(share) AS chars"),
     ).join(sites, "site")
     leaves = leaves.selectExpr(
-        *node, "1L AS styles", "prose - spread / ln(site_pages) AS importance", "chars"
+        *_NODE, "pages", "1L AS styles", "prose - spread / ln(site_pages) AS importance", "chars"
     )
     # Rounding hides the order in which tasks added up, so that reruns decide ties alike.
     rounded = {name: F.round(name, 6) for name in ("importance", "chars")}
@@ -139,9 +144,8 @@ def _decisions(skeletons: DataFrame, tree: DataFrame, pruning: Pruning) -> DataF
     nodes = numbered.select("site", "shape", "number", "it.node", "it.parent", "it.label")
     node = F.struct("number", "parent", "label", "styles", "importance", "chars")
     shapes = (
-        nodes.distinct()
-        .join(tree, ["site", "node"])
-        .groupBy("site", "shape")
+        join_salted(nodes.distinct(), tree, _NODE, "shape")
+        .groupBy(_SHAPE)
         .agg(F.sort_array(F.collect_list(node)).alias("nodes"))
     )
     return map_partitions(shapes, decide, "site long, shape long, stays array<boolean>")
