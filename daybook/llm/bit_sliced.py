@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from daybook.llm.texts import expand_ranges
 from daybook.operators.skew import top_per_group
-from daybook.operators.tuning import spread
+from daybook.operators.tuning import spread, task_count
 from daybook.tasks import ship_with_tasks
 from daybook.workspace import stage
 
@@ -26,6 +26,7 @@ ship_with_tasks(__name__)
 _LARGEST_COMPONENT = float(1 << 61)
 _LONGS = np.iinfo(np.int64)
 _WORDS_AT_ONCE = 1 << 16
+_SMALL_BLOCK, _TILES_PER_TASK = 256, 4
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 
 
@@ -58,15 +59,20 @@ def build_index(vectors: DataFrame, segment_rows: int = 16_384) -> BitSlicedInde
 
 
 def search(
-    index: BitSlicedIndex, queries: DataFrame, k: int = 10, block_queries: int = 256
+    index: BitSlicedIndex, queries: DataFrame, k: int = 10, block_queries: int = 4_096
 ) -> DataFrame:
     """The ``k`` rows of highest inner product with each quantised query, ranked from 1.
 
     A query never finds the row with its own vec_id. Ties go to the smaller vec_id, and with fewer
     than ``k`` rows all are returned. Shorter vectors count as padded with zeros. A score beyond
     64 bits is reported as the nearest long.
+
+    The index is shuffled once per block of queries. So blocks hold about ``block_queries``, and
+    fewer only where that would leave tasks idle.
     """
-    blocks, tile = queries.count() // block_queries + 1, ["segment", "block"]
+    count, tile = queries.count(), ["segment", "block"]
+    to_fill_tasks = _TILES_PER_TASK * task_count(queries) // index.segments
+    blocks = max(count // block_queries, min(count // _SMALL_BLOCK, to_fill_tasks)) + 1
     segments = index.table.withColumn("block", _every_part(blocks))
     asked = queries.withColumn("block", _part_of("vec_id", blocks))
     asked = asked.withColumn("segment", _every_part(index.segments))
