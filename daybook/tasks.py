@@ -8,6 +8,7 @@ import sys
 import uuid
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 _BATCH_WEIGHT = 4096
+_BUFFER_BYTES = 1 << 18
 
 
 def ship_with_tasks(module_name: str) -> None:
@@ -77,29 +79,43 @@ def file_system(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 class SharedFiles:
-    """Whole files below a folder that is given as a Hadoop URI, for use inside a task."""
+    """The files below a folder that is given as a Hadoop URI, for use inside a task."""
 
     def __init__(self, uri: str):
         self._system, self._root = file_system(uri)
 
+    def open(self, path: str) -> pa.NativeFile:
+        """A file for reading at any offset."""
+        return self._system.open_input_file(f"{self._root}/{path}")
+
+    def stream(self, path: str) -> pa.NativeFile:
+        """A file for reading from start to end."""
+        return self._system.open_input_stream(f"{self._root}/{path}", None, _BUFFER_BYTES)
+
     def load(self, path: str) -> bytes:
-        with self._system.open_input_stream(f"{self._root}/{path}") as stream:
-            return stream.read()
+        with self.open(path) as file:
+            return file.read()
 
-    def save(self, path: str, data: bytes) -> None:
+    @contextmanager
+    def create(self, path: str) -> Iterator[pa.NativeFile]:
         """Write under another name and rename, so a lost or repeated task leaves no torn file."""
         target = f"{self._root}/{path}"
         folder = posixpath.dirname(target)
         draft = f"{folder}/.{uuid.uuid4().hex}.draft"
         self._system.create_dir(folder)
-        with self._system.open_output_stream(draft) as stream:
-            stream.write(data)
+        stream = self._system.open_output_stream(draft, None, _BUFFER_BYTES)
         try:
+            with stream:
+                yield stream
             self._system.move(draft, target)
-        except OSError:
+        except BaseException:
             self._system.delete_file(draft)
             raise
 
+    def save(self, path: str, data: bytes) -> None:
+        with self.create(path) as stream:
+            stream.write(data)
+
     def try_to_save(self, path: str, data: bytes) -> str | None:
         """``save``, returning what went wrong, if anything, so that other files can go on."""
         try:
