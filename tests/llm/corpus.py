@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -46,3 +47,9 @@ def keeps_extra_columns(rows: list) -> bool:
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def stored_rows(folder: str, name: str, *columns: str) -> list[tuple]:
+    """Some columns of a table on disk, read without Spark."""
+    stored = pq.read_table(f"{folder}/{name}.parquet")
+    return list(zip(*(stored[column].to_pylist() for column in columns)))
