@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm import bit_sliced, warc
+from daybook.llm import bit_sliced, lexical_search, token_records, tokens, warc
+from daybook.llm.alignment import Aligner
 from daybook.llm.decontamination import find_contamination
 from daybook.llm.mixing import Mixture, plan_mix
 from daybook.llm.quality import fit_quality, quality_features
@@ -17,6 +20,38 @@ from daybook.workspace import stage, temporary_folder
 
 NEAR_COPIES = SimHash(shingle_words=3, max_distance=3)
 MIXTURE = Mixture(weights=(5, 2, 1), share=1.5, max_copies=2)
+BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
+
+# What ``best_documents`` returns, in DuckDB's dialect.
+BEST_DOCUMENTS_SQL = f"""
+WITH words AS (
+    SELECT doc_id, unnest(regexp_extract_all(text, '{lexical_search.TERM}')) AS word FROM documents
+), postings AS (
+    SELECT doc_id, translate(word, '{ascii_uppercase}', '{ascii_lowercase}') AS term, count(*) AS tf
+    FROM words GROUP BY ALL
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS documents, count(*) AS terms FROM words
+), lengths AS (
+    SELECT doc_id, 10 + 90 * count(*) * documents // terms AS length
+    FROM words, corpus GROUP BY doc_id, documents, terms
+), weights AS (
+    SELECT term, floor(1000 * ln((2 * documents + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+    FROM postings, corpus GROUP BY term, documents
+), asked AS (
+    SELECT DISTINCT item_id, translate(word, '{ascii_uppercase}', '{ascii_lowercase}') AS term
+    FROM benchmark, unnest(regexp_extract_all(text, '{lexical_search.TERM}')) AS found(word)
+), scores AS (
+    SELECT item_id, doc_id, sum(weight * (1000000000 * tf // (1000 * tf + 8 * length))) AS score
+    FROM asked JOIN weights USING (term) JOIN postings USING (term) JOIN lengths USING (doc_id)
+    GROUP BY ALL
+)
+SELECT
+    item_id,
+    row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+    doc_id,
+    score::BIGINT AS score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -134,3 +169,28 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
         "content_score",
         "metadata_score",
     )
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that best match each benchmark item, by BM25."""
+    index = stage(lexical_search.build_index(read_table(spark, folder, "documents")))
+    return lexical_search.search(index, read_table(spark, folder, "benchmark"), k=10)
+
+
+def stored_tokens(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write all documents' token ids as binary records, and list what reading those back finds."""
+    out = out or temporary_folder(spark, "tokens")
+    docs = read_table(spark, folder, "documents")
+    token_records.write_records(docs, out, tokens.hugging_face(BYTE_VOCABULARY), end_id=0)
+    records = token_records.read_records(spark, out, packed=True)
+    return records.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens align, and how usual that is."""
+    aligner = Aligner(
+        tokens.hugging_face(BYTE_VOCABULARY, specials_as_text=True),
+        tokens.sentence_piece(PIECE_VOCABULARY),
+    )
+    tokenized = aligner.tokenize(read_table(spark, folder, "documents"))
+    return aligner.summarize(tokenized, aligner.count_links(tokenized))
