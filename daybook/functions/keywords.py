@@ -1,81 +1,67 @@
 """Match users' ignore keywords, which may be any regular expression, without risking the job.
 
-Plain words are looked for by Spark. Real patterns go to Python's ``re`` under a time limit: the
-JVM's engine can neither be interrupted nor survive running out of stack on a long name.
+Plain words are looked for by Spark. Real patterns go to automata, because the JVM's engine
+backtracks: it can take exponential time, or run out of stack, on a long name.
 """
 
 from __future__ import annotations
 
-import re
-import signal
-import warnings
-from collections.abc import Iterator
-from functools import lru_cache
+from collections import defaultdict
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
+from daybook.functions.automata import occurs_in, parse
 from daybook.functions.text import caseless, quoted
 from daybook.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-MATCH_CPU_SECONDS = 1.0
-
 _IS_PATTERN = "keyword RLIKE " + quoted(r"[\\.^$*+?{}\[\]|()]")
-_OUTCOME = "struct<is_match boolean, faults array<struct<keyword string, fault string>>>"
 
 
-def has_plain_keyword(names: str, keywords: str) -> str:
-    """SQL for whether a name equals a keyword or, in any case, contains one that is no pattern."""
-    contained = f"contains({caseless('name')}, {caseless('keyword')}) AND NOT {_IS_PATTERN}"
-    return f"exists({names}, name -> exists({keywords}, keyword -> name = keyword OR {contained}))"
+def _folded(text: str) -> str:
+    """SQL for a text with case ignored as in a pattern, where all four Turkish i's are one."""
+    return caseless(f"translate({text}, 'İıſµ', 'iisμ')")
+
+
+def plain_hits(names: str, keywords: str) -> str:
+    """SQL for the keywords that equal a name or, being no pattern, occur in one in any case."""
+    contained = f"contains({_folded('name')}, {_folded('keyword')}) AND NOT {_IS_PATTERN}"
+    return f"filter({keywords}, keyword -> exists({names}, name -> name = keyword OR {contained}))"
 
 
-def match_patterns(names: str, keywords: str) -> Column:
-    """Whether a pattern among the keywords ``is_match`` for one of the names, and the ``faults``.
+def patterns_among(keywords: str) -> str:
+    """SQL for the keywords that have characters with a meaning in a regular expression."""
+    return f"filter({keywords}, keyword -> {_IS_PATTERN})"
 
-    A pattern that is ``invalid``, or ``too_slow`` on a name, does not match it.
+
+def pattern_hits(names: Column, patterns: Column) -> Column:
+    """The patterns that occur in one of the names, in any case.
+
+    In each batch of rows, a pattern is run once, over the distinct names that it is asked about.
     """
-    result_type = DataType.fromDDL(_OUTCOME)
-    arrow_type = to_arrow_type(result_type)
-
-    def match_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        search = lru_cache(1 << 14)(_search)
-
-        def outcome(patterns: list[str], names: list[str]) -> tuple:
-            found = {(pattern, search(pattern, name)) for pattern in patterns for name in names}
-            faults = sorted(it for it in found if isinstance(it[1], str))
-            return any(result is True for _, result in found), faults
-
-        for batch in batches:
-            yield pa.array([row and outcome(*row) for row in batch.to_pylist()], arrow_type)
-
-    patterns = f"filter({keywords}, keyword -> {_IS_PATTERN})"
-    asked = F.expr(f"if(size({patterns}) > 0, array({patterns}, {names}), NULL)")
-    return F.arrow_udf(match_all, result_type)(asked)
-
-
-def _search(pattern: str, name: str) -> bool | str:
-    """Whether the pattern occurs in the name, or else why that cannot be told."""
-    handler = signal.signal(signal.SIGVTALRM, _give_up)
-    try:
-        signal.setitimer(signal.ITIMER_VIRTUAL, MATCH_CPU_SECONDS)
-        try:
-            with warnings.catch_warnings(action="ignore"):
-                return bool(re.search(pattern, name, re.IGNORECASE))
-        finally:
-            signal.setitimer(signal.ITIMER_VIRTUAL, 0)
-    except (TimeoutError, MemoryError):
-        return "too_slow"
-    except (re.error, OverflowError, RecursionError, ValueError):
-        return "invalid"
-    finally:
-        signal.signal(signal.SIGVTALRM, handler)
-
-
-def _give_up(*_: object) -> None:
-    raise TimeoutError
+
+    def match_all(own_names: pa.Array, own_patterns: pa.Array) -> pa.Array:
+        rows, asked = list(zip(own_names.to_pylist(), own_patterns.to_pylist())), defaultdict(set)
+        for texts, wanted in rows:
+            for pattern in wanted:
+                asked[pattern].update(texts)
+        matched = {}
+        for pattern, texts in asked.items():
+            texts = list(texts)
+            matched[pattern] = {texts[at] for at in occurs_in(pattern, texts).nonzero()[0]}
+        hits = [[it for it in wanted if matched[it].intersection(texts)] for texts, wanted in rows]
+        return pa.array(hits, pa.list_(pa.string()))
+
+    return F.arrow_udf(match_all, "array<string>")(names, patterns)
+
+
+def is_invalid(pattern: str) -> Column:
+    """Whether the keyword cannot be read as a regular expression."""
+
+    def judge(patterns: pa.Array) -> pa.Array:
+        return pa.array([parse(it) is None for it in patterns.to_pylist()], pa.bool_())
+
+    return F.arrow_udf(judge, "boolean")(pattern)

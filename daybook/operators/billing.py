@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.times import DAY_S, HOUR_S, decimal_hours
+from daybook.functions.text import or_empty
+from daybook.functions.times import DAY_S, HOUR_S, decimal_hours, month_key
 from daybook.keys import DAY, SLOT, WORKER
 from daybook.operators.cleaning import latest_per_start, with_names, with_times
+from daybook.operators.names import SPELLING
 from daybook.operators.skew import id_block, rank_in_bands, summarize_for_join
 from daybook.workspace import stage
 
@@ -96,6 +98,65 @@ def lost_billing_hours(entries: DataFrame, names: DataFrame, catalog: DataFrame)
     )
 
 
+def keyword_hits(entries: DataFrame, names: DataFrame) -> DataFrame:
+    """What each ignore keyword removes, by project, to find those that match too much.
+
+    An entry counts under every keyword that hits it. ``sole_entries`` are hit by no other, and so
+    would come back without this one. Only the entries that are hit are parsed.
+    """
+    hit = stage(names.filter("name_filter = 'keyword'").select(*SPELLING, "project", "keywords_hit"))
+    spelled = entries.withColumn("raw_name", or_empty("project")).drop("project")
+    return (
+        with_times(spelled.join(hit, SPELLING))
+        .withColumn("keyword", F.explode("keywords_hit"))
+        .groupBy("team_id", "keyword", "project")
+        .agg(
+            F.count("*").alias("entries"),
+            F.count_if(F.size("keywords_hit") == 1).alias("sole_entries"),
+            F.count_distinct("worker_id").alias("workers"),
+            decimal_hours(F.zeroifnull(F.sum("duration_s"))).alias("hit_hours"),
+        )
+    )
+
+
+def billing_journal(presence: DataFrame) -> DataFrame:
+    """Billable hours by project and work month, posted in the month in which they arrived.
+
+    An entry is charged if it is the last input row for its start at the end of its arrival month.
+    The entry that it displaces is credited in that same month, under its own project, so later
+    arrivals never change a posting. ``billed_hours`` is the balance after the month's postings.
+
+    Copies are reduced to one per start and month before they are shuffled, and both windows span
+    only months.
+    """
+    entry = F.struct("entry_id", "project", "duration_s")
+    posting_month = month_key("received_at").alias("posting_month")
+    by_month = Window.orderBy("posting_month")
+    earlier = by_month.partitionBy(SLOT).rowsBetween(Window.unboundedPreceding, -1)
+    account = ["team_id", "project", "work_month"]
+    postings = (
+        presence.filter("is_active")
+        .groupBy(*SLOT, posting_month)
+        .agg(F.max(entry).alias("latest"))
+        .withColumn("billed", F.max("latest").over(earlier))
+        .filter("billed IS NULL OR latest.entry_id > billed.entry_id")
+        .selectExpr("*", "stack(2, true, latest, false, billed) AS (is_charge, entry)")
+        .filter("entry IS NOT NULL")
+        .select("*", "entry.*", month_key("work_date").alias("work_month"))
+        .groupBy(*account, "posting_month")
+        .agg(
+            F.expr("count_if(is_charge) AS charged_entries"),
+            F.expr("count_if(NOT is_charge) AS credited_entries"),
+            F.expr("sum(if(is_charge, duration_s, 0)) AS charged_s"),
+            F.expr("sum(if(is_charge, 0, duration_s)) AS credited_s"),
+        )
+    )
+    balance = F.sum(F.col("charged_s") - F.col("credited_s")).over(by_month.partitionBy(account))
+    hours = {"charged_hours": "charged_s", "credited_hours": "credited_s", "billed_hours": balance}
+    in_hours = {name: decimal_hours(seconds) for name, seconds in hours.items()}
+    return postings.withColumns(in_hours).drop("charged_s", "credited_s")
+
+
 def overlapping_entries(billable: DataFrame) -> DataFrame:
     """Every pair of one worker's billed entries that share at least a second.
 

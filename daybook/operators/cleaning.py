@@ -76,7 +76,8 @@ def with_details(entries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def with_names(entries: DataFrame, names: DataFrame) -> DataFrame:
     """Replace the typed project by what ``resolve_names`` made of it."""
     spelled = entries.withColumn("raw_name", or_empty("project")).drop("project")
-    return spelled.join(names.drop("entries", "keyword_faults"), SPELLING, "left")
+    outcomes = names.drop("entries", "keywords_hit", "patterns", "is_summary")
+    return spelled.join(outcomes, SPELLING, "left")
 
 
 def screen_entries(entries: DataFrame, names: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.keywords import has_plain_keyword, match_patterns
+from daybook.functions.keywords import is_invalid, pattern_hits, patterns_among, plain_hits
 from daybook.functions.text import (
     any_of,
     caseless,
@@ -23,9 +23,12 @@ from daybook.keys import PROJECT, WORKER
 from daybook.operators.config import with_settings
 from daybook.operators.tuning import spread
 from daybook.vocabulary import DEFAULT_RULES, Rules
+from daybook.workspace import stage
 
 SPELLING = [*WORKER, "raw_name"]
 
+_TESTED = "array_distinct(array(first_hop, project))"
+
 
 def clean_names(entries: DataFrame) -> DataFrame:
     """Each team's raw project spellings with their cleaned form and how often they occur."""
@@ -42,12 +45,15 @@ def resolve_names(
     """One row per worker and spelling, with everything that follows from the name alone.
 
     ``project`` is the name after exactly ``rules.alias_hops`` rewrites, which makes cycles
-    harmless, and ``place`` is one rewrite further. ``name_filter`` names the filter that
-    removes the spelling, ``keyword`` or ``summary``, and is null if it passes.
+    harmless, and ``place`` is one rewrite further. ``keywords_hit`` and ``is_summary`` say what
+    the two name filters find in it.
+
+    All of this stays in the JVM. Keywords that are ``patterns`` are only compared for equality
+    here, and left for ``apply_patterns``.
     """
     typed = entries.withColumn("raw_name", or_empty("project"))
     spellings = typed.groupBy(SPELLING).agg(F.count("*").alias("entries"))
-    cleaned = spread(spellings, *WORKER).withColumn("name", clean_name("raw_name"))
+    cleaned = spread(spellings, *SPELLING).withColumn("name", clean_name("raw_name"))
     names = with_settings(cleaned, settings, rules)
     names = names.selectExpr("*", "name AS clean_name", "name AS first_hop", "name AS project")
 
@@ -79,28 +85,42 @@ def resolve_names(
 
 
 def _name_filters(rules: Rules) -> dict[str, Column]:
-    tested = "array_distinct(array(first_hop, project))"
+    keywords = "array_distinct(ignore_keywords)"
     if rules.whole_names:
-        is_ignored = F.expr(f"exists({tested}, it -> {_equals_any('it', 'ignore_keywords')})")
+        hit = f"filter({keywords}, keyword -> {_equals_any('keyword', _TESTED)})"
         is_summary = _equals_any("project", quoted_list(rules.summary_words))
-        faults = F.lit(None).cast("array<struct<keyword string, fault string>>")
+        patterns = quoted_list([])
     else:
-        patterns = match_patterns(tested, "ignore_keywords")
-        is_ignored = F.expr(has_plain_keyword(tested, "ignore_keywords")) | patterns.is_match
+        hit, patterns = plain_hits(_TESTED, keywords), patterns_among(keywords)
         is_summary = f"project RLIKE {quoted(any_of(rules.summary_words))}"
-        faults = patterns.faults
-    name_filter = F.when(is_ignored, "keyword").when(F.expr(is_summary), "summary")
-    return {"name_filter": name_filter, "keyword_faults": faults}
+    columns = {"keywords_hit": hit, "patterns": patterns, "is_summary": is_summary}
+    return {name: F.expr(value) for name, value in columns.items()}
 
 
 def _equals_any(name: str, words: str) -> str:
     return f"exists({words}, word -> {caseless('word')} = {caseless(name)})"
 
 
+def apply_patterns(resolved: DataFrame) -> DataFrame:
+    """Complete ``keywords_hit`` in a staged result of ``resolve_names``, and add ``name_filter``.
+
+    That names the filter which removes the spelling, ``keyword`` or ``summary``, and is null if it
+    passes. Only the spellings of workers who have patterns reach Python, without a shuffle.
+    """
+    has_patterns = F.size("patterns") > 0
+    hit = F.array_union("keywords_hit", pattern_hits(F.expr(_TESTED), F.col("patterns")))
+    asked = resolved.filter(has_patterns).sortWithinPartitions("team_id")
+    matched = stage(asked.withColumn("keywords_hit", hit))
+    removal = F.when(F.size("keywords_hit") > 0, "keyword").when(F.col("is_summary"), "summary")
+    return resolved.filter(~has_patterns).union(matched).withColumn("name_filter", removal)
+
+
 def keyword_faults(names: DataFrame) -> DataFrame:
-    """Keywords that only tested equality because they are invalid or too slow as patterns."""
+    """Keywords that only tested equality because they are invalid as patterns."""
+    asked = names.select(*WORKER, "entries", F.explode("patterns").alias("keyword"))
+    invalid = stage(asked.select("keyword").distinct()).filter(is_invalid("keyword"))
     return (
-        names.select(*WORKER, "entries", F.inline("keyword_faults"))
+        asked.join(invalid.withColumn("fault", F.lit("invalid")), "keyword")
         .groupBy("team_id", "keyword", "fault")
         .agg(F.sum("entries").alias("entries"), F.count_distinct("worker_id").alias("workers"))
     )

@@ -5,6 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+PUSHED_KEYS = 200
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -32,3 +35,15 @@ def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     others = [name for name in rows.columns if name not in columns]
     generator = f"inline(array(struct({', '.join(columns)})))"
     return rows.withColumns(dict(columns)).selectExpr(*others, generator)
+
+
+def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Stored ``rows`` that are about to be joined to the stored ``keys`` on all the keys' columns.
+
+    Up to ``PUSHED_KEYS`` of those become a filter, by which the scan skips files and row groups.
+    """
+    listed = keys.take(PUSHED_KEYS + 1)
+    if len(listed) <= PUSHED_KEYS:
+        for name in keys.columns:
+            rows = rows.filter(F.col(name).isin({key[name] for key in listed}))
+    return rows

@@ -42,6 +42,17 @@ def project_month_totals(spark: SparkSession, folder: str) -> DataFrame:
     return billing.project_month_totals(Worklog.load(spark, folder).billable)
 
 
+def billing_journal(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours charged and credited in the month of their arrival, by project and work month."""
+    return billing.billing_journal(Worklog.load(spark, folder).presence)
+
+
+def keyword_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """The projects, entries and hours that each ignore keyword removes from all reports."""
+    log = Worklog.load(spark, folder)
+    return billing.keyword_hits(log.entries, log.names)
+
+
 def lost_billing_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Work typed under an active name that an alias or a name filter leaves unbilled."""
     log = Worklog.load(spark, folder)

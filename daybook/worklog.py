@@ -73,7 +73,8 @@ class Worklog:
     @cached_property
     def names(self) -> DataFrame:
         """The resolved spellings, staged so that their real size decides how they are joined."""
-        return stage(names.resolve_names(self.entries, self.mapping, self.settings, self.rules))
+        resolved = names.resolve_names(self.entries, self.mapping, self.settings, self.rules)
+        return names.apply_patterns(stage(resolved))
 
     @cached_property
     def screened(self) -> DataFrame:
