@@ -12,7 +12,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.jobs import config_upkeep, entry_loading, month_end, monthly_run, report_tables
+from daybook.jobs import (
+    book_merging,
+    config_upkeep,
+    entry_loading,
+    month_end,
+    monthly_run,
+    report_tables,
+    withdrawal,
+)
 from daybook.plans import (
     configuration,
     distance_tables,
@@ -49,6 +57,7 @@ _JOBS = {
     "workbooks": monthly_run.export_workbooks,
     "live-workbooks": partial(monthly_run.export_workbooks, live=True),
     "issue-workbooks": monthly_run.issue_workbooks,
+    "load-and-summarize": withdrawal.publish_loaded_summary,
     "close-month": month_end.close_month,
     "audit-files": monthly_run.write_audit_files,
     "load-config": config_upkeep.load_config_books,
@@ -59,6 +68,7 @@ _JOBS = {
     "repair-distances": config_upkeep.repair_missing_distances,
     "replace-distances": config_upkeep.replace_distance_table,
 }
+_JOBS_THAT_LOAD = "load-and-summarize", "close-month"
 
 _CONFIGURED_STREAMS = {
     "project-hours": streams.project_hours,
@@ -93,14 +103,15 @@ def _parser() -> argparse.ArgumentParser:
             add(sub)
         return sub
 
-    report = command("report", _report, _out_option, _rule_options)
-    source = report.add_mutually_exclusive_group(required=True)
-    source.add_argument("--files", nargs="+", help="one person's files; later ones override")
-    source.add_argument("--uploads", help="folder that holds <team_id>/<worker_id>/<file>")
-    source.add_argument("--tables", help=_TABLES_HELP)
+    report = command("report", _report, _file_options, _out_option, _rule_options)
     report.add_argument("--live", action="store_true", help="write formulas instead of values")
+    command("merge-distances", _merge_distances, _file_options, _out_option)
+    sheet = command("sheet", _sheet, _file_options, _result_options)
+    sheet.add_argument("--name", default=1, help="the sheet to read instead of the first")
+    sheet.add_argument("--columns", nargs="+", help="give rows under these headers, not cells")
 
     command("load-inbox", _load_inbox, _tables_option, _out_option)
+    command("withdraw", _withdraw, _out_option).add_argument("file_ids", nargs="+", type=int)
     with_worklog = _tables_option, _store_option, _out_option, _rule_options
     command("run", _run_job, *with_worklog).add_argument("job", choices=_JOBS)
     command("refresh", _refresh, *with_worklog).add_argument(
@@ -125,6 +136,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _file_options(parser: argparse.ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--files", nargs="+", help="one person's files; later ones override")
+    source.add_argument("--uploads", help="folder that holds <team_id>/<worker_id>/<file>")
+    source.add_argument("--tables", help=_TABLES_HELP)
+
+
 def _tables_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--tables", required=True, help=_TABLES_HELP)
 
@@ -162,10 +180,20 @@ def _rules(args: argparse.Namespace) -> Rules:
     )
 
 
-def _worklog(spark: SparkSession, args: argparse.Namespace) -> Worklog:
+def _uploads(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame | None]:
+    """The uploaded files, and any that lie in the wrong place."""
+    if args.uploads:
+        return read_upload_tree(spark, args.uploads)
+    if args.files:
+        return read_files(spark, args.files), None
+    return read_table(spark, args.tables, "inbox_files"), None
+
+
+def _worklog(spark: SparkSession, args: argparse.Namespace, *, loaded: bool = True) -> Worklog:
+    """A job that loads the uploads itself must not be given entries that hold them already."""
     stores = [Store(spark, path) for path in args.store]
     tables = ChainMap({}, *stores, TableFolder(spark, args.tables))
-    if entry_loading.ENTRIES in tables:
+    if loaded and entry_loading.ENTRIES in tables:
         tables["time_entries"] = inbox.as_time_entries(tables[entry_loading.ENTRIES])
     return Worklog(tables, _rules(args))
 
@@ -183,14 +211,8 @@ def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> int:
     """Turn uploaded files into a workbook per worker and month."""
-    renames = strays = None
-    if args.files:
-        files = read_files(spark, args.files)
-    elif args.uploads:
-        files, strays = read_upload_tree(spark, args.uploads)
-    else:
-        files = read_table(spark, args.tables, "inbox_files")
-        renames = read_table(spark, args.tables, "project_renames")
+    files, strays = _uploads(spark, args)
+    renames = read_table(spark, args.tables, "project_renames") if args.tables else None
     written = monthly_run.run(
         files, args.out, renames, _rules(args), live=args.live, stray_files=strays
     )
@@ -198,6 +220,23 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> int:
     return 1 if written.isEmpty() else _status(spark, args.out)
 
 
+def _merge_distances(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Put each team's distance file into its configuration workbook."""
+    books = book_merging.merge_distance_files(_uploads(spark, args)[0], args.out)
+    books.show(truncate=False)
+    return int(books.isEmpty() or not books.filter("NOT is_merged").isEmpty())
+
+
+def _sheet(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show or save one sheet of all the files."""
+    _deliver(inbox.read_sheet(_uploads(spark, args)[0], args.name, args.columns), args)
+
+
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take loaded uploads back out of the published entries and reports."""
+    withdrawal.withdraw_files(spark, args.out, args.file_ids).show()
+
+
 def _load_inbox(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the uploaded exports that are new to the stored entries."""
     tables = TableFolder(spark, args.tables)
@@ -206,7 +245,7 @@ def _load_inbox(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> int:
     """Publish reports, or a new version of the configuration."""
-    _JOBS[args.job](_worklog(spark, args), args.out)
+    _JOBS[args.job](_worklog(spark, args, loaded=args.job not in _JOBS_THAT_LOAD), args.out)
     if args.job == "export-config":
         return _status(spark, args.out, config_upkeep.FAILED_CONFIG_BOOKS)
     return _status(spark, args.out) if args.job.endswith("workbooks") else 0

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def without_globs(path: str) -> str:
+    """The path as Spark's readers must be given it, since they expand wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Location:
     """A path or URI on any Hadoop file system."""
 

@@ -1,4 +1,9 @@
-"""Add uploaded time exports to the stored entries."""
+"""Add uploaded time exports to the stored entries, at a cost that follows what has changed.
+
+Only new uploads are decoded. Of ``time_entries``, only the files whose size or time has changed
+are read, and a checksum per file and worker shows whose entries differ. The combined table is
+clustered by worker, so only the files that hold those workers are rewritten.
+"""
 
 from __future__ import annotations
 
@@ -7,13 +12,18 @@ from pyspark.sql import functions as F
 
 from daybook.jobs.notices import report
 from daybook.keys import WORKER
-from daybook.operators.sets import union_all
-from daybook.sinks.store import Store
+from daybook.operators.tuning import narrowed
+from daybook.sinks.clustered import Clustered
+from daybook.sinks.store import Store, new_version
 from daybook.sources import inbox
-from daybook.workspace import side_by_side, stage, stage_all
+from daybook.sources.tracking import TrackedTable, changed_sources
+from daybook.workspace import side_by_side, stage
+
+ENTRIES, SEEN_FILES = "loaded_entries", "seen_files"
+LOADED = Clustered(ENTRIES, [*WORKER, "input_no"])
 
-ENTRIES = "loaded_entries"
-_SEEN_FILES, _SEEN_ENTRIES = "seen_files", "seen_entries"
+_SOURCES = "entry_sources"
+_CHECKSUMS = Clustered("entry_checksums", ["source", *WORKER])
 
 
 def load_inbox(time_entries: DataFrame, files: DataFrame, out: str) -> DataFrame:
@@ -22,54 +32,86 @@ def load_inbox(time_entries: DataFrame, files: DataFrame, out: str) -> DataFrame
     The ids of the files are published together with their rows, so no file is loaded twice,
     whenever a run stops. A run that finds nothing new publishes nothing.
     """
-    store = Store(files.sparkSession, out)
-    if add_uploads(store, time_entries, files):
-        store.publish()
+    with new_version(files.sparkSession, out) as store:
+        add_uploads(store, time_entries, files)
     return store[ENTRIES]
 
 
-def add_uploads(store: Store, time_entries: DataFrame, files: DataFrame) -> bool:
-    """Bring the combined table up to date without publishing it. False means that it was.
-
-    Only new files are decoded. A checksum per worker shows whose ``time_entries`` have changed.
-    """
-    if _SEEN_FILES in store:
-        files = files.join(store[_SEEN_FILES], "file_id", "left_anti")
-    checksum = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)")).alias("checksum")
-    per_worker = time_entries.groupBy(WORKER).agg(checksum)
-    sheets, seen = stage_all(inbox.decode_exports(files), per_worker)
-    earlier = store[_SEEN_ENTRIES] if _SEEN_ENTRIES in store else seen.limit(0)
-    changed = seen.union(earlier).groupBy(seen.columns).count().filter("count = 1").select(WORKER)
-    if ENTRIES in store and sheets.isEmpty() and changed.isEmpty():
-        return False
+def add_uploads(store: Store, time_entries: DataFrame, files: DataFrame) -> None:
+    """Bring the combined table of the next version up to date."""
+    given, is_first = TrackedTable(time_entries), ENTRIES not in store
+    if not is_first:
+        files = files.join(store[SEEN_FILES], "file_id", "left_anti")
+    sheets, changed = side_by_side(
+        store.spark,
+        lambda: stage(inbox.decode_exports(files)),
+        lambda: _changed_workers(store, given),
+    )
+    if not is_first and sheets.isEmpty() and changed.isEmpty():
+        return
+    seen = inbox.file_reports(sheets).select("file_id", *WORKER, "reason")
     side_by_side(
         store.spark,
-        lambda: _add_rows(store, time_entries, inbox.export_rows(sheets, "received_at"), changed),
-        lambda: store.replace(_SEEN_ENTRIES, seen),
-        lambda: store.append(_SEEN_FILES, inbox.file_reports(sheets).select("file_id", "reason")),
+        lambda: _add_rows(store, given, inbox.export_rows(sheets, "received_at"), changed),
+        lambda: store.append(SEEN_FILES, seen),
         lambda: report(store, "unreadable_files", inbox.ingest_errors(sheets), add=True),
     )
-    return True
 
 
-def _add_rows(store: Store, entries: DataFrame, uploaded: DataFrame, changed: DataFrame) -> None:
+def _checksums(given: TrackedTable, sources: list[str] | None = None) -> DataFrame:
+    # A hash passes over nulls, so it must also be told which cells they are.
+    cells = given.rows.columns
+    row_hash = F.xxhash64(*cells, *map(F.isnull, cells)).cast("decimal(28,0)")
+    return given.read(sources).groupBy("source", *WORKER).agg(F.sum(row_hash).alias("checksum"))
+
+
+def _listed(sources: DataFrame) -> list[str]:
+    return [source for (source,) in sources.select("source").distinct().collect()]
+
+
+def _changed_workers(store: Store, given: TrackedTable) -> DataFrame:
+    """Record the present state of the given entries, and return the workers for whom it is new."""
+    listing = given.listing()
+    if _SOURCES not in store:
+        store.replace(_SOURCES, listing)
+        _CHECKSUMS.replace(store, _checksums(given))
+        return store[_CHECKSUMS.name].select(WORKER)
+    sources = stage(changed_sources(listing, store[_SOURCES]))
+    if not (paths := _listed(sources)):
+        return store[_CHECKSUMS.name].select(WORKER).limit(0)
+    now, earlier = stage(_checksums(given, paths)), _CHECKSUMS.locate(store, sources)
+    changed = stage(
+        now.union(earlier.rows.withColumn("checksum", -F.col("checksum")))
+        .groupBy(WORKER)
+        .agg(F.sum("checksum").alias("difference"))
+        .filter("difference <> 0")
+        .select(WORKER)
+    )
+    if given.has_files or not changed.isEmpty():
+        store.replace(_SOURCES, listing)
+        earlier.replace(now)
+    return changed
+
+
+def _add_rows(store: Store, given: TrackedTable, uploaded: DataFrame, changed: DataFrame) -> None:
     """Append the uploaded rows, and number anew the workers whose earlier rows have moved."""
     if ENTRIES not in store:
-        store.replace(ENTRIES, inbox.union_entries(entries, uploaded))
+        LOADED.replace(store, inbox.union_entries(given.rows, uploaded))
         return
-    loaded = store[ENTRIES]
-    last = loaded.groupBy(WORKER).agg(
+    added = stage(inbox.union_entries(given.rows.limit(0), uploaded))
+    senders = LOADED.locate(store, stage(added.select(WORKER).distinct()))
+    last = senders.rows.groupBy(WORKER).agg(
         F.max("input_no").alias("last_no"), F.max("file_id").alias("last_file_id")
     )
-    added = stage(inbox.union_entries(loaded.limit(0), uploaded).join(stage(last), WORKER, "left"))
+    following = added.join(stage(last), WORKER, "left")
+    out_of_turn = following.filter("file_id < last_file_id").select(WORKER)
+    moved = stage(changed.union(out_of_turn).distinct())
+
     input_no = F.col("input_no") + F.zeroifnull("last_no")
-    appended = added.withColumn("input_no", input_no).select(loaded.columns)
-    moved = stage(changed.union(added.filter("file_id < last_file_id").select(WORKER)).distinct())
-    if moved.isEmpty():
-        store.append(ENTRIES, appended)
-        return
-    rows = loaded.union(appended)
-    their_uploads = rows.filter("file_id IS NOT NULL").select(uploaded.columns)
-    theirs = (it.join(moved, WORKER, "left_semi") for it in (entries, their_uploads))
-    others = rows.join(moved, WORKER, "left_anti")
-    store.replace(ENTRIES, union_all([others, inbox.union_entries(*theirs)]))
+    appended = following.withColumn("input_no", input_no).join(moved, WORKER, "left_anti")
+    held = LOADED.locate(store, moved)
+    sources = _listed(store[_CHECKSUMS.name].join(moved, WORKER, "left_semi"))
+    stored = narrowed(given.read(sources if given.has_files else None).drop("source"), moved)
+    sent = held.rows.filter("file_id IS NOT NULL").union(added).select(uploaded.columns)
+    renumbered = inbox.union_entries(*(it.join(moved, WORKER, "left_semi") for it in (stored, sent)))
+    held.replace(renumbered.union(appended.select(added.columns)))

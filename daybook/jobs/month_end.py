@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections import ChainMap
+import json
+from dataclasses import astuple
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.times import HOUR_S, decimal_hours
-from daybook.jobs import config_upkeep, entry_loading, report_tables
+from daybook.jobs import config_upkeep, entry_loading, report_tables, withdrawal
 from daybook.keys import MONTH
 from daybook.operators import reports
-from daybook.sinks.store import Store
-from daybook.sources import inbox
+from daybook.operators.sets import union_all
+from daybook.sinks.store import Store, new_version
 from daybook.worklog import Worklog
 from daybook.workspace import side_by_side, stage
 
@@ -24,24 +26,60 @@ def close_month(log: Worklog, out: str) -> DataFrame:
     """Publish entries, configuration and all five reports with the uploads merged in, at once.
 
     Returns every worker-month's totals without and with the uploads, and whether it is ``new``,
-    ``withdrawn``, ``restated`` or the ``same``. Both sides start from the tables of ``log``, so a
-    rerun returns the same rows.
+    ``withdrawn``, ``restated`` or the ``same``. Both sides start from the tables of ``log``.
+
+    A close that finds no new entries or files, and the configuration from before or after the last
+    close, publishes nothing and returns that close's rows.
     """
-    store = Store(log.spark, out)
-    config_upkeep.back_up(store, log, *config_upkeep.CONFIG_TABLES)
     given, files = log.tables["time_entries"], log.tables["inbox_files"]
+    with new_version(log.spark, out) as store:
+        basis, _ = side_by_side(
+            log.spark,
+            lambda: _fingerprint(log, files),
+            lambda: entry_loading.add_uploads(store, given, files),
+        )
+        made, *known = store.marks.get("last_close", [None])
+        if made != _writes(store) or basis not in known:
+            closed = _restate(store, log)
+            store.marks["last_close"] = [_writes(store), basis, _fingerprint(closed, files)]
+    return store[CHANGES]
+
+
+def _restate(store: Store, log: Worklog) -> Worklog:
+    """Store the merged configuration, the reports and the changes; return what they rest on."""
+    config_upkeep.back_up(store, log, *config_upkeep.CONFIG_TABLES)
     old, *_ = side_by_side(
         log.spark,
         lambda: stage(_totals_as_given(log.with_entries(log.entries))),
-        lambda: entry_loading.add_uploads(store, given, files),
         lambda: config_upkeep.merge_config_books(store, log),
+        lambda: withdrawal.record_rules(store, log),
     )
-    entries = {"time_entries": inbox.as_time_entries(store[entry_loading.ENTRIES])}
-    report_tables.replace_reports(store, Worklog(ChainMap(entries, store, log.tables), log.rules))
+    closed = withdrawal.stored_worklog(store)
+    report_tables.replace_reports(store, closed)
     new = _totals(store["employee_summary"], store["client_summary"])
     store.replace(CHANGES, _compared(old, new))
-    store.publish()
-    return store[CHANGES]
+    return closed
+
+
+def _writes(store: Store) -> str:
+    """A digest of the files that hold the entries, configuration and reports."""
+    names = entry_loading.ENTRIES, *config_upkeep.CONFIG_TABLES, *report_tables.REPORTS
+    return _digest([sorted(store.writes(name).items()) for name in names])
+
+
+def _fingerprint(log: Worklog, files: DataFrame) -> str:
+    """A digest of the rules, the configuration's rows and the ids of the uploads."""
+    configuration = config_upkeep.configuration_of(log).values()
+    tables = *configuration, log.tables["project_renames"], files.select("file_id")
+    hashes = union_all(
+        rows.select(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28,0)").alias("hash"))
+        for rows in tables
+    )
+    return _digest([str(hashes.agg(F.sum("hash")).first()[0]), astuple(log.rules)])
+
+
+def _digest(values: list) -> str:
+    return sha256(json.dumps(values).encode()).hexdigest()
 
 
 def _totals_as_given(log: Worklog) -> DataFrame:

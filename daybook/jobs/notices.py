@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from daybook.sinks.store import Store
+from daybook.sinks.store import Store, new_version
 
 logger = logging.getLogger("daybook")
 
@@ -16,15 +16,19 @@ def report(store: Store, name: str, findings: DataFrame, *, add: bool = False) -
     if not add:
         store.drop(name)
     stored = store.append(name, findings)
-    count, example = stored.selectExpr("count(*)", "to_json(first(struct(*)))").collect()[0]
+    warn(store, name, stored)
+    return stored
+
+
+def warn(store: Store, name: str, findings: DataFrame) -> None:
+    """Log how many findings there are, if any, with an example."""
+    count, example = findings.selectExpr("count(*)", "to_json(first(struct(*)))").collect()[0]
     if count:
         logger.warning("%d %s in %s, such as %s", count, name, store.root, example)
-    return stored
 
 
 def publish_scores(out: str, name: str, scores: DataFrame) -> None:
     """Publish and log a model's single row of scores."""
-    store = Store(scores.sparkSession, out)
-    store.replace(name, scores)
-    store.publish()
+    with new_version(scores.sparkSession, out) as store:
+        store.replace(name, scores)
     logger.info("%s: %s", name, store[name].first().asDict())

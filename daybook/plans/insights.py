@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from daybook.jobs.notices import publish_scores
 from daybook.models import blank_projects, forecast, geography, no_travel, work_patterns
 from daybook.operators import attendance, distances, estimates, network
-from daybook.sinks.store import Store
+from daybook.sinks.store import new_version
 from daybook.sources.tables import read_table
 from daybook.worklog import Worklog
 from daybook.workspace import new_folder, stage
@@ -19,10 +19,9 @@ TRAIN_BEFORE = date(2026, 2, 1)
 
 def approx_run_profile(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Distinct workers, projects and days per month and overall, from stored monthly sketches."""
-    store = Store(spark, out or new_folder(spark, "sketches"))
     sketches = estimates.monthly_sketches(Worklog.load(spark, folder).presence)
-    store.replace_parts("profile_sketches", sketches)
-    store.publish()
+    with new_version(spark, out or new_folder(spark, "sketches")) as store:
+        store.replace_parts("profile_sketches", sketches)
     return estimates.profile_from_sketches(store["profile_sketches"])
 
 

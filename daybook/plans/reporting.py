@@ -6,10 +6,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.jobs import month_end, monthly_run, report_tables
+from daybook.jobs import month_end, monthly_run, report_tables, withdrawal
 from daybook.keys import MONTH
 from daybook.operators import audit, reports
 from daybook.sinks import audit_texts, workbooks
+from daybook.sources import inbox
 from daybook.sources.tables import read_table
 from daybook.worklog import Worklog
 from daybook.workspace import new_folder, scratch
@@ -117,6 +118,14 @@ def month_end_close(spark: SparkSession, folder: str, out: str | None = None) ->
     return month_end.close_month(Worklog.load(spark, folder), out or new_folder(spark, "reports"))
 
 
+@scratch()
+def withdraw_uploads(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Publish the summary over all uploads, then take back those that were sent again later."""
+    log, out = Worklog.load(spark, folder), out or new_folder(spark, "reports")
+    withdrawal.publish_loaded_summary(log, out)
+    return withdrawal.withdraw_files(spark, out, inbox.superseded_copies(log.tables["inbox_files"]))
+
+
 @scratch()
 def zero_km_check(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Publish the employee summary and list its days without mileage, with the cause."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.jobs import entry_loading
 from daybook.jobs.notices import report
-from daybook.sinks.store import Store
+from daybook.sinks.store import new_version
 from daybook.sources import config_books, inbox
 from daybook.sources.tables import read_table
 from daybook.workspace import new_folder, scratch, stage
@@ -47,17 +47,17 @@ def read_workbook_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_errors(spark: SparkSession, folder: str) -> DataFrame:
     """The time exports that cannot be read, with the reason."""
-    return inbox.ingest_errors(inbox.decode_exports(_files(spark, folder)))
+    return inbox.ingest_errors(inbox.decode_exports(_files(spark, folder), rows=False))
 
 
 def export_layouts(spark: SparkSession, folder: str) -> DataFrame:
     """The column layouts of the readable time exports, with file and row counts."""
-    return inbox.export_layouts(inbox.decode_exports(_files(spark, folder)))
+    return inbox.export_layouts(inbox.decode_exports(_files(spark, folder), rows=False))
 
 
 def inbox_readiness(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each team has uploaded what a monthly run needs."""
-    return config_books.readiness(inbox.decode_current(_files(spark, folder)))
+    return config_books.readiness(inbox.decode_current(_files(spark, folder), rows=False))
 
 
 def config_book_projects(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,10 +73,9 @@ def config_book_settings(spark: SparkSession, folder: str) -> DataFrame:
 def config_book_distances(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The distances in each team's workbook or separate file, warning of unusable sources."""
     sheets = stage(inbox.decode_current(_files(spark, folder), "config", "distances"))
-    store = Store(spark, out or new_folder(spark, "notices"))
     unrecognized = config_books.unrecognized_distance_sources(sheets)
-    report(store, "unrecognized_distance_sources", unrecognized)
-    store.publish()
+    with new_version(spark, out or new_folder(spark, "notices")) as store:
+        report(store, "unrecognized_distance_sources", unrecognized)
     return config_books.distance_rows(sheets)
 
 

@@ -2,7 +2,8 @@
 
 Every write goes to a folder of its own, and a small JSON file per version lists the folders
 that make up each table. Nothing is overwritten or deleted: a job that stops half-way has changed
-nothing, and every earlier version remains as a backup. One job at a time may write to a store.
+nothing, and every earlier version remains as a backup. One job at a time may write to a store,
+and it does so inside ``new_version``.
 """
 
 from __future__ import annotations
@@ -10,19 +11,27 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from copy import deepcopy
 from itertools import chain, count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daybook.files import Location
 from daybook.functions.times import month_key
 from daybook.operators.sets import no_rows
 
+# The most rows in a file of a sorted table, unless spark.sql.files.maxRecordsPerFile is set.
+ROWS_PER_FILE = 1_000_000
+
 _MONTH = "work_month"
 _UNSPLIT = ""
 
+_roots_in_use: set[str] = set()
+
 
 class Store(Mapping[str, DataFrame]):
     """The tables of one version by name, the latest unless another is asked for.
@@ -36,8 +45,11 @@ class Store(Mapping[str, DataFrame]):
         self.spark = spark
         self.root = Location(spark, root).uri
         self.version = self._latest_version() if version is None else version
-        saved = json.loads(self._manifest(self.version).read_text()) if self.version else {}
+        saved = self._saved(self.version)
         self._tables: dict[str, dict] = saved.get("tables", {})
+        if version is not None and self._manifest(version + 1).exists():
+            self._tables |= self._saved(version + 1).get("originals", {})
+        self._originals: dict[str, dict] = {}
         self.marks: dict = saved.get("marks", {})
         self.file_folders: dict[str, list[str]] = saved.get("file_folders", {})
 
@@ -66,7 +78,15 @@ class Store(Mapping[str, DataFrame]):
         """A table. If it is split, naming ``parts`` spares even listing the others' files."""
         stored = self._tables[name]["parts"]
         chosen = stored if parts is None else {_UNSPLIT, *parts}
-        return self._scan(name, [folder for part in chosen for folder in stored.get(part, [])])
+        return self.read_files(name, [path for part in chosen for path in stored.get(part, [])])
+
+    def read_files(self, name: str, paths: list[str]) -> DataFrame:
+        """The rows in some of a table's files or folders, which are given below the root."""
+        schema = StructType.fromJson(self._tables[name]["schema"])
+        if not paths:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
+        return reader.parquet(*(f"{self.root}/{it}" for it in paths)).select(schema.names)
 
     def drop(self, name: str) -> None:
         """Leave a table, if there is one, out of the next version."""
@@ -76,27 +96,56 @@ class Store(Mapping[str, DataFrame]):
         """Replace a table, or create it."""
         self._tables[name] = {"schema": rows.schema.jsonValue(), "parts": self._write(name, rows)}
 
+    def adopt(self, name: str, rows: DataFrame) -> None:
+        """Take in an input table that is about to be changed.
+
+        Once the change is published, the version before it shows the table as it was given.
+        """
+        self.replace(name, rows)
+        self._originals[name] = deepcopy(self._tables[name])
+
     def replace_parts(
-        self, name: str, rows: DataFrame, parts: Iterable[str] = (), split_by: str = _MONTH
+        self,
+        name: str,
+        rows: DataFrame,
+        parts: Iterable[str] = (),
+        split_by: str | None = _MONTH,
+        order: Sequence[str] = (),
     ) -> None:
         """Replace the parts that the rows fall into, and empty any other of ``parts``."""
         stored = self.writes(name)
         kept = {part: stored[part] for part in stored.keys() - set(parts)}
-        written = self._write(name, rows, split_by)
+        written = self._write(name, rows, split_by, order)
         self._tables[name] = {"schema": rows.schema.jsonValue(), "parts": kept | written}
 
-    def append(self, name: str, rows: DataFrame, split_by: str | None = None) -> DataFrame:
+    def append(
+        self, name: str, rows: DataFrame, split_by: str | None = None, order: Sequence[str] = ()
+    ) -> DataFrame:
         """Add rows to a table, creating it if need be, and return them as written."""
-        written = self._write(name, rows, split_by)
+        written = self._write(name, rows, split_by, order)
         table = self._tables.setdefault(name, {"schema": rows.schema.jsonValue(), "parts": {}})
         for part, folders in written.items():
             table["parts"].setdefault(part, []).extend(folders)
-        return self._scan(name, [folder for folders in written.values() for folder in folders])
+        return self.read_files(name, list(chain(*written.values())))
+
+    def drop_files(self, name: str, files: Iterable[str]) -> None:
+        """Leave some files out of a table. The rest of their folders is then listed by file."""
+        dropped = set(files)
+        opened = {file.rpartition("/")[0] for file in dropped}
+
+        def remaining(path: str) -> list[str]:
+            if path not in opened:
+                return [] if path in dropped else [path]
+            inside = (f"{path}/{it}" for it in self._location(path).children())
+            return [it for it in inside if it.endswith(".parquet") and it not in dropped]
+
+        parts = {part: list(chain(*map(remaining, it))) for part, it in self.writes(name).items()}
+        self._tables[name]["parts"] = {part: paths for part, paths in parts.items() if paths}
 
     def merge_writes(self, name: str, last: int) -> None:
         """Rewrite the ``last`` few writes of a table that is not split as a single one."""
         folders = self._tables[name]["parts"][_UNSPLIT]
-        merged = self._scan(name, folders[-last:]).hint("rebalance")
+        merged = self.read_files(name, folders[-last:]).hint("rebalance")
         folders[-last:] = self._write(name, merged)[_UNSPLIT]
 
     def file_folder(self, name: str, *, keep_earlier: bool = False) -> str:
@@ -112,10 +161,12 @@ class Store(Mapping[str, DataFrame]):
         return folder
 
     def publish(self) -> None:
-        """Make all changes so far the next version, in one step."""
-        saved = {"tables": self._tables, "marks": self.marks, "file_folders": self.file_folders}
+        """Make all changes so far the next version, in one step. A running job cannot do this."""
+        if self.root in _roots_in_use:
+            raise RuntimeError(f"A job is writing to {self.root}, and publishes only when it ends")
+        saved = self._contents() | {"originals": self._originals}
         self._manifest(self.version + 1).create_text(json.dumps(saved, indent=1, sort_keys=True))
-        self.version += 1
+        self.version, self._originals = self.version + 1, {}
 
     def unused_folders(self) -> list[str]:
         """The writes of which this version uses nothing: backups, and remains of stopped jobs."""
@@ -128,6 +179,12 @@ class Store(Mapping[str, DataFrame]):
         )
         return [f"{self.root}/{folder}" for folder in written if folder not in used]
 
+    def _contents(self) -> dict:
+        return {"tables": self._tables, "marks": self.marks, "file_folders": self.file_folders}
+
+    def _saved(self, version: int) -> dict:
+        return json.loads(self._manifest(version).read_text()) if version else {}
+
     def _location(self, path: str) -> Location:
         return Location(self.spark, f"{self.root}/{path}")
 
@@ -143,26 +200,50 @@ class Store(Mapping[str, DataFrame]):
         found = bisect_left(unknown, True, key=lambda it: not self._manifest(it).exists())
         return beyond // 2 + found
 
-    def _write(self, name: str, rows: DataFrame, split_by: str | None = None) -> dict[str, list]:
+    def _write(
+        self, name: str, rows: DataFrame, split_by: str | None = None, order: Sequence[str] = ()
+    ) -> dict[str, list]:
         folder = f"{name}/write=v{self.version + 1}-{uuid.uuid4().hex}"
-        path = f"{self.root}/{folder}"
+        split = [split_by] if split_by else []
+        if order:
+            limit = int(self.spark.conf.get("spark.sql.files.maxRecordsPerFile")) or ROWS_PER_FILE
+            writer = rows.orderBy(*split, *order).write.option("maxRecordsPerFile", limit)
+        else:
+            # Rebalancing gives few files per part and still splits a large part over many tasks.
+            writer = (rows.hint("rebalance", split_by) if split_by else rows).write
+        writer.partitionBy(split).parquet(f"{self.root}/{folder}")
         if not split_by:
-            rows.write.parquet(path)
             return {_UNSPLIT: [folder]}
-        # Rebalancing gives few files per part and still splits a large part over many tasks.
-        rows.hint("rebalance", split_by).write.partitionBy(split_by).parquet(path)
         return {
             child.removeprefix(f"{split_by}="): [f"{folder}/{child}"]
             for child in self._location(folder).children()
             if child.startswith(f"{split_by}=")
         }
 
-    def _scan(self, name: str, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(self._tables[name]["schema"])
-        if not folders:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
-        return reader.parquet(*(f"{self.root}/{it}" for it in folders)).select(schema.names)
+
+@contextmanager
+def new_version(spark: SparkSession, root: str) -> Iterator[Store]:
+    """Open a store for one job, whose changes become a single version when the block ends.
+
+    Nothing inside the block can publish to that folder, whatever thread or ``Store`` it uses. If
+    the block fails, or changes nothing, the current version stays.
+    """
+    store = Store(spark, root)
+    if store.root in _roots_in_use:
+        raise RuntimeError(f"A job is already writing to {store.root}")
+    before = deepcopy(store._contents())
+    _roots_in_use.add(store.root)
+    try:
+        yield store
+    finally:
+        _roots_in_use.remove(store.root)
+    if store._contents() != before:
+        store.publish()
+
+
+def below_root(uri: str) -> Column:
+    """The path of a table's file within its store."""
+    return F.regexp_extract(uri, ".*/([^/]+/write=v.*)", 1)
 
 
 def months_of(rows: DataFrame) -> list[str]:

@@ -12,13 +12,14 @@ import re
 import zipfile
 import zlib
 from bisect import bisect_right
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from datetime import datetime, timedelta
 from functools import lru_cache, partial
 from typing import NamedTuple
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
+from daybook.functions.text import WHITE_SPACE
 from daybook.tasks import in_portions, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -33,6 +34,8 @@ _CSV_CELL = re.compile(r'(?:"((?:[^"]++|"")*+)("?))?((?:[^,\r\n]++|\r(?!\n))*+)(
 # The built-in number formats that show a date or a time.
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59), *range(71, 82)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]', re.IGNORECASE)
+# How a workbook stores a character that XML cannot hold. Halves of a surrogate pair are left alone.
+_ESCAPE = re.compile("_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 _DAY_ZERO, _DAY_ZERO_1904 = datetime(1899, 12, 30), datetime(1904, 1, 1)
 _LAST_ROW, _LAST_COLUMN = 1 << 20, 1 << 14
 _KEPT_BYTES, _STRING_BLOCK_BYTES, _CELL_BYTES = 16 << 20, 1 << 14, 64
@@ -52,18 +55,37 @@ class Sheet(NamedTuple):
     rows: Iterable[Row]
 
 
-def read_file(data: bytes, file_format: str) -> list[Sheet]:
+class Choice(NamedTuple):
+    """What a reader needs of a file. The rest is still checked, but neither kept nor handed on.
+
+    Attributes:
+        sheets: tabs by name or by position from 1, or None for all.
+        columns: trimmed headers, or None for all columns. A row without such cells remains a row.
+        has_rows: False if the sheets' names, headers and sizes are enough.
+        unescapes: read a workbook's ``_x000B_`` and the like as the characters that they stand for.
+    """
+
+    sheets: Collection[int | str] | None = None
+    columns: Collection[str] | None = None
+    has_rows: bool = True
+    unescapes: bool = False
+
+    def includes(self, sheet_no: int, name: str) -> bool:
+        return self.sheets is None or sheet_no in self.sheets or name in self.sheets
+
+
+def read_file(data: bytes, file_format: str, choice: Choice = Choice()) -> list[Sheet]:
     """The file's sheets; a CSV file has one. Any fault makes the whole file unreadable.
 
     The file is therefore read to its end first. Rows that were too many to keep are read again
-    when they are asked for.
+    when they are asked for. Sheets outside the ``choice`` come without rows.
     """
     if not data:
         raise UnreadableFile("empty", "the file has no bytes")
     if file_format == "csv":
-        return _checked([("", partial(_csv_rows, data))])
+        return _checked([("", partial(_csv_rows, data))], choice)
     try:
-        return _checked(workbook_tabs(data))
+        return _checked(workbook_tabs(data, unescape=choice.unescapes), choice)
     except Exception as error:
         raise UnreadableFile("bad_workbook", ascii(error)) from error
 
@@ -73,9 +95,10 @@ def row_bytes(row: Row) -> int:
     return _CELL_BYTES * (1 + len(row[1])) + sum(map(len, row[1].values()))
 
 
-def _checked(tabs: list[Tab]) -> list[Sheet]:
+def _checked(tabs: list[Tab], choice: Choice) -> list[Sheet]:
     sheets, room = [], _KEPT_BYTES
-    for name, read_rows in tabs:
+    for sheet_no, (name, read_rows) in enumerate(tabs, 1):
+        is_needed = choice.has_rows and choice.includes(sheet_no, name)
         header, width, row_count, kept = [], 0, 0, []
         for row in read_rows():
             number, cells = row
@@ -83,12 +106,24 @@ def _checked(tabs: list[Tab]) -> list[Sheet]:
             if number == 1 and not header:
                 header = [cells.get(column) for column in range(1, last + 1)]
             width, row_count = max(width, last), row_count + (number > 1)
-            if (room := room - row_bytes(row)) >= 0:
+            if is_needed and (room := room - row_bytes(row)) >= 0:
                 kept.append(row)
-        sheets.append(Sheet(name, header, width, row_count, kept if room >= 0 else read_rows()))
+        rows = read_rows() if is_needed and room < 0 else kept
+        if choice.columns is not None:
+            rows = _only_columns(rows, header, width, choice.columns)
+        sheets.append(Sheet(name, header, width, row_count, rows))
     return sheets
 
 
+def _only_columns(
+    rows: Iterable[Row], header: list[str | None], width: int, wanted: Collection[str]
+) -> Iterable[Row]:
+    chosen = {at for at, text in enumerate(header, 1) if text and text.strip(WHITE_SPACE) in wanted}
+    if len(chosen) == width:
+        return rows
+    return ((number, {at: cells[at] for at in cells if at in chosen}) for number, cells in rows)
+
+
 def _csv_rows(data: bytes) -> Iterator[Row]:
     try:
         text = data.decode("utf-8-sig")
@@ -114,7 +149,23 @@ def _csv_rows(data: bytes) -> Iterator[Row]:
         column, cells = 0, {}
 
 
-def workbook_tabs(data: bytes) -> list[Tab]:
+def links_part(part: str) -> str:
+    """Where a workbook lists the parts that one of its parts refers to."""
+    folder, name = posixpath.split(part)
+    return posixpath.join(folder, "_rels", f"{name}.rels")
+
+
+def linked_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
+    """The parts that ``part`` refers to, by relationship id and by kind."""
+    folder = posixpath.dirname(part)
+    return {
+        key: posixpath.normpath(posixpath.join("/", folder, link.get("Target"))).lstrip("/")
+        for link in ElementTree.fromstring(archive.read(links_part(part)))
+        for key in (link.get("Id"), posixpath.basename(link.get("Type")))
+    }
+
+
+def workbook_tabs(data: bytes, *, unescape: bool = False) -> list[Tab]:
     """Each sheet's name and a function that streams its rows, which have not been checked.
 
     Dates count from 1899-12-30, or from 1904-01-01 if the workbook declares that system.
@@ -124,17 +175,8 @@ def workbook_tabs(data: bytes) -> list[Tab]:
     def parse(part: str) -> Element:
         return ElementTree.fromstring(archive.read(part))
 
-    def links(part: str) -> dict[str, str]:
-        """The parts that ``part`` refers to, by relationship id and by kind."""
-        folder, name = posixpath.split(part)
-        return {
-            key: posixpath.normpath(posixpath.join("/", folder, link.get("Target"))).lstrip("/")
-            for link in parse(posixpath.join(folder, "_rels", f"{name}.rels"))
-            for key in (link.get("Id"), posixpath.basename(link.get("Type")))
-        }
-
-    book_part = links("")["officeDocument"]
-    book, parts = parse(book_part), links(book_part)
+    book_part = linked_parts(archive, "")["officeDocument"]
+    book, parts = parse(book_part), linked_parts(archive, book_part)
     strings = _elements(archive, parts["sharedStrings"], "si") if "sharedStrings" in parts else []
     shared = _SharedStrings(map(_text, strings))
     dated = _date_styles(parse(parts["styles"])) if "styles" in parts else set()
@@ -142,7 +184,8 @@ def workbook_tabs(data: bytes) -> list[Tab]:
     day_zero = _DAY_ZERO_1904 if is_1904 else _DAY_ZERO
 
     def rows(part: str) -> Iterator[Row]:
-        return _sheet_rows(_elements(archive, part, "row"), shared, dated, day_zero)
+        stored = _sheet_rows(_elements(archive, part, "row"), shared, dated, day_zero)
+        return map(_unescaped, stored) if unescape else stored
 
     tabs = []
     for tab in book.iterfind("{*}sheets/{*}sheet"):
@@ -212,6 +255,11 @@ def _sheet_rows(
             yield row_no, texts
 
 
+def _unescaped(row: Row) -> Row:
+    restore = partial(_ESCAPE.sub, lambda escape: chr(int(escape[1], 16)))
+    return row[0], {at: restore(text) if "_x" in text else text for at, text in row[1].items()}
+
+
 def _column_number(address: str) -> int:
     number = 0
     for letter in address.rstrip("0123456789"):

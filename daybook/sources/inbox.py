@@ -1,35 +1,46 @@
 """Sort uploaded files by kind, decode them across the cluster, and extract the time entries.
 
 ``decode_files`` turns CSV and XLSX alike into one relation of *sheets*. Every other reader is
-a query on that relation.
+a query on that relation. Files come either with their ``file_bytes``, or as a listing with their
+``uri`` and ``size_bytes``. A listed file is opened only if and when it is decoded.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.text import contains_any, trimmed
+from daybook.functions.text import contains_any, quoted_list, trimmed
 from daybook.keys import WORKER
 from daybook.operators.skew import id_block, rank_in_bands
-from daybook.sources.formats import UnreadableFile, read_file, row_bytes
-from daybook.tasks import in_portions, map_partitions, ship_with_tasks
+from daybook.sources import split_csv
+from daybook.sources.formats import Choice, UnreadableFile, read_file, row_bytes
+from daybook.tasks import in_portions, load_file, map_partitions, ship_with_tasks
 from daybook.vocabulary import CONFIG_FILE_HINTS, CONFIG_HEADERS, DISTANCE_FILE_HINTS, ENTRY_HEADERS
+from daybook.workspace import stage
 
 ship_with_tasks(__name__)
 
 SLICE_BYTES = 2 << 20
+WHOLE_FILE_BYTES = 64 << 20
 EXPORT_COLUMNS = ["file_id", "row_no", *WORKER, *ENTRY_HEADERS]
 
+# What the jobs read of each kind of file.
+NEEDED = {
+    "entries": Choice(sheets={1}, columns=set(ENTRY_HEADERS.values())),
+    "config": Choice(sheets=set(CONFIG_HEADERS), unescapes=True),
+    "distances": Choice(sheets={1}, unescapes=True),
+}
+
 _FILE_COLUMNS = ["file_id", *WORKER, "received_at", "file_name", "kind", "file_format"]
 _SHEETS = (
     "file_id long, team_id long, worker_id long, received_at timestamp_ntz, file_name string, "
     "kind string, file_format string, reason string, detail string, config_tabs array<string>, "
     "sheet_no int, sheet_name string, header array<string>, width int, row_count long, "
-    "slice_no int, rows array<struct<sheet_row: int, cells: map<int, string>>>"
+    "slice_no int, is_first boolean, rows array<struct<sheet_row: int, cells: map<int, string>>>"
 )
 _NUMBERING_BLOCK = 1 << 20
 
@@ -56,22 +67,46 @@ def classify_files(files: DataFrame) -> DataFrame:
         .agg(F.max("file_id").alias("file_id"))
         .select("file_id", F.lit(True).alias("is_current"))
     )
+    size = F.col("size_bytes") if _is_listing(files) else F.length("file_bytes").cast("long")
     return labelled.join(latest, "file_id", "left").withColumns(
-        {
-            "is_current": F.coalesce("is_current", is_export),
-            "size_bytes": F.length("file_bytes").cast("long"),
-        }
+        {"is_current": F.coalesce("is_current", is_export), "size_bytes": size}
     )
 
 
+def _is_listing(files: DataFrame) -> bool:
+    return "file_bytes" not in files.columns
+
+
+def _content(file: tuple) -> bytes:
+    """A listed file that has since disappeared counts as an empty one."""
+    if hasattr(file, "file_bytes"):
+        return file.file_bytes
+    try:
+        return load_file(file.uri)
+    except FileNotFoundError:
+        return b""
+
+
+def with_bytes(files: DataFrame) -> DataFrame:
+    """The files with their ``file_bytes``. Filter a listing first, since this opens all of it."""
+    if not _is_listing(files):
+        return files
+
+    def load(listed: Iterator[tuple]) -> Iterator[dict]:
+        return (file._asdict() | {"file_bytes": _content(file)} for file in listed)
+
+    schema = f"{files.schema.toDDL()}, file_bytes binary"
+    return map_partitions(files, load, schema, lambda file: 1 + len(file["file_bytes"]) // 1024)
+
+
 def resent_files(files: DataFrame) -> DataFrame:
     """Exports that a worker sent more than once, byte for byte. Only their digests are shuffled.
 
     Billing drops the repeated entries, but attendance counts their breaks again.
     """
     return (
-        label_files(files)
-        .filter("kind = 'entries' AND length(file_bytes) > 0")
+        with_bytes(label_files(files).filter("kind = 'entries'"))
+        .filter("length(file_bytes) > 0")
         .groupBy(*WORKER, F.sha2("file_bytes", 256).alias("sha256"))
         .agg(
             F.count("*").alias("copies"),
@@ -82,33 +117,92 @@ def resent_files(files: DataFrame) -> DataFrame:
     )
 
 
-def decode_files(labelled: DataFrame, slice_bytes: int = SLICE_BYTES) -> DataFrame:
+def superseded_copies(files: DataFrame) -> DataFrame:
+    """The ``file_id`` of each export that its worker sent again later, in the same format."""
+    same = [*WORKER, "file_format", "sha256"]
+    exports = with_bytes(label_files(files).filter("kind = 'entries'"))
+    digests = stage(exports.withColumn("sha256", F.sha2("file_bytes", 256)).select("file_id", *same))
+    latest = digests.groupBy(same).agg(F.max("file_id").alias("file_id"))
+    return digests.join(latest, "file_id", "left_anti").select("file_id")
+
+
+def decode_files(
+    labelled: DataFrame,
+    choices: Mapping[str, Choice] | None = None,
+    slice_bytes: int = SLICE_BYTES,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+) -> DataFrame:
     """Decode labelled files, where they are read, into slices of their sheets with the header.
 
-    An unreadable file gives a single row with a ``reason`` and no content. The first slice of
-    the first sheet stands for its file (see ``file_reports``).
+    ``choices`` says by kind of file which sheets and columns leave the decoder; by default all do.
+    An unreadable file gives a single row with a ``reason`` and no content. So does one without any
+    chosen sheet, but with no reason. The row that ``is_first`` stands for its file.
+
+    A listed CSV file of over ``whole_file_bytes`` is read in splits, by as many tasks.
     """
+    choices = {kind: (choices or {}).get(kind, Choice()) for kind in NEEDED}
+    if not _is_listing(labelled):
+        return _decode_whole(labelled.select(*_FILE_COLUMNS, "file_bytes"), choices, slice_bytes)
+    # Spark's readers pass over names that look hidden, and cannot open those with a colon.
+    is_split = F.expr(
+        f"file_format = 'csv' AND size_bytes > {whole_file_bytes} "
+        "AND NOT substring_index(uri, '/', -1) RLIKE '^[._]|:'"
+    )
+    whole, split = (labelled.filter(it) for it in (~is_split, is_split))
+    sheets = _decode_whole(whole.select(*_FILE_COLUMNS, "uri"), choices, slice_bytes)
+    if uris := [uri for (uri,) in split.select("uri").distinct().collect()]:
+        scanned = split_csv.scan(stage(split.select(*_FILE_COLUMNS, "uri", "size_bytes")), uris)
+        sheets = sheets.union(_as_chosen(scanned, choices).select(sheets.columns))
+    return sheets
 
-    def decode(files: Iterator[tuple]) -> Iterator[dict]:
-        for file in files:
+
+def _as_chosen(slices: DataFrame, choices: Mapping[str, Choice]) -> DataFrame:
+    """Apply the choices to slices of CSV files."""
+
+    def by_kind(value: Callable[[Choice], Column]) -> Column:
+        return F.coalesce(*(F.when(F.col("kind") == it, value(choices[it])) for it in choices))
+
+    def rows(choice: Choice) -> Column:
+        if choice.columns is None:
+            return F.col("rows")
+        wanted = f"array_contains({quoted_list(choice.columns)}, try_element_at(headings, at))"
+        cells = f"map_filter(it.cells, (at, cell) -> {wanted} IS TRUE) AS cells"
+        return F.expr(f"transform(rows, it -> struct(it.sheet_row AS sheet_row, {cells}))")
+
+    is_chosen = by_kind(lambda choice: F.lit(choice.includes(1, "")))
+    has_rows = is_chosen & by_kind(lambda choice: F.lit(choice.has_rows))
+    return (
+        slices.filter(has_rows | F.col("is_first"))
+        .withColumn("headings", F.transform("header", lambda header: trimmed(header)))
+        .withColumn("rows", F.when(has_rows, by_kind(rows)))
+    )
+
+
+def _decode_whole(files: DataFrame, choices: Mapping[str, Choice], slice_bytes: int) -> DataFrame:
+    def decode(listed: Iterator[tuple]) -> Iterator[dict]:
+        for file in listed:
             described = dict(zip(_FILE_COLUMNS, file))
-            for piece in _slices(file.file_bytes, file.file_format, slice_bytes):
-                yield described | piece
+            pieces = _slices(_content(file), file.file_format, choices[file.kind], slice_bytes)
+            for number, piece in enumerate(pieces):
+                yield described | piece | {"is_first": number == 0}
 
     def kilobytes(piece: dict) -> int:
         return 1 + (sum(map(row_bytes, piece.get("rows", ()))) + 8 * piece.get("width", 0)) // 1024
 
-    return map_partitions(labelled.select(*_FILE_COLUMNS, "file_bytes"), decode, _SHEETS, kilobytes)
+    return map_partitions(files, decode, _SHEETS, kilobytes)
 
 
-def _slices(data: bytes, file_format: str, slice_bytes: int) -> Iterator[dict]:
+def _slices(data: bytes, file_format: str, choice: Choice, slice_bytes: int) -> Iterator[dict]:
     try:
-        sheets = read_file(data, file_format)
+        sheets = read_file(data, file_format, choice)
     except UnreadableFile as fault:
         yield {"sheet_no": 1, "slice_no": 0, "reason": fault.args[0], "detail": fault.args[1]}
         return
     config_tabs = sorted({sheet.name for sheet in sheets} & set(CONFIG_HEADERS))
-    for sheet_no, sheet in enumerate(sheets, 1):
+    chosen = [(at, sheet) for at, sheet in enumerate(sheets, 1) if choice.includes(at, sheet.name)]
+    if not chosen:
+        yield {"config_tabs": config_tabs, "slice_no": 0}
+    for sheet_no, sheet in chosen:
         described = {
             "config_tabs": config_tabs,
             "sheet_no": sheet_no,
@@ -122,21 +216,45 @@ def _slices(data: bytes, file_format: str, slice_bytes: int) -> Iterator[dict]:
             yield described | {"slice_no": slice_no, "rows": rows}
 
 
-def decode_exports(files: DataFrame, *formats: str) -> DataFrame:
-    """Decode the time exports among the files, or only those of the given formats."""
+def _needed(has_rows: bool) -> dict[str, Choice]:
+    return {kind: choice._replace(has_rows=has_rows) for kind, choice in NEEDED.items()}
+
+
+def decode_exports(files: DataFrame, *formats: str, rows: bool = True) -> DataFrame:
+    """Decode what is ``NEEDED`` of the time exports, or only of those of the given formats."""
     exports = label_files(files).filter(F.col("kind") == "entries")
-    return decode_files(exports.filter(F.col("file_format").isin(*formats)) if formats else exports)
+    if formats:
+        exports = exports.filter(F.col("file_format").isin(*formats))
+    return decode_files(exports, _needed(rows))
 
 
-def decode_current(files: DataFrame, *kinds: str) -> DataFrame:
-    """Decode the files that count, or only those of the given kinds."""
+def decode_current(files: DataFrame, *kinds: str, rows: bool = True) -> DataFrame:
+    """Decode what is ``NEEDED`` of the files that count, or only of those of the given kinds."""
     current = classify_files(files).filter("is_current")
-    return decode_files(current.filter(F.col("kind").isin(*kinds)) if kinds else current)
+    if kinds:
+        current = current.filter(F.col("kind").isin(*kinds))
+    return decode_files(current, _needed(rows))
+
+
+def read_sheet(
+    files: DataFrame, sheet: int | str | None = 1, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """One sheet, by name or position, of every readable file that has it; with None, all sheets.
+
+    Returns its cells as ``workbook_cells`` does or, given headers as ``columns``, its rows:
+    file_id, row_no and a column under each of those names. Nothing else leaves the decoder.
+    """
+    choice = Choice(None if sheet is None else {sheet}, columns)
+    sheets = decode_files(label_files(files), dict.fromkeys(NEEDED, choice))
+    if columns is None:
+        return workbook_cells(sheets)
+    positions = _positions({f"column_{at}": header for at, header in enumerate(columns)})
+    return pick_columns(sheets, positions, "file_id").toDF("file_id", "row_no", *columns)
 
 
 def file_reports(sheets: DataFrame) -> DataFrame:
     """One row per decoded file."""
-    return sheets.filter((F.col("sheet_no") == 1) & (F.col("slice_no") == 0)).drop("rows")
+    return sheets.filter("is_first").drop("rows")
 
 
 def pick_columns(sheets: DataFrame, positions: dict[str, Column], *carried: str) -> DataFrame:
@@ -167,15 +285,15 @@ def workbook_cells(sheets: DataFrame) -> DataFrame:
     )
 
 
-def _entry_positions() -> dict[str, Column]:
-    headers = F.transform("header", lambda header: trimmed(header))
-    return {name: F.array_position(headers, header) for name, header in ENTRY_HEADERS.items()}
+def _positions(headers: Mapping[str, str]) -> dict[str, Column]:
+    found = F.transform("header", lambda header: trimmed(header))
+    return {name: F.array_position(found, header) for name, header in headers.items()}
 
 
 def export_rows(sheets: DataFrame, *extra: str) -> DataFrame:
     """The rows of the time exports in the eight entry columns, whatever each file's layout."""
     first_tabs = sheets.filter((F.col("kind") == "entries") & (F.col("sheet_no") == 1))
-    rows = pick_columns(first_tabs, _entry_positions(), "file_id", *WORKER, *extra)
+    rows = pick_columns(first_tabs, _positions(ENTRY_HEADERS), "file_id", *WORKER, *extra)
     return rows.select(*EXPORT_COLUMNS, *extra)
 
 
@@ -191,7 +309,7 @@ def export_layouts(sheets: DataFrame) -> DataFrame:
     found = F.array(
         *(
             F.struct(at.alias("position"), F.lit(name).alias("column"))
-            for name, at in _entry_positions().items()
+            for name, at in _positions(ENTRY_HEADERS).items()
         )
     )
     columns = F.filter(F.sort_array(found), lambda it: it.position > 0)["column"]
@@ -224,6 +342,7 @@ def union_entries(stored: DataFrame, uploaded: DataFrame) -> DataFrame:
     )
 
 
-def as_time_entries(numbered: DataFrame) -> DataFrame:
+def as_time_entries(numbered: DataFrame, *extra: str) -> DataFrame:
     """Numbered rows in the shape that the reports read. Order matters only within a worker."""
-    return numbered.selectExpr("input_no AS entry_id", *WORKER, "received_at", *ENTRY_HEADERS)
+    kept = [*WORKER, "received_at", *ENTRY_HEADERS, *extra]
+    return numbered.selectExpr("input_no AS entry_id", *kept)

@@ -1,6 +1,6 @@
-"""Present files on a file system as an inbox table.
+"""List files on a file system as an inbox, without opening any of them.
 
-Tasks list and read the files themselves. Spark's own file sources would pass over empty files
+Tasks list the folders themselves. Spark's own file sources would pass over empty files
 and names that begin with an underscore or a dot, and nobody would learn that they were sent.
 """
 
@@ -22,16 +22,21 @@ from daybook.workspace import stage
 ship_with_tasks(__name__)
 
 _IDS_PER_SECOND = 1 << 30
-_LISTING = "uri string, modified_ms long, is_folder boolean"
-_LOADED = "file_id long, team_id long, worker_id long, modified_ms long, uri string, data binary"
+_LISTING = "uri string, modified_ms long, size_bytes long, is_folder boolean"
 
 
 def read_files(
     spark: SparkSession, paths: Sequence[str], team_id: int = 1, worker_id: int = 1
 ) -> DataFrame:
     """One person's files, where a later path overrides an earlier one."""
-    rows = [(n, team_id, worker_id, Location(spark, path).uri) for n, path in enumerate(paths, 1)]
-    return _loaded(spark.createDataFrame(rows, ["file_id", *WORKER, "uri"]))
+    rows = []
+    for file_id, path in enumerate(paths, 1):
+        uri = Location(spark, path).uri
+        system, within = file_system(uri)
+        found = _entry(uri, system.get_file_info(within))
+        rows.append((file_id, team_id, worker_id, *found.values()))
+    schema = f"file_id long, team_id long, worker_id long, {_LISTING}"
+    return _as_inbox(spark.createDataFrame(rows, schema))
 
 
 def read_upload_tree(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -41,7 +46,7 @@ def read_upload_tree(spark: SparkSession, folder: str) -> tuple[DataFrame, DataF
     so ids follow the order of modification and stay the same from run to run.
     """
     root = Location(spark, folder).uri
-    listing = spark.createDataFrame([(root, 0, True)], _LISTING)
+    listing = spark.createDataFrame([(root, 0, 0, True)], _LISTING)
     for recursive in (False, False, True):
         listing = _opened(spread(listing, "uri"), recursive)
     below = F.substr("uri", F.lit(len(root) + 1))
@@ -54,7 +59,7 @@ def read_upload_tree(spark: SparkSession, folder: str) -> tuple[DataFrame, DataF
     band = F.struct("modified_ms", F.pmod(F.hash(*WORKER), F.lit(1024)).alias("lane"))
     ranked = rank_in_bands(files.filter(is_placed), ["second"], band, ["uri"], "rank")
     numbered = ranked.withColumn("file_id", F.col("second") * _IDS_PER_SECOND + F.col("rank"))
-    return _loaded(spread(numbered, "uri")), files.filter(~is_placed).select("uri")
+    return _as_inbox(spread(numbered, "uri")), files.filter(~is_placed).select("uri")
 
 
 def _opened(listing: DataFrame, recursive: bool) -> DataFrame:
@@ -68,30 +73,28 @@ def _opened(listing: DataFrame, recursive: bool) -> DataFrame:
             system, path = file_system(entry.uri)
             for found in system.get_file_info(fs.FileSelector(path, recursive=recursive)):
                 if found.is_file or not recursive:
-                    yield {
-                        "uri": entry.uri + found.path.removeprefix(path),
-                        "modified_ms": (found.mtime_ns or 0) // 1_000_000,
-                        "is_folder": not found.is_file,
-                    }
+                    yield _entry(entry.uri + found.path.removeprefix(path), found)
 
     return map_partitions(listing, open_folders, _LISTING)
 
 
-def _loaded(files: DataFrame) -> DataFrame:
-    def load(listed: Iterator[tuple]) -> Iterator[dict]:
-        for file in listed:
-            system, path = file_system(file.uri)
-            modified_ns = system.get_file_info(path).mtime_ns
-            with system.open_input_file(path) as stream:
-                content = {"data": stream.read(), "modified_ms": modified_ns // 1_000_000}
-            yield file._asdict() | content
-
-    listed = files.select("file_id", *WORKER, "uri")
-    loaded = map_partitions(listed, load, _LOADED, lambda file: 1 + len(file["data"]) // 1024)
-    return stage(loaded).select(
-        "file_id",
-        *WORKER,
-        F.timestamp_millis("modified_ms").cast("timestamp_ntz").alias("received_at"),
-        F.substring_index("uri", "/", -1).alias("file_name"),
-        F.col("data").alias("file_bytes"),
+def _entry(uri: str, found: fs.FileInfo) -> dict:
+    return {
+        "uri": uri,
+        "modified_ms": (found.mtime_ns or 0) // 1_000_000,
+        "size_bytes": found.size or 0,
+        "is_folder": found.type == fs.FileType.Directory,
+    }
+
+
+def _as_inbox(files: DataFrame) -> DataFrame:
+    return stage(
+        files.select(
+            "file_id",
+            *WORKER,
+            F.timestamp_millis("modified_ms").cast("timestamp_ntz").alias("received_at"),
+            F.substring_index("uri", "/", -1).alias("file_name"),
+            "uri",
+            "size_bytes",
+        )
     )

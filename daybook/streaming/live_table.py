@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from daybook.functions.times import month_key
 from daybook.operators.skew import distinct_for_join
 from daybook.operators.tuning import task_count
-from daybook.sinks.store import Store
+from daybook.sinks.store import Store, new_version
 from daybook.workspace import scratch, stage
 
 WRITES_BEFORE_COMPACTION = 8
@@ -129,15 +129,13 @@ def start_stream(
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        store = Store(batch.sparkSession, out)
-        if batch_id <= store.marks.get("batch_id", -1):
-            # Spark saves the state of an aggregation only if its batch is read to the end.
-            batch.write.format("noop").mode("append").save()
-            return
-        with scratch():
-            apply_batch(store, batch)
-        store.marks["batch_id"] = batch_id
-        store.publish()
+        with new_version(batch.sparkSession, out) as store, scratch():
+            if batch_id <= store.marks.get("batch_id", -1):
+                # Spark saves the state of an aggregation only if its batch is read to the end.
+                batch.write.format("noop").mode("append").save()
+            else:
+                apply_batch(store, batch)
+                store.marks["batch_id"] = batch_id
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

@@ -78,6 +78,12 @@ def file_system(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
+def load_file(uri: str) -> bytes:
+    system, path = file_system(uri)
+    with system.open_input_file(path) as file:
+        return file.read()
+
+
 class SharedFiles:
     """The files below a folder that is given as a Hadoop URI, for use inside a task."""
 
@@ -115,10 +121,3 @@ class SharedFiles:
     def save(self, path: str, data: bytes) -> None:
         with self.create(path) as stream:
             stream.write(data)
-
-    def try_to_save(self, path: str, data: bytes) -> str | None:
-        """``save``, returning what went wrong, if anything, so that other files can go on."""
-        try:
-            return self.save(path, data)
-        except OSError as fault:
-            return ascii(fault)

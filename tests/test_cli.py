@@ -9,6 +9,7 @@ import pytest
 
 from daybook import Store
 from daybook.cli import QUERIES, main
+from daybook.sources.inbox import with_bytes
 from daybook.sources.uploads import read_upload_tree
 from tests import samples
 from tests.samples import DATE, DISTANCE_HEADERS, END, PROJECT, START, csv_text, workbook
@@ -54,7 +55,8 @@ def test_every_upload_is_loaded_in_order_or_reported(spark, uploads):
     for path in strays:
         path.write_bytes(b"x")
     files, reported = read_upload_tree(spark, str(root))
-    found = files.orderBy("file_id").select("team_id", "worker_id", "file_name", "file_bytes")
+    in_order = with_bytes(files).orderBy("file_id")
+    found = in_order.select("team_id", "worker_id", "file_name", "file_bytes")
     assert found.collect() == [(7, 42, path.name, path.read_bytes()) for path in uploads]
     assert {row.uri for row in reported.collect()} == {f"file:{path}" for path in strays}
 

@@ -166,7 +166,7 @@ def test_load_config_books(spark, folder, files, out):
         published = store[name].drop("is_placeholder").orderBy("team_id", "row_id").collect()
         assert [row[1:] for row in published] == sorted(kept + new, key=lambda row: row[0])
         assert len({row.row_id for row in published}) == len(published)
-        assert Store(spark, out, 1)[name].count() == len(old)
+        assert store.version == 1 and Store(spark, out, 0)[name].count() == len(old)
         before, after = (Counter(row[0] for row in rows) for rows in (old, kept + new))
         expected += [(it, name, before[it], after[it], it in teams) for it in before | after]
     assert_same_rows(changes, expected)

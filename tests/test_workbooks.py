@@ -1,6 +1,9 @@
 """Open the written workbooks and check what a reader of them would see."""
 
+import io
+import random
 import re
+import tracemalloc
 import zipfile
 from pathlib import Path
 from xml.etree import ElementTree
@@ -11,6 +14,8 @@ from daybook import Store
 from daybook.operators import reports
 from daybook.plans import reporting
 from daybook.sinks import xlsx
+from daybook.sources.formats import workbook_tabs
+from daybook.tasks import SharedFiles
 from tests import samples
 from tests.comparing import assert_matches_definition
 
@@ -135,9 +140,66 @@ def test_an_oversized_sheet_goes_on_in_another(
 
     monkeypatch.setattr(xlsx, "MAX_ROWS", most_rows)
     monkeypatch.setattr(xlsx, "MAX_COLUMNS", most_columns)
-    book, lines = xlsx.Workbook(), map(line, range(1, 6), "abc def ghi jkl mno".split())
-    assert book.add_table("Site", lines) == written
-    assert samples.sheets_of(book.finish(), "xlsx") == [
+    with xlsx.Workbook(file := io.BytesIO()) as book:
+        lines = map(line, range(1, 6), "abc def ghi jkl mno".split())
+        assert book.add_table("Site", lines) == [(*sheet, 0) for sheet in written]
+    assert samples.sheets_of(file.getvalue(), "xlsx") == [
         (name, list(enumerate(map(list, rows.split()), 1)))
         for name, rows in zip(["Site", "Site (2)"], expected)
     ]
+
+
+def test_formulas_follow_their_cells_or_are_reported(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(xlsx, "MAX_ROWS", 3)
+    monkeypatch.setattr(xlsx, "MAX_COLUMNS", 6)
+    hours = enumerate("AAAB", 8)
+    rows = {
+        "time_entries": [samples.entry(n, "03/11/2025", f"{n}:00", "12:00", it) for n, it in hours],
+        "project_rows": samples.numbered([("A", None, "yes"), ("B", None, "yes")]),
+    }
+    reporting.export_live_workbooks(spark, samples.write_tables(tmp_path / "in", rows), out)
+    path = Path(out, NOVEMBER)
+    formulas = [[it.text for it in tree.iterfind(".//{*}f")] for tree in sheet_trees(path)]
+    assert dict(zip(opened(path), formulas))["A (7)"] == ["(C2-B2)*24", "SUM('A'!E2:E3,E2:E2)"]
+    assert formulas[2] == ["SUM(B2:B2)", "SUM(C2:C2)"]
+    lost = Store(spark, out)["sheets_with_lost_formulas"].collect()
+    assert lost == [(str(path), 3, "detailed_report", 1)]
+
+
+def test_a_large_sheet_streams_into_one_zip64_part(tmp_path, monkeypatch):
+    monkeypatch.setattr(xlsx, "BUFFERED_BYTES", 1 << 18)
+    monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 1 << 20)
+
+    def text(number: int) -> str:
+        return random.Random(number).randbytes(4000).hex()
+
+    row = '<row r="{0}"><c r="A{0}" t="str"><v>{1}</v></c></row>'.format
+    tracemalloc.start()
+    try:
+        with SharedFiles(str(tmp_path)).create("a.xlsx") as file, xlsx.Workbook(file) as book:
+            written = book.add_table("Site", (xlsx.Line(row(n, text(n))) for n in range(1, 3001)))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert written == [(2999, 0, 0)]
+    assert peak < (tmp_path / "a.xlsx").stat().st_size / 4
+    assert opened(tmp_path / "a.xlsx") == {"Site": [[text(n)] for n in range(1, 3001)]}
+
+
+def test_a_workbook_that_fails_half_way_leaves_no_file(tmp_path):
+    def lines():
+        yield from [xlsx.Line("<row/>")] * 3
+        raise OSError("made-up fault")
+
+    with pytest.raises(OSError, match="made-up"):
+        with SharedFiles(str(tmp_path)).create("a.xlsx") as file, xlsx.Workbook(file) as book:
+            book.add_table("Site", lines())
+    assert list(tmp_path.iterdir()) == []
+
+
+@pytest.mark.parametrize("text", ["A\x0bB", "_x0041_", "_x005F_x0041_x0042_", "_x0041\x01", "_xy"])
+def test_escapes_read_back_as_the_text_that_was_written(text):
+    with xlsx.Workbook(file := io.BytesIO()) as book:
+        book.add_table("Site", [xlsx.Line(f'<row><c r="A1" t="str"><v>{text}</v></c></row>')])
+    ((_, rows),) = workbook_tabs(file.getvalue(), unescape=True)
+    assert list(rows()) == [(1, {1: text})]
