@@ -6,8 +6,7 @@ backtracks: it can take exponential time, or run out of stack, on a long name.
 
 from __future__ import annotations
 
-from collections import defaultdict
-
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,23 +17,28 @@ from daybook.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_IS_PATTERN = "keyword RLIKE " + quoted(r"[\\.^$*+?{}\[\]|()]")
+_SPECIAL = quoted(r"[\\.^$*+?{}\[\]|()]")
+
+# Lower-case forms that a pattern which ignores case treats as one letter.
+_SAME_LETTERS = ("İ".lower(), "i"), ("ı", "i"), ("ſ", "s"), ("\N{MICRO SIGN}", "μ")
 
 
 def _folded(text: str) -> str:
-    """SQL for a text with case ignored as in a pattern, where all four Turkish i's are one."""
-    return caseless(f"translate({text}, 'İıſµ', 'iisμ')")
+    folded = caseless(text)
+    for variant, usual in _SAME_LETTERS:
+        folded = f"replace({folded}, '{variant}', '{usual}')"
+    return folded
 
 
-def plain_hits(names: str, keywords: str) -> str:
-    """SQL for the keywords that equal a name or, being no pattern, occur in one in any case."""
-    contained = f"contains({_folded('name')}, {_folded('keyword')}) AND NOT {_IS_PATTERN}"
-    return f"filter({keywords}, keyword -> exists({names}, name -> name = keyword OR {contained}))"
+def prepared(keyword: str) -> str:
+    """SQL for a ``keyword`` and, unless it is a pattern, the ``word`` to find in a folded name."""
+    word = f"if({keyword} RLIKE {_SPECIAL}, NULL, {_folded(keyword)})"
+    return f"named_struct('keyword', {keyword}, 'word', {word})"
 
 
-def patterns_among(keywords: str) -> str:
-    """SQL for the keywords that have characters with a meaning in a regular expression."""
-    return f"filter({keywords}, keyword -> {_IS_PATTERN})"
+def folded_names(first: str, second: str) -> str:
+    """SQL for two names as one text with case ignored. No plain word holds their separator."""
+    return _folded(f"if({first} = {second}, {first}, concat({first}, '|', {second}))")
 
 
 def pattern_hits(names: Column, patterns: Column) -> Column:
@@ -44,16 +48,18 @@ def pattern_hits(names: Column, patterns: Column) -> Column:
     """
 
     def match_all(own_names: pa.Array, own_patterns: pa.Array) -> pa.Array:
-        rows, asked = list(zip(own_names.to_pylist(), own_patterns.to_pylist())), defaultdict(set)
-        for texts, wanted in rows:
-            for pattern in wanted:
-                asked[pattern].update(texts)
-        matched = {}
-        for pattern, texts in asked.items():
-            texts = list(texts)
-            matched[pattern] = {texts[at] for at in occurs_in(pattern, texts).nonzero()[0]}
-        hits = [[it for it in wanted if matched[it].intersection(texts)] for texts, wanted in rows]
-        return pa.array(hits, pa.list_(pa.string()))
+        asked = own_patterns.flatten()
+        texts = own_names.take(own_patterns.value_parent_indices())
+        pairs = pa.table({"slot": texts.value_parent_indices(), "name": texts.flatten()})
+        by_pattern = pairs.append_column("pattern", asked.take(pairs["slot"])).group_by("pattern")
+        groups = by_pattern.aggregate([("slot", "list"), ("name", "list")])
+        is_hit = np.zeros(len(asked), bool)
+        for pattern, slots, own in zip(groups["pattern"], groups["slot_list"], groups["name_list"]):
+            distinct = own.values.dictionary_encode()
+            found = occurs_in(pattern.as_py(), distinct.dictionary.to_pylist())
+            is_hit[slots.values.filter(found[distinct.indices])] = True
+        bounds = np.append(0, np.cumsum(own_patterns.value_lengths()))
+        return pa.ListArray.from_arrays(np.append(0, is_hit.cumsum())[bounds], asked.filter(is_hit))
 
     return F.arrow_udf(match_all, "array<string>")(names, patterns)
 

@@ -20,7 +20,7 @@ _CLOCK = (
     rf"\A{_PAD}(?:\d{{4}}-\d\d-\d\d )?"
     rf"((?:[01]?\d|2[0-3]):[0-5]?\d(?::[0-5]?\d(?!:))?)(?::|{_PAD}\z)"
 )
-_PLAIN_CLOCK = r"\A(?:[01]\d|2[0-3]):[0-5]\d(?:\z|:[0-5]\d\z)"
+_PLAIN_CLOCK = r"\A(?:[01]?\d|2[0-3]):[0-5]\d(?:\z|:[0-5]\d\z)"
 _DAY_FRACTION = rf"\A{_PAD}(0*\d{{1,6}}(?:\.\d+)?){_PAD}\z"
 _INTEGER = rf"{_PAD}([+-]?\d{{1,6}}){_PAD}"
 _BREAK_OR_JUNK = rf"(?s)\A(?:{_INTEGER}:{_INTEGER}(?:(:){_INTEGER})?|.*)\z"
@@ -39,17 +39,19 @@ def parse_clock(cell: str) -> Column:
     Reads ``H:M`` and ``H:M:S``, with or without an ISO date in front, and the fraction of a
     day in which spreadsheets store times. Unreadable seconds count as zero.
     """
-    # Most cells are exactly HH:MM or HH:MM:SS, whose fields need not be searched for.
+    # Most cells are exactly H:MM or H:MM:SS, which without their colons are one number.
     is_plain = f"{cell} RLIKE r'{_PLAIN_CLOCK}'"
-    by_position = f"""int(substr({cell}, 1, 2)) * {HOUR_S} + int(substr({cell}, 4, 2)) * 60
-        + if(octet_length({cell}) > 5, int(substr({cell}, 7)), 0)"""
+    digits = f"int(replace(if({is_plain}, {cell}, NULL), ':'))"
+    hmmss = f"({digits} * if(octet_length({cell}) > 5, 1, 100))"
     other = f"if({is_plain}, NULL, {cell})"
     clock = _unless(f"regexp_extract({other}, r'{_CLOCK}')", "")
     fraction = _unless(f"regexp_extract({other}, r'{_DAY_FRACTION}')", "")
+    # At most one reading is not null. Unlike coalesce, greatest lets Spark share work in all three.
     return F.expr(
-        f"""int(coalesce(
+        f"""int(greatest(
+            {hmmss} DIV 10000 * {HOUR_S} + {hmmss} DIV 100 % 100 * 60 + {hmmss} % 100,
             {_seconds(clock)},
-            if({is_plain}, {by_position}, floor(double({fraction}) * 24 * {HOUR_S}) % {DAY_S})
+            floor(double({fraction}) * 24 * {HOUR_S}) % {DAY_S}
         ))"""
     )
 

@@ -65,9 +65,12 @@ def current_settings(setting_rows: DataFrame) -> DataFrame:
     )
 
 
-def with_settings(rows: DataFrame, settings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Add the settings that apply to each row's worker: their own, the team's or the default."""
-    defaults = {"home": "''", "ignore_keywords": quoted_list(rules.default_keywords)}
+def with_settings(rows: DataFrame, settings: DataFrame, default_keywords: str) -> DataFrame:
+    """Add the settings that apply to each row's worker: their own, the team's or the default.
+
+    ``default_keywords`` is SQL of the type that the keywords have in ``settings``.
+    """
+    defaults = {"home": "''", "ignore_keywords": default_keywords}
     values = f"struct({', '.join(defaults)})"
     own = settings.selectExpr(*WORKER, f"{values} AS own")
     team = settings.filter("worker_id IS NULL").selectExpr("team_id", f"{values} AS team")
@@ -80,8 +83,8 @@ def worker_settings(
     entries: DataFrame, settings: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The home and ignore keywords of every worker who has entries."""
-    workers = entries.select(WORKER).distinct()
-    return with_settings(workers, settings, rules).select(*WORKER, "home", "ignore_keywords")
+    workers, default = entries.select(WORKER).distinct(), quoted_list(rules.default_keywords)
+    return with_settings(workers, settings, default).select(*WORKER, "home", "ignore_keywords")
 
 
 def team_locations(catalog: DataFrame, settings: DataFrame) -> DataFrame:

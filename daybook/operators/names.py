@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.keywords import is_invalid, pattern_hits, patterns_among, plain_hits
+from daybook.functions.keywords import folded_names, is_invalid, pattern_hits, prepared
 from daybook.functions.text import (
     any_of,
     caseless,
@@ -21,7 +21,7 @@ from daybook.functions.text import (
 )
 from daybook.keys import PROJECT, WORKER
 from daybook.operators.config import with_settings
-from daybook.operators.tuning import spread
+from daybook.operators.tuning import computed_once, spread
 from daybook.vocabulary import DEFAULT_RULES, Rules
 from daybook.workspace import stage
 
@@ -53,8 +53,8 @@ def resolve_names(
     """
     typed = entries.withColumn("raw_name", or_empty("project"))
     spellings = typed.groupBy(SPELLING).agg(F.count("*").alias("entries"))
-    cleaned = spread(spellings, *SPELLING).withColumn("name", clean_name("raw_name"))
-    names = with_settings(cleaned, settings, rules)
+    cleaned = spread(spellings, F.hash(*SPELLING)).withColumn("name", clean_name("raw_name"))
+    names = _with_prepared_settings(cleaned, settings, rules)
     names = names.selectExpr("*", "name AS clean_name", "name AS first_hop", "name AS project")
 
     targets = mapping.selectExpr("team_id", "project AS name", "map_to")
@@ -69,6 +69,7 @@ def resolve_names(
     return (
         names.join(targets, ["team_id", "name"], "left")
         .join(mapping.drop("map_to"), PROJECT, "left")
+        .transform(computed_once, {"folded": F.expr(folded_names("first_hop", "project"))})
         .withColumns(outcome)
         .selectExpr(
             *SPELLING,
@@ -84,17 +85,27 @@ def resolve_names(
     )
 
 
+def _with_prepared_settings(rows: DataFrame, settings: DataFrame, rules: Rules) -> DataFrame:
+    """Keywords are folded once per setting, not for every name that they are compared with."""
+    own = F.expr(f"transform(array_distinct(ignore_keywords), it -> {prepared('it')})")
+    listed = ", ".join(prepared(quoted(it)) for it in dict.fromkeys(rules.default_keywords))
+    default = f"CAST(array({listed}) AS array<struct<keyword string, word string>>)"
+    return with_settings(rows, settings.withColumn("ignore_keywords", own), default)
+
+
 def _name_filters(rules: Rules) -> dict[str, Column]:
-    keywords = "array_distinct(ignore_keywords)"
     if rules.whole_names:
-        hit = f"filter({keywords}, keyword -> {_equals_any('keyword', _TESTED)})"
+        is_hit, is_pattern = _equals_any("it.keyword", _TESTED), "false"
         is_summary = _equals_any("project", quoted_list(rules.summary_words))
-        patterns = quoted_list([])
     else:
-        hit, patterns = plain_hits(_TESTED, keywords), patterns_among(keywords)
+        is_hit = "it.keyword IN (first_hop, project) OR contains(folded, it.word)"
+        is_pattern = "it.word IS NULL"
         is_summary = f"project RLIKE {quoted(any_of(rules.summary_words))}"
-    columns = {"keywords_hit": hit, "patterns": patterns, "is_summary": is_summary}
-    return {name: F.expr(value) for name, value in columns.items()}
+    return {
+        "keywords_hit": F.expr(f"filter(ignore_keywords, it -> {is_hit}).keyword"),
+        "patterns": F.expr(f"filter(ignore_keywords, it -> {is_pattern}).keyword"),
+        "is_summary": F.expr(is_summary),
+    }
 
 
 def _equals_any(name: str, words: str) -> str:

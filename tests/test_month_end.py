@@ -4,7 +4,7 @@ from datetime import datetime
 from pathlib import Path
 
 from daybook import Rules, Store, Worklog
-from daybook.jobs import config_upkeep, entry_loading, month_end, monthly_run
+from daybook.jobs import config_upkeep, entry_loading, month_end, monthly_run, report_tables
 from daybook.operators import distances
 from daybook.plans import configuration, reporting
 from daybook.sources import config_books, inbox
@@ -62,7 +62,8 @@ def test_closing_a_month(spark, tmp_path, out, stopped):
 
     store, first = Store(spark, out), Store(spark, out, version=1)
     assert store["loaded_entries"].count() == 5 and store["unreadable_files"].count() == 1
-    assert len(first) == 5 and "2025-12" in first.writes("travel_summary")
+    assert set(first) == {*report_tables.REPORTS, *config_upkeep.CONFIG_TABLES}
+    assert "2025-12" in first.writes("travel_summary") and store.versions() == [1, 2, 3]
     assert not any("2025-12" in store.writes(report) for report in first)
 
 
