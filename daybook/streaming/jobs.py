@@ -24,13 +24,11 @@ from daybook.workspace import side_by_side, stage
 UPLOADED_ENTRIES = "uploaded_entries"
 UNREADABLE_FILES = "unreadable_files"
 
-_TEAM = ["team_id"]
-
 PROJECT_HOURS = LiveTable("project_hours", DAY, WORKER)
 DAILY_ATTENDANCE = LiveTable("daily_attendance", DAY, WORKER)
 TRAVEL_SUMMARY = LiveTable("travel_summary", DAY, WORKER)
-MISSING_PAIRS = LiveTable("missing_pairs", DIRECTED_PAIR, _TEAM, alive="legs > 0")
-ARRIVAL_QUALITY = LiveTable("arrival_quality", ["team_id", "arrival_date"], _TEAM)
+MISSING_PAIRS = LiveTable("missing_pairs", DIRECTED_PAIR, DIRECTED_PAIR, alive="legs > 0")
+ARRIVAL_QUALITY = LiveTable("arrival_quality", ["team_id", "arrival_date"], ["team_id"])
 RESULTS = {
     table.name: table
     for table in (PROJECT_HOURS, DAILY_ATTENDANCE, TRAVEL_SUMMARY, MISSING_PAIRS, ARRIVAL_QUALITY)
@@ -38,7 +36,14 @@ RESULTS = {
 
 _BILLED_ENTRIES = LiveTable("billed_entries", DAY, WORKER)
 _STOPS = LiveTable("stops", DAY, WORKER, accumulates=True)
-_MONTHLY_GAPS = LiveTable("monthly_gaps", [*MONTH, "origin", "dest"], _TEAM, alive="legs > 0")
+_MONTHLY_GAPS = LiveTable("monthly_gaps", [*MONTH, "origin", "dest"], WORKER, alive="legs > 0")
+_GAPS_BY_PAIR = LiveTable(
+    "gaps_by_pair",
+    [*DIRECTED_PAIR, "worker_id", "work_month"],
+    DIRECTED_PAIR,
+    alive="legs > 0",
+    spans_months=True,
+)
 
 
 def read_arrivals(
@@ -132,6 +137,7 @@ def missing_pairs(
 
     Distinct workers and first and last dates cannot be subtracted from, so the missing legs are
     summed per worker and month, and the pairs that a batch touches are counted again from those.
+    The sums are kept twice: by worker and month to correct them, and by pair to count them.
     """
     lookup = stage(log.stage_configuration().lookup)
 
@@ -147,9 +153,10 @@ def missing_pairs(
             F.min("work_date").alias("first_date"),
             F.max("work_date").alias("last_date"),
         )
-        pairs = _MONTHLY_GAPS.upsert(store, monthly).select(DIRECTED_PAIR).distinct()
+        written = _GAPS_BY_PAIR.upsert(store, _MONTHLY_GAPS.upsert(store, monthly))
+        pairs = written.select(DIRECTED_PAIR).distinct()
         recounted = (
-            _MONTHLY_GAPS.read(store, pairs)
+            _GAPS_BY_PAIR.read(store, pairs)
             .groupBy(DIRECTED_PAIR)
             .agg(
                 F.sum("legs").alias("legs"),

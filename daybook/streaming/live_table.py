@@ -1,9 +1,10 @@
 """Tables that a stream updates by key, exactly once per batch.
 
 Entries may come months late, so no watermark can ever close a day and the state never shrinks.
-It is therefore kept in Parquet, in parts by month and hash bucket. A batch reads only the parts
-of the keys that it touches and appends new revisions of those keys. Readers take each key's
-latest revision, and a part is rewritten only once it has piled up several writes.
+It is therefore kept in Parquet, in parts by month and hash bucket, each sorted by key. A batch reads
+only the parts of the keys that it touches, or for a few keys only their row groups, and appends
+new revisions of those keys. Readers take each key's latest revision, and a part is rewritten only
+once it has piled up several writes.
 """
 
 from __future__ import annotations
@@ -18,20 +19,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from daybook.functions.times import month_key
 from daybook.operators.skew import distinct_for_join
-from daybook.operators.tuning import task_count
+from daybook.operators.tuning import narrowed, task_count
 from daybook.sinks.store import Store, new_version
 from daybook.workspace import scratch, stage
 
 WRITES_BEFORE_COMPACTION = 8
 
+# The session setting that sizes a new stream's state to its data.
+BUCKETS_SETTING = "spark.daybook.stream.buckets"
+
 
 @dataclass(frozen=True)
 class LiveTable:
     """A table in a store whose rows are replaced by key.
 
     Attributes:
-        keys: an upsert replaces all rows that share these. With ``work_date`` among them, the
-            table is split by month.
+        keys: an upsert replaces all rows that share these. With a date or month among them, the
+            table is split by month, unless ``spans_months``.
         bucket_by: the keys by which rows are looked up, and the table is split further.
         alive: a SQL condition. Upserting a row that fails it removes the key.
         accumulates: new rows join those of their key instead of replacing them.
@@ -42,6 +46,7 @@ class LiveTable:
     bucket_by: Sequence[str]
     alive: str = "true"
     accumulates: bool = False
+    spans_months: bool = False
 
     def read(self, store: Store, only: DataFrame | None = None) -> DataFrame:
         """The current rows: all, or those matching ``only``, a stored table of some key columns.
@@ -53,14 +58,15 @@ class LiveTable:
         else:
             parts = only.select(self._part(store, only)).distinct().collect()
             wanted = distinct_for_join(only, only.columns)
-            rows = store.read(self.name, (part for (part,) in parts))
+            rows = narrowed(store.read(self.name, (part for (part,) in parts)), only)
             rows = rows.join(wanted, only.columns, "left_semi").select(rows.columns)
         return self._latest(rows).drop("part", "revision", *self._month_column())
 
     def upsert(self, store: Store, rows: DataFrame) -> DataFrame:
         """Replace the keys that occur in the rows, once per batch. Returns the rows as written."""
         added = {"revision": F.lit(store.version + 1), "part": self._part(store, rows)}
-        written = store.append(self.name, rows.withColumns(self._month_column() | added), "part")
+        stamped = rows.withColumns(self._month_column() | added)
+        written = store.append(self.name, stamped, "part", self.keys)
         self._compact(store)
         return written.select(rows.columns)
 
@@ -81,10 +87,11 @@ class LiveTable:
         return {"work_month": month_key("work_date")} if "work_date" in self.keys else {}
 
     def _part(self, store: Store, rows: DataFrame) -> Column:
-        """The number of buckets follows the cluster's size at a stream's start, and then stays."""
-        buckets = store.marks.setdefault("buckets", isqrt(task_count(rows)))
+        """The number of buckets is fixed at a stream's start, by default from the cluster's size."""
+        chosen = store.spark.conf.get(BUCKETS_SETTING, None) or isqrt(task_count(rows))
+        buckets = store.marks.setdefault("buckets", int(chosen))
         bucket = F.concat(F.lit("b"), F.pmod(F.xxhash64(*self.bucket_by), F.lit(buckets)))
-        if not self._month_column():
+        if self.spans_months or not {"work_date", "work_month"} & set(self.keys):
             return bucket
         month = F.col("work_month") if "work_month" in rows.columns else month_key("work_date")
         return F.concat_ws("-", month, bucket)
@@ -99,7 +106,7 @@ class LiveTable:
         writes = store.writes(self.name)
         if crowded := [part for part in writes if len(writes[part]) > WRITES_BEFORE_COMPACTION]:
             current = self._latest(store.read(self.name, crowded))
-            store.replace_parts(self.name, current, crowded, "part")
+            store.replace_parts(self.name, current, crowded, "part", self.keys)
 
 
 def append_batch(store: Store, name: str, rows: DataFrame) -> None:
