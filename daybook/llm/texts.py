@@ -91,10 +91,7 @@ class Terms(NamedTuple):
 
 
 def hashed_words(texts: pa.Array) -> Terms:
-    """The runs of letters and digits in the texts, lower-cased, as 64-bit hashes.
-
-    A run of over 64 KiB counts as several words.
-    """
+    """The runs of letters and digits in the texts, lower-cased, as 64-bit hashes."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_SEPARATORS, " ")
     nothing, space = (pa.scalar(value, plain.type) for value in ("", " "))
     data, offsets = utf8_bytes(pc.binary_join_element_wise(plain, nothing, space))
@@ -111,8 +108,15 @@ def hashed_words(texts: pa.Array) -> Terms:
         firsts = np.flatnonzero(np.diff(piece > 0, prepend=False))[::2]
         # A polynomial hash, divided by the power at which the word begins. Separators add zero.
         sums = np.add.reduceat(piece * powers[: len(piece)], firsts)
-        hashes.append(sums * inverse_powers[firsts])
-        starts.append(firsts + begin)
+        sums *= inverse_powers[firsts]
+        if begin and letters[begin - 1] and letters[begin]:
+            # The piece goes on with a word that began in an earlier one.
+            power = pow(_BASE, begin - int(starts[-1][-1]), 1 << 64)
+            hashes[-1][-1:] += sums[:1] * np.uint64(power)
+            sums, firsts = sums[1:], firsts[1:]
+        if len(firsts):
+            hashes.append(sums)
+            starts.append(firsts + begin)
         begin = end
     counts = np.diff(np.searchsorted(np.concatenate(starts), offsets))
     owners = np.repeat(np.arange(len(texts), dtype=np.int32), counts)

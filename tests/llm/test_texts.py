@@ -28,7 +28,8 @@ def test_words_hash_alike_anywhere_in_long_texts():
 def test_an_endless_word_hashes_alike_wherever_it_begins():
     found = hashed_words(pa.array(["xy" * 100_000, "a " + "xy" * 100_000]))
     first, second = np.split(found.hashes, found.bounds(2)[1:-1])
-    assert first.tolist() == second[1:].tolist()
+    assert first.tolist() == second[1:].tolist() and len(first) == 1
+    assert_hashes_stand_for_words(["x" * size + end for size in (65_535, 65_536) for end in "xy "])
 
 
 def test_groups_stay_inside_a_text_and_know_their_order():
