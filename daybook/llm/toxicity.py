@@ -2,8 +2,9 @@
 
 The learner follows McMahan et al., "Ad Click Prediction: a View from the Trenches" (2013). A
 feature is the presence of a word group anywhere in the text, so a few abusive words count as
-much in a long text as in a short one. L1 leaves only a few of the millions of features a weight,
-and scoring is one pass over the corpus with those weights broadcast.
+much in a long text as in a short one. Features are counted over the whole training sample, and
+those that toxic texts favour enter one model. L1 leaves only a few of them a weight, and scoring is
+one pass over the corpus with those weights broadcast.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,9 +57,9 @@ class ToxicityModel:
 class Ftrl:
     """The learner. A feature's rate is ``alpha / (beta + its root summed squared gradient)``."""
 
-    alpha: float = 1.5
+    alpha: float = 3.0
     beta: float = 1.0
-    l1: float = 4.0
+    l1: float = 1.0
     l2: float = 0.1
     epochs: int = 4
 
@@ -90,17 +92,20 @@ def fit_toxicity(
     labels: DataFrame,
     *,
     examples_per_class: int = 8_000,
-    shard_bytes: int = 12 << 20,
+    max_features: int = 1 << 17,
+    shard_bytes: int = 4 << 20,
     learner: Ftrl = Ftrl(),
 ) -> ToxicityModel:
     """Learn from ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) marks 0 or 1.
 
-    The whole texts of at most ``examples_per_class`` ids of each label are dealt into shards of
-    about ``shard_bytes``. Every shard is fitted by its own task and the weights are averaged.
-    The bias is then set back to the share of toxic documents among all labelled ones.
+    The sample is the whole texts of at most ``examples_per_class`` ids of each label. The model
+    chooses among the ``max_features`` features that most toxic examples have, and its bias is set
+    back to the share of toxic documents among all labelled ones. A task counts the features of
+    about ``shard_bytes`` of text, which never changes the model.
 
     Labels that are null or match no document are ignored, and copies of a text count once.
     Without examples of both kinds nothing is learned, and every score is 0.5.
+    Other columns are not read.
     """
     known = stage(settled_labels(labels, "toxic", docs))
     counts = dict(known.groupBy("label").count().collect())
@@ -109,26 +114,18 @@ def fit_toxicity(
         for label in (0, 1)
     )
     texts = docs.select("doc_id", whole_text("text").alias("text"))
-    examples, size = stage_and_measure(
-        texts.join(F.broadcast(clean.union(toxic)), "doc_id").select("text", "label").distinct(),
-        F.sum(F.octet_length("text")),
-    )
-    shards = (size or 0) // shard_bytes + 1
-    summed = dict(
-        examples.repartitionById(shards, F.pmod(F.hash("text"), F.lit(shards)))
-        .sortWithinPartitions(F.xxhash64("text", "label"))
-        .mapInArrow(lambda batches: _fit_shard(batches, learner), "feature long, weight double")
-        .groupBy("feature")
-        .agg(F.collect_list("weight"))
-        .collect()
-    )
-    biases = summed.pop(None, [])
-    if not biases:
+    sample = texts.join(F.broadcast(clean.union(toxic)), "doc_id").select("text", "label")
+    examples, size = stage_and_measure(sample.distinct(), F.sum(F.octet_length("text")))
+    sizes = dict(examples.groupBy("label").count().collect())
+    if len(sizes) < 2:
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), 0.0)
-    features = np.sort(np.array(list(summed), np.int64).view(np.uint64))
-    weights = np.array([math.fsum(summed[it]) for it in features.view(np.int64).tolist()])
-    bias = math.fsum(biases) / len(biases) + math.log(counts[1] / counts[0])
-    return ToxicityModel(features, weights / len(biases), bias)
+    clean, toxic = (examples.filter(F.col("label") == label) for label in (0, 1))
+    features, in_toxic = _frequent(toxic, size // shard_bytes + 1, max_features)
+    values = _values(in_toxic, sizes[1], _occurrences(clean, features), sizes[0])
+    features, values = features[values > 0], values[values > 0]
+    weights, shift = _fitted(examples, features, values, learner)
+    kept = np.flatnonzero(weights)
+    return ToxicityModel(features[kept], weights[kept], shift + math.log(counts[1] / counts[0]))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -136,51 +133,80 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.filter(model.score("text") < threshold)
 
 
-def _fit_shard(batches: Iterator[pa.RecordBatch], learner: Ftrl) -> Iterator[pa.RecordBatch]:
-    """The shard's non-zero weights and, under a null feature, its bias relative to its prior."""
-    hashed, marks = [], []
-    for batch in batches:
-        marks += batch["label"].to_pylist()
-        hashed += [features for texts in slices(batch["text"]) for features in _features(texts)]
-    if len(set(marks)) < 2:
-        return
-    labels, vocabulary = np.array(marks), _seen_twice(hashed)
-    lookup, intercept = HashLookup(vocabulary), len(vocabulary)
-    examples = [np.append(lookup.find(features)[1], intercept) for features in hashed]
-    values = np.append(_log_count_ratios(examples, labels)[:intercept], 1.0)
-    prior = math.log(labels.mean() / (1 - labels.mean()))
-    weights = learner.fit(examples, labels, values, prior) * values
-    kept = np.flatnonzero(weights[:intercept])
-    features = pa.array([*vocabulary[kept].view(np.int64), None], pa.int64())
-    yield pa.record_batch({"feature": features, "weight": weights[np.append(kept, intercept)]})
+def _values(in_toxic: np.ndarray, toxic: int, in_clean: np.ndarray, clean: int) -> np.ndarray:
+    """Log-count ratios after Wang and Manning, "Baselines and Bigrams" (2012).
 
+    The toxic count is taken two standard errors lower. Everyday words, whose many small errors
+    would drown the telling ones, thus get no positive value.
+    """
+    return np.log((np.sqrt(in_toxic) - 1) ** 2 / toxic * (clean + 1) / (in_clean + 1))
+
+
+def _frequent(examples: DataFrame, shards: int, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted features that most examples, and at least two, have; and how many have each."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in (texts for batch in batches for texts in slices(batch["text"])):
+            found = np.sort(np.concatenate(list(_features(texts))))
+            lowest = np.arange(shards, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // shards)
+            bounds = np.append(found.searchsorted(lowest), len(found))
+            lists = pa.ListArray.from_arrays(bounds, found.view(np.int64))
+            yield pa.record_batch({"shard": np.arange(shards), "features": lists})
+
+    def count(shard: pa.Table) -> pa.Table:
+        features, counts = np.unique(pc.list_flatten(shard["features"]), return_counts=True)
+        return pa.table({"feature": features[counts > 1], "count": counts[counts > 1]})
+
+    dealt = examples.mapInArrow(deal, "shard long, features array<long>")
+    counted = dealt.groupBy("shard").applyInArrow(count, "feature long, count long")
+    frequent = counted.orderBy(F.desc("count"), "feature").limit(most).toArrow()
+    features = frequent["feature"].to_numpy().view(np.uint64)
+    return np.sort(features), frequent["count"].to_numpy()[features.argsort()]
 
-def _features(texts: pa.Array) -> Iterator[np.ndarray]:
-    """The distinct feature hashes of each text."""
-    words = hashed_words(texts)
-    kinds = (words.groups(pattern) for pattern in PATTERNS)
-    for groups in zip(*(np.split(it.hashes, it.bounds(len(texts))[1:-1]) for it in kinds)):
-        yield np.unique(np.concatenate(groups))
 
+def _positions(features: np.ndarray) -> Column:
+    """The positions, among the sorted features, of those that the ``text`` has."""
+    lookup = HashLookup(features)
 
-def _seen_twice(hashed: list[np.ndarray]) -> np.ndarray:
-    """The features of more than one example. The others could only memorize theirs."""
-    features = np.concatenate(hashed)
-    features.sort()
-    return np.unique(features[1:][features[1:] == features[:-1]])
+    def find(texts: pa.Array) -> list[np.ndarray]:
+        return [lookup.find(own)[1] for own in _features(texts)]
 
+    return map_texts("text", find, "array<int>")
 
-def _log_count_ratios(examples: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """Feature values after Wang and Manning, "Baselines and Bigrams" (2012).
 
-    They are near zero for everyday words, whose many small errors would drown the telling ones.
+def _occurrences(examples: DataFrame, features: np.ndarray) -> np.ndarray:
+    found = examples.select(F.explode(_positions(features)).alias("at")).groupBy("at").count()
+    at, counts = (column.to_numpy() for column in found.toArrow().columns)
+    return np.bincount(at, counts, len(features))
+
+
+def _fitted(
+    examples: DataFrame, features: np.ndarray, values: np.ndarray, learner: Ftrl
+) -> tuple[np.ndarray, float]:
+    """The weights, and the bias relative to the sample's prior.
+
+    The learner is sequential. Its task gets no texts, only each example's few telling features.
     """
-    rates = []
-    for label in (0, 1):
-        rows = np.flatnonzero(labels == label)
-        counts = np.bincount(np.concatenate([examples[row] for row in rows]))
-        rates.append(counts / len(rows) + 2 / len(labels))
-    return np.log(rates[1] / rates[0])
+
+    def fit(sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by("lot")
+        labels = sample["label"].to_numpy()
+        rows = [np.append(own.values.to_numpy(), len(values)) for own in sample["features"]]
+        scale, prior = np.append(values, 1.0), math.log(labels.mean() / (1 - labels.mean()))
+        return pa.table({"weights": [learner.fit(rows, labels, scale, prior) * scale]})
+
+    lot = F.xxhash64("text", "label").alias("lot")
+    reduced = examples.select(lot, "label", _positions(features).alias("features"))
+    ((weights,),) = reduced.groupBy().applyInArrow(fit, "weights array<double>").collect()
+    return np.array(weights[:-1]), weights[-1]
+
+
+def _features(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The distinct feature hashes of each text."""
+    words = hashed_words(texts)
+    kinds = (words.groups(pattern) for pattern in PATTERNS)
+    for groups in zip(*(np.split(it.hashes, it.bounds(len(texts))[1:-1]) for it in kinds)):
+        yield np.unique(np.concatenate(groups))
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

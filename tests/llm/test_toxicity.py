@@ -1,10 +1,12 @@
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from daybook.llm import queries
-from daybook.llm.toxicity import Ftrl, drop_toxic, fit_toxicity
+from daybook.llm.toxicity import PATTERNS, Ftrl, drop_toxic, fit_toxicity
 from tests.llm.corpus import documents, keeps_extra_columns, plan_of, prose, table
 
 LABELS = "doc_id long, toxic int"
@@ -58,6 +60,32 @@ def test_learner_follows_the_published_update():
     assert learner.fit(examples, labels, values, 0.0) == pytest.approx(list(map(weight, range(6))))
 
 
+@pytest.mark.parametrize("shard_bytes", [4_000, 1 << 30])
+def test_the_fit_equals_one_loop_over_the_sample_for_any_shards(spark, shard_bytes):
+    def groups(text: str) -> set:
+        words = text.split()
+        starts = ((own, at) for own in PATTERNS for at in range(len(words) - own[-1]))
+        return {(own, *(words[at + offset] for offset in own)) for own, at in starts}
+
+    schema = "doc_id long, text string, toxic int"
+    rows = table(spark, [(number, *example(number)) for number in range(200)], schema)
+    _, texts, labels = zip(*rows.orderBy(F.xxhash64("text", "toxic")).collect())
+    toxic, clean = sum(labels), len(labels) - sum(labels)
+    counts = Counter((it, label) for text, label in zip(texts, labels) for it in groups(text))
+    ratios = {
+        it: (math.sqrt(count) - 1) ** 2 / toxic / ((counts[it, 0] + 1) / (clean + 1))
+        for (it, label), count in counts.items()
+        if label
+    }
+    used = [it for it in ratios if ratios[it] > 1]
+    values, prior = np.log([*map(ratios.get, used), math.e]), math.log(toxic / clean)
+    examples = [np.flatnonzero([*(it in own for it in used), True]) for own in map(groups, texts)]
+    weights = Ftrl().fit(examples, np.array(labels), values, prior) * values
+    expected = [1 / (1 + math.exp(-prior - weights[own].sum())) for own in examples]
+    fitted = fit_toxicity(rows, rows, shard_bytes=shard_bytes)
+    assert scores(spark, fitted, texts) == pytest.approx(expected)
+
+
 def test_words_and_skip_grams_are_learned(spark, model):
     texts, truth = zip(*map(example, range(1000, 1300)))
     assert [int(score >= 0.7) for score in scores(spark, model, texts)] == list(truth)
