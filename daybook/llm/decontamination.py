@@ -2,26 +2,30 @@
 
 A window of each item's own length slides over every text, one word at a time, and gets a SimHash
 fingerprint. A multi-index over the items' fingerprints returns all those within a Hamming radius,
-and the exact weighted Jaccard similarity of the shingles decides. A window without any benchmark
-shingle has similarity 0 to every item, so its fingerprint is not worked out.
+and the exact weighted share of the item that shared shingles cover decides. A window without any
+benchmark shingle has similarity 0 to every item, so its fingerprint is not worked out.
 
-Texts are compared by their lower-cased words; punctuation and spacing do not matter. The corpus
-is only scanned. The benchmark is broadcast in parts of a checked size, one scan for each.
+Texts are compared by their lower-cased words; punctuation and spacing do not matter, and in scripts
+without spaces each character is a word. The corpus is only scanned, and its texts only once. The
+benchmark is broadcast in parts of a checked size. If there are several, that scan uses a filter of
+all their shingles, and the parts search only the texts that it lets through.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.hamming import HammingIndex
-from daybook.llm.texts import HashLookup, Terms, expand_ranges, hashed_words, map_texts
+from daybook.llm.texts import HashLookup, Terms, expand_ranges, hashed_words, map_texts, utf8_bytes
 from daybook.operators.skew import summarize_for_join
 from daybook.tasks import ship_with_tasks
 from daybook.workspace import scratch, stage
@@ -33,25 +37,35 @@ _FULL_WEIGHT = 1000
 _ITEM_BUCKETS = 1 << 16
 _INDEX_BYTES_PER_ITEM, _INDEX_BYTES_PER_SHINGLE = 4096, 48
 _WINDOWS_AT_ONCE = 1 << 15
+_FILTER_PROBES, _FILTER_BYTES_PER_SHINGLE = 8, 8
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 
 
 @dataclass(frozen=True)
 class MatchRule:
     """When a window matches an item.
 
-    A shingle weighs its number of occurrences, less so the more items share it, which keeps the
-    stock phrases of a benchmark from making a match. At similarity 0.8 fingerprints differ in
-    10 bits on average; the default radius covers 19 of 20 such windows, and every exact copy.
+    A shingle weighs less the more items share it, which keeps the stock phrases of a benchmark
+    from making a match. Each word of an item counts with the heaviest shingle over it, and the
+    similarity is the part of that sum which the shingles in the window reach. An edit thus costs
+    about one word and not five shingles. It moves the fingerprint of a 20-word item by 17 bits on
+    average, and that of a 40-word item by 11.
     ``part_bytes`` bounds the index of one part of the benchmark and never changes the result.
     """
 
     shingle_words: int = 5
     similarity: float = 0.8
-    radius: int = 14
+    radius: int = 20
     part_bytes: int = 128 << 20
 
     def shingles(self, texts: pa.Array) -> Terms:
-        return hashed_words(texts).groups(range(self.shingle_words))
+        return _words(texts).groups(range(self.shingle_words))
+
+
+def _words(texts: pa.Array) -> Terms:
+    is_beyond_two_bytes = utf8_bytes(texts)[0].max(initial=0) >= 0xE0
+    spaced = pc.replace_substring_regex(texts, _UNSPACED, r" \0 ") if is_beyond_two_bytes else texts
+    return hashed_words(spaced)
 
 
 def find_contamination(
@@ -59,12 +73,18 @@ def find_contamination(
 ) -> DataFrame:
     """Per doc_id: whether it is ``contaminated``, and its best window for each item in it.
 
-    ``benchmark`` has item_id and text. A text shorter than an item is compared whole. Texts and
-    items that are null or shorter than a shingle match nothing. Rows with the same doc_id, null
-    included, are reported together, and repeated benchmark rows count once. Of equally similar
-    windows the nearer, then the earlier one is given.
+    ``benchmark`` has item_id and text. A text shorter than an item is compared whole. An item
+    shorter than a shingle matches wherever exactly its words occur, and one without words nowhere.
+    Rows with the same doc_id, null included, are reported together, and repeated benchmark rows
+    count once. Of equally similar windows the nearer, then the earlier one is given. An empty
+    table gives no rows, and other columns are not read.
     """
-    scans = (docs.select("doc_id", found.alias("matches")) for found in _searches(benchmark, rule))
+    searches, is_suspect = _searches(benchmark, rule)
+    suspects, scans = docs, []
+    if len(searches) > 1:
+        suspects = stage(docs.select("doc_id", "text").filter(is_suspect))
+        scans = [docs.select("doc_id", F.array().cast(_MATCHES).alias("matches"))]
+    scans += [suspects.select("doc_id", found.alias("matches")) for found in searches]
     matches = F.sort_array(F.array_distinct(F.flatten(F.collect_set("matches"))))
     per_doc = reduce(DataFrame.union, scans).groupBy("doc_id").agg(matches.alias("matches"))
     return per_doc.select("doc_id", (F.size("matches") > 0).alias("contaminated"), "matches")
@@ -73,51 +93,61 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()
 ) -> DataFrame:
-    """The rows whose ``text`` holds no benchmark item, unchanged.
+    """The rows whose ``text`` holds no benchmark item, unchanged whatever their columns.
 
-    The first part of the benchmark is a plain filter. Any further parts share one anti-join.
+    A benchmark of one part is a plain filter. Several parts share one anti-join.
     """
-    first, *others = (F.size(found) > 0 for found in _searches(benchmark, rule))
-    if not others:
-        return docs.filter(~first)
+    searches, is_suspect = _searches(benchmark, rule)
+    if len(searches) == 1:
+        return docs.filter(F.size(searches[0]) == 0)
+    suspects = stage(docs.select("doc_id", "text").filter(is_suspect))
     identity = F.struct(F.xxhash64("doc_id"), F.xxhash64("text"))
-    tainted = stage(reduce(DataFrame.union, (docs.filter(it).select(identity) for it in others)))
-    return docs.filter(~first).join(tainted, identity == tainted[0], "anti")
+    found = (suspects.filter(F.size(it) > 0).select(identity) for it in searches)
+    tainted = stage(reduce(DataFrame.union, found))
+    return docs.join(tainted, identity == tainted[0], "anti")
 
 
 @scratch()
-def _searches(benchmark: DataFrame, rule: MatchRule) -> list[Column]:
-    """For each part of the benchmark, the matches of its items in the column ``text``."""
+def _searches(benchmark: DataFrame, rule: MatchRule) -> tuple[list[Column], Column]:
+    """Each part's matches in the column ``text``, and whether that can have any at all."""
     shingles = stage(_weighted_shingles(benchmark, rule))
-    size = F.count_if(F.col("pos") == 0) * _INDEX_BYTES_PER_ITEM
-    sizes = shingles.groupBy("bucket").agg(size + F.count("*") * _INDEX_BYTES_PER_SHINGLE)
-    cuts, room = [], 0
-    for bucket, size in sorted(sizes.collect()):
+    buckets = shingles.groupBy("bucket").agg(F.count_if(F.col("pos") == 0), F.count("*"))
+    sizes, cuts, room = sorted(buckets.collect()), [], 0
+    for bucket, items, count in sizes:
+        size = items * _INDEX_BYTES_PER_ITEM + count * _INDEX_BYTES_PER_SHINGLE
         if size > room:
             cuts.append(bucket)
             room = rule.part_bytes
         room -= size
-    searches = []
+    wanted_bytes = _FILTER_BYTES_PER_SHINGLE * sum(count for *_, count in sizes)
+    searches, sieve = [], _ShingleFilter(min(wanted_bytes, rule.part_bytes) + 1)
     for low, high in zip(cuts, [*cuts[1:], _ITEM_BUCKETS]):
         part = shingles.filter(F.col("bucket").between(low, high - 1)).toArrow()
-        searches.append(map_texts("text", _ItemIndex(part, rule).search, _MATCHES))
-    return searches or [F.array().cast(_MATCHES)]
+        searches.append(map_texts("text", _Part(part, rule).search, _MATCHES))
+        sieve.add(part)
+    return searches or [F.array().cast(_MATCHES)], map_texts("text", sieve.passes, "boolean")
 
 
 def _weighted_shingles(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
     """A row per item and shingle position, with the shingle's weight in the whole benchmark."""
 
-    def shingle_lists(texts: pa.Array) -> list[np.ndarray]:
-        shingles = rule.shingles(texts)
-        return np.split(shingles.hashes.view(np.int64), shingles.bounds(len(texts))[1:-1])
+    def shingle_lists(texts: pa.Array) -> list[tuple]:
+        words, lists = _words(texts), []
+        for start, end in pairwise(words.bounds(len(texts)).tolist()):
+            width = max(min(end - start, rule.shingle_words), 1)
+            own = Terms(words.hashes[start:end], words.owners[start:end]).groups(range(width))
+            lists.append((width, own.hashes.view(np.int64)))
+        return lists
 
+    listed = map_texts("text", shingle_lists, "struct<width int, hashes array<long>>")
     items = benchmark.select(F.col("item_id").cast("long"), "text").distinct()
     shingles = stage(
-        items.select(
+        items.withColumn("it", listed).select(
             "item_id",
             F.xxhash64("item_id", "text").alias("item"),
             F.xxhash64("text").alias("wording"),
-            F.posexplode(map_texts("text", shingle_lists, "array<long>")).alias("pos", "shingle"),
+            "it.width",
+            F.posexplode("it.hashes").alias("pos", "shingle"),
         )
     )
     weight = F.ceil(_FULL_WEIGHT / (1 + F.ln(F.count_distinct("wording")))).alias("weight")
@@ -125,8 +155,53 @@ def _weighted_shingles(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
     return weighted.drop("wording").withColumn("bucket", F.pmod("item", F.lit(_ITEM_BUCKETS)))
 
 
+class _ShingleFilter:
+    """A Bloom filter of a fixed size, which lets through every text with one of its shingles."""
+
+    def __init__(self, size: int):
+        self._bytes, self._widths = np.zeros(size, np.uint8), set()
+
+    def add(self, shingles: pa.Table) -> None:
+        self._widths.update(shingles["width"].unique().to_pylist())
+        hashes = shingles["shingle"].to_numpy().view(np.uint64)
+        for probe in range(_FILTER_PROBES):
+            np.bitwise_or.at(self._bytes, *self._bits(hashes, probe))
+
+    def passes(self, texts: pa.Array) -> np.ndarray:
+        words, passed = _words(texts), np.zeros(len(texts), bool)
+        for width in self._widths:
+            hashes, owners = words.groups(range(width))
+            for probe in range(_FILTER_PROBES):
+                at, bits = self._bits(hashes, probe)
+                is_set = self._bytes[at] & bits != 0
+                hashes, owners = hashes[is_set], owners[is_set]
+            passed[owners] = True
+        return passed
+
+    def _bits(self, hashes: np.ndarray, probe: int) -> tuple[np.ndarray, np.ndarray]:
+        at = (hashes + (hashes >> 32) * probe) % (8 * len(self._bytes))
+        return (at >> 3).view(np.int64), (1 << (at & 7)).astype(np.uint8)
+
+
+class _Part:
+    """One part of the benchmark. Items shorter than a shingle have an index for their width."""
+
+    def __init__(self, shingles: pa.Table, rule: MatchRule):
+        self._indexes = [
+            _ItemIndex(shingles.filter(pc.field("width") == it), replace(rule, shingle_words=it))
+            for it in shingles["width"].unique().to_pylist()
+        ]
+
+    def search(self, texts: pa.Array) -> list[list[tuple]]:
+        words, results = _words(texts), [[] for _ in range(len(texts))]
+        for index in self._indexes:
+            for text, matches in index.search(words, len(texts)):
+                results[text] += matches
+        return results
+
+
 class _ItemIndex:
-    """One part of the benchmark: its items' shingles, and their fingerprints by item length."""
+    """Items' shingles of one width, and their fingerprints by item length."""
 
     def __init__(self, shingles: pa.Table, rule: MatchRule):
         shingles = shingles.sort_by([("item", "ascending"), ("pos", "ascending")])
@@ -136,8 +211,7 @@ class _ItemIndex:
         self._starts = np.flatnonzero(shingles["pos"].to_numpy() == 0)
         self._ends = np.append(self._starts[1:], len(self._hashes))
         self._item_ids = shingles["item_id"].take(self._starts).to_pylist()
-        known, self._first_seen = np.unique(self._hashes, return_index=True)
-        self._known = HashLookup(known)
+        self._known = HashLookup(np.unique(self._hashes))
         self._lengths, length_of = np.unique(self._ends - self._starts, return_inverse=True)
         fingerprints = [
             window_fingerprints(item, np.array([0]), np.array([len(item)]))
@@ -145,26 +219,22 @@ class _ItemIndex:
         ]
         self._index = HammingIndex(np.concatenate(fingerprints), length_of, rule.radius)
 
-    def search(self, texts: pa.Array) -> list[list[tuple]]:
-        shingles = self._rule.shingles(texts)
-        bounds, results = shingles.bounds(len(texts)), [[] for _ in range(len(texts))]
+    def search(self, words: Terms, texts: int) -> Iterator[tuple[int, list[tuple]]]:
+        shingles = words.groups(range(self._rule.shingle_words))
+        bounds = shingles.bounds(texts)
         for text in np.unique(shingles.owners[self._known.find(shingles.hashes)[0]]):
-            results[text] = self._best_windows(shingles.hashes[bounds[text] : bounds[text + 1]])
-        return results
+            yield text, self._best_windows(shingles.hashes[bounds[text] : bounds[text + 1]])
 
     def _best_windows(self, hashes: np.ndarray) -> list[tuple]:
-        shared, places = self._known.find(hashes)
-        weights = np.full(len(hashes), _FULL_WEIGHT)
-        weights[shared] = self._weights[self._first_seen[places]]
+        shared = self._known.find(hashes)[0]
         best: dict[int, tuple[float, int, int]] = {}
         for starts, lengths in self._windows(len(hashes), shared):
             ends = np.minimum(starts + self._lengths[lengths], len(hashes))
             fingerprints = window_fingerprints(hashes, starts, ends)
             for distance, window, item in self._index.search(fingerprints, lengths):
-                if item in best and best[item][0] == -1:
+                if item in best and best[item][:2] <= (-1, distance):
                     continue
-                span = slice(starts[window], ends[window])
-                similarity = self._similarity(hashes[span], weights[span].sum(), item)
+                similarity = self._similarity(hashes[starts[window] : ends[window]], item)
                 if similarity >= self._rule.similarity:
                     rank = -similarity, distance, int(starts[window])
                     best[item] = min(rank, best.get(item, rank))
@@ -187,14 +257,18 @@ class _ItemIndex:
                 owners, lengths = expand_ranges(shortest[batch], fitting[batch] - shortest[batch])
                 yield batch[owners], lengths
 
-    def _similarity(self, window: np.ndarray, window_weight: int, item: int) -> float:
-        """The weight of the shingles that both have, over the weight of those that either has."""
-        span = slice(self._starts[item], self._ends[item])
-        own, first, counts = np.unique(self._hashes[span], return_index=True, return_counts=True)
-        ordered = np.sort(window)
-        in_window = np.searchsorted(ordered, own, "right") - np.searchsorted(ordered, own)
-        both = np.minimum(counts, in_window) @ self._weights[span][first]
-        return float(both / (window_weight + self._weights[span].sum() - both))
+    def _similarity(self, window: np.ndarray, item: int) -> float:
+        span, width = slice(self._starts[item], self._ends[item]), self._rule.shingle_words
+        ordered, own = np.sort(window), self._hashes[span]
+        is_shared = ordered.take(ordered.searchsorted(own), mode="clip") == own
+        if not is_shared.any():
+            return 0.0
+        weights = np.stack([self._weights[span] * is_shared, self._weights[span]])
+        over_words = np.zeros((2, len(own) + width - 1), np.int64)
+        for offset in range(width):
+            covered = over_words[:, offset : offset + len(own)]
+            np.maximum(covered, weights, out=covered)
+        return float(over_words[0].sum() / over_words[1].sum())
 
 
 def window_fingerprints(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -14,7 +14,8 @@ from tests.llm.corpus import documents, keeps_extra_columns, plan_of, prose, tab
 BENCHMARK = "item_id long, text string"
 STOCK = "which of the following statements about this passage is true"
 ITEMS = [(number, f"{STOCK} {prose(number, 8 + 15 * number)}") for number in range(6)]
-ODD_ITEMS = [(6, None), (7, ""), (8, "too short"), ITEMS[0], (None, prose(99, 12))]
+SHORT_ITEMS = [(8, "too short"), (9, "who wrote hamlet first"), (10, "法国的首都是哪里？")]
+ODD_ITEMS = [(6, None), (7, ""), *SHORT_ITEMS, ITEMS[0], (None, prose(99, 12))]
 
 
 def brute_force(text: str, rule: MatchRule) -> list[tuple]:
@@ -27,8 +28,9 @@ def brute_force(text: str, rule: MatchRule) -> list[tuple]:
         columns = zip(*(f"{it:064b}" for it in hashes))
         return int("0" + "".join("01"[2 * it.count("1") > len(hashes)] for it in columns), 2)
 
-    def weight(counts):
-        return sum(math.ceil(1000 / (1 + math.log(sharing[it] or 1))) for it in counts.elements())
+    def covered(item, present):
+        weights = [math.ceil(1000 / (1 + math.log(sharing[it]))) * (it in present) for it in item]
+        return sum(max(weights[max(word - 4, 0) : word + 1]) for word in range(len(item) + 4))
 
     items, own, found = {it: shingles(wording) for it, wording in ITEMS}, shingles(text), []
     sharing = Counter(it for item in items.values() for it in set(item))
@@ -36,8 +38,7 @@ def brute_force(text: str, rule: MatchRule) -> list[tuple]:
         ranked = []
         for start in range(max(len(own) - len(item), 0) + 1):
             window = own[start : start + len(item)]
-            a, b = Counter(window), Counter(item)
-            if (similarity := weight(a & b) / weight(a | b)) >= rule.similarity:
+            if (similarity := covered(item, set(window)) / covered(item, item)) >= rule.similarity:
                 ranked.append((-similarity, (simhash(window) ^ simhash(item)).bit_count(), start))
         if best := min((it for it in ranked if it[1] <= rule.radius), default=None):
             found.append((item_id, best[2], best[1], -best[0]))
@@ -76,11 +77,14 @@ def test_matches_equal_brute_force(spark, rule):
 
 @pytest.mark.parametrize("rule", [MatchRule(), MatchRule(part_bytes=20_000)])
 def test_only_documents_with_an_item_are_dropped(spark, rule):
-    clean = [(1, None), (2, ""), (3, "too short"), (4, f"{STOCK} {prose(50, 30)}"), (None, "a")]
+    clean = [(1, None), (2, ""), (3, "short too"), (4, f"{STOCK} {prose(50, 30)}"), (None, "a")]
     tainted = [
         (5, f"{prose(60, 300_000)} {ITEMS[2][1]}"),
         (6, ITEMS[1][1].upper().replace(" ", ",\n")),
         (None, ODD_ITEMS[-1][1]),
+        (7, "far too short"),
+        (8, "Who wrote Hamlet first?"),
+        (9, "请问法国的首都是哪里呢"),
         (4, " ".join([ITEMS[0][1]] * 500)),
     ]
     benchmark = table(spark, ITEMS + ODD_ITEMS, BENCHMARK)
@@ -88,6 +92,31 @@ def test_only_documents_with_an_item_are_dropped(spark, rule):
     assert Counter(row[:2] for row in kept) == Counter(clean * 2) and keeps_extra_columns(kept)
 
 
+def test_copies_with_one_edit_are_found(spark, medium_tables):
+    items, rng = queries.read_table(spark, medium_tables, "benchmark"), random.Random(2)
+    edits = {"changed": (["other"], 1), "inserted": (["other"], 0), "deleted": ([], 1)}
+    texts = []
+    for words in (row.text.split() for row in items.collect()):
+        for added, removed in edits.values():
+            at = rng.randrange(len(words))
+            edited = [*words[:at], *added, *words[at + removed :]]
+            texts.append(" ".join([prose(at, 30), *edited, prose(-at, 30)]))
+    found = find_contamination(documents(spark, list(enumerate(texts))), items).collect()
+    by_edit = Counter(row.doc_id % len(edits) for row in found if row.contaminated)
+    assert all(by_edit[edit] >= 0.9 * items.count() for edit in range(len(edits)))
+
+
+def test_several_parts_read_the_texts_of_the_corpus_once(spark, medium_tables):
+    docs = queries.read_table(spark, medium_tables, "documents")
+    items = queries.read_table(spark, medium_tables, "benchmark")
+    in_parts = find_contamination(docs, items, MatchRule(part_bytes=80_000))
+    assert sorted(in_parts.collect()) == sorted(find_contamination(docs, items).collect())
+    suspects = [it for it in in_parts.inputFiles() if it not in docs.inputFiles()]
+    assert spark.read.parquet(*suspects).count() < docs.count() / 10
+    scans = [line for line in plan_of(in_parts).splitlines() if "documents.parquet" in line]
+    assert scans and not any("text" in line.split("ReadSchema")[1] for line in scans)
+
+
 def test_rows_of_one_id_are_reported_together(spark):
     docs = documents(spark, [(1, ITEMS[0][1]), (1, ITEMS[0][1]), (1, ITEMS[1][1]), (None, None)])
     found = find_contamination(docs, table(spark, ITEMS + ODD_ITEMS, BENCHMARK)).collect()
