@@ -52,11 +52,18 @@ _AFTER_NAME = r"(?![^\s/>])[^>]*+>?"
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Names of adverts, which like hidden elements are no part of a block that they stand in.
+ADVERT_WORDS = frozenset("ad ads advert advertisement promo sponsor sponsored".split())
+_INSERT_WORDS = ADVERT_WORDS | {"[hidden]"}
+_MAY_BE_INSERT = re.compile("class|id|role|hidden|style", re.IGNORECASE)
+_VOID = frozenset("area base col embed img input link meta source track wbr".split())
+_NO_INSERTS = _VOID | _BREAKS | _UNSEEN | {"html", "body"}
+
 
 class Outline:
     """Nodes are numbered parents first, with the root as 0.
 
-    A node has a parent, a label such as ``div post wide`` (the tag, then its names), a place
+    A node has a parent, a label such as ``div #top post`` (the tag, then its names), a place
     among the siblings of that label, and its children in page order. ``blocks`` lists each
     ``TEXT`` node's texts in page order, with references decoded and white space collapsed.
     """
@@ -70,10 +77,13 @@ class Outline:
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._linked, in_link = 0, False
+        self._insert: list[str] = []
         for text, is_end, tag, attributes in _tokens(html):
-            if text:
+            if text and not self._insert:
                 self._pieces.append(_decoded(text) if "&" in text else text)
                 self._linked += in_link and len(text.strip())
+            if self._insert or attributes and tag not in _BLOCKS:
+                self._follow_insert(tag, is_end, attributes)
             if tag == "a":
                 in_link = not is_end and "href" in attributes.lower()
             elif tag in _BLOCKS and is_end:
@@ -87,6 +97,16 @@ class Outline:
                 self._end_block()
         self._end_block()
 
+    def _follow_insert(self, tag: str, is_end: bool, attributes: str) -> None:
+        """Keep track of a hidden or advertising inline element. It ends with its block at last."""
+        if tag in _BLOCKS:
+            self._insert.clear()
+        elif is_end:
+            if self._insert[-1:] == [tag]:
+                self._insert.pop()
+        elif tag == self._insert[-1] if self._insert else _is_insert(tag, attributes):
+            self._insert.append(tag)
+
     def _begin(self, tag: str, attributes: str) -> None:
         while self._open[-1][0] == "p" or self._open[-1][0] in _CLOSES.get(tag, ()):
             self._close(self._open[-1][0])
@@ -162,10 +182,17 @@ def _decoded(text: str) -> str:
     return unescape(text)
 
 
+def _is_insert(tag: str, attributes: str) -> bool:
+    if tag in _NO_INSERTS or attributes.endswith("/") or not _MAY_BE_INSERT.search(attributes):
+        return False
+    return not _INSERT_WORDS.isdisjoint(re.split("[-_ #]+", _label(tag, attributes)))
+
+
 def _label(tag: str, attributes: str) -> str:
     """The tag and the names that pages of a site have in common: digits are left out."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("role", "id", "class"))
+    own_id = "#" + "-".join(values["id"].split()) if "id" in values else ""
+    names = " ".join([values.get("role", ""), own_id, values.get("class", "")])
     names = re.sub(r"(?<=[a-z])(?=[A-Z])", "-", names).lower()
     if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
         names += " [hidden]"

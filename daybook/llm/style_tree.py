@@ -4,6 +4,8 @@ The outlines of a host's pages are merged by aggregating on their nodes. An elem
 for its presentation as far as its sequence of children varies between pages, and a text node for
 its content as far as its blocks do; both are entropies scaled to lie between 0 and 1. They are
 combined from the leaves upward, and the branches of low importance are removed from each page.
+Beside the article, changing words are not enough: adverts and teasers change too, but always fill
+the same slot. There a branch stays only if its presentation varies much as the article's does.
 
 Entropy cannot judge a host of one or two pages, nor tell reader comments from an article. So
 branches that the markup itself calls page furniture count as unimportant too.
@@ -12,9 +14,11 @@ branches that the markup itself calls page furniture count as unimportant too.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -22,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.frames import join_salted, salt_groups
-from daybook.llm.outline import FLOW, TABLE_PARTS, TEXT, Outline
+from daybook.llm.outline import ADVERT_WORDS, FLOW, TABLE_PARTS, TEXT, Outline
 from daybook.llm.texts import map_texts
 from daybook.operators.skew import summarize_for_join
 from daybook.tasks import map_partitions, ship_with_tasks
@@ -32,12 +36,14 @@ ship_with_tasks(__name__)
 
 # Tags, and words in roles, ids and classes, by which pages mark what is not their article.
 _FURNITURE_TAGS = frozenset("nav aside footer dialog menu".split())
-_FURNITURE_WORDS = frozenset(
+_FOREIGN_WORDS = ADVERT_WORDS | {"comment", "comments", "replies", "disqus"}
+_FURNITURE_WORDS = _FOREIGN_WORDS | frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs pagination footer contentinfo sidebar "
     "complementary related share social newsletter subscribe notice cookie cookies consent popup "
-    "modal banner ad ads advert advertisement promo sponsor sponsored comment comments "
-    "replies form [hidden]".split()
+    "modal banner form [hidden]".split()
 )
+_BOX_WORDS = frozenset("area block box container list section slot thread wrap wrapper".split())
+_PLAIN_PARTS = FLOW | TABLE_PARTS | {TEXT, "ul", "ol", "dl"}
 _HEADER_WORDS = frozenset(["header", "masthead"])
 _STORY_WORDS = frozenset(["article", "post", "entry", "story"])
 
@@ -48,6 +54,7 @@ _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _NODE, _SHAPE = ["site", "node"], ["site", "shape"]
 _SKELETON = """struct<
     shape long,
+    gist long,
     nodes array<struct<node long, parent int, label string, style long>>,
     blocks array<struct<node long, text long, share double, chars long, linked double>>>"""
 
@@ -69,16 +76,20 @@ def extract_main_text(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFra
     """Per row of ``pages`` (page_id, url, html): the ``text`` of its blocks that stay, by line.
 
     Null html gives an empty text. Pages without a host are each judged alone. Repeated rows are
-    all returned, but copies of a page count once in the tree, so they do not make their article
-    look like a template. What to remove is worked out once per host and shape of page, and that
-    small table is all that the texts are joined with. A hot host's nodes and shapes are salted.
+    all returned, but pages that agree in nine tenths of their text count once in the tree, so they
+    do not make their article look like a template. Of two equally likely article bodies the first
+    is taken. An empty table gives no rows, and other columns are not read.
+
+    What to remove is worked out once per host and shape of page, and that small table is all that
+    the texts are joined with. A hot host's nodes and shapes are salted.
     """
     host = F.regexp_extract(F.lower(F.coalesce(F.col("url").cast("string"), F.lit(""))), _HOST, 1)
     site = F.when(host == "", F.xxhash64("html")).otherwise(F.xxhash64(host)).alias("site")
     with scratch() as keep:
         outlined = pages.select(site, map_texts("html", _skeletons, _SKELETON).alias("it"))
-        outlined = outlined.select("site", "it.*")
-        skeletons = stage(outlined.groupBy(outlined.columns).agg(F.count("*").alias("copies")))
+        alike = outlined.groupBy("site", "it.shape", "it.gist")
+        counted = alike.agg(F.min("it").alias("it"), F.count("*").alias("copies"))
+        skeletons = stage(counted.select("site", "it.*", "copies"))
         totals = skeletons.agg(F.sum("copies"), F.sum(F.size("nodes"))).first()
         all_pages, all_nodes = (total or 0 for total in totals)
         tree = stage(salt_groups(_style_tree(skeletons), "pages", all_nodes))
@@ -161,7 +172,7 @@ class _Page:
         self._tags = [label.split()[0] for label in self._labels]
 
     def stays(self) -> list[bool]:
-        """Text goes if both it and its branch are unimportant, or it lies outside the article.
+        """Text goes if both it and its branch are unimportant, or it fills a slot off the article.
 
         So a line that many articles repeat stays, as long as it stands among their paragraphs.
         """
@@ -170,14 +181,22 @@ class _Page:
         leaves = [it for it, tag in enumerate(self._tags) if tag == TEXT and not furniture[it]]
         if not leaves:
             return [False] * len(self._nodes)
-        branches = self._inherited(lambda it: self._labels[it] not in {*FLOW, *TABLE_PARTS, TEXT})
         articles = self._inherited(self._is_article)
+        branches = self._inherited(lambda it: self._is_branch(it, articles[it]))
         body = max(leaves, key=lambda it: self._nodes[it]["chars"] * (importance[it] + 0.05))
         if articles[body]:
             importance[branches[body]] = 1.0
         kept = [it for it in leaves if max(importance[it], importance[branches[it]]) >= threshold]
-        inside = self._article_extent(body, articles[body], kept)
-        chosen = {it for it in kept if inside[it]}
+        top = self._article_top(body, articles[body], kept)
+        inside = self._with_twins(top or branches[body])
+        variety = [self._nodes[branch]["importance"] for branch in branches]
+        is_marked = top and self._pruning.use_markup
+
+        def belongs(leaf: int) -> bool:
+            is_varied = variety[leaf] >= threshold * variety[body] or self._is_headline(leaf)
+            return inside[leaf] or is_varied and not is_marked
+
+        chosen = set(filter(belongs, kept))
         return [number in chosen for number in range(len(self._nodes))]
 
     def _composite_importance(self, furniture: list[int]) -> list[float]:
@@ -196,9 +215,10 @@ class _Page:
         """Each node's enclosing furniture, or 0. A wrapper around the article is never that."""
         if not self._pruning.use_markup:
             return [0] * len(self._nodes)
-        words = [_words(label) for label in self._labels]
-        stories = {it for it, names in enumerate(words) if names & _STORY_WORDS}
+        stories = {it for it, label in enumerate(self._labels) if _words(label) & _STORY_WORDS}
         in_story = self._inherited(lambda it: it in stories or self._is_article(it))
+        in_text = self._inherited(lambda it: it in stories or self._tags[it] == "article")
+        words = [_words(label, bool(within)) for label, within in zip(self._labels, in_text)]
         longest = max(self._nodes, key=lambda node: node["chars"])["number"]
         headlines = {it for it, tag in enumerate(self._tags) if tag in ("h1", "main")}
         wrappers = self._above({it for it in headlines if in_story[it]})
@@ -212,19 +232,30 @@ class _Page:
 
         return self._inherited(is_furniture)
 
-    def _article_extent(self, body: int, marked: int, kept: list[int]) -> list[int]:
-        """Truthy for nodes in the least branch with the headline and the body, or in its twins."""
-        headlines = [it for it in kept if self._tags[self._parents[it]] == "h1" and it != body]
-        top = marked
-        if headlines:
-            headline = max((it for it in headlines if it < body), default=headlines[0])
-            common = max(self._above({headline}) & self._above({body}))
-            top = min(common, marked or common)
-        if not top or not self._pruning.use_markup:
+    def _article_top(self, body: int, marked: int, kept: list[int]) -> int:
+        """The least branch with the headline, the body and any marked article, or else the root."""
+        headlines = [it for it in kept if self._is_headline(it) and it != body]
+        if not headlines:
+            return marked
+        headline = max((it for it in headlines if it < body), default=headlines[0])
+        common = max(self._above({headline}) & self._above({body}))
+        return min(common, marked or common)
+
+    def _with_twins(self, top: int) -> list[int]:
+        """Truthy for the nodes in a branch, or in one of its siblings of the same kind."""
+        if not top:
             return [1] * len(self._nodes)
         twin = self._parents[top], self._labels[top]
         return self._inherited(lambda it: (self._parents[it], self._labels[it]) == twin)
 
+    def _is_headline(self, leaf: int) -> bool:
+        return self._tags[self._parents[leaf]] == "h1"
+
+    def _is_branch(self, number: int, article: int) -> bool:
+        """Plain paragraphs, lists and tables, and an article's sections, go with their parent."""
+        is_section = self._tags[number] == "section" and self._tags[article] == "article"
+        return self._labels[number] not in _PLAIN_PARTS and not is_section
+
     def _is_article(self, number: int) -> bool:
         return self._pruning.use_markup and self._tags[number] in ("article", "main")
 
@@ -245,9 +276,22 @@ class _Page:
         return found
 
 
-def _words(label: str) -> set[str]:
-    names = (name for name in label.split() if not _DESCRIPTIVE.search(name))
-    return {word for name in names for word in re.split("[-_]+", name)}
+def _words(label: str, in_article: bool = False) -> set[str]:
+    """In an article an id is mostly a heading's anchor, unless it just names comments or adverts."""
+    words = set()
+    for name in label.split():
+        own = set(re.findall("[^-_#]+", name))
+        is_anchor = in_article and name.startswith("#") and not own <= _FOREIGN_WORDS | _BOX_WORDS
+        if not is_anchor and not _DESCRIPTIVE.search(name.lstrip("#")):
+            words |= own
+    return words
+
+
+def _gist(outline: Outline) -> int:
+    """A hash of the longest blocks that make up nine tenths of a page's text."""
+    texts = sorted({text for _, text, _ in outline.blocks}, key=lambda it: (-len(it), it))
+    sizes = list(accumulate(map(len, texts), initial=0))
+    return _hash("\n".join(texts[: bisect_left(sizes, 0.9 * sizes[-1])]))
 
 
 def _skeletons(pages: pa.Array) -> list[tuple]:
@@ -270,7 +314,7 @@ def _skeletons(pages: pa.Array) -> list[tuple]:
             chars = sum(map(len, linked_by_text))
             for text, linked in linked_by_text.items():
                 blocks.append((ids[number], _hash(text), len(text) / chars, len(text), linked))
-        skeletons.append((_shape(outline), nodes, blocks))
+        skeletons.append((_shape(outline), _gist(outline), nodes, blocks))
     return skeletons
 
 
