@@ -68,7 +68,7 @@ class Alignment(NamedTuple):
 
 
 class Aligner:
-    """Alignments under the tokenizers ``a`` and ``b``. All start from the result of ``tokenize``."""
+    """Alignments under the tokenizers ``a`` and ``b``. All start from ``tokenize``."""
 
     def __init__(self, a: Tokenizer, b: Tokenizer):
         self._tokenizers = a, b
@@ -157,7 +157,9 @@ class Aligner:
         )
         return _with_rare_pairs(summaries, counts) if has_rare else summaries.drop("rare")
 
-    def map(self, tokenized: DataFrame, step: Callable[[Alignment], list], schema: str) -> DataFrame:
+    def map(
+        self, tokenized: DataFrame, step: Callable[[Alignment], list], schema: str
+    ) -> DataFrame:
         """The columns that ``step`` makes of each aligned batch. No token is ever shuffled."""
         lengths, result_type = self._lengths, StructType.fromDDL(schema)
         arrow_schema = to_arrow_schema(result_type)
@@ -183,7 +185,8 @@ def _packed_ids(spaced: pa.Array, encoders: list[Encoder]) -> Iterator[pa.Array]
         is_usable = pc.and_(is_usable, pc.equal(cut_bytes(data, offsets[tokens.bounds]), texts))
     for encoder, tokens in zip(encoders, sides):
         ids = tokens.ids.astype(_id_type(encoder.spellings))
-        yield pc.if_else(is_usable, cut_bytes(ids, tokens.bounds * ids.itemsize).cast("binary"), b"")
+        packed = cut_bytes(ids, tokens.bounds * ids.itemsize).cast("binary")
+        yield pc.if_else(is_usable, packed, b"")
 
 
 def _unpacked(packed: pa.Array, lengths: np.ndarray) -> tuple[Tokens, np.ndarray]:

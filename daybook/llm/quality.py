@@ -4,15 +4,16 @@ One classifier reads only the text and another only the page's metadata. In ever
 labels the unlabelled documents that it is sure about, and the other learns from them. Both are
 calibrated on true labels that they did not learn from, and their verdicts are then combined.
 
-The texts are read once. Every later pass reads a table of fixed-size features, without a shuffle.
+The content view has thousands of hashed words and character trigrams. They are worked out where a
+text is read and never stored, and no text is shuffled.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,16 +21,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.frames import draw, settled_labels
-from daybook.llm.texts import hashed_words, map_texts, utf8_bytes
+from daybook.llm.frames import draw, settled_labels, uniform
+from daybook.llm.texts import hashed_words, map_texts, utf8_bytes, whole_text
 from daybook.tasks import ship_with_tasks
 from daybook.workspace import scratch, stage
 
 ship_with_tasks(__name__)
 
-_WORD_BUCKETS = 32
+_WORD_BUCKETS, _TRIGRAM_BITS = 1024, 11
 _PUNCTUATION = np.frombuffer(string.punctuation.encode(), np.uint8)
-_WIDTHS = {"content": len(_PUNCTUATION) + 4 + _WORD_BUCKETS + 4, "metadata": 512}
+_WIDTHS = {
+    "content": len(_PUNCTUATION) + 8 + _WORD_BUCKETS + (1 << _TRIGRAM_BITS),
+    "metadata": 512,
+}
+_CONTENT_UNIT = np.float32(1 / 32)
+_STEPS, _STEP_ROWS, _STEP_SIZE, _MOMENTUM = 800, 128, 0.05, 0.9
 _FOLDS = 3
 
 
@@ -40,6 +46,9 @@ class CoTraining:
     Exchange number ``n`` adds up to ``n * growth`` pseudo-labels to each view. They are drawn
     anew, from all documents that the other view gives a chance of at least ``confidence``, so an
     early mistake does not last. Together they weigh at most ``pseudo_weight`` of the true labels.
+
+    Labellers rarely meet gibberish. So the content view also gets, as bad examples, a
+    ``noise_share`` of the good texts with random letters in place of their own.
     """
 
     max_labelled: int = 10_000
@@ -47,6 +56,7 @@ class CoTraining:
     growth: int = 1_000
     confidence: float = 0.9
     pseudo_weight: float = 0.25
+    noise_share: float = 0.25
 
 
 class Linear(NamedTuple):
@@ -80,20 +90,19 @@ class QualityModel(NamedTuple):
 def quality_features(
     docs: DataFrame, categories: Sequence[Column], amounts: Sequence[Column]
 ) -> DataFrame:
-    """The two views of every row of ``docs``, repeated ones included, as a stored table.
+    """The two views of every row of ``docs``, repeated ones included. No rows give none.
 
-    ``content`` describes the whole ``text``; a null or empty one has all zeros. ``metadata`` has
-    the hashed values of ``categories``, such as source or host, and of ``amounts``, such as
-    length, on a logarithmic scale. Null is a value like any other.
+    ``content`` is the whole ``text``, with null as empty. ``metadata`` has the hashed values of
+    ``categories``, such as source or host, and of ``amounts``, such as length, on a logarithmic
+    scale. Null is a value like any other. Other columns are left out.
     """
     steps = (F.floor(3 * F.log2(amount.try_cast("double") + 1)) for amount in amounts)
     slots = (
         F.pmod(F.hash(F.lit(number), value.cast("string")), F.lit(_WIDTHS["metadata"]))
         for number, value in enumerate([*categories, *steps])
     )
-    content = map_texts("text", _content_features, "array<float>").alias("content")
     metadata = F.array(*slots).cast("array<int>").alias("metadata")
-    return stage(docs.select("doc_id", content, metadata))
+    return docs.select("doc_id", whole_text("text").alias("content"), metadata)
 
 
 @scratch()
@@ -106,14 +115,24 @@ def fit_quality(
     """
     known = stage(settled_labels(labels, "quality", features))
     sample = F.broadcast(stage(draw(known, known.count(), plan.max_labelled)))
-    labelled = _examples(features.join(sample, "doc_id"))
-    unlabelled = features.join(sample, "doc_id", "anti")
+    marked = features.join(sample, "doc_id")
+    is_garbled = (F.col("label") == 1) & (uniform("doc_id", "label") < plan.noise_share)
+    garbled = marked.filter(is_garbled).withColumns(
+        {"content": map_texts("content", _garbled, "string"), "label": F.lit(0)}
+    )
+    labelled, noise = _examples(marked, *_WIDTHS), _examples(garbled, "content")
+    unlabelled, total = features.join(sample, "doc_id", "anti"), features.count()
     truth, taught = labelled["label"].to_numpy(), []
-    fits = {view: _fit_view(view, labelled, labelled[:0], plan) for view in _WIDTHS}
+    made_up = {"content": noise, "metadata": labelled[:0]}
+    fits = {it: _fit_view(it, labelled, labelled[:0], made_up[it], plan) for it in _WIDTHS}
     for exchange in range(1, plan.exchanges + 1 if len(set(truth)) > 1 else 0):
-        teachers = {view: linear for view, (linear, _) in fits.items()}
-        lessons = _pseudo_labels(unlabelled, teachers, truth.mean(), exchange * plan.growth, plan)
-        fits = {view: _fit_view(view, labelled, lessons[view], plan) for view in _WIDTHS}
+        wanted = [round(exchange * plan.growth * np.mean(truth == label)) for label in (0, 1)]
+        lessons = {}
+        for teacher, pupil in zip(fits, reversed(fits)):
+            odds = _log_odds(teacher, fits[teacher][0])
+            sure = _pseudo_labels(unlabelled, total, odds, wanted, plan.confidence)
+            lessons[pupil] = _examples(features.join(F.broadcast(sure), "doc_id"), pupil)
+        fits = {it: _fit_view(it, labelled, lessons[it], made_up[it], plan) for it in _WIDTHS}
         taught.append({view: len(lesson) for view, lesson in lessons.items()})
     unseen_odds = np.column_stack([odds for _, odds in fits.values()])
     # Starting from the views' mean, the labels shift the trust toward the better one.
@@ -123,48 +142,55 @@ def fit_quality(
 
 
 def _pseudo_labels(
-    unlabelled: DataFrame, teachers: Mapping[str, Linear], good: float, size: int, plan: CoTraining
-) -> dict[str, pa.Table]:
-    """For each view, documents that the other is sure of, with the true labels' share of good."""
-    bar = float(np.log(plan.confidence / (1 - plan.confidence)))
-    offers = [
-        (pupil, label, F.col(f"{teacher}_odds") * (1 if label else -1) >= bar)
-        for teacher, pupil in zip(teachers, reversed(teachers))
-        for label in (0, 1)
-    ]
-    judged = unlabelled.withColumns({f"{it}_odds": _log_odds(it, teachers[it]) for it in teachers})
-    counts = judged.agg(*(F.count_if(is_sure) for _, _, is_sure in offers)).first()
-    drawn = {view: [] for view in teachers}
-    for (pupil, label, is_sure), count in zip(offers, counts):
-        wanted = round(size * (good if label else 1 - good))
-        lesson = draw(judged.filter(is_sure), count, wanted).withColumn("label", F.lit(label))
-        drawn[pupil].append(lesson)
-    return {view: _examples(reduce(DataFrame.union, lessons)) for view, lessons in drawn.items()}
-
-
-def _examples(rows: DataFrame) -> pa.Table:
+    unlabelled: DataFrame, total: int, odds: Column, wanted: list[int], confidence: float
+) -> DataFrame:
+    """Of all documents that a view is sure of, a random choice of the ``wanted`` bad and good.
+
+    Those of the lowest lots are taken. So documents are judged in the order of their lots, and
+    only until there are enough, which gives the same choice as judging all.
+    """
+    bar = float(np.log(confidence / (1 - confidence)))
+    verdict = F.when(F.col("odds") >= bar, 1).when(F.col("odds") <= -bar, 0).alias("label")
+    share, lot = 4 * (sum(wanted) + 1) / total, uniform("doc_id")
+    while True:
+        judged = unlabelled.filter(lot < share).select("doc_id", odds.alias("odds"))
+        judged = stage(judged.select("doc_id", verdict))
+        counts = judged.agg(*(F.count_if(F.col("label") == it) for it in (0, 1))).first()
+        if share >= 1 or all(count >= size for count, size in zip(counts, wanted)):
+            bad, good = (judged.filter(F.col("label") == it).orderBy(lot) for it in (0, 1))
+            return bad.limit(wanted[0]).union(good.limit(wanted[1]))
+        share *= 32
+
+
+def _examples(rows: DataFrame, *views: str) -> pa.Table:
     """One example for each of a bounded number of ids, in a repeatable order."""
-    example = F.min(F.struct("label", *_WIDTHS)).alias("it")
-    distinct = rows.groupBy(F.xxhash64("doc_id").alias("lot")).agg(example)
-    return distinct.select("lot", "it.*").toArrow().sort_by("lot")
+    packed = map_texts("content", lambda it: list(map(bytes, _content_features(it))), "binary")
+    example = F.min(F.struct("label", *views)).alias("it")
+    distinct = rows.withColumn("content", packed).groupBy(F.xxhash64("doc_id").alias("lot"))
+    return distinct.agg(example).select("lot", "it.*").toArrow().sort_by("lot")
 
 
 def _fit_view(
-    view: str, labelled: pa.Table, lesson: pa.Table, plan: CoTraining
+    view: str, labelled: pa.Table, lesson: pa.Table, made_up: pa.Table, plan: CoTraining
 ) -> tuple[Linear, np.ndarray]:
     """A view's Platt-calibrated classifier, and its cross-validated log odds for the labelled."""
-    matrix = np.concatenate([_matrix(view, labelled), _matrix(view, lesson)])
-    labels = np.concatenate([labelled["label"].to_numpy(), lesson["label"].to_numpy()])
-    true, weights = slice(len(labelled)), np.ones(len(labels))
-    weights[len(labelled) :] = plan.pseudo_weight * min(len(labelled) / max(len(lesson), 1), 1)
-    margins = np.zeros(len(labelled))
-    for fold in range(_FOLDS):
-        unseen = np.arange(fold, len(labelled), _FOLDS)
-        without = weights.copy()
+    tables, true = (labelled, lesson, made_up), slice(len(labelled))
+    matrix = np.concatenate([_matrix(view, it) for it in tables])
+    labels = np.concatenate([it["label"].to_numpy() for it in tables])
+    trust = plan.pseudo_weight * min(len(labelled) / max(len(lesson), 1), 1)
+    weights = np.tile(np.repeat([1.0, trust, 1.0], list(map(len, tables))), (_FOLDS + 1, 1))
+    folds = [slice(fold, len(labelled), _FOLDS) for fold in range(_FOLDS)]
+    for without, unseen in zip(weights, folds):
         without[unseen] = 0
-        margins[unseen] = _logistic(matrix, labels, without).of(matrix[unseen])
+    if view == "content":
+        *partial, fitted = _wide_logistics(matrix, labels, weights)
+    else:
+        *partial, fitted = (_logistic(matrix, labels, it) for it in weights)
+    margins = np.zeros(len(labelled))
+    for linear, unseen in zip(partial, folds):
+        margins[unseen] = linear.of(matrix[unseen])
     correction = _logistic(margins[:, None], labels[true], offset=margins)
-    slope, fitted = 1 + correction.weights[0], _logistic(matrix, labels, weights)
+    slope = 1 + correction.weights[0]
     calibrated = Linear(fitted.weights * slope, float(fitted.bias * slope + correction.bias))
     return calibrated, margins * slope + correction.bias
 
@@ -197,22 +223,37 @@ def _logistic(
     return Linear(np.bincount(used, fit[:-1], matrix.shape[1]).astype(float), float(fit[-1]))
 
 
+def _wide_logistics(matrix: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> list[Linear]:
+    """``_logistic`` for each row of ``weights`` on content features, by stochastic descent."""
+    fits, biases = np.zeros((len(weights), matrix.shape[1]), np.float32), np.zeros(len(weights))
+    centre = (matrix.sum(axis=0) / max(len(matrix), 1)).astype(np.float32)
+    speed, chance = np.zeros_like(fits), np.random.default_rng(0)
+    for step in range(_STEPS if len(matrix) else 0):
+        rows, rate = chance.integers(len(matrix), size=_STEP_ROWS), 1 - step / _STEPS
+        inputs = (matrix[rows] - centre) * _CONTENT_UNIT
+        chances = np.exp(-np.logaddexp(0, -(fits @ inputs.T + biases[:, None])))
+        errors = (weights[:, rows] * (chances - labels[rows]) / _STEP_ROWS).astype(np.float32)
+        speed = _MOMENTUM * speed + errors @ inputs + fits / len(matrix)
+        fits -= rate * _STEP_SIZE * speed
+        biases -= rate * (errors.sum(axis=1) + biases / len(matrix))
+    return [Linear(it, float(bias - it @ centre)) for it, bias in zip(fits * _CONTENT_UNIT, biases)]
+
+
 def _matrix(view: str, examples: pa.Table) -> np.ndarray:
     lists = examples[view].combine_chunks()
-    values = lists.flatten().to_numpy()
     if view == "content":
-        return values.reshape(-1, _WIDTHS[view])
+        return np.frombuffer(b"".join(lists.to_pylist()), np.uint8).reshape(-1, _WIDTHS[view])
+    values = lists.flatten().to_numpy()
     matrix = np.zeros((len(lists), _WIDTHS[view]), np.float32)
     np.add.at(matrix, (lists.value_parent_indices().to_numpy(), values), 1)
     return matrix
 
 
 def _log_odds(view: str, linear: Linear) -> Column:
-    weights = F.from_json(F.lit(str(linear.weights.tolist())), "array<double>")
     if view == "content":
-        terms = F.zip_with(view, weights, lambda value, weight: value * weight)
-    else:
-        terms = F.transform(view, lambda slot: F.get(weights, slot))
+        return map_texts(view, lambda it: list(map(linear.of, _content_features(it))), "double")
+    weights = F.from_json(F.lit(str(linear.weights.tolist())), "array<double>")
+    terms = F.transform(view, lambda slot: F.get(weights, slot))
     return F.aggregate(terms, F.lit(linear.bias), lambda total, term: total + term)
 
 
@@ -220,21 +261,35 @@ def _chance(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def _content_features(texts: pa.Array) -> list[np.ndarray]:
-    """Shares of kinds of characters and of hashed words, and measures of repetition."""
+def _garbled(texts: pa.Array) -> list[str]:
+    """Each text with a random letter for each of its small ASCII ones."""
+    results = []
+    for text in texts.cast(pa.large_binary()).to_pylist():
+        codes, chance = np.frombuffer(text, np.uint8), np.random.default_rng(len(text))
+        letters = chance.integers(ord("a"), ord("z") + 1, len(codes), np.uint8)
+        is_letter = (codes >= ord("a")) & (codes <= ord("z"))
+        results.append(np.where(is_letter, letters, codes).tobytes().decode())
+    return results
+
+
+def _content_features(texts: pa.Array) -> Iterator[np.ndarray]:
+    """Shares of kinds of characters, hashed words and byte trigrams, and measures of repetition."""
     data, offsets = utf8_bytes(texts)
-    words, rows = hashed_words(texts), []
+    wide = data.astype(np.uint32)
+    trigrams = (wide[:-2] << 16 | wide[1:-1] << 8 | wide[2:]) * 0x9E3779B1 >> 32 - _TRIGRAM_BITS
+    words = hashed_words(texts)
     all_words = np.split(words.hashes, words.bounds(len(texts))[1:-1])
-    for text, hashes in zip(np.split(data, offsets[1:-1]), all_words):
-        codes, size = np.bincount(text, minlength=256) / max(len(text), 1), max(len(hashes), 1)
+    for (start, end), hashes in zip(pairwise(offsets.tolist()), all_words):
+        length, size = max(end - start, 1), max(len(hashes), 1)
+        codes = np.bincount(data[start:end], minlength=256) / length
         marks = codes[_PUNCTUATION]
         kinds = marks.sum(), codes[48:58].sum(), codes[65:91].sum(), codes[128:].sum()
         buckets = np.bincount((hashes % _WORD_BUCKETS).astype(int), minlength=_WORD_BUCKETS)
+        letters = np.bincount(trigrams[start : max(end - 2, 0)], minlength=1 << _TRIGRAM_BITS)
         counts = np.unique(hashes, return_counts=True)[1]
         pairs = np.unique(hashes[1:] * np.uint64(3) + hashes[:-1], return_counts=True)[1]
         stutters = np.count_nonzero(hashes[1:] == hashes[:-1])
         repeats = np.array([counts.max(initial=0), (counts - 1).sum(), (pairs - 1).sum(), stutters])
-        shares = np.concatenate([marks, kinds, buckets / size, repeats / size])
-        # Roots even out rare and common things, and a coarse grid keeps the table small.
-        rows.append((np.round(np.sqrt(shares) * 255) / 32).astype(np.float32))
-    return rows
+        shares = np.concatenate([marks, kinds, repeats / size, buckets / size, letters / length])
+        # Roots even out rare and common things, and a byte each keeps the sample small.
+        yield (np.sqrt(shares) * 255 + 0.5).astype(np.uint8)

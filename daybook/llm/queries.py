@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from daybook.llm import bit_sliced, lexical_search, token_records, tokens, warc
 from daybook.llm.alignment import Aligner
+from daybook.llm.chat import format_conversations
 from daybook.llm.decontamination import find_contamination
 from daybook.llm.mixing import Mixture, plan_mix
 from daybook.llm.quality import fit_quality, quality_features
@@ -86,9 +88,14 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, folder, "documents"), NEAR_COPIES)
 
 
+def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """All conversations as token ids, with loss masks over what the assistant says."""
+    return format_conversations(read_table(spark, folder, "conversations"))
+
+
 def archived_pages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Write all pages to WARC archives, and list what reading those back finds."""
-    out = out or temporary_folder(spark, "archives")
+    """Write all pages to WARC archives in a new folder, and list what reading those back finds."""
+    out = f"{out}/{uuid.uuid4().hex}" if out else temporary_folder(spark, "archives")
     warc.write_pages(read_table(spark, folder, "pages"), out)
     shared = ["page_id", "record_type", "refers_to_page"]
     responses = warc.read_warc(spark, out, [*shared, "payload"], "record_type = 'response'")
@@ -148,19 +155,14 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def quality_views(docs: DataFrame) -> DataFrame:
+    """The text, and as metadata the stored source, language and length."""
+    return quality_features(docs, [F.col("source"), F.col("lang")], [F.col("n_chars")])
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's chance of being of good quality, and whether to keep it.
-
-    The metadata are the source, the language, the length and the page's layout: its number of
-    lines, and the characters per line and per space.
-    """
-    size = F.length("text")
-    lines, spaces = (size - F.length(F.replace("text", F.lit(it))) + 1 for it in "\n ")
-    features = quality_features(
-        read_table(spark, folder, "documents"),
-        categories=[F.col("source"), F.col("lang"), F.round(size / spaces)],
-        amounts=[F.col("n_chars"), lines, size / lines],
-    )
+    """Each document's chance of being of good quality, and whether to keep it."""
+    features = quality_views(read_table(spark, folder, "documents"))
     scores = fit_quality(features, training_labels(spark, folder)).score(features)
     return scores.select(
         "doc_id",

@@ -277,7 +277,7 @@ class _Page:
 
 
 def _words(label: str, in_article: bool = False) -> set[str]:
-    """In an article an id is mostly a heading's anchor, unless it just names comments or adverts."""
+    """In an article an id is a heading's anchor, unless it just names comments or adverts."""
     words = set()
     for name in label.split():
         own = set(re.findall("[^-_#]+", name))

@@ -226,7 +226,9 @@ def fetch_records(entries: DataFrame, folder: str, *, packed: bool = False) -> D
     return _as_table(wanted, fetch, packed)
 
 
-def read_shuffled(spark: SparkSession, folder: str, seed: int, *, packed: bool = False) -> DataFrame:
+def read_shuffled(
+    spark: SparkSession, folder: str, seed: int, *, packed: bool = False
+) -> DataFrame:
     """All records in a random order that depends on ``seed`` alone. Only the index is shuffled."""
     order = F.xxhash64("start", F.lit(seed))
     return fetch_records(read_index(spark, folder).orderBy(order), folder, packed=packed)

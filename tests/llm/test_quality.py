@@ -1,3 +1,7 @@
+import random
+import re
+from string import ascii_lowercase
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,3 +56,18 @@ def test_held_out_accuracy_and_calibration(spark, medium_tables):
     rows = queries.quality_scores(spark, medium_tables).join(labels, "doc_id").collect()
     assert sum(row.keep == row.quality for row in rows) > 0.97 * len(rows)
     assert sum((row.score - row.quality) ** 2 for row in rows) < 0.02 * len(rows)
+
+
+def test_random_letters_are_rejected(spark, medium_tables):
+    docs, labels = (queries.read_table(spark, medium_tables, it) for it in ("documents", "labels"))
+    training = queries.training_labels(spark, medium_tables)
+    model = fit_quality(queries.quality_views(docs), training, CoTraining(exchanges=1))
+    good = docs.join(labels.filter(queries.is_held_out()).filter("quality = 1"), "doc_id", "semi")
+    rng = random.Random(1)
+    # Spoiled on purpose for the test.
+    rows = [
+        (doc_id, re.sub("[a-z]", lambda _: rng.choice(ascii_lowercase), text), *rest)
+        for doc_id, text, *rest in good.collect()
+    ]
+    scores = model.score(queries.quality_views(table(spark, rows, docs.schema.toDDL()))).collect()
+    assert sum(row.score >= 0.5 for row in scores) < 0.1 * len(rows)

@@ -3,6 +3,7 @@
 import random
 import struct
 import zlib
+from functools import partial
 from itertools import accumulate
 from pathlib import Path
 
@@ -46,7 +47,8 @@ def write(spark, rows, folder, **options):
 
 @pytest.fixture(scope="module")
 def written(spark, tmp_path_factory) -> str:
-    folder, setting = tmp_path_factory.mktemp("ids"), "spark.sql.adaptive.coalescePartitions.enabled"
+    folder = tmp_path_factory.mktemp("ids")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
     spark.conf.set(setting, False)
     try:
         write(spark, [*ROWS, (None, "no id")], folder, shard_bytes=2000)
@@ -100,7 +102,7 @@ def test_damage_is_noticed(spark, out):
     flipped = [whole[:at] + bytes([whole[at] ^ 1]) + whole[at + 1 :] for at in (5, 9, 25)]
     for damaged in [*flipped, whole[: len(whole) // 2]]:
         shard.write_bytes(damaged)
-        for records in (token_records.read_records, lambda *it: token_records.read_shuffled(*it, 1)):
+        for records in (token_records.read_records, partial(token_records.read_shuffled, seed=1)):
             with pytest.raises(PythonException, match="CorruptRecord"):
                 records(spark, out).collect()
 
