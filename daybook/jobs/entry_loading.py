@@ -113,5 +113,5 @@ def _add_rows(store: Store, given: TrackedTable, uploaded: DataFrame, changed: D
     sources = _listed(store[_CHECKSUMS.name].join(moved, WORKER, "left_semi"))
     stored = narrowed(given.read(sources if given.has_files else None).drop("source"), moved)
     sent = held.rows.filter("file_id IS NOT NULL").union(added).select(uploaded.columns)
-    renumbered = inbox.union_entries(*(it.join(moved, WORKER, "left_semi") for it in (stored, sent)))
-    held.replace(renumbered.union(appended.select(added.columns)))
+    theirs = (it.join(moved, WORKER, "left_semi") for it in (stored, sent))
+    held.replace(inbox.union_entries(*theirs).union(appended.select(added.columns)))

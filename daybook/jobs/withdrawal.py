@@ -50,7 +50,8 @@ def stored_worklog(store: Store) -> Worklog:
     """The loaded entries under the configuration and rules of the store's reports."""
     if _RENAMES not in store:
         raise ValueError(f"{store.root} holds no reports of loaded entries")
-    own = {"time_entries": inbox.as_time_entries(store[ENTRIES]), "project_renames": store[_RENAMES]}
+    entries = inbox.as_time_entries(store[ENTRIES])
+    own = {"time_entries": entries, "project_renames": store[_RENAMES]}
     return Worklog(ChainMap(own, store), Rules(**store.marks["rules"]))
 
 

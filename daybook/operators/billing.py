@@ -104,10 +104,10 @@ def keyword_hits(entries: DataFrame, names: DataFrame) -> DataFrame:
     An entry counts under every keyword that hits it. ``sole_entries`` are hit by no other, and so
     would come back without this one. Only the entries that are hit are parsed.
     """
-    hit = stage(names.filter("name_filter = 'keyword'").select(*SPELLING, "project", "keywords_hit"))
+    hit = names.filter("name_filter = 'keyword'").select(*SPELLING, "project", "keywords_hit")
     spelled = entries.withColumn("raw_name", or_empty("project")).drop("project")
     return (
-        with_times(spelled.join(hit, SPELLING))
+        with_times(spelled.join(stage(hit), SPELLING))
         .withColumn("keyword", F.explode("keywords_hit"))
         .groupBy("team_id", "keyword", "project")
         .agg(

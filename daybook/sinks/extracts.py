@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.keys import WORKER
+
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -16,11 +18,13 @@ _CSV_OPTIONS = {
 def write_monthly(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
     """Write to a new folder, with a subfolder per month if the rows have a ``work_month``.
 
-    In CSV, lists are written as JSON.
+    Within a month, each worker's rows lie together. In CSV, lists are written as JSON.
     """
     options = {}
     if file_format == "csv":
         lists = [name for name, kind in rows.dtypes if kind.startswith("array")]
         rows, options = rows.withColumns({name: F.to_json(name) for name in lists}), _CSV_OPTIONS
     split = [name for name in rows.columns if name == "work_month"]
-    rows.hint("rebalance", *split).write.partitionBy(split).save(path, file_format, **options)
+    order = [name for name in (*WORKER, "project", "line_no") if name in rows.columns]
+    arranged = rows.orderBy(*split, *order) if split and order else rows.hint("rebalance", *split)
+    arranged.write.partitionBy(split).save(path, file_format, **options)

@@ -121,7 +121,8 @@ def superseded_copies(files: DataFrame) -> DataFrame:
     """The ``file_id`` of each export that its worker sent again later, in the same format."""
     same = [*WORKER, "file_format", "sha256"]
     exports = with_bytes(label_files(files).filter("kind = 'entries'"))
-    digests = stage(exports.withColumn("sha256", F.sha2("file_bytes", 256)).select("file_id", *same))
+    hashed = exports.withColumn("sha256", F.sha2("file_bytes", 256))
+    digests = stage(hashed.select("file_id", *same))
     latest = digests.groupBy(same).agg(F.max("file_id").alias("file_id"))
     return digests.join(latest, "file_id", "left_anti").select("file_id")
 

@@ -41,8 +41,9 @@ def scan(files: DataFrame, uris: Iterable[str]) -> DataFrame:
         (F.sum(F.size("rows")) - 1).alias("row_count"),
     )
     reason = F.coalesce("reason", F.expr("if(most_cells > header_cells, 'bad_csv', NULL)"))
-    judged = stage(files.join(texts.join(layouts, "uri", "left"), "uri").withColumn("reason", reason))
-    readable = judged.filter("reason IS NULL").select(*files.columns, "header", "width", "row_count")
+    verdicts = texts.join(layouts, "uri", "left").withColumn("reason", reason)
+    judged, layout = stage(files.join(verdicts, "uri")), ["header", "width", "row_count"]
+    readable = judged.filter("reason IS NULL").select(*files.columns, *layout)
     content = readable.join(slices.select("uri", "slice_no", "rows"), "uri").withColumns(
         {"sheet_name": F.lit(""), "config_tabs": F.array().cast("array<string>")}
     )

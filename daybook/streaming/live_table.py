@@ -1,10 +1,10 @@
 """Tables that a stream updates by key, exactly once per batch.
 
 Entries may come months late, so no watermark can ever close a day and the state never shrinks.
-It is therefore kept in Parquet, in parts by month and hash bucket, each sorted by key. A batch reads
-only the parts of the keys that it touches, or for a few keys only their row groups, and appends
-new revisions of those keys. Readers take each key's latest revision, and a part is rewritten only
-once it has piled up several writes.
+It is therefore kept in Parquet, in parts by month and hash bucket, each sorted by key. A batch
+reads only the parts of the keys that it touches, or for a few keys only their row groups, and
+appends new revisions of those keys. Readers take each key's latest revision, and a part is
+rewritten only once it has piled up several writes.
 """
 
 from __future__ import annotations
@@ -87,7 +87,7 @@ class LiveTable:
         return {"work_month": month_key("work_date")} if "work_date" in self.keys else {}
 
     def _part(self, store: Store, rows: DataFrame) -> Column:
-        """The number of buckets is fixed at a stream's start, by default from the cluster's size."""
+        """The buckets are fixed at a stream's start, by default from the cluster's size."""
         chosen = store.spark.conf.get(BUCKETS_SETTING, None) or isqrt(task_count(rows))
         buckets = store.marks.setdefault("buckets", int(chosen))
         bucket = F.concat(F.lit("b"), F.pmod(F.xxhash64(*self.bucket_by), F.lit(buckets)))

@@ -49,7 +49,8 @@ def test_merging_and_its_obstacles(spark, out, tmp_path):
     rows = [(1, ["from", "to", "km"]), (2, [" H<&>", "A\r\nB"]), (3, [None, None, "7"])]
     first = [("Projects", [(1, ["A"])]), ("Distances", rows), ("Empty", [])]
     assert sheets(books[1].book_path) == first
-    assert sheets(books[2].book_path) == [("Projects", []), ("Distances", [(4, [None] * 27 + ["7"])])]
+    second = [("Projects", []), ("Distances", [(4, [None] * 27 + ["7"])])]
+    assert sheets(books[2].book_path) == second
     with zipfile.ZipFile(books[1].book_path) as archive:
         content = b"".join(map(archive.read, archive.namelist()))
     assert PROJECTS.encode() in content and b">old<" not in content

@@ -54,7 +54,8 @@ def test_case_folding_and_rare_syntax(pattern):
 
 
 @pytest.mark.parametrize(
-    "pattern", [r"^(\w+\s?)+$", r"\b(a|aa)+$", "(?=(a*)*$)a", "(?=.*a)(?>a+)+$", "^(?=a)(a?){99}a*$"]
+    "pattern",
+    [r"^(\w+\s?)+$", r"\b(a|aa)+$", "(?=(a*)*$)a", "(?=.*a)(?>a+)+$", "^(?=a)(a?){99}a*$"],
 )
 def test_work_grows_linearly_where_backtracking_explodes(monkeypatch, pattern):
     steps, following = [], automata._Walk._following
