@@ -8,6 +8,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.files import Location
 from daybook.llm import bit_sliced, lexical_search, token_records, tokens, warc
 from daybook.llm.alignment import Aligner
 from daybook.llm.chat import format_conversations
@@ -94,8 +95,13 @@ def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Write all pages to WARC archives in a new folder, and list what reading those back finds."""
-    out = f"{out}/{uuid.uuid4().hex}" if out else temporary_folder(spark, "archives")
+    """Write all pages to WARC archives, and list what reading those back finds.
+
+    If ``out`` is not empty, this run's archives get a new folder inside it.
+    """
+    out = out or temporary_folder(spark, "archives")
+    if Location(spark, out).children():
+        out = f"{out}/{uuid.uuid4().hex}"
     warc.write_pages(read_table(spark, folder, "pages"), out)
     shared = ["page_id", "record_type", "refers_to_page"]
     responses = warc.read_warc(spark, out, [*shared, "payload"], "record_type = 'response'")
