@@ -45,7 +45,8 @@ def test_automata_agree_with_backtracking(pattern, texts):
 
 @pytest.mark.parametrize(
     "pattern",
-    ["^İ.", "ſ+", "[k]", "οδοσ$", "(?x) a b", "a*+a", "a++b", "(?!)", "x{1500}", r"(.+)\1$", "(a"],
+    ["^İ.", "ſ+", "[k]", "οδοσ$", "(?x) a b", "a*+a", "a++b", "(?!)", r"(.+)\1$", "(a"]
+    + ["x{1500}", "(x{50}){30}", "^a{0,2000000000}b"],
 )
 def test_case_folding_and_rare_syntax(pattern):
     texts = ["", "istanbul", "S", "\N{KELVIN SIGN}", "ΟΔΟΣ\n", "aab", "abAB", "X" * 1500 + "y"]
