@@ -3,7 +3,6 @@
 import os
 from datetime import datetime
 from itertools import count
-from pathlib import Path
 from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
