@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,11 +24,17 @@ from daybook.workspace import stage
 
 ship_with_tasks(__name__)
 
-_LARGEST_COMPONENT = float(1 << 61)
 _LONGS = np.iinfo(np.int64)
 _WORDS_AT_ONCE = 1 << 16
+_SEGMENT_BITS = 1 << 27
 _SMALL_BLOCK, _TILES_PER_TASK = 256, 4
-_HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
+# Enough for any inner product of two arrays of doubles.
+_SCORE_BYTES = 264
+_HITS = "query_id long, vec_id long, score long, is_exact boolean, wide_score binary"
+_ARROW_HITS = pa.schema(
+    dict.fromkeys(["query_id", "vec_id", "score"], pa.int64())
+    | {"is_exact": pa.bool_(), "wide_score": pa.binary()}
+)
 
 
 class BitSlicedIndex(NamedTuple):
@@ -40,22 +47,33 @@ class BitSlicedIndex(NamedTuple):
 def quantise(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """``vec_id`` and ``vector``, the ``embedding`` with each x as ``floor(scale * x)``.
 
-    Rows with a null id, or a vector that is null or holds a null or non-finite value, are left
-    out. A repeated id keeps its least vector. Results stop at plus or minus 2 to the 61st.
+    The components are whole numbers of any size, held as doubles. Rows with a null id, or a vector
+    that is null or holds a value that is null or not finite once scaled, are left out. A repeated
+    id keeps its least vector. Other columns are not read.
     """
-    values, limit = F.col("embedding").cast("array<double>"), F.lit(_LARGEST_COMPONENT)
-    is_usable = F.forall(values, lambda x: F.abs(x) < float("inf")) & F.col("vec_id").isNotNull()
-    vector = F.transform(values, lambda x: F.floor(F.greatest(F.least(x * scale, limit), -limit)))
+    scaled = F.transform(F.col("embedding").cast("array<double>"), lambda x: x * scale)
+    is_usable = F.forall(scaled, lambda x: F.abs(x) < float("inf")) & F.col("vec_id").isNotNull()
+    vector = F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**53, F.floor(x)).otherwise(x))
     usable = embeddings.filter(is_usable).select(F.col("vec_id").cast("long"), vector.alias("it"))
     return usable.groupBy("vec_id").agg(F.min("it").alias("vector"))
 
 
 def build_index(vectors: DataFrame, segment_rows: int = 16_384) -> BitSlicedIndex:
-    """Index all quantised ``vectors``, in segments of about ``segment_rows``."""
-    segments = vectors.count() // segment_rows + 1
-    grouped = vectors.withColumn("segment", _part_of("vec_id", segments)).groupBy("segment")
-    schema = "segment int, ids array<long>, lows array<long>, depth int, slices binary"
-    return BitSlicedIndex(stage(grouped.applyInArrow(_build_segment, schema)), segments)
+    """Index all quantised ``vectors``, in segments of about ``segment_rows``.
+
+    A segment holds vectors of like length and magnitude, and fewer of them if they are large. An
+    outsized vector thus costs the others neither memory nor time.
+    """
+    kinds = vectors.withColumns(_size_class())
+    segments, segment = 0, F.lit(0)
+    for length, bits, count in sorted(kinds.groupBy("length", "bits").count().collect()):
+        parts = count // max(min(segment_rows, _SEGMENT_BITS // (length * bits)), 1) + 1
+        is_kind = (F.col("length") == length) & (F.col("bits") == bits)
+        segment = F.when(is_kind, segments + _part_of("vec_id", parts)).otherwise(segment)
+        segments += parts
+    grouped = kinds.select("vec_id", "vector", segment.alias("segment")).groupBy("segment")
+    schema = "segment int, ids array<long>, lows array<double>, depth int, slices binary"
+    return BitSlicedIndex(stage(grouped.applyInArrow(_build_segment, schema)), max(segments, 1))
 
 
 def search(
@@ -64,8 +82,9 @@ def search(
     """The ``k`` rows of highest inner product with each quantised query, ranked from 1.
 
     A query never finds the row with its own vec_id. Ties go to the smaller vec_id, and with fewer
-    than ``k`` rows all are returned. Shorter vectors count as padded with zeros. A score beyond
-    64 bits is reported as the nearest long.
+    than ``k`` rows all are returned. Shorter vectors count as padded with zeros. Ranks are always
+    exact; a score beyond 64 bits is shown as the nearest long, with ``is_exact`` false. Without
+    rows or without queries the result is empty.
 
     The index is shuffled once per block of queries. So blocks hold about ``block_queries``, and
     fewer only where that would leave tasks idle.
@@ -77,12 +96,17 @@ def search(
     asked = queries.withColumn("block", _part_of("vec_id", blocks))
     asked = asked.withColumn("segment", _every_part(index.segments))
     tiles = spread(segments, *tile).groupBy(tile).cogroup(spread(asked, *tile).groupBy(tile))
-    hits = tiles.applyInArrow(
-        lambda segment, block: _search_segment(segment, block, k),
-        "query_id long, vec_id long, score long",
-    )
-    best = top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return best.select("query_id", "rank", "vec_id", "score")
+    hits = tiles.applyInArrow(lambda segment, block: _search_segment(segment, block, k), _HITS)
+    order = [F.desc("score"), F.desc("wide_score"), "vec_id"]
+    best = top_per_group(hits, ["query_id"], order, k, "rank")
+    return best.select("query_id", "rank", "vec_id", "score", "is_exact")
+
+
+def _size_class() -> dict[str, Column]:
+    """A vector's ``length`` and its components' ``bits`` as powers of two: at most 224 classes."""
+    largest = F.greatest(F.array_max("vector"), -F.array_min("vector"), F.lit(2.0**15))
+    sizes = {"length": F.greatest(F.size("vector"), F.lit(1)), "bits": F.floor(F.log2(largest))}
+    return {name: F.pow(2, F.ceil(F.log2(size))).cast("long") for name, size in sizes.items()}
 
 
 def _part_of(column: str, parts: int) -> Column:
@@ -93,13 +117,20 @@ def _every_part(parts: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
 
-def _matrix(vectors: pa.ChunkedArray, width: int = 1) -> np.ndarray:
-    """The vectors as rows, padded with zeros to the longest one and to ``width``."""
+def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
+    """The vectors as rows of integers, cut off or padded with zeros to ``width``."""
     lists = vectors.combine_chunks()
-    lengths = lists.value_lengths().to_numpy()
-    matrix = np.zeros((len(lists), max(lengths.max(), width)), np.int64)
-    matrix[expand_ranges(np.zeros_like(lengths), lengths)] = lists.flatten().to_numpy()
-    return matrix
+    lengths = lists.value_lengths().to_numpy().clip(max=width)
+    rows, columns = expand_ranges(np.zeros_like(lengths), lengths)
+    matrix = np.zeros((len(lists), width))
+    matrix[rows, columns] = lists.values.to_numpy()[lists.offsets.to_numpy()[rows] + columns]
+    return _integers(matrix)
+
+
+def _integers(whole: np.ndarray) -> np.ndarray:
+    """Longs if all differences between the numbers fit one, and otherwise Python's integers."""
+    fits = np.abs(whole).max() < 2.0**62
+    return whole.astype(np.int64) if fits else np.frompyfunc(int, 1, 1)(whole)
 
 
 def _pack(flags: np.ndarray) -> np.ndarray:
@@ -115,7 +146,7 @@ def _unpack(bitmaps: np.ndarray) -> np.ndarray:
 def _build_segment(rows: pa.Table) -> pa.Table:
     """Slice each component's height above its lowest value. Rows are in order of their ids."""
     rows = rows.sort_by("vec_id")
-    matrix = _matrix(rows["vector"])
+    matrix = _matrix(rows["vector"], pc.max(pc.list_value_length(rows["vector"])).as_py() or 1)
     lows = matrix.min(axis=0)
     heights = (matrix - lows).T
     depth = max(int(heights.max()).bit_length(), 1)
@@ -124,7 +155,7 @@ def _build_segment(rows: pa.Table) -> pa.Table:
         {
             "segment": rows["segment"][:1],
             "ids": [rows["vec_id"].to_numpy()],
-            "lows": [lows],
+            "lows": [lows.astype(float)],
             "depth": pa.array([depth], pa.int32()),
             "slices": [slices.tobytes()],
         }
@@ -133,26 +164,34 @@ def _build_segment(rows: pa.Table) -> pa.Table:
 
 def _search_segment(segment: pa.Table, block: pa.Table, k: int) -> pa.Table:
     if not segment.num_rows or not block.num_rows:
-        return _HITS.empty_table()
+        return _ARROW_HITS.empty_table()
     ids, lows = (segment[name][0].values.to_numpy() for name in ("ids", "lows"))
     depth = segment["depth"][0].as_py()
     slices = np.frombuffer(segment["slices"][0].as_py(), "<u8").reshape(depth, len(lows), -1)
-    all_weights, hits = _matrix(block["vector"], len(lows))[:, : len(lows)], []
+    lows, hits = _integers(lows).astype(object), []
     step = max(_WORDS_AT_ONCE // slices[0].size, 1)
     for at in range(0, block.num_rows, step):
-        query_ids, weights = block["vec_id"][at : at + step].to_numpy(), all_weights[at : at + step]
+        asked = block.slice(at, step)
+        query_ids, weights = asked["vec_id"].to_numpy(), _matrix(asked["vector"], len(lows))
         sums = _weighted_sums(slices, weights)
         queries, rows = _top_rows(sums, _pack(ids != query_ids[:, None]), k)
         bits = sums[:, queries, rows // 64] >> (rows % 64).astype(np.uint64) & np.uint64(1)
         # A negative weight counted down from the top of the slices' range, a positive one up.
-        origins = lows.astype(object) + (weights < 0).astype(object) * ((1 << depth) - 1)
+        origins = lows + (weights < 0).astype(object) * ((1 << depth) - 1)
         scores = (weights.astype(object) * origins).sum(axis=1)[queries]
         scores += sum(bit.astype(object) << place for place, bit in enumerate(bits))
-        scores = scores.clip(_LONGS.min, _LONGS.max).astype(np.int64)
-        hits.append(pa.table([query_ids[queries], ids[rows], scores], schema=_HITS))
+        hits.append(pa.table([query_ids[queries], ids[rows], *_shown(scores)], schema=_ARROW_HITS))
     return pa.concat_tables(hits).combine_chunks()
 
 
+def _shown(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The nearest longs, whether they are exact, and bytes that order those at either limit."""
+    longs, wide = scores.clip(_LONGS.min, _LONGS.max).astype(np.int64), [None] * len(scores)
+    for at in np.flatnonzero((longs == _LONGS.min) | (longs == _LONGS.max)):
+        wide[at] = (scores[at] + (1 << 8 * _SCORE_BYTES - 1)).to_bytes(_SCORE_BYTES)
+    return longs, scores == longs, pa.array(wide, pa.binary())
+
+
 def _weighted_sums(slices: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Slices (bit, query, word) of the weighted sum of the components, by shifting and adding.
 
