@@ -7,22 +7,22 @@ Control strings inside texts are escaped as well, so the rendered text is just a
 
 from __future__ import annotations
 
-import base64
 import os
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
+from itertools import chain, groupby, islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from daybook.llm.byte_pairs import BytePairs
 from daybook.llm.texts import utf8_bytes, whole_text
 from daybook.tasks import ship_with_tasks
 
@@ -30,11 +30,8 @@ ship_with_tasks(__name__)
 
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
-# How byte-level BPE vocabularies split a text before merging.
-_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_ENCODED_AT_ONCE = 50_000
 _PIECES_AT_ONCE = 256
-_KEYS = ["conv_id", "piece"]
+_KEYS = ["conv_id", "piece", "part"]
 
 
 @dataclass(frozen=True)
@@ -90,20 +87,29 @@ def format_conversations(
 ) -> DataFrame:
     """Format ``turns`` (conv_id, turn, role, text) as ``text``, ``input_ids`` and ``loss_mask``.
 
-    A conversation is one row for every ``turns_per_piece`` turn numbers, so that an endless one
-    is shared among tasks. Its pieces, put end to end in order with null last, are the whole.
+    A conversation has a ``piece`` for every ``turns_per_piece`` turn numbers, so that an endless
+    one is shared among tasks. A piece is one row or, if missing or equal numbers give it more turns
+    than that, one per ``part``. The rows, end to end in that order with null last, are the whole.
     ``vocabulary`` is the path of a tiktoken rank file, by default one in ``TOKENIZER_DIR``.
 
     A null role or text is empty, and a null conv_id is a conversation like any other. Turns
     without a number come last, equal numbers go by role and then text, and repeated rows stay.
+    However long a text is, its ids are those of the whole. An empty table gives no rows, and
+    other columns are not read.
     """
-    turn = F.struct("turn", whole_text("role").alias("role"), whole_text("text").alias("text"))
+
+    def assemble(codec: _Codec, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for keys, own in groupby(rows, lambda row: row[:2]):
+            for part, said in enumerate(_runs((row[2:] for row in own), turns_per_piece)):
+                yield *keys, part, *codec.assemble(said)
+
     piece = F.floor(F.col("turn") / turns_per_piece).alias("piece")
-    narrow = turns.select("conv_id", piece, turn.alias("turn"))
-    pieces = narrow.groupBy(_KEYS).agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    texts = (whole_text(name).alias(name) for name in ("role", "text"))
+    narrow = turns.select("conv_id", piece, "turn", *texts)
     return _map_pieces(
-        pieces,
-        lambda codec, turns: codec.assemble(turns.as_py()),
+        narrow.repartition("conv_id", "piece").sortWithinPartitions(narrow.columns).drop("turn"),
+        assemble,
         "text string, input_ids array<int>, loss_mask array<boolean>",
         template,
         vocabulary,
@@ -115,8 +121,10 @@ def read_conversations(
 ) -> DataFrame:
     """Decode each piece's ids into ``turns`` of role, text and the text that is under the mask."""
 
-    def read(codec: _Codec, ids: pa.ListScalar, mask: pa.ListScalar) -> tuple:
-        return (codec.read(ids.values.to_numpy(), mask.values.to_numpy(zero_copy_only=False)),)
+    def read(codec: _Codec, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for *keys, ids, mask in (row for batch in batches for row in zip(*batch.columns)):
+            turns = codec.read(ids.values.to_numpy(), mask.values.to_numpy(zero_copy_only=False))
+            yield *(key.as_py() for key in keys), turns
 
     return _map_pieces(
         formatted.select(*_KEYS, "input_ids", "loss_mask"),
@@ -131,26 +139,22 @@ class _Codec:
     """A template and a vocabulary, inside a task."""
 
     def __init__(self, template: ChatTemplate, rank_file: bytes):
-        pairs = (line.rpartition(b" ") for line in rank_file.splitlines() if line)
-        ranks = {base64.b64decode(token): int(rank) for token, _, rank in pairs}
+        self._template, self._vocabulary = template, BytePairs(rank_file)
+        ranks = self._vocabulary.ranks
         self._reserved = [max(ranks.values()) + 1 + number for number in range(4)]
-        self._template = template
-        self._encoding = tiktoken.Encoding(
-            "chat", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}
-        )
         self._encode_role = lru_cache(64)(self._encode)
         spelled = {rank: token for token, rank in ranks.items()}
         spelled.update(zip(self._reserved, map(str.encode, template.controls)))
         self._tokens = pa.array([spelled.get(it, b"") for it in range(self._reserved[-1] + 1)])
 
-    def assemble(self, turns: list[dict]) -> tuple[str, np.ndarray, np.ndarray]:
+    def assemble(self, turns: list[tuple[str, str]]) -> tuple[str, np.ndarray, np.ndarray]:
         turn_start, role_start, role_end, turn_end = self._reserved
         segments, trained = [], []
-        for turn in turns:
-            segments += [[turn_start, role_start], self._encode_role(turn["role"]), [role_end]]
-            if turn["role"] in self._template.trained_roles:
+        for role, said in turns:
+            segments += [[turn_start, role_start], self._encode_role(role), [role_end]]
+            if role in self._template.trained_roles:
                 trained.append(len(segments))
-            segments += [self._encode(turn["text"]), [turn_end]]
+            segments += [self._encode(said), [turn_end]]
         ids = np.concatenate(segments, dtype=np.int32)
         offsets, first = np.cumsum([0, *map(len, segments)]), np.array(trained, np.int64)
         steps = np.zeros(len(ids) + 1, np.int8)
@@ -173,38 +177,33 @@ class _Codec:
         return turns
 
     def _encode(self, text: str) -> np.ndarray:
-        """Encode in stretches cut before a space, since very long runs overflow the tokenizer."""
-        text, begin, parts = self._template.escape(text), 0, [np.empty(0, np.int32)]
-        while begin < len(text):
-            end = begin + _ENCODED_AT_ONCE
-            if end < len(text) and (space := text.rfind(" ", begin + 1, end)) > 0:
-                end = space
-            parts.append(np.array(self._encoding.encode_ordinary(text[begin:end]), np.int32))
-            begin = end
-        return np.concatenate(parts)
+        return np.array(self._vocabulary.encode(self._template.escape(text)), np.int32)
+
+
+def _runs(items: Iterator, size: int) -> Iterator[list]:
+    while run := list(islice(items, size)):
+        yield run
 
 
 def _map_pieces(
-    pieces: DataFrame,
-    step: Callable[..., tuple],
+    rows: DataFrame,
+    step: Callable[[_Codec, Iterator[pa.RecordBatch]], Iterator[tuple]],
     columns: str,
     template: ChatTemplate,
     vocabulary: str | None,
 ) -> DataFrame:
-    """Keep each piece's keys and replace its other values by ``step(codec, *values)``."""
+    """Run ``step`` over each partition. It yields the keys of a part, followed by ``columns``."""
     path = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
-    rank_file = pieces.sparkSession.sparkContext.broadcast(path.read_bytes())
-    added = StructType.fromDDL(columns)
-    schema = StructType([*pieces.select(_KEYS).schema, *added])
-    added_type, names = to_arrow_type(added), schema.names
+    rank_file = rows.sparkSession.sparkContext.broadcast(path.read_bytes())
+    added = StructType.fromDDL(f"part long, {columns}")
+    schema = StructType([*rows.select("conv_id", "piece").schema, *added])
+    row_type = to_arrow_type(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = None
-        for batch in batches:
-            codec = codec or _Codec(template, rank_file.value)
-            for at in range(0, len(batch), _PIECES_AT_ONCE):
-                conv_ids, numbers, *values = batch.slice(at, _PIECES_AT_ONCE).columns
-                results = pa.array([step(codec, *row) for row in zip(*values)], added_type)
-                yield pa.record_batch([conv_ids, numbers, *results.flatten()], names)
-
-    return pieces.mapInArrow(run, schema)
+        if (first := next(batches, None)) is None:
+            return
+        results = step(_Codec(template, rank_file.value), chain([first], batches))
+        for some in _runs(results, _PIECES_AT_ONCE):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
+
+    return rows.mapInArrow(run, schema)

@@ -44,7 +44,7 @@ def conversation_digests(decoded: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     ordered = decoded.repartition("conv_id").sortWithinPartitions(
-        "conv_id", F.asc_nulls_last("piece")
+        "conv_id", F.asc_nulls_last("piece"), "part"
     )
     return ordered.mapInArrow(run, schema)
 

@@ -80,6 +80,16 @@ def test_round_trip_of_awkward_conversations(spark):
         )
 
 
+def test_turns_with_equal_or_no_numbers_come_in_parts_of_bounded_size(spark):
+    in_order = [(1, turn, "assistant", f"{it:03} ") for turn in (7, None) for it in range(100)]
+    pieces = format_conversations(table(spark, in_order[::-1], TURNS), turns_per_piece=16)
+    decoded = read_conversations(pieces)
+    assert sorted(len(row.turns) for row in decoded.collect()) == [4] * 2 + [16] * 12
+    said = "".join(text for *_, text in in_order)
+    (digest,) = conversation_digests(decoded).collect()
+    assert digest.loss_sha256 == hashlib.sha256(said.encode()).hexdigest()
+
+
 def test_empty_table(spark):
     pieces = format_conversations(table(spark, [], TURNS))
     assert conversation_digests(read_conversations(pieces)).count() == 0
