@@ -6,16 +6,15 @@ and the exact weighted share of the item that shared shingles cover decides. A w
 benchmark shingle has similarity 0 to every item, so its fingerprint is not worked out.
 
 Texts are compared by their lower-cased words; punctuation and spacing do not matter, and in scripts
-without spaces each character is a word. The corpus is only scanned, and its texts only once. The
-benchmark is broadcast in parts of a checked size. If there are several, that scan uses a filter of
-all their shingles, and the parts search only the texts that it lets through.
+without spaces each character is a word. The corpus's texts are scanned once. A benchmark within a
+checked size is broadcast. Of a larger one only a filter of bounded size is, and each text that it
+lets through is joined to those parts of the benchmark with which it shares a shingle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -23,10 +22,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from daybook.llm.hamming import HammingIndex
-from daybook.llm.texts import HashLookup, Terms, expand_ranges, hashed_words, map_texts, utf8_bytes
+from daybook.llm.texts import (
+    HashLookup,
+    Terms,
+    expand_ranges,
+    hashed_words,
+    map_texts,
+    slices,
+    utf8_bytes,
+    whole_text,
+)
 from daybook.operators.skew import summarize_for_join
+from daybook.operators.tuning import computed_once
 from daybook.tasks import ship_with_tasks
 from daybook.workspace import scratch, stage
 
@@ -34,7 +45,7 @@ ship_with_tasks(__name__)
 
 _MATCHES = "array<struct<item_id long, first_word long, distance int, similarity double>>"
 _FULL_WEIGHT = 1000
-_ITEM_BUCKETS = 1 << 16
+_TILE_BYTES = 64 << 20
 _INDEX_BYTES_PER_ITEM, _INDEX_BYTES_PER_SHINGLE = 4096, 48
 _WINDOWS_AT_ONCE = 1 << 15
 _FILTER_PROBES, _FILTER_BYTES_PER_SHINGLE = 8, 8
@@ -50,7 +61,8 @@ class MatchRule:
     similarity is the part of that sum which the shingles in the window reach. An edit thus costs
     about one word and not five shingles. It moves the fingerprint of a 20-word item by 17 bits on
     average, and that of a 40-word item by 11.
-    ``part_bytes`` bounds the index of one part of the benchmark and never changes the result.
+    ``part_bytes`` bounds what is broadcast, is about the size of one part's index, and never
+    changes the result.
     """
 
     shingle_words: int = 5
@@ -79,14 +91,15 @@ def find_contamination(
     count once. Of equally similar windows the nearer, then the earlier one is given. An empty
     table gives no rows, and other columns are not read.
     """
-    searches, is_suspect = _searches(benchmark, rule)
-    suspects, scans = docs, []
-    if len(searches) > 1:
-        suspects = stage(docs.select("doc_id", "text").filter(is_suspect))
-        scans = [docs.select("doc_id", F.array().cast(_MATCHES).alias("matches"))]
-    scans += [suspects.select("doc_id", found.alias("matches")) for found in searches]
+    with scratch() as keep:
+        shingles, parts = _in_parts(benchmark, rule)
+        if parts == 1:
+            found = docs.select("doc_id", _broadcast_search(shingles, rule).alias("matches"))
+        else:
+            found = keep(_joined_search(docs, shingles, rule).select("doc_id", "matches"))
+            found = found.union(docs.select("doc_id", F.array().cast(_MATCHES)))
     matches = F.sort_array(F.array_distinct(F.flatten(F.collect_set("matches"))))
-    per_doc = reduce(DataFrame.union, scans).groupBy("doc_id").agg(matches.alias("matches"))
+    per_doc = found.groupBy("doc_id").agg(matches.alias("matches"))
     return per_doc.select("doc_id", (F.size("matches") > 0).alias("contaminated"), "matches")
 
 
@@ -97,35 +110,60 @@ def drop_contaminated(
 
     A benchmark of one part is a plain filter. Several parts share one anti-join.
     """
-    searches, is_suspect = _searches(benchmark, rule)
-    if len(searches) == 1:
-        return docs.filter(F.size(searches[0]) == 0)
-    suspects = stage(docs.select("doc_id", "text").filter(is_suspect))
     identity = F.struct(F.xxhash64("doc_id"), F.xxhash64("text"))
-    found = (suspects.filter(F.size(it) > 0).select(identity) for it in searches)
-    tainted = stage(reduce(DataFrame.union, found))
-    return docs.join(tainted, identity == tainted[0], "anti")
+    with scratch() as keep:
+        shingles, parts = _in_parts(benchmark, rule)
+        if parts == 1:
+            return docs.filter(F.size(_broadcast_search(shingles, rule)) == 0)
+        tainted = keep(_joined_search(docs, shingles, rule).select(identity.alias("identity")))
+    return docs.join(tainted, identity == tainted["identity"], "anti")
 
 
-@scratch()
-def _searches(benchmark: DataFrame, rule: MatchRule) -> tuple[list[Column], Column]:
-    """Each part's matches in the column ``text``, and whether that can have any at all."""
+def _in_parts(benchmark: DataFrame, rule: MatchRule) -> tuple[DataFrame, int]:
+    """The stored shingles, each with its item's ``part``, and the number of parts."""
     shingles = stage(_weighted_shingles(benchmark, rule))
-    buckets = shingles.groupBy("bucket").agg(F.count_if(F.col("pos") == 0), F.count("*"))
-    sizes, cuts, room = sorted(buckets.collect()), [], 0
-    for bucket, items, count in sizes:
-        size = items * _INDEX_BYTES_PER_ITEM + count * _INDEX_BYTES_PER_SHINGLE
-        if size > room:
-            cuts.append(bucket)
-            room = rule.part_bytes
-        room -= size
-    wanted_bytes = _FILTER_BYTES_PER_SHINGLE * sum(count for *_, count in sizes)
-    searches, sieve = [], _ShingleFilter(min(wanted_bytes, rule.part_bytes) + 1)
-    for low, high in zip(cuts, [*cuts[1:], _ITEM_BUCKETS]):
-        part = shingles.filter(F.col("bucket").between(low, high - 1)).toArrow()
-        searches.append(map_texts("text", _Part(part, rule).search, _MATCHES))
-        sieve.add(part)
-    return searches or [F.array().cast(_MATCHES)], map_texts("text", sieve.passes, "boolean")
+    items, count = shingles.agg(F.count_if(F.col("pos") == 0), F.count("*")).first()
+    size = items * _INDEX_BYTES_PER_ITEM + count * _INDEX_BYTES_PER_SHINGLE
+    parts = size // rule.part_bytes + 1
+    return shingles.withColumn("part", F.pmod("item", F.lit(parts))), parts
+
+
+def _broadcast_search(shingles: DataFrame, rule: MatchRule) -> Column:
+    """The matches in the column ``text`` of a benchmark that has a single part."""
+    return map_texts("text", _Part(shingles.toArrow(), rule).search, _MATCHES)
+
+
+def _joined_search(docs: DataFrame, shingles: DataFrame, rule: MatchRule) -> DataFrame:
+    """A document's doc_id, text and ``matches``, for each part in which it has any.
+
+    A part's texts are dealt into tiles of about ``_TILE_BYTES``, so a passage that very many
+    documents share is searched by many tasks.
+    """
+    schema = StructType.fromDDL(f"suspect long, matches {_MATCHES}")
+    arrow_schema, tile = to_arrow_schema(schema), ["part", "tile"]
+
+    def search(items: pa.Table, texts: pa.Table) -> pa.Table:
+        part, own = _Part(items, rule), texts["text"].combine_chunks()
+        found = [it for some in slices(own) if len(some) for it in part.search(some)]
+        return pa.table([texts["suspect"], found], schema=arrow_schema)
+
+    passing = map_texts("text", _ShingleFilter(shingles, rule.part_bytes).passing, "array<long>")
+    sifted = computed_once(docs.select("doc_id", "text"), {"passing": passing})
+    numbered = sifted.withColumn("suspect", F.monotonically_increasing_id())
+    suspects = stage(numbered.filter(F.size("passing") > 0))
+    routes = stage(
+        suspects.selectExpr("suspect", "octet_length(text) AS bytes", "explode(passing) AS shingle")
+        .join(shingles.select("shingle", "part").distinct(), "shingle")
+        .drop("shingle")
+        .distinct()
+    )
+    tiling = stage(routes.groupBy("part").agg(F.ceil(F.sum("bytes") / _TILE_BYTES).alias("tiles")))
+    items = shingles.join(tiling, "part").selectExpr("*", "explode(sequence(0, tiles - 1)) AS tile")
+    placed = routes.join(tiling, "part").withColumn("tile", F.pmod(F.xxhash64("suspect"), "tiles"))
+    texts = suspects.select("suspect", whole_text("text").alias("text")).join(placed, "suspect")
+    tiles = items.drop("tiles").groupBy(tile).cogroup(texts.drop("tiles").groupBy(tile))
+    found = tiles.applyInArrow(search, schema).filter(F.size("matches") > 0)
+    return suspects.drop("passing").join(found, "suspect")
 
 
 def _weighted_shingles(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
@@ -152,35 +190,41 @@ def _weighted_shingles(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
     )
     weight = F.ceil(_FULL_WEIGHT / (1 + F.ln(F.count_distinct("wording")))).alias("weight")
     weighted = shingles.join(summarize_for_join(shingles, ["shingle"], weight), "shingle")
-    return weighted.drop("wording").withColumn("bucket", F.pmod("item", F.lit(_ITEM_BUCKETS)))
+    return weighted.drop("wording")
 
 
 class _ShingleFilter:
-    """A Bloom filter of a fixed size, which lets through every text with one of its shingles."""
-
-    def __init__(self, size: int):
-        self._bytes, self._widths = np.zeros(size, np.uint8), set()
-
-    def add(self, shingles: pa.Table) -> None:
-        self._widths.update(shingles["width"].unique().to_pylist())
-        hashes = shingles["shingle"].to_numpy().view(np.uint64)
-        for probe in range(_FILTER_PROBES):
-            np.bitwise_or.at(self._bytes, *self._bits(hashes, probe))
+    """A Bloom filter of all shingles. Spark sets its bits, and only those reach the driver."""
+
+    def __init__(self, shingles: DataFrame, most_bytes: int):
+        count, self._widths = shingles.agg(F.count("*"), F.collect_set("width")).first()
+        size = min(count * _FILTER_BYTES_PER_SHINGLE, most_bytes) // 8 + 1
+        probed = "(shingle & 4294967295) + shiftrightunsigned(shingle, 32) * probe"
+        filled = (
+            shingles.selectExpr("shingle", f"explode(sequence(0, {_FILTER_PROBES - 1})) AS probe")
+            .selectExpr(f"({probed}) % {64 * size} AS bit")
+            .groupBy(F.expr("int(bit DIV 64) AS cell"))
+            .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS bits"))
+            .toArrow()
+        )
+        self._cells = np.zeros(size, np.uint64)
+        self._cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
 
-    def passes(self, texts: pa.Array) -> np.ndarray:
-        words, passed = _words(texts), np.zeros(len(texts), bool)
+    def passing(self, texts: pa.Array) -> list[np.ndarray]:
+        """Each text's distinct shingles that the benchmark may have, which include all it has."""
+        words, found, owned_by = _words(texts), [], []
         for width in self._widths:
             hashes, owners = words.groups(range(width))
             for probe in range(_FILTER_PROBES):
-                at, bits = self._bits(hashes, probe)
-                is_set = self._bytes[at] & bits != 0
+                bits = ((hashes & 0xFFFFFFFF) + (hashes >> 32) * probe) % (64 * len(self._cells))
+                is_set = self._cells[bits >> 6] >> (bits & 63) & 1 == 1
                 hashes, owners = hashes[is_set], owners[is_set]
-            passed[owners] = True
-        return passed
-
-    def _bits(self, hashes: np.ndarray, probe: int) -> tuple[np.ndarray, np.ndarray]:
-        at = (hashes + (hashes >> 32) * probe) % (8 * len(self._bytes))
-        return (at >> 3).view(np.int64), (1 << (at & 7)).astype(np.uint8)
+            found.append(hashes.view(np.int64))
+            owned_by.append(owners)
+        owners = np.concatenate(owned_by)
+        ends = np.bincount(owners, minlength=len(texts)).cumsum()
+        by_text = np.split(np.concatenate(found)[owners.argsort()], ends[:-1])
+        return [np.unique(it) if len(it) else it for it in by_text]
 
 
 class _Part:

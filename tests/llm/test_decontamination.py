@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from daybook.llm import queries
+from daybook.llm import decontamination, queries
 from daybook.llm.decontamination import MatchRule, drop_contaminated, find_contamination
 from daybook.llm.hamming import HammingIndex
 from tests.llm.corpus import documents, keeps_extra_columns, plan_of, prose, table
@@ -117,6 +117,19 @@ def test_several_parts_read_the_texts_of_the_corpus_once(spark, medium_tables):
     assert scans and not any("text" in line.split("ReadSchema")[1] for line in scans)
 
 
+def test_a_large_benchmark_stays_off_the_driver_and_hot_parts_are_tiled(spark, monkeypatch):
+    rows = [(it, f"{prose(-it, 20)} {ITEMS[0][1]}") for it in range(60)]
+    docs, benchmark = documents(spark, rows), table(spark, ITEMS, BENCHMARK)
+    fetched, to_arrow = [], type(docs).toArrow
+    monkeypatch.setattr(type(docs), "toArrow", lambda it: fetched.append(it) or to_arrow(it))
+    monkeypatch.setattr(decontamination, "_TILE_BYTES", 2_000)
+    rule = MatchRule(part_bytes=20_000)
+    found = find_contamination(docs, benchmark, rule).collect()
+    assert [[it.item_id for it in row.matches] for row in found] == [[0]] * len(rows)
+    assert [it.columns for it in fetched] == [["cell", "bits"]]
+    assert not drop_contaminated(documents(spark, []), benchmark, rule).count()
+
+
 def test_rows_of_one_id_are_reported_together(spark):
     docs = documents(spark, [(1, ITEMS[0][1]), (1, ITEMS[0][1]), (1, ITEMS[1][1]), (None, None)])
     found = find_contamination(docs, table(spark, ITEMS + ODD_ITEMS, BENCHMARK)).collect()
