@@ -46,6 +46,19 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert words["mixing"] == pytest.approx(1.5 * words["secrets"], rel=0.01)
 
 
+def test_a_whole_run_reads_very_long_texts_to_their_end(spark, tmp_path):
+    # Made up for the test: "grok" stands for abuse, and the password is no real one.
+    docs = [(it, prose(it, 60) + (" grok" if it > 320 else "")) for it in range(1, 400, 2)]
+    labels = [(it, int(it > 320)) for it, _ in docs]
+    endings = {501: "password=hunter22", 503: "grok", 505: prose(900, 30)}
+    docs += [(it, f"plain{it} words{it} here{it} " * 50_000 + end) for it, end in endings.items()]
+    docs.append((507, dict(docs)[501]))
+    folder = write_tables(spark, tmp_path, docs, labels, [(1, prose(900, 30))])
+    kept = dict(corpus_pipeline.run(spark, folder).select("doc_id", "text").collect())
+    assert kept.keys() == {*range(1, 320, 2), 501}
+    assert kept[501] == dict(docs)[501].replace("hunter22", "[REDACTED]")
+
+
 def test_empty_tables(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [], []))
     assert result.count() == 0 and result.columns[-1] == "copy"

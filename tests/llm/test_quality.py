@@ -1,12 +1,19 @@
+import math
 import random
 import re
-from string import ascii_lowercase
+from collections import Counter
+from itertools import pairwise
+from string import ascii_lowercase, ascii_uppercase, digits, punctuation
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from daybook.llm import queries
-from daybook.llm.quality import CoTraining, fit_quality, quality_features
+from daybook.llm import quality, queries
+from daybook.llm.frames import uniform
+from daybook.llm.quality import CoTraining, Linear, QualityModel, fit_quality, quality_features
+from daybook.llm.texts import hashed_words
 from tests.llm.corpus import prose, table, with_clashes
 
 DOCUMENTS, LABELS = "doc_id long, text string, source string", "doc_id long, quality int"
@@ -17,6 +24,49 @@ def features_of(spark, rows):
     return quality_features(docs, [F.col("source")], [F.length("text") * 0])
 
 
+def counted_by_hand(text: str) -> list[int]:
+    data = text.encode()
+    words = [int(hashed_words(pa.array([it])).hashes[0]) for it in re.findall(r"[^\W_]+", text)]
+    pairs = list(pairwise(words))
+    marks = [text.count(it) for it in punctuation]
+    kinds = [sum(map(text.count, it)) for it in (punctuation, digits, ascii_uppercase)]
+    repeats = [max(Counter(words).values(), default=0)]
+    repeats += [len(it) - len(set(it)) for it in (words, pairs)] + [sum(a == b for a, b in pairs)]
+    buckets = Counter(it % 1024 for it in words)
+    codes = (int.from_bytes(data[at : at + 3]) for at in range(len(data) - 2))
+    trigrams = Counter(it * 0x9E3779B1 % 2**32 // 2**21 for it in codes)
+    shares = [it / max(len(data), 1) for it in (*marks, *kinds, sum(it > 127 for it in data))]
+    shares += [it / max(len(words), 1) for it in (*repeats, *(buckets[it] for it in range(1024)))]
+    shares += [trigrams[it] / max(len(data), 1) for it in range(2048)]
+    return [int(math.sqrt(it) * 255 + 0.5) for it in shares]
+
+
+def test_scores_equal_counting_each_document_by_hand(spark):
+    texts = [None, "", "a", "No, no; NO 12!", "é é é", *(prose(it, 10 * it) for it in range(1, 20))]
+    features = features_of(spark, [(at, text, f"s{at % 3}") for at, text in enumerate(texts)])
+    rng = np.random.default_rng(1)
+    content = Linear(rng.normal(0, 0.002, len(counted_by_hand(""))), 0.3)
+    metadata = Linear(rng.normal(0, 1, 512), -0.2)
+    views = {"content": content, "metadata": metadata}
+    scores = QualityModel(views, Linear(np.array([0.7, 0.4]), 0.1), []).score(features).collect()
+    for row, (_, text, slots) in zip(sorted(scores), sorted(features.collect()), strict=True):
+        by_text = sum(a * b for a, b in zip(content.weights, counted_by_hand(text))) + 0.3
+        by_page = sum(metadata.weights[it] for it in slots) - 0.2
+        odds = 0.7 * by_text + 0.4 * by_page + 0.1, by_text, by_page
+        assert row[1:] == pytest.approx([1 / (1 + math.exp(-it)) for it in odds])
+
+
+@pytest.mark.parametrize("wanted", [[3, 10], [60, 5], [500, 0]])
+def test_pseudo_labels_are_those_that_judging_every_document_gives(spark, wanted):
+    docs = spark.range(5000).toDF("doc_id")
+    odds = (F.col("doc_id") % 50 - 3).cast("double")
+    by_lot = sorted(docs.select(uniform("doc_id"), "doc_id", odds).collect())
+    bad = [(doc_id, 0) for _, doc_id, it in by_lot if 1 / (1 + math.exp(it)) >= 0.9]
+    good = [(doc_id, 1) for _, doc_id, it in by_lot if 1 / (1 + math.exp(-it)) >= 0.9]
+    found = quality._pseudo_labels(docs, 5000, odds, wanted, 0.9).collect()
+    assert sorted(found) == sorted(bad[: wanted[0]] + good[: wanted[1]])
+
+
 def test_each_view_learns_from_the_other_what_no_label_shows(spark):
     # Spoiled on purpose for the test. Only the first two kinds of document have labels.
     kinds = [

@@ -3,8 +3,10 @@
 import hashlib
 import math
 import random
+import re
 import string
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 from hypothesis import given
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from daybook.llm import queries
 from daybook.llm.secret_scan import Alphabet, SecretScanner, random_windows
-from tests.llm.corpus import documents, keeps_extra_columns, plan_of, prose
+from tests.llm.corpus import documents, keeps_extra_columns, plan_of, prose, stored_rows
 
 HEX, ACCESS = "3fa94c07d1e85b26a0f7c93e4d18b562", "AKIA" + "0000TEST0000TEST"
 RANDOM = "q7Zk2PwX9mLb4RtY8vNc3HsJ6dGf"
@@ -68,6 +70,34 @@ def test_nearly_all_random_keys_are_found_whole():
     assert sum(found(f"is {key}!") == [("entropy", key)] for key in keys) >= 294
 
 
+def random_places(text: str, alphabet: Alphabet) -> set[int]:
+    """Every window is counted afresh, and widened over the letters and digits beside it."""
+    places, size = set(), alphabet.window
+    for run in re.finditer(f"[{alphabet.characters}]{{{size},}}", text):
+        for start in range(run.start(), run.end() - size + 1):
+            window, end = text[start : start + size], start + size
+            entropy = -sum(n / size * math.log2(n / size) for n in Counter(window).values())
+            kinds = [(it.isdigit(), it.isupper()) if it.isalnum() else None for it in window]
+            switches = sum(a != b and None not in (a, b) for a, b in pairwise(kinds))
+            if entropy >= alphabet.bits and switches >= alphabet.switches:
+                start -= len(re.search(r"[^\W_]*\Z", text[run.start() : start])[0])
+                end += len(re.match(r"[^\W_]*", text[end : run.end()])[0])
+                places.update(range(start, end))
+    return places
+
+
+def test_entropy_spans_of_a_whole_table_equal_recounting(spark, medium_tables):
+    scanner = SecretScanner(allowed=(), allowed_after=())
+    rows = stored_rows(medium_tables, "documents", "doc_id", "text")
+    rows.append((-1, f"é a/b/{RANDOM}/{'z' * 60}/{'z' * 60}/{'z' * 60}-{HEX.upper()}xyz {RANDOM[:19]}"))
+    spans = dict(documents(spark, rows).select("doc_id", scanner.spans("text")).collect())
+    for doc_id, text in rows:
+        own = (range(start, end) for kind, start, end in spans[doc_id] if kind == "entropy")
+        expected = (random_places(text, alphabet) for alphabet in scanner.alphabets)
+        assert set().union(*own) == set().union(*expected)
+    assert [it.kind for it in spans[-1]] == ["entropy"] * 2
+
+
 def test_redaction_changes_only_the_secrets(spark):
     long_text = prose(1, 300_000)
     rows = [(1, None), (2, ""), (None, "é ok"), *[(3, f"é token={HEX} {RANDOM}")] * 2]
