@@ -57,6 +57,7 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
     Null is a source like any other. Documents without words get no copies. The draw depends on
     doc_id, source, size and the seed alone, so reruns agree and repeated rows share their fate.
+    An empty table gives no rows, and columns beside doc_id, source and text are not read.
     """
     sized = stage(_sized(docs, mixture).drop("row"))
     return _with_copies(sized, _strata(sized, mixture)).select(
@@ -74,6 +75,7 @@ def mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """The rows as often as ``plan_mix`` says, numbered from 1 in the added or replaced ``copy``.
 
     The texts meet only a table of the sources' classes of lengths, in which hot ones are salted.
+    An empty table gives no rows.
     """
     sized = _sized(docs, mixture)
     with scratch() as keep:

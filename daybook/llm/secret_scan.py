@@ -92,7 +92,7 @@ class SecretScanner:
         """All rows, with ``mark`` in place of each stretch of secrets in ``text``.
 
         Where a text changes, ``n_chars`` follows if there is such a column. Null texts stay null
-        and everything else is left as it is.
+        and everything else is left as it is. Repeated rows stay, and an empty table gives no rows.
         """
 
         def redact_texts(texts: pa.Array) -> list[str | None]:

@@ -80,7 +80,8 @@ def near_duplicate_groups(docs: DataFrame, simhash: SimHash = SimHash()) -> Data
     """Per row of ``docs``: doc_id, its ``fingerprint`` in hex, and the group's least doc_id.
 
     Null and empty texts are linked like any others. Repeated rows are all returned. A null
-    doc_id takes part, and ``component_id`` is null only if the whole group has no id.
+    doc_id takes part, and ``component_id`` is null only if the whole group has no id. An empty
+    table gives no rows, and other columns are not read.
     """
     with scratch() as keep:
         prints = keep(_fingerprinted(docs, F.col("doc_id"), simhash))
@@ -104,7 +105,8 @@ def near_duplicate_groups(docs: DataFrame, simhash: SimHash = SimHash()) -> Data
 def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
     """One unchanged row of each near-duplicate group: that with the least doc_id, nulls last.
 
-    Between rows that share that id, their other values decide in a repeatable way.
+    Between rows that share that id, their other values decide in a repeatable way. All columns are
+    kept, whatever their names, and an empty table gives no rows.
     """
     member = F.struct(F.isnull("doc_id"), F.col("doc_id"), F.xxhash64("text"))
     with scratch() as keep:

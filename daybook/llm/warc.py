@@ -56,6 +56,7 @@ def write_pages(
     The payload is the html in UTF-8, empty for null. Of equal payloads of at least
     ``min_revisit_bytes``, the rows with the least page_id are responses and the others revisit
     them. A null page_id counts as the greatest, and a null url is written as ``about:blank``.
+    An empty table adds no record, and other columns are not read.
     """
     spark = pages.sparkSession
     _register(spark)
