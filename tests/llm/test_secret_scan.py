@@ -89,7 +89,8 @@ def random_places(text: str, alphabet: Alphabet) -> set[int]:
 def test_entropy_spans_of_a_whole_table_equal_recounting(spark, medium_tables):
     scanner = SecretScanner(allowed=(), allowed_after=())
     rows = stored_rows(medium_tables, "documents", "doc_id", "text")
-    rows.append((-1, f"é a/b/{RANDOM}/{'z' * 60}/{'z' * 60}/{'z' * 60}-{HEX.upper()}xyz {RANDOM[:19]}"))
+    dull = "/".join(["z" * 60] * 3)
+    rows.append((-1, f"é a/b/{RANDOM}/{dull}-{HEX.upper()}xyz {RANDOM[:19]}"))
     spans = dict(documents(spark, rows).select("doc_id", scanner.spans("text")).collect())
     for doc_id, text in rows:
         own = (range(start, end) for kind, start, end in spans[doc_id] if kind == "entropy")
