@@ -32,6 +32,7 @@ from daybook.plans import (
     uploads,
 )
 from daybook.session import build_session
+from daybook.sinks.changes import changed_rows
 from daybook.sinks.extracts import write_monthly
 from daybook.sinks.store import Store
 from daybook.sources import inbox
@@ -132,6 +133,9 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("store", help="a job's output folder")
     show.add_argument("table", nargs="?")
     show.add_argument("--version", type=int, help="an earlier version")
+    show.add_argument(
+        "--changes-since", type=int, metavar="VERSION", help="only rows added or removed since then"
+    )
     show.add_argument("--unused", action="store_true", help="list folders that hold only old data")
     return parser
 
@@ -287,6 +291,9 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> None:
     elif args.table is None:
         files = (f"{store.root}/{it}" for own in store.file_folders.values() for it in own)
         print(f"version {store.version}", *sorted(store), *files, sep="\n")
+    elif args.changes_since is not None:
+        earlier = Store(spark, args.store, args.changes_since)
+        _deliver(changed_rows(earlier, store, args.table), args)
     elif "revision" in store[args.table].columns and args.table in streams.RESULTS:
         _deliver(streams.RESULTS[args.table].read(store), args)
     else:

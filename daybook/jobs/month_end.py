@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.times import HOUR_S, decimal_hours
-from daybook.jobs import config_upkeep, entry_loading, report_tables, withdrawal
+from daybook.jobs import config_upkeep, entry_loading, report_tables, restatement
 from daybook.keys import MONTH
 from daybook.operators import reports
 from daybook.operators.sets import union_all
@@ -29,7 +29,8 @@ def close_month(log: Worklog, out: str) -> DataFrame:
     ``withdrawn``, ``restated`` or the ``same``. Both sides start from the tables of ``log``.
 
     A close that finds no new entries or files, and the configuration from before or after the last
-    close, publishes nothing and returns that close's rows.
+    close, publishes nothing and returns that close's rows. Any other later close rewrites the
+    reports only where entries or a team's configuration have changed.
     """
     given, files = log.tables["time_entries"], log.tables["inbox_files"]
     with new_version(log.spark, out) as store:
@@ -52,13 +53,12 @@ def _restate(store: Store, log: Worklog) -> Worklog:
         log.spark,
         lambda: stage(_totals_as_given(log.with_entries(log.entries))),
         lambda: config_upkeep.merge_config_books(store, log),
-        lambda: withdrawal.record_rules(store, log),
+        lambda: restatement.record_rules(store, log),
     )
-    closed = withdrawal.stored_worklog(store)
-    report_tables.replace_reports(store, closed)
+    restatement.update_reports(store)
     new = _totals(store["employee_summary"], store["client_summary"])
     store.replace(CHANGES, _compared(old, new))
-    return closed
+    return restatement.stored_worklog(store)
 
 
 def _writes(store: Store) -> str:

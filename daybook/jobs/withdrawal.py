@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections import ChainMap
 from collections.abc import Iterable
-from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,21 +11,23 @@ from pyspark.sql import functions as F
 from daybook.jobs import config_upkeep, entry_loading, report_tables
 from daybook.jobs.entry_loading import ENTRIES, LOADED, SEEN_FILES
 from daybook.jobs.notices import warn
+from daybook.jobs.restatement import record_rules, restate_months, stored_worklog, update_reports
 from daybook.keys import MONTH, WORKER
 from daybook.sinks.store import Store, new_version
 from daybook.sources import inbox
-from daybook.vocabulary import Rules
 from daybook.worklog import Worklog
 from daybook.workspace import side_by_side, stage
 
 WITHDRAWN_FILES, WITHDRAWN_MONTHS = "withdrawn_files", "withdrawn_months"
 
-_RENAMES = "applied_renames"
 _FIGURES = ["break_hours", "net_hours", "km"]
 
 
 def publish_loaded_summary(log: Worklog, out: str) -> Store:
-    """Load the inbox, and publish the employee summary over all entries with its configuration."""
+    """Load the inbox, and publish the employee summary over all entries with its configuration.
+
+    A later run rebuilds only the worker-months whose entries or configuration have changed.
+    """
     with new_version(log.spark, out) as store:
         given, files = log.tables["time_entries"], log.tables["inbox_files"]
         side_by_side(
@@ -36,25 +36,10 @@ def publish_loaded_summary(log: Worklog, out: str) -> Store:
             partial(config_upkeep.store_configuration, store, log),
             partial(record_rules, store, log),
         )
-        report_tables.replace_reports(store, stored_worklog(store), [report_tables.SUMMARY])
+        update_reports(store, [report_tables.SUMMARY])
     return store
 
 
-def record_rules(store: Store, log: Worklog) -> None:
-    """Store what reports depend on beside entries and configuration, for ``stored_worklog``."""
-    store.replace(_RENAMES, log.tables["project_renames"])
-    store.marks["rules"] = asdict(log.rules)
-
-
-def stored_worklog(store: Store) -> Worklog:
-    """The loaded entries under the configuration and rules of the store's reports."""
-    if _RENAMES not in store:
-        raise ValueError(f"{store.root} holds no reports of loaded entries")
-    entries = inbox.as_time_entries(store[ENTRIES])
-    own = {"time_entries": entries, "project_renames": store[_RENAMES]}
-    return Worklog(ChainMap(own, store), Rules(**store.marks["rules"]))
-
-
 def withdraw_files(spark: SparkSession, out: str, file_ids: DataFrame | Iterable[int]) -> DataFrame:
     """Remove the rows of some uploads from the store at ``out``, and restate its reports.
 
@@ -88,9 +73,7 @@ def _withdraw(store: Store, log: Worklog, files: DataFrame) -> DataFrame:
     losses, _ = side_by_side(
         store.spark, lambda: stage(_losses(removed.presence)), lambda: withdrawn.replace(None)
     )
-    remaining = LOADED.locate(store, losses.select(WORKER).distinct()).rows
-    theirs = log.with_entries(inbox.as_time_entries(remaining))
-    return _changes(losses, *report_tables.rebuild_months(store, theirs, losses.select(MONTH)))
+    return _changes(losses, *restate_months(store, log, losses.select(MONTH)))
 
 
 def _losses(presence: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from daybook.jobs import month_end, monthly_run, report_tables, withdrawal
 from daybook.keys import MONTH
 from daybook.operators import audit, reports
 from daybook.sinks import audit_texts, workbooks
+from daybook.sinks.changes import changed_rows
 from daybook.sources import inbox
 from daybook.sources.tables import read_table
 from daybook.worklog import Worklog
@@ -126,6 +127,15 @@ def withdraw_uploads(spark: SparkSession, folder: str, out: str | None = None) -
     return withdrawal.withdraw_files(spark, out, inbox.superseded_copies(log.tables["inbox_files"]))
 
 
+@scratch()
+def upload_effects(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Publish the summary, load the inbox, and list the lines that this removes and adds."""
+    log, out = Worklog.load(spark, folder), out or new_folder(spark, "reports")
+    without = Worklog.load(spark, folder, inbox_files=log.tables["inbox_files"].limit(0))
+    before, after = (withdrawal.publish_loaded_summary(it, out) for it in (without, log))
+    return changed_rows(before, after, report_tables.SUMMARY)
+
+
 @scratch()
 def zero_km_check(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Publish the employee summary and list its days without mileage, with the cause."""
