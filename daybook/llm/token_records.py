@@ -23,7 +23,7 @@ from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.files import Location
@@ -227,11 +227,32 @@ def fetch_records(entries: DataFrame, folder: str, *, packed: bool = False) -> D
 
 
 def read_shuffled(
-    spark: SparkSession, folder: str, seed: int, *, packed: bool = False
+    spark: SparkSession,
+    folder: str,
+    seed: int,
+    *,
+    reader: int = 0,
+    readers: int = 1,
+    after: int | None = None,
+    packed: bool = False,
 ) -> DataFrame:
-    """All records in a random order that depends on ``seed`` alone. Only the index is shuffled."""
-    order = F.xxhash64("start", F.lit(seed))
-    return fetch_records(read_index(spark, folder).orderBy(order), folder, packed=packed)
+    """The records in a random order that depends on ``seed`` alone. Only the index is shuffled.
+
+    Several ``readers``, numbered from 0, get shares of about equal size that together hold every
+    record once. To resume, pass the ``start`` of the last record consumed as ``after``. Records
+    up to that one, and those of other readers, are not fetched.
+    """
+    if not 0 <= reader < readers:
+        raise ValueError(f"There is no reader {reader} among {readers}")
+
+    def turn(start: Column) -> Column:
+        return F.struct(F.xxhash64(start, F.lit(seed)).alias("lot"), start.alias("start"))
+
+    order = turn(F.col("start"))
+    entries = read_index(spark, folder).filter(F.pmod(order.lot, F.lit(readers)) == reader)
+    if after is not None:
+        entries = entries.filter(order > turn(F.lit(after).cast("long")))
+    return fetch_records(entries.orderBy(order.lot, "start"), folder, packed=packed)
 
 
 def _parsed(payload: bytes) -> dict:

@@ -89,6 +89,19 @@ def test_shuffled_reads_go_through_the_index(spark, written):
     assert token_records.fetch_records(wanted, written).collect() == sequences(ROWS)[-2:]
 
 
+def test_readers_share_an_epoch_and_resume_where_they_stopped(spark, written):
+    read = partial(token_records.read_shuffled, spark, written, 1)
+    epoch = read().collect()
+    shares = [read(reader=reader, readers=2).collect() for reader in range(2)]
+    assert sorted(shares[0] + shares[1]) == sequences(ROWS)
+    for share in shares:
+        assert len(share) > len(epoch) / 4 and share == [it for it in epoch if it in share]
+    assert read(reader=1, readers=2, after=shares[1][4].start).collect() == shares[1][5:]
+    assert read(after=epoch[-1].start).collect() == []
+    with pytest.raises(ValueError):
+        read(reader=2, readers=2)
+
+
 def test_ids_beyond_two_bytes(spark, out):
     write(spark, ROWS[:5], out, end_id=70_000)
     assert sorted(token_records.read_records(spark, out).collect()) == sequences(ROWS[:5], 70_000)
