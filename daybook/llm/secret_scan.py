@@ -61,6 +61,8 @@ class SecretScanner:
 
     A candidate string is let off if ``allowed`` finds a match in it, or ``allowed_after`` matches
     the end of the text before it. The allow-lists never hide a secret of a known form.
+
+    The span of an assignment is its value or, with ``whole_matches``, starts at its keyword.
     """
 
     alphabets: tuple[Alphabet, ...] = (
@@ -80,6 +82,7 @@ class SecretScanner:
         r"integrity=[\"']",
         r";base64,",
     )
+    whole_matches: bool = False
 
     def spans(self, text: Column | str) -> Column:
         """An array of (kind, start, end), by start and then kind. Null and empty texts have none.
@@ -110,7 +113,7 @@ class SecretScanner:
     def scan(self, text: str) -> list[Span]:
         """The spans of one text."""
         spans = [
-            Span(kind, *match.span(1))
+            Span(kind, *match.span(0 if self.whole_matches else 1))
             for kind, (pattern, least) in KNOWN_FORMS.items()
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match[1]) >= least

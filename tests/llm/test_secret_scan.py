@@ -57,6 +57,13 @@ def test_spans(text, expected):
     assert found(text) == expected
 
 
+def test_a_whole_match_starts_at_the_keyword_but_needs_a_long_value():
+    scanner = SecretScanner(whole_matches=True)
+    assert found('😀 "API_Key" : "abc.def" x', scanner) == [("assign", 'API_Key" : "abc.def')]
+    assert found("password = short", scanner) == []
+    assert found(f"x{ACCESS}y {'a' * 24}", scanner) == [("access", ACCESS), ("hex", "a" * 24)]
+
+
 def test_allow_lists_suppress_entropy_but_never_known_forms():
     strict = SecretScanner(allowed=(), allowed_after=())
     for text in (f"{RANDOM}EXAMPLE", f"data:image/png;base64,{RANDOM}"):
@@ -115,8 +122,8 @@ def test_redaction_changes_only_the_secrets(spark):
 def test_report(spark, tmp_path):
     rows = [(1, f"😀 token={HEX} {ACCESS}"), (2, None)]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
-    base = b"assign:8:40,hex:8:40,access:41:61"
-    spans = "assign:8:40,hex:8:40,entropy:8:40,access:41:61"
+    base = b"assign:2:40,hex:8:40,access:41:61"
+    spans = "assign:2:40,hex:8:40,entropy:8:40,access:41:61"
     assert sorted(queries.secret_spans(spark, str(tmp_path)).collect()) == [
         (1, 1, 1, 1, hashlib.sha256(base).hexdigest(), spans),
         (2, 0, 0, 0, hashlib.sha256().hexdigest(), ""),
