@@ -7,7 +7,7 @@ import pytest
 
 from daybook import Worklog
 from daybook.keys import WORKER
-from daybook.operators import lanes, reports, skew
+from daybook.operators import lanes, reports, routes, skew
 from tests import samples
 from tests.comparing import assert_matches_definition, assert_same_frames
 
@@ -72,3 +72,10 @@ def test_days_are_named_routed_and_priced_in_one_shuffle(spark, team):
     summary = reports.travel_summary(Worklog.load(spark, team).days)
     assert shuffles(summary) == ["lane"]
     assert_matches_definition(summary, team, "travel_summary")
+
+
+def test_the_trace_needs_no_shuffle_of_its_own(spark, team):
+    log = Worklog.load(spark, team)
+    trace = routes.calculation_trace(log.steps, log.lookup).drop("is_missing")
+    assert shuffles(trace) == ["lane"]
+    assert_matches_definition(trace, team, "calculation_trace")
