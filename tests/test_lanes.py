@@ -6,6 +6,7 @@ import re
 import pytest
 
 from daybook import Worklog
+from daybook.jobs import report_tables
 from daybook.keys import WORKER
 from daybook.operators import lanes, reports, routes, skew
 from tests import samples
@@ -79,3 +80,22 @@ def test_the_trace_needs_no_shuffle_of_its_own(spark, team):
     trace = routes.calculation_trace(log.steps, log.lookup).drop("is_missing")
     assert shuffles(trace) == ["lane"]
     assert_matches_definition(trace, team, "calculation_trace")
+
+
+def test_one_shuffle_builds_a_report_and_orders_its_files(spark, team):
+    log = Worklog.load(spark, team)
+    tables = report_tables._built(log, report_tables.REPORTS)
+    for name in ("employee_summary", "client_summary", "project_ledger"):
+        in_order = tables[name].orderBy("work_month", *report_tables.REPORTS[name].order)
+        assert shuffles(in_order) == ["worker_id"]
+        assert_matches_definition(in_order, team, name)
+    assert_matches_definition(tables["detailed_report"], team, "detailed_report")
+
+
+def test_chosen_months_are_kept_and_billed_while_parsing(spark, team):
+    months = samples.frame(spark, [(2, "2025-11")] * 2, "worker_id long, work_month string")
+    log = Worklog.load(spark, team)
+    expected = log.billable.join(months, months.columns, "left_semi")
+    parsed = log.with_entries(log.entries).parse_once(months=expected)
+    assert parsed.presence.filter("is_billed IS NULL").isEmpty() and not expected.isEmpty()
+    assert_same_frames(parsed.billable.select("entry_id"), expected.select("entry_id"))
