@@ -10,12 +10,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.text import contains_any, quoted_list, trimmed
 from daybook.keys import WORKER
-from daybook.operators.skew import id_block, rank_in_bands
+from daybook.operators.skew import exceeded_limit, id_block, rank_in_bands
 from daybook.sources import split_csv
 from daybook.sources.formats import Choice, UnreadableFile, read_file, row_bytes
 from daybook.tasks import in_portions, load_file, map_partitions, ship_with_tasks
@@ -338,7 +338,16 @@ def union_entries(stored: DataFrame, uploaded: DataFrame) -> DataFrame:
         F.coalesce(id_block(F.col("entry_id"), _NUMBERING_BLOCK), "file_id").alias("source"),
         id_block(F.zeroifnull("row_no"), _NUMBERING_BLOCK).alias("rows"),
     )
-    return rank_in_bands(rows, WORKER, band, ["entry_id", "row_no"], "input_no").select(
+    order = ["entry_id", "row_no"]
+    if exceeded_limit(rows.groupBy(WORKER).agg(F.count("*").alias("size"))) is None:
+        # Ranges of whole workers are also the order in which the rows get stored.
+        position = F.row_number().over(Window.partitionBy(WORKER).orderBy(band, *order))
+        has_worker = F.col("team_id").isNotNull() & F.col("worker_id").isNotNull()
+        input_no = F.when(has_worker, position.cast("long"))
+        numbered = rows.repartitionByRange(*WORKER).withColumn("input_no", input_no)
+    else:
+        numbered = rank_in_bands(rows, WORKER, band, order, "input_no")
+    return numbered.select(
         *WORKER, "input_no", "entry_id", "file_id", "row_no", "received_at", *ENTRY_HEADERS
     )
 

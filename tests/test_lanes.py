@@ -9,6 +9,7 @@ from daybook import Worklog
 from daybook.jobs import report_tables
 from daybook.keys import WORKER
 from daybook.operators import lanes, reports, routes, skew
+from daybook.sources import inbox
 from tests import samples
 from tests.comparing import assert_matches_definition, assert_same_frames
 
@@ -99,3 +100,13 @@ def test_chosen_months_are_kept_and_billed_while_parsing(spark, team):
     parsed = log.with_entries(log.entries).parse_once(months=expected)
     assert parsed.presence.filter("is_billed IS NULL").isEmpty() and not expected.isEmpty()
     assert_same_frames(parsed.billable.select("entry_id"), expected.select("entry_id"))
+
+
+def test_one_shuffle_numbers_entries_and_orders_their_files(spark, team):
+    entries = Worklog.load(spark, team).entries.filter("entry_id < 120")
+    sent = entries.selectExpr("* EXCEPT (entry_id)", "entry_id div 50 file_id", "entry_id row_no")
+    numbered = inbox.union_entries(entries, sent).orderBy(*WORKER, "input_no")
+    assert shuffles(numbered) == ["worker_id"]
+    own = [(it.input_no, it.entry_id, it.row_no) for it in numbered.collect() if it.worker_id == 0]
+    stored = [(n + 1, 6 * n, None) for n in range(20)]
+    assert own == stored + [(n + 21, None, 6 * n) for n in range(20)]
