@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from daybook.functions.times import month_key
 from daybook.keys import DAY, DIRECTED_PAIR, MONTH, SLOT, WORKER
 from daybook.operators import attendance, billing, cleaning, reports, routes
+from daybook.operators.lanes import lane_key
 from daybook.operators.skew import exceeded_limit
 from daybook.sinks.store import Store
 from daybook.sources import inbox
@@ -77,8 +78,8 @@ def project_hours(
     log.stage_configuration()
 
     def apply_batch(store: Store, batch: DataFrame) -> None:
-        active = log.with_entries(batch).presence.filter("is_active")
-        rivals = active.select(*SLOT, "entry_id", "project", "duration_s")
+        active = log.with_entries(batch).presence_by_day().filter("is_active")
+        rivals = active.select(*SLOT, "entry_id", "project", "duration_s", *lane_key(active))
         billed = _BILLED_ENTRIES.fold(store, rivals, cleaning.latest_per_start)
         PROJECT_HOURS.upsert(store, billing.project_hours(billed))
 

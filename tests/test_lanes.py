@@ -5,11 +5,12 @@ import re
 
 import pytest
 
-from daybook import Worklog
+from daybook import Store, Worklog
 from daybook.jobs import report_tables
 from daybook.keys import WORKER
 from daybook.operators import lanes, reports, routes, skew
 from daybook.sources import inbox
+from daybook.streaming import live_table
 from tests import samples
 from tests.comparing import assert_matches_definition, assert_same_frames
 
@@ -110,3 +111,19 @@ def test_one_shuffle_numbers_entries_and_orders_their_files(spark, team):
     own = [(it.input_no, it.entry_id, it.row_no) for it in numbered.collect() if it.worker_id == 0]
     stored = [(n + 1, 6 * n, None) for n in range(20)]
     assert own == stored + [(n + 21, None, 6 * n) for n in range(20)]
+
+
+@pytest.mark.parametrize("changed", [20, 300])
+def test_a_fold_merges_the_latest_rows_of_only_its_own_keys(spark, out, changed):
+    table, store = live_table.LiveTable("counts", ["id"], ["id"]), Store(spark, out)
+
+    def merge(rows):
+        return rows.groupBy("id").sum("n").toDF("id", "n")
+
+    for size in (900, changed, changed):
+        written = table.fold(store, spark.range(size).selectExpr("id", "1L AS n"), merge)
+        store.publish()
+    assert dict(written.collect()) == dict.fromkeys(range(changed), 3)
+    assert table.read(store).groupBy().sum("n").first()[0] == 900 + 2 * changed
+    stored = table.around(store, written.select("id"))
+    assert "Join" not in stored._jdf.queryExecution().optimizedPlan().toString()
