@@ -93,10 +93,11 @@ def daily_attendance(
     log.stage_configuration()
 
     def merge(days: DataFrame) -> DataFrame:
-        return attendance.with_net_time(days.groupBy(DAY).agg(*attendance.merged_tallies()))
+        tallies = days.groupBy(*DAY, *lane_key(days)).agg(*attendance.merged_tallies())
+        return attendance.with_net_time(tallies)
 
     def apply_batch(store: Store, batch: DataFrame) -> None:
-        presence = log.with_entries(batch).presence
+        presence = log.with_entries(batch).presence_by_day()
         DAILY_ATTENDANCE.fold(store, attendance.with_tallies(presence), merge)
 
     return start_stream(entries, out, apply_batch, every=every)
