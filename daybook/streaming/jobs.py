@@ -13,12 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 from daybook.functions.times import month_key
 from daybook.keys import DAY, DIRECTED_PAIR, MONTH, SLOT, WORKER
 from daybook.operators import attendance, billing, cleaning, reports, routes
-from daybook.operators.lanes import lane_key
+from daybook.operators.lanes import lane_key, plan_lanes
 from daybook.operators.skew import exceeded_limit
 from daybook.sinks.store import Store
 from daybook.sources import inbox
 from daybook.sources.tables import SCHEMAS
-from daybook.streaming.live_table import LiveTable, append_batch, start_stream
+from daybook.streaming.live_table import LiveTable, append_batch, start_stream, touched
 from daybook.worklog import Worklog
 from daybook.workspace import side_by_side, stage
 
@@ -111,12 +111,19 @@ def _rerouted(store: Store, log: Worklog, batch: DataFrame, span: list[str]) ->
     arrivals = log.with_entries(batch)
     is_first = _STOPS.name not in store
     stops = _STOPS.upsert(store, arrivals.presence.filter("NOT is_no_travel").select(routes.INPUTS))
+    keys = stops.withColumn("work_month", month_key("work_date")).select(span)
     if not is_first:
-        touched = stops.withColumn("work_month", month_key("work_date")).select(span)
-        stops = _STOPS.read(store, touched)
+        stops = _STOPS.around(store, keys)
+    lanes = plan_lanes(stops, log.tables["distance_rows"])
+    if exceeded_limit(stops.groupBy(WORKER).agg(F.count("*").alias("size"))) is None:
+        dealt = lanes.deal(stops, "work_date" if is_first else span[-1])
+        return routes.day_steps(dealt if is_first else touched(store, dealt, span), lanes=lanes)
+    # A busy worker's day or month may be too large for a window.
+    if not is_first:
+        stops = _STOPS.read(store, keys)
     limit = exceeded_limit(stops.groupBy(DAY).agg(F.count("*").alias("size")))
     crowded = None if limit is None else routes.crowded_workers(stops, DAY, limit)
-    return routes.day_steps(*routes.set_apart(stops, crowded))
+    return routes.day_steps(*routes.set_apart(stops, crowded), lanes=lanes)
 
 
 def travel_summary(
@@ -127,7 +134,8 @@ def travel_summary(
 
     def apply_batch(store: Store, batch: DataFrame) -> None:
         days = routes.work_days(_rerouted(store, log, batch, DAY), lookup)
-        TRAVEL_SUMMARY.upsert(store, reports.travel_summary(days))
+        # A sorted write samples its rows first, which would route every day twice.
+        TRAVEL_SUMMARY.upsert(store, stage(reports.travel_summary(days)))
 
     return start_stream(entries, out, apply_batch, every=every)
 
