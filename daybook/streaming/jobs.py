@@ -152,8 +152,8 @@ def missing_pairs(
     lookup = stage(log.stage_configuration().lookup)
 
     def apply_batch(store: Store, batch: DataFrame) -> None:
-        legs = routes.route_legs(_rerouted(store, log, batch, MONTH))
-        driven = stage(routes.price_legs(legs, lookup))
+        steps = _rerouted(store, log, batch, MONTH)
+        driven = stage(routes.price_legs(routes.route_legs(steps), lookup, steps.lanes))
         gaps = driven.filter("is_missing").select(*_MONTHLY_GAPS.keys, "work_date")
         if _MONTHLY_GAPS.name in store:
             earlier = _MONTHLY_GAPS.read(store, driven.select(MONTH)).select(_MONTHLY_GAPS.keys)

@@ -3,6 +3,7 @@
 import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from daybook import Store, Worklog
@@ -10,7 +11,7 @@ from daybook.jobs import report_tables
 from daybook.keys import WORKER
 from daybook.operators import lanes, reports, routes, skew
 from daybook.sources import inbox
-from daybook.streaming import live_table
+from daybook.streaming import jobs, live_table
 from tests import samples
 from tests.comparing import assert_matches_definition, assert_same_frames
 
@@ -127,3 +128,28 @@ def test_a_fold_merges_the_latest_rows_of_only_its_own_keys(spark, out, changed)
     assert table.read(store).groupBy().sum("n").first()[0] == 900 + 2 * changed
     stored = table.around(store, written.select("id"))
     assert "Join" not in stored._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize(
+    "name", ["travel_summary", "missing_pairs", "project_hours", "daily_attendance"]
+)
+def test_large_batches_meet_their_state_without_a_join(spark, team, tmp_path, monkeypatch, name):
+    entries = pq.read_table(f"{team}/time_entries.parquet")
+    landing, out = tmp_path / "landing", str(tmp_path / "live")
+    landing.mkdir()
+    for first in (0, 75):
+        pq.write_table(entries.slice(first, 75), landing / f"{first}.parquet")
+    joined, matching = [], live_table._matching
+
+    def recording(rows, only):
+        joined.extend(rows.columns)
+        return matching(rows, only)
+
+    monkeypatch.setattr(live_table, "_matching", recording)
+    arrivals = jobs.read_arrivals(spark, str(landing), "time_entries", 1)
+    getattr(jobs, name)(arrivals, Worklog.load(spark, team), out).awaitTermination()
+    result = jobs.RESULTS[name].read(Store(spark, out))
+    if name == "daily_attendance":
+        result = result.select(jobs.attendance.ATTENDANCE_COLUMNS)
+    assert "work_date" not in joined
+    assert_matches_definition(result, team, name)
