@@ -66,7 +66,7 @@ def test_secrets_of_known_forms(spark, medium_tables):
     found = {row.doc_id: row for row in queries.secret_spans(spark, medium_tables).collect()}
     for doc_id, text in stored_rows(medium_tables, "documents", "doc_id", "text"):
         spans = [
-            (kind, *match.span(group))
+            (kind, *match.span())
             for kind, (pattern, group, least) in FORMS.items()
             for match in re.finditer(pattern, text)
             if len(match[group]) >= least
