@@ -13,7 +13,8 @@ import pytest
 from daybook import Store
 from daybook.operators import reports
 from daybook.plans import reporting
-from daybook.sinks import xlsx
+from daybook.sinks import workbooks, xlsx
+from daybook.sources import formats
 from daybook.sources.formats import workbook_tabs
 from daybook.tasks import SharedFiles
 from tests import samples
@@ -203,3 +204,17 @@ def test_escapes_read_back_as_the_text_that_was_written(text):
         book.add_table("Site", [xlsx.Line(f'<row><c r="A1" t="str"><v>{text}</v></c></row>')])
     ((_, rows),) = workbook_tabs(file.getvalue(), unescape=True)
     assert list(rows()) == [(1, {1: text})]
+
+
+def test_totals_are_read_without_styles_or_streaming(monkeypatch):
+    row = '<row r="{0}"><c r="E{0}" s="4"><v>{0}.5</v></c><c r="F{0}"><v>7</v></c></row>'.format
+    with xlsx.Workbook(file := io.BytesIO()) as book:
+        for name in ("Site", "סיכום עובד מקוצר"):
+            book.add_table(name, [*(xlsx.Line(row(n)) for n in range(1, 5)), xlsx.Line("<row/>")])
+    expected = {"sheets": 2, "work_days": 2, "net_hours": 4.5, "km": 7.0}
+    monkeypatch.delattr(formats, "_date_styles")
+    with monkeypatch.context() as patch:
+        patch.delattr(formats, "_elements")
+        assert workbooks._totals(file.getvalue()) == expected
+    monkeypatch.setattr(formats, "_SMALL_SHEET_BYTES", 0)
+    assert workbooks._totals(file.getvalue()) == expected
