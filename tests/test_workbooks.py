@@ -5,15 +5,19 @@ import random
 import re
 import tracemalloc
 import zipfile
+from itertools import product
 from pathlib import Path
+from string import ascii_uppercase
 from xml.etree import ElementTree
 
 import pytest
+from pyspark.sql import functions as F
 
 from daybook import Store
 from daybook.operators import reports
 from daybook.plans import reporting
 from daybook.sinks import workbooks, xlsx
+from daybook.sinks.cells import column_letters
 from daybook.sources import formats
 from daybook.sources.formats import workbook_tabs
 from daybook.tasks import SharedFiles
@@ -218,3 +222,11 @@ def test_totals_are_read_without_styles_or_streaming(monkeypatch):
         assert workbooks._totals(file.getvalue()) == expected
     monkeypatch.setattr(formats, "_SMALL_SHEET_BYTES", 0)
     assert workbooks._totals(file.getvalue()) == expected
+
+
+def test_columns_of_one_letter_skip_the_other_places(spark):
+    names = ["".join(it) for size in (1, 2, 3) for it in product(ascii_uppercase, repeat=size)]
+    found = spark.range(len(names)).select(column_letters(F.col("id")).alias("name"))
+    assert [it.name for it in found.collect()] == names
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert re.match(r"Project \[CASE WHEN \(id#\w+ < 26\)", plan)
