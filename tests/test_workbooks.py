@@ -10,6 +10,7 @@ from pathlib import Path
 from string import ascii_uppercase
 from xml.etree import ElementTree
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -230,3 +231,27 @@ def test_columns_of_one_letter_skip_the_other_places(spark):
     assert [it.name for it in found.collect()] == names
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert re.match(r"Project \[CASE WHEN \(id#\w+ < 26\)", plan)
+
+
+@pytest.mark.parametrize(("most_rows", "sizes"), [(99, [1, 4, 4]), (7, [1, 4, 2, 1, 1])])
+def test_lines_are_packed_in_blocks_that_give_the_same_sheets(monkeypatch, most_rows, sizes):
+    def packed(lines) -> tuple[list, list]:
+        with xlsx.Workbook(file := io.BytesIO()) as book:
+            written = book.add_table("Site", lines)
+        archive = zipfile.ZipFile(file)
+        return written, [archive.read(name) for name in archive.namelist()]
+
+    monkeypatch.setattr(xlsx, "MAX_ROWS", most_rows)
+    row = '<row r="{0}"><c r="A{0}" t="str"><v>{1}</v></c></row>'.format
+    # The characters that XML cannot hold are made up for the test.
+    texts = ["a", "שלום", "_x0041_", "b", "c", "\uffff", "d", "bell\a", "e"]
+    lines = [xlsx.Line(row(n, it), n) for n, it in enumerate(texts, 1)]
+    table = pa.table({"xml": [it.xml for it in lines], "amount": range(1, 10), "line_no": range(9)})
+    blocks = [
+        xlsx.Line(it["xml"], it["amount"], it["rows"])
+        for batch in table.to_batches(5)
+        for it in workbooks._sheet_blocks(batch, most_rows).to_pylist()
+    ]
+    assert [it.rows for it in blocks] == sizes
+    assert packed(blocks) == packed(lines)
+    assert b"_xFFFF_" in packed(blocks)[1][0]
