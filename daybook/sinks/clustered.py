@@ -32,7 +32,7 @@ class Clustered:
         """Find the files with the rows that match ``keys``, a stored table of some key columns.
 
         Only those columns are read, of the parts that the keys name. If the keys are few, most
-        files are ruled out by the value ranges in their footers.
+        files are ruled out by the value ranges in their footers. A key leaves its file only once.
         """
         parts = None
         if self.split_by in keys.columns:
@@ -40,6 +40,7 @@ class Clustered:
         files = (
             narrowed(store.read(self.name, parts), keys)
             .select(*keys.columns, F.input_file_name().alias("uri"))
+            .distinct()
             .join(keys, keys.columns, "left_semi")
             .select("uri")
             .distinct()
