@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from daybook.operators.tuning import narrowed
 from daybook.sinks.store import Store, below_root
 
+# The most keys that every task is sent, to remove their rows where the files are read.
+BROADCAST_KEYS = 200_000
+
 
 @dataclass(frozen=True)
 class Clustered:
@@ -61,15 +64,17 @@ class Located:
     @property
     def rows(self) -> DataFrame:
         """The keys' rows."""
-        return self._in_files("left_semi")
+        return self._in_files(self.keys, "left_semi")
 
     def replace(self, rows: DataFrame | None) -> None:
         """Put other rows, or none, in place of the keys'. All other files stay as they are."""
-        others = self._in_files("left_anti")
+        in_place = rows is None and self.keys.count() <= BROADCAST_KEYS
+        others = self._in_files(F.broadcast(self.keys) if in_place else self.keys, "left_anti")
         written = others if rows is None else others.unionByName(rows)
-        self.store.append(self.table.name, written, self.table.split_by, self.table.order)
-        self.store.drop_files(self.table.name, self.files)
+        table = self.table
+        self.store.append(table.name, written, table.split_by, table.order, is_clustered=in_place)
+        self.store.drop_files(table.name, self.files)
 
-    def _in_files(self, how: str) -> DataFrame:
+    def _in_files(self, keys: DataFrame, how: str) -> DataFrame:
         held = self.store.read_files(self.table.name, self.files)
-        return held.join(self.keys, self.keys.columns, how).select(held.columns)
+        return held.join(keys, keys.columns, how).select(held.columns)

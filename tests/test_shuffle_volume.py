@@ -44,3 +44,18 @@ def test_finding_files_shuffles_keys_and_not_rows(spark, store, shuffled, monkey
     found, rows = shuffled(lambda: TABLE.locate(store, spark.range(3, 5).toDF("key")))
     assert rows < 50
     assert found.rows.count() == 200
+
+
+@pytest.mark.parametrize(("most_keys", "most_shuffled"), [(2, 10), (1, 1000)])
+def test_rows_are_removed_where_their_files_are_read(
+    spark, store, shuffled, monkeypatch, most_keys, most_shuffled
+):
+    monkeypatch.setattr(clustered, "BROADCAST_KEYS", most_keys)
+    found = TABLE.locate(store, spark.range(3, 5).toDF("key"))
+    _, rows = shuffled(lambda: found.replace(None))
+    assert rows <= most_shuffled
+    kept = store[TABLE.name]
+    assert sorted(it.id for it in kept.collect()) == [n for n in range(1000) if not 2 < n % 10 < 5]
+    for file in kept.inputFiles():
+        stored = [(it.key or 0, it.id) for it in spark.read.parquet(file).collect()]
+        assert stored == sorted(stored)
