@@ -4,9 +4,10 @@ import uuid
 
 import pytest
 
-from daybook import Store
-from daybook.operators import tuning
+from daybook import Store, Worklog
+from daybook.operators import skew, tuning
 from daybook.sinks import clustered
+from tests import samples
 
 TABLE = clustered.Clustered("numbers", ["key", "id"])
 
@@ -46,6 +47,24 @@ def test_finding_files_shuffles_keys_and_not_rows(spark, store, shuffled, monkey
     assert found.rows.count() == 200
 
 
+@pytest.mark.parametrize(("slots", "all_collide"), [(1 << 22, False), (1, True)])
+def test_other_months_are_dropped_before_the_shuffle(
+    spark, tmp_path, shuffled, monkeypatch, slots, all_collide
+):
+    monkeypatch.setattr(skew, "SPLIT_BETWEEN", (200, 200))
+    monkeypatch.setattr(tuning, "SIEVE_SLOTS", slots)
+    entries = [
+        samples.entry(n, f"03/{n % 12 + 1:02}/2025", "9:00", "10:00", "A", worker=n // 180)
+        for n in range(360)
+    ]
+    log = Worklog.load(spark, samples.write_tables(tmp_path, {"time_entries": entries}))
+    key = "team_id int, worker_id int, work_month string"
+    months = spark.createDataFrame([(1, 0, "2025-01"), (1, 0, "2025-01"), (1, 1, None)], key)
+    parsed, rows = shuffled(lambda: log.parse_once(months=months))
+    assert rows >= len(entries) if all_collide else rows <= 100
+    assert sorted(it.entry_id for it in parsed.presence.collect()) == list(range(0, 180, 12))
+
+
 @pytest.mark.parametrize(("most_keys", "most_shuffled"), [(2, 10), (1, 1000)])
 def test_rows_are_removed_where_their_files_are_read(
     spark, store, shuffled, monkeypatch, most_keys, most_shuffled
