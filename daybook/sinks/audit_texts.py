@@ -9,17 +9,20 @@ would rename those folders one by one. A table of the same name lists the curren
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import count, groupby, islice
+from itertools import groupby
+from math import ceil
 from operator import attrgetter
 
-from pyspark import TaskContext
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.operators.tuning import spread, task_count
+from daybook.keys import DAY, DIRECTED_PAIR
+from daybook.operators.tuning import sifted, spread, task_count
 from daybook.sinks.store import Store
-from daybook.tasks import SharedFiles, map_partitions, ship_with_tasks
-from daybook.workspace import side_by_side
+from daybook.tasks import SharedFiles, in_portions, joined_runs, map_partitions, ship_with_tasks
+from daybook.workspace import side_by_side, stage, stage_and_measure
 
 ship_with_tasks(__name__)
 
@@ -27,23 +30,51 @@ MISSING_DISTANCES = "missing_distances"
 CALCULATION_LOG = "calculation_log"
 
 _LINES_PER_PART = 200_000
+_LINES_PER_TASK = 500_000
+_LOG_ORDER = [*DAY, "step_no"]
 _PARTS = "team_id long, path string, lines long"
 
 
+def stage_trace(trace: DataFrame) -> DataFrame:
+    """Stage a calculation trace where it was computed, each file in the order of the log."""
+    return stage(trace.sortWithinPartitions(_LOG_ORDER))
+
+
 def write_audit_texts(store: Store, missing_pairs: DataFrame, trace: DataFrame) -> None:
     """Write both texts. They replace the earlier ones when the store is published.
 
-    Splitting into ranges samples the rows before it reads them, so both should be stored.
+    Splitting into ranges samples the pairs before it reads them, so they should be stored.
+    The ``trace`` must come from ``stage_trace``.
     """
     pair = F.concat_ws(" <--> ", "origin", "dest")
-    log_order = ["worker_id", "work_date", "step_no"]
+    pairs = _in_ranges(missing_pairs, DIRECTED_PAIR, missing_pairs.count())
     side_by_side(
         store.spark,
-        lambda: _write_text(store, MISSING_DISTANCES, missing_pairs, ["origin", "dest"], pair),
-        lambda: _write_text(store, CALCULATION_LOG, trace, log_order, _log_line()),
+        lambda: _write_text(store, MISSING_DISTANCES, pairs, pair),
+        lambda: _write_text(store, CALCULATION_LOG, _in_log_order(trace), _log_line()),
     )
 
 
+def _in_ranges(rows: DataFrame, order: Sequence[str], lines: int) -> DataFrame:
+    """Sort that many ``lines`` in tasks of bounded size, and add a rising ``position``."""
+    tasks = max(task_count(rows), ceil(lines / _LINES_PER_TASK))
+    ranges = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    return ranges.withColumn("position", F.monotonically_increasing_id())
+
+
+def _in_log_order(trace: DataFrame) -> DataFrame:
+    """Add ``position``. A team that lies in one file is in order already and is not shuffled."""
+    in_place = trace.withColumn("position", F.col("_metadata.row_index"))
+    shares = trace.select("team_id", "_metadata.file_name").groupBy("team_id", "file_name").count()
+    teams = shares.groupBy("team_id").agg(F.expr("count(*) files"), F.expr("sum(count) lines"))
+    scattered, lines = stage_and_measure(teams.filter("files > 1"), F.sum("lines"))
+    if not lines:
+        return in_place
+    keys = scattered.select("team_id")
+    gathered = _in_ranges(sifted(trace, keys), _LOG_ORDER, lines)
+    return sifted(in_place, keys, rest=True).unionByName(gathered)
+
+
 def _log_line() -> Column:
     def part(label: str, value: Column | str, unit: str = "") -> Column:
         return F.concat(F.lit(f"{label} "), value, F.lit(unit))
@@ -64,26 +95,40 @@ def _log_line() -> Column:
     )
 
 
-def _write_text(
-    store: Store, name: str, rows: DataFrame, order: Sequence[str], line: Column
-) -> None:
+def _write_text(store: Store, name: str, rows: DataFrame, line: Column) -> None:
+    """A part holds lines of one team at consecutive positions, and is named after the first."""
     root, folder = store.root, store.file_folder(f"{name}_texts")
 
-    def write_parts(lines: Iterator[tuple]) -> Iterator[dict]:
-        files, task, part_numbers = SharedFiles(root), TaskContext.get().partitionId(), count()
-        for team_id, own in groupby(lines, attrgetter("team_id")):
-            while part := [f"{it.text}\n" for it in islice(own, _LINES_PER_PART)]:
-                path = f"{folder}/team_id={team_id}/part-{task:07}-{next(part_numbers):07}.txt"
-                files.save(path, "".join(part).encode())
-                yield {"team_id": team_id, "path": path, "lines": len(part)}
+    def write_parts(blocks: Iterator[tuple]) -> Iterator[dict]:
+        files = SharedFiles(root)
+        for (team_id, _), run in _unbroken_runs(blocks):
+            for part in in_portions(run, attrgetter("rows"), _LINES_PER_PART):
+                path = f"{folder}/team_id={team_id}/part-{part[0].position:019}.txt"
+                files.save(path, b"".join(it.text for it in part))
+                yield {"team_id": team_id, "path": path, "lines": sum(it.rows for it in part)}
 
     one_line = F.replace(F.replace(line, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
-    in_order = (
-        rows.repartitionByRange(task_count(rows), "team_id", *order)
-        .sortWithinPartitions("team_id", *order)
-        .select("team_id", one_line.alias("text"))
-    )
-    store.replace(name, map_partitions(in_order, write_parts, _PARTS))
+    text = F.concat(one_line, F.lit("\n")).cast("binary")
+    lines = rows.select("team_id", "position", text.alias("text"))
+    store.replace(name, map_partitions(lines, write_parts, _PARTS, condense=_team_blocks))
+
+
+def _team_blocks(lines: pa.RecordBatch) -> pa.RecordBatch:
+    team, position = (lines[it].to_numpy(zero_copy_only=False) for it in ("team_id", "position"))
+    goes_on = (team == np.roll(team, 1)) & (position == np.roll(position, 1) + 1)
+    return joined_runs(lines, "text", ~goes_on)
+
+
+def _unbroken_runs(blocks: Iterator[tuple]) -> Iterator[tuple[tuple[int, int], Iterator[tuple]]]:
+    """Group the blocks by team and by positions skipped: a task may read splits that lie apart."""
+    lines_read = 0
+
+    def team_and_skipped(block: tuple) -> tuple[int, int]:
+        nonlocal lines_read
+        skipped, lines_read = block.position - lines_read, lines_read + block.rows
+        return block.team_id, skipped
+
+    return groupby(blocks, team_and_skipped)
 
 
 def read_text(store: Store, name: str) -> DataFrame:

@@ -1,12 +1,15 @@
-"""A change to a few keys does not shuffle the rows of all the others."""
+"""Rows are shuffled only where they have to move, and a change moves only its own keys."""
 
 import uuid
 
 import pytest
 
 from daybook import Store, Worklog
-from daybook.operators import skew, tuning
-from daybook.sinks import clustered
+from daybook.jobs import monthly_run
+from daybook.keys import DAY
+from daybook.operators import routes, skew, tuning
+from daybook.sinks import audit_texts, clustered
+from daybook.vocabulary import HOME_KEY
 from tests import samples
 
 TABLE = clustered.Clustered("numbers", ["key", "id"])
@@ -78,3 +81,59 @@ def test_rows_are_removed_where_their_files_are_read(
     for file in kept.inputFiles():
         stored = [(it.key or 0, it.id) for it in spark.read.parquet(file).collect()]
         assert stored == sorted(stored)
+
+
+@pytest.fixture
+def teams(tmp_path, monkeypatch) -> str:
+    """Four teams that each fit a lane: 480 entries, two a day, with 960 lines of trace."""
+    monkeypatch.setattr(skew, "SPLIT_BETWEEN", (200, 200))
+    entries = []
+    for n in range(480):
+        day, site = f"{n // 2 % 20 + 1:02}/11/2025", "ABCDEFG"[n % 7]
+        entry = samples.entry(n, day, f"{9 + n % 2}:00", "12:00", site, worker=n // 40)
+        entries.append((n, n // 120, *entry[2:]))
+    listed = [(team, site) for team in range(4) for site in "ABCDE"]
+    homes = [(team, team, None, HOME_KEY, "Home") for team in range(4)]
+    tables = {
+        "time_entries": entries,
+        "project_rows": [(n, team, site, site, "1") for n, (team, site) in enumerate(listed)],
+        "setting_rows": homes,
+        "distance_rows": [(n, team, "Home", site, "7") for n, (team, site) in enumerate(listed)],
+    }
+    return samples.write_tables(tmp_path, tables)
+
+
+def assert_logs_follow_the_trace(store: Store, log: Worklog) -> None:
+    trace = routes.calculation_trace(log.steps, log.lookup).orderBy(*DAY, "step_no")
+    found = audit_texts.read_text(store, audit_texts.CALCULATION_LOG).orderBy("team_id", "line_no")
+    expected = trace.select("team_id", audit_texts._log_line()).collect()
+    assert len(expected) == 960
+    assert found.drop("line_no").collect() == expected
+
+
+def test_the_logs_of_teams_within_a_lane_are_not_shuffled(spark, teams, out, shuffled):
+    log = Worklog.load(spark, teams)
+    store, rows = shuffled(lambda: monthly_run.write_audit_files(log, out))
+    assert rows <= 480
+    assert_logs_follow_the_trace(store, log)
+
+
+def test_logs_keep_their_order_across_lanes_and_splits(spark, teams, out, configure):
+    configure(
+        {
+            "spark.sql.files.maxPartitionBytes": "2k",
+            "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+        }
+    )
+    log = Worklog.load(spark, teams)
+    merged = log.with_entries(log.entries.replace([1, 2], 0, "team_id"))
+    assert merged.lanes.teams.keys() == {0}
+    assert_logs_follow_the_trace(monthly_run.write_audit_files(merged, out), merged)
+
+
+def test_lines_that_lie_apart_go_to_separate_parts(spark, out):
+    rows = samples.frame(spark, [(1, n) for n in (0, 1, 10, 11, 2)], "team_id long, position long")
+    store = Store(spark, out)
+    audit_texts._write_text(store, "text", rows.coalesce(1), rows.position.cast("string"))
+    lines = audit_texts.read_text(store, "text").orderBy("line_no").collect()
+    assert [it.line_text for it in lines] == ["0", "1", "2", "10", "11"]
