@@ -1,16 +1,19 @@
 """Rows are shuffled only where they have to move, and a change moves only its own keys."""
 
 import uuid
+from itertools import combinations
 
 import pytest
 
 from daybook import Store, Worklog
+from daybook.cli import QUERIES
 from daybook.jobs import monthly_run
 from daybook.keys import DAY
-from daybook.operators import routes, skew, tuning
+from daybook.operators import distances, lanes, routes, skew, tuning
 from daybook.sinks import audit_texts, clustered
 from daybook.vocabulary import HOME_KEY
 from tests import samples
+from tests.comparing import assert_matches_definition
 
 TABLE = clustered.Clustered("numbers", ["key", "id"])
 
@@ -137,3 +140,31 @@ def test_lines_that_lie_apart_go_to_separate_parts(spark, out):
     audit_texts._write_text(store, "text", rows.coalesce(1), rows.position.cast("string"))
     lines = audit_texts.read_text(store, "text").orderBy("line_no").collect()
     assert [it.line_text for it in lines] == ["0", "1", "2", "10", "11"]
+
+
+def test_a_distance_is_sent_to_the_legs_once(spark, shuffled):
+    stored = samples.numbered([("Home", f"Site {n}", "7") for n in range(100)])
+    lookup = distances.distance_lookup(samples.frame(spark, stored, "distance_rows"))
+    trips = [(1, 1, "day", "Home", "Site 3"), (1, 1, "day", "Site 3", "Home")]
+    schema = "team_id long, worker_id long, work_date string, origin string, dest string"
+    priced, rows = shuffled(routes.price_legs(samples.frame(spark, trips, schema), lookup).collect)
+    assert rows == 100
+    assert [it.metres for it in priced] == [7000, 7000]
+
+
+@pytest.fixture
+def one_oversized(teams, tmp_path, monkeypatch) -> str:
+    """The same teams, of which the first has more distances than are copied to a lane."""
+    monkeypatch.setattr(lanes, "COPIED_ROWS", 20)
+    more = [(100 + n, 0, a, b, str(n)) for n, (a, b) in enumerate(combinations("GFEDCBA", 2))]
+    return samples.write_tables(tmp_path / "more", {"distance_rows": more}, on_top_of=teams)
+
+
+def test_a_team_with_too_many_distances_leaves_the_others_in_lanes(spark, one_oversized):
+    log = Worklog.load(spark, one_oversized)
+    assert {it.team_id for it in log.steps.whole.select("team_id", "lane").collect()} == {1, 2, 3}
+    for steps in (log.steps, log.with_entries(log.entries).parse_once().steps):
+        trace = routes.calculation_trace(steps, log.lookup).drop("is_missing")
+        assert_matches_definition(trace, one_oversized, "calculation_trace")
+    for name in ("route_legs", "travel_summary"):
+        assert_matches_definition(QUERIES[name](spark, one_oversized), one_oversized, name)
