@@ -10,6 +10,7 @@ from daybook.functions.times import HOUR_S, decimal_hours, month_key
 from daybook.keys import DAY, MONTH, SLOT, WORKER
 from daybook.operators.attendance import merged_tallies, with_net_time, with_tallies
 from daybook.operators.cleaning import presence_entries
+from daybook.operators.lanes import join_in_place, lane_key
 from daybook.operators.skew import summarize_for_join
 from daybook.workspace import stage
 
@@ -140,9 +141,10 @@ def rule_version_diff(days: DataFrame, active_only_days: DataFrame) -> DataFrame
             kilometres(f"{side}.metres").alias(f"{prefix}km"),
         ]
 
+    day = [*DAY, *lane_key(days)]
+    earlier = active_only_days.select(*day, figures.alias("old"))
     return (
-        days.select(*DAY, figures.alias("new"))
-        .join(active_only_days.select(*DAY, figures.alias("old")), DAY, "left")
+        join_in_place(days.select(*day, figures.alias("new")), earlier, DAY)
         .filter(~F.col("new").eqNullSafe(F.col("old")))
         .select(*DAY, *shown("new", ""), *shown("old", "old_"))
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.operators import attendance, audit, billing
+from daybook.operators.sets import union_all
 from daybook.sources.tables import empty_table
 from daybook.vocabulary import Rules
 from daybook.worklog import Worklog
@@ -71,8 +72,8 @@ def hours_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_version_diff(spark: SparkSession, folder: str) -> DataFrame:
     """The days that come out differently under the older, billed-entries-only rule."""
-    log = Worklog.load(spark, folder).parse_once()
-    return audit.rule_version_diff(log.days, log.active_only_days)
+    logs = Worklog.load(spark, folder).divided(parse_once=True)
+    return union_all(audit.rule_version_diff(log.days, log.active_only_days) for log in logs)
 
 
 def unusual_days(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,10 +10,11 @@ from daybook.cli import QUERIES
 from daybook.jobs import monthly_run
 from daybook.keys import DAY
 from daybook.operators import distances, lanes, routes, skew, tuning
+from daybook.plans.definitions import sql_definition
 from daybook.sinks import audit_texts, clustered
 from daybook.vocabulary import HOME_KEY
 from tests import samples
-from tests.comparing import assert_matches_definition
+from tests.comparing import assert_matches_definition, assert_same_table, run_sql
 
 TABLE = clustered.Clustered("numbers", ["key", "id"])
 
@@ -24,7 +25,7 @@ def shuffled(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     context = spark.sparkContext
 
-    def run(step):
+    def run(step, measure=max):
         context.setLocalProperty("spark.jobGroup.id", group := uuid.uuid4().hex)
         try:
             result = step()
@@ -34,7 +35,7 @@ def shuffled(spark, configure):
         tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
         jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
         stages = [it for job in jobs for it in job.stageIds if tracker.getStageInfo(it)]
-        return result, max(status.lastStageAttempt(it).shuffleWriteRecords() for it in stages)
+        return result, measure(status.lastStageAttempt(it).shuffleWriteRecords() for it in stages)
 
     return run
 
@@ -168,3 +169,34 @@ def test_a_team_with_too_many_distances_leaves_the_others_in_lanes(spark, one_ov
         assert_matches_definition(trace, one_oversized, "calculation_trace")
     for name in ("route_legs", "travel_summary"):
         assert_matches_definition(QUERIES[name](spark, one_oversized), one_oversized, name)
+
+
+def large_shuffles(spark, folder: str, shuffled, name: str) -> list[int]:
+    """Check a query's rows, and return the sizes of its shuffles of over 100 rows."""
+    found, sizes = shuffled(lambda: QUERIES[name](spark, folder).toArrow(), sorted)
+    assert_same_table(found, run_sql(folder, sql_definition(name)))
+    assert len(found)
+    return [it for it in sizes if it > 100]
+
+
+def test_both_rules_share_one_shuffle(spark, teams, shuffled):
+    assert large_shuffles(spark, teams, shuffled, "rule_version_diff") == [480]
+
+
+@pytest.fixture
+def uneven(one_oversized, tmp_path) -> str:
+    """Besides, the second team has a worker who fills two lanes, and the third has many."""
+    entries = []
+    for n in range(500):
+        day, site, team = f"{n % 9 + 1:02}/11/2025", "ABCDEFG"[n % 7], 1 + n % 2
+        worker = 50 if team == 1 else n % 16
+        entry = samples.entry(n, day, f"{6 + n % 5}:00", "12:00", site, worker=worker)
+        entries.append((1000 + n, team, *entry[2:]))
+    return samples.write_tables(tmp_path / "uneven", {"time_entries": entries}, one_oversized)
+
+
+def test_rules_are_compared_for_teams_in_and_outside_lanes(spark, uneven):
+    _, rest = Worklog.load(spark, uneven).divided()
+    assert {it.team_id for it in rest.entries.collect()} == {0, 1}
+    name = "rule_version_diff"
+    assert_matches_definition(QUERIES[name](spark, uneven), uneven, name)
