@@ -188,8 +188,10 @@ def unusual_days(days: DataFrame, tolerance: float = 5, least_days: int = 10) ->
 
 
 def zero_km_days(summary: DataFrame, travel: DataFrame) -> DataFrame:
-    """The days of an employee summary that show no mileage, with the cause."""
-    month = Window.partitionBy(MONTH)
+    """The days of an employee summary that show no mileage, with the cause.
+
+    Months are counted where they are read, so only they are shuffled, with at most 31 dates each.
+    """
     is_zero = F.col("km") == 0
     cause = (
         F.when(F.col("legs").isNull(), "no_travel")
@@ -199,10 +201,13 @@ def zero_km_days(summary: DataFrame, travel: DataFrame) -> DataFrame:
     )
     return (
         summary.filter(~F.col("is_total"))
-        .withColumns(
-            {"zero_days": F.count_if(is_zero).over(month), "work_days": F.count("*").over(month)}
+        .groupBy(MONTH)
+        .agg(
+            F.count_if(is_zero).alias("zero_days"),
+            F.count("*").alias("work_days"),
+            F.collect_list(F.when(is_zero, F.col("work_date"))).alias("dates"),
         )
-        .filter(is_zero)
+        .withColumn("work_date", F.explode("dates"))
         .join(travel.filter(is_zero).select(*DAY, "legs", "missing_legs"), DAY, "left")
         .select(*DAY, "work_month", cause.alias("cause"), "zero_days", "work_days")
     )

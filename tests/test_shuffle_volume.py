@@ -9,7 +9,7 @@ from daybook import Store, Worklog
 from daybook.cli import QUERIES
 from daybook.jobs import monthly_run
 from daybook.keys import DAY
-from daybook.operators import distances, lanes, routes, skew, tuning
+from daybook.operators import audit, distances, lanes, routes, skew, tuning
 from daybook.plans.definitions import sql_definition
 from daybook.sinks import audit_texts, clustered
 from daybook.vocabulary import HOME_KEY
@@ -200,3 +200,18 @@ def test_rules_are_compared_for_teams_in_and_outside_lanes(spark, uneven):
     assert {it.team_id for it in rest.entries.collect()} == {0, 1}
     name = "rule_version_diff"
     assert_matches_definition(QUERIES[name](spark, uneven), uneven, name)
+
+
+def test_days_without_mileage_are_counted_before_the_shuffle(spark, shuffled):
+    days = spark.range(600, numPartitions=2).selectExpr(
+        *("1L team_id", "id div 30 worker_id", "'2025-11' work_month", "false is_total"),
+        "date'2025-11-01' + int(id % 30) work_date",
+        *("if(id % 60 < 2, 0, 5) km", "2 legs", "id % 2 missing_legs"),
+    )
+    found, rows = shuffled(audit.zero_km_days(days, days).collect)
+    assert rows == 20
+    assert sorted((it.worker_id, it.work_date.day, *it[4:]) for it in found) == [
+        (worker, day, cause, 2, 30)
+        for worker in range(0, 20, 2)
+        for day, cause in [(1, "stored_zero"), (2, "missing_distance")]
+    ]
