@@ -1,7 +1,8 @@
 """The monthly reports of a worker.
 
 Their windows and lists span one worker-month of days or of billed entries. Both are bounded:
-a month has 31 days, and a day at most one billed entry per second.
+a month has 31 days, and a day at most one billed entry per second. Rows that come with a
+``lane`` must have each month in a single one (see ``Worklog.divided``), and stay there.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from daybook.functions.lengths import kilometres
 from daybook.functions.text import caseless, mentions_any, safe_label
 from daybook.functions.times import decimal_hours
 from daybook.keys import DAY, MONTH
+from daybook.operators.lanes import join_in_place, lane_key
 from daybook.operators.tuning import spread
 from daybook.vocabulary import HEADINGS, KM_UNIT, SUMMARY_SHEETS
 
@@ -66,8 +68,9 @@ def with_totals(
 def summary_lines(days: DataFrame) -> DataFrame:
     """The employee summary together with the exact seconds and metres behind it."""
     measures = ["break_s", "outside_s", "net_s", "metres"]
-    lines = days.select(*MONTH, "work_date", "entry_s", "exit_s", *measures)
-    return with_totals(lines, MONTH, ["work_date"], measures).withColumns(
+    month = [*MONTH, *lane_key(days)]
+    lines = days.select(*month, "work_date", "entry_s", "exit_s", *measures)
+    return with_totals(lines, month, ["work_date"], measures).withColumns(
         {
             "break_hours": decimal_hours("break_s"),
             "net_hours": decimal_hours("net_s"),
@@ -95,15 +98,16 @@ def project_columns(billable: DataFrame) -> DataFrame:
     ``seconds`` are indexed by the day of the month, with the month's total at 0.
     """
     by_day = ", ".join(f"sum(duration_s) FILTER (WHERE day_no = {day})" for day in range(1, 32))
+    lane = lane_key(billable)
     return (
-        spread(billable, *MONTH)
+        (billable if lane else spread(billable, *MONTH))
         .withColumn("day_no", F.day("work_date"))
-        .groupBy(LEDGER)
+        .groupBy(*LEDGER, *lane)
         .agg(
             F.expr("min(work_date) AS first_date"),
             F.expr(f"array(sum(duration_s), {by_day}) AS seconds"),
         )
-        .groupBy(MONTH)
+        .groupBy(*MONTH, *lane)
         .agg(F.expr("sort_array(collect_list(struct(project, first_date, seconds))) AS projects"))
     )
 
@@ -153,8 +157,7 @@ def detailed_lines(days: DataFrame, columns: DataFrame) -> DataFrame:
     day_no = F.zeroifnull(F.day("work_date"))
     hours = F.transform("projects", lambda it: decimal_hours(it.seconds[day_no]))
     return (
-        summary_lines(days)
-        .join(columns.withColumn("projects", shown), MONTH, "left")
+        join_in_place(summary_lines(days), columns.withColumn("projects", shown), MONTH)
         .withColumns(
             {
                 "project_names": F.coalesce("projects.project", F.array()),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from daybook.jobs import month_end, monthly_run, report_tables, withdrawal
 from daybook.keys import MONTH
 from daybook.operators import audit, reports
+from daybook.operators.sets import union_all
 from daybook.sinks import audit_texts, workbooks
 from daybook.sinks.changes import changed_rows
 from daybook.sources import inbox
@@ -32,8 +33,10 @@ def client_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def detailed_report(spark: SparkSession, folder: str) -> DataFrame:
     """The employee summary widened by the hours of each active project."""
-    log = Worklog.load(spark, folder).parse_once()
-    return reports.detailed_report(log.days, reports.project_columns(log.billable))
+    return union_all(
+        reports.detailed_report(log.days, reports.project_columns(log.billable))
+        for log in Worklog.load(spark, folder).divided(parse_once=True)
+    )
 
 
 def project_ledger(spark: SparkSession, folder: str) -> DataFrame:

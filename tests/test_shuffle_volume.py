@@ -215,3 +215,11 @@ def test_days_without_mileage_are_counted_before_the_shuffle(spark, shuffled):
         for worker in range(0, 20, 2)
         for day, cause in [(1, "stored_zero"), (2, "missing_distance")]
     ]
+
+
+def test_days_and_project_hours_meet_in_their_lanes(spark, teams, shuffled):
+    assert large_shuffles(spark, teams, shuffled, "detailed_report") == [480, 480]
+
+
+def test_months_stay_whole_for_teams_in_and_outside_lanes(spark, uneven):
+    assert_matches_definition(QUERIES["detailed_report"](spark, uneven), uneven, "detailed_report")
