@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from daybook.functions.lengths import kilometres
 from daybook.keys import DAY
 from daybook.operators import distances, mileage, reports, routes
+from daybook.operators.sets import union_all
 from daybook.worklog import Worklog
 from daybook.workspace import stage
 
@@ -46,7 +47,8 @@ def site_mileage(spark: SparkSession, folder: str) -> DataFrame:
 
 def frequent_routes(spark: SparkSession, folder: str) -> DataFrame:
     """Each team's five most often driven routes."""
-    return mileage.frequent_routes(Worklog.load(spark, folder).days)
+    logs = Worklog.load(spark, folder).divided()
+    return union_all(mileage.frequent_routes(log.days) for log in logs)
 
 
 def mileage_repricing(spark: SparkSession, folder: str) -> DataFrame:

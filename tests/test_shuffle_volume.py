@@ -223,3 +223,15 @@ def test_days_and_project_hours_meet_in_their_lanes(spark, teams, shuffled):
 
 def test_months_stay_whole_for_teams_in_and_outside_lanes(spark, uneven):
     assert_matches_definition(QUERIES["detailed_report"](spark, uneven), uneven, "detailed_report")
+
+
+def test_the_workers_of_a_route_are_counted_in_their_lanes(spark, teams, shuffled):
+    top = QUERIES["frequent_routes"](spark, teams)
+    _, sizes = shuffled(top.collect, sorted)
+    team_routes, spellings, entries = 4 * 7, 12 * 7, 480
+    assert [it for it in sizes if it > team_routes] == [spellings, entries]
+    assert_matches_definition(top, teams, "frequent_routes")
+
+
+def test_routes_are_counted_over_all_lanes_of_a_team(spark, uneven):
+    assert_matches_definition(QUERIES["frequent_routes"](spark, uneven), uneven, "frequent_routes")
