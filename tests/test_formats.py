@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from daybook.sources import formats
 from daybook.sources.formats import UnreadableFile, read_file
 from tests.samples import BOM, sheets_of, workbook
 
@@ -140,3 +141,15 @@ def test_many_rows_in_the_last_column_decode_in_flat_memory():
         tracemalloc.stop()
     assert (right, sheet.width, sheet.row_count) == (100_000, 16_384, 99_999)
     assert peak < 8 << 20
+
+
+def test_small_workbooks_are_read_without_streaming(monkeypatch):
+    cells = '<c r="B1" t="s"><v>1</v></c><c r="AA1" t="s"><v>0</v></c>'
+    shared = "<si><t>plain</t></si><si><r><t>ri</t></r><r><t>ch</t></r><rPh><t>hint</t></rPh></si>"
+    data = workbook({"Sheet": f'<row r="1">{cells}</row>'}, shared)
+    expected = [(1, {2: "rich", 27: "plain"})]
+    with monkeypatch.context() as patch:
+        patch.delattr(formats, "_elements")
+        assert list(read_file(data, "xlsx")[0].rows) == expected
+    monkeypatch.setattr(formats, "_SMALL_SHEET_BYTES", 0)
+    assert list(read_file(data, "xlsx")[0].rows) == expected
